@@ -1,0 +1,41 @@
+"""Word-to-entry dictionaries as column values.
+
+Spark searches a map from end to end, so a dictionary is an array of small maps among which the
+words are shared out by their hash.
+"""
+
+import json
+import zlib
+from collections.abc import Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def look_up(dictionary: Column, word: Column) -> Column:
+    """The word's entry, or null."""
+    return dictionary[_shard(word, F.size(dictionary))][word]
+
+
+def constant_dictionary(entries: Mapping[str, object], entry_type: str) -> Column:
+    """A dictionary that is part of the plan. It is sent as one JSON text and parsed once."""
+    shards: list[dict] = [{} for _ in range(len(entries) + 1)]
+    for word, entry in entries.items():
+        shards[zlib.crc32(word.encode()) % len(shards)][word] = entry
+    text = json.dumps(shards, default=str, separators=(",", ":"))
+    return F.from_json(F.lit(text), f"array<map<string,{entry_type}>>")
+
+
+def dictionary_of(pairs: Column) -> Column:
+    """A dictionary of a row's own array of ``(word, entry)`` structs."""
+    count = (F.sqrt(F.size(pairs)) / 4).cast("int") + 1
+
+    def shard(number: Column) -> Column:
+        own = F.filter(pairs, lambda pair: _shard(pair["word"], count) == number)
+        return F.map_from_entries(own)
+
+    return F.transform(F.sequence(F.lit(0), count - 1), shard)
+
+
+def _shard(word: Column, count: Column) -> Column:
+    return F.crc32(word) % count

@@ -1,0 +1,75 @@
+"""The sentiment rules that look at phrases: idioms, two-word dampeners, "never" and "least"."""
+
+from decimal import Decimal
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from plaudit.functions.sentiment import NEGATION, VALENCE_TYPE, Opinion
+
+# The method's published idioms, each with the valence that replaces that of its words.
+IDIOMS = {
+    "bad ass": Decimal("1.5"),
+    "cut the mustard": Decimal("2.0"),
+    "hand to mouth": Decimal("-2.0"),
+    "kiss of death": Decimal("-1.5"),
+    "the bomb": Decimal("3.0"),
+    "the shit": Decimal("3.0"),
+    "yeah right": Decimal("-2.0"),
+}
+
+# Its two-word dampeners, and what they add to a valence.
+DAMPENERS = ("just enough", "kind of", "sort of")
+DAMPENING = Decimal("-0.293")
+
+# Before these words "never" stresses instead of negating, by a factor that falls with distance.
+DEGREE_WORDS = ("so", "this")
+NEAR_STRESS = Decimal("1.50")
+FAR_STRESS = Decimal("1.25")
+
+# Where an idiom may lie, as offsets of its first and last word, in order of precedence.
+_IDIOM_SPANS = ((0, 2), (0, 1), (-1, 0), (-2, 0), (-2, -1), (-3, -1), (-3, -2))
+
+
+def full_rules(opinion: Opinion) -> Column:
+    """An opinion word's valence under boosters, negation and all phrase rules.
+
+    As in the published method, a booster or the "kind" of "kind of" has no valence of its own,
+    and idioms and dampeners act only if there is a third word back and it has no valence.
+    """
+    in_reach = opinion.word(-3).isNotNull() & opinion.entry(-3)["valence"].isNull()
+    dampened = _phrase(opinion, -2, -1).isin(*DAMPENERS) | _phrase(opinion, -3, -2).isin(*DAMPENERS)
+
+    valence = opinion.modified(lambda entry, distance: _factor(opinion, entry, distance))
+    valence = F.coalesce(F.when(in_reach, _idiom(opinion)), valence)
+    valence += F.when(in_reach & dampened, DAMPENING).otherwise(Decimal(0))
+    valence *= F.when(_follows_least(opinion), NEGATION).otherwise(Decimal(1))
+
+    is_modifier = opinion.entry(0)["booster"].isNotNull() | (_phrase(opinion, 0, 1) == "kind of")
+    return F.when(is_modifier, Decimal(0)).otherwise(valence).cast(VALENCE_TYPE)
+
+
+def _factor(opinion: Opinion, entry: Column, distance: Column) -> Column:
+    never_so = (opinion.word(-distance) == "never") & opinion.word(1 - distance).isin(*DEGREE_WORDS)
+    return (
+        F.when((distance == 2) & never_so, NEAR_STRESS)
+        .when((distance == 3) & (never_so | opinion.word(-1).isin(*DEGREE_WORDS)), FAR_STRESS)
+        .when(entry["negator"], NEGATION)
+    )
+
+
+def _idiom(opinion: Opinion) -> Column:
+    idioms = F.map_from_arrays(F.lit(list(IDIOMS)), F.lit(list(IDIOMS.values())))
+    return F.coalesce(*(idioms[_phrase(opinion, *span)] for span in _IDIOM_SPANS))
+
+
+def _follows_least(opinion: Opinion) -> Column:
+    """True after a negating "least", which "at least" and "very least" are not."""
+    exempt = F.coalesce(opinion.word(-2).isin("at", "very"), F.lit(False))
+    return (opinion.word(-1) == "least") & opinion.entry(-1)["valence"].isNull() & ~exempt
+
+
+def _phrase(opinion: Opinion, first: int, last: int) -> Column:
+    start = opinion.place + first
+    phrase = F.array_join(F.slice(opinion.words, start + 1, last - first + 1), " ")
+    return F.when(start >= 0, phrase)
