@@ -1,0 +1,63 @@
+"""Bringing a word list to the texts that need it."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from plaudit.functions import sentiment
+from plaudit.functions.dictionaries import constant_dictionary, dictionary_of
+from plaudit.operators.skew import SaltedJoin
+from plaudit.storage.workspace import materialize
+
+INLINE_LIMIT = 100_000
+
+
+class Lexicon:
+    """A table that has one row per ``word``, and an expression for what it says about the word.
+
+    Up to ``inline_limit`` words the lexicon travels to the tasks as a constant. Using it then
+    needs neither a shuffle nor a row key, and works on streams too. A longer one is joined.
+    """
+
+    def __init__(self, table: DataFrame, entry: Column, inline_limit: int = INLINE_LIMIT):
+        self.table = table
+        self._entries = table.where(F.col("word").isNotNull()).select("word", entry.alias("entry"))
+        head = self._entries.take(inline_limit + 1)
+        self._constant = None
+        if len(head) <= inline_limit:
+            entries = {row["word"]: row.asDict(recursive=True)["entry"] for row in head}
+            entry_type = self._entries.schema["entry"].dataType.simpleString()
+            self._constant = constant_dictionary(entries, entry_type)
+
+    @classmethod
+    def of_tags(cls, table: DataFrame, inline_limit: int = INLINE_LIMIT) -> "Lexicon":
+        """From a ``(word, tag)`` table."""
+        return cls(table, F.col("tag"), inline_limit)
+
+    @classmethod
+    def of_sentiment(cls, table: DataFrame, inline_limit: int = INLINE_LIMIT) -> "Lexicon":
+        """From a ``(word, valence, booster, negator)`` table."""
+        return cls(table, sentiment.lexicon_entry(), inline_limit)
+
+    @classmethod
+    def of_stop_words(cls, table: DataFrame, inline_limit: int = INLINE_LIMIT) -> "Lexicon":
+        """From a ``(word)`` table."""
+        return cls(table, F.lit(True), inline_limit)
+
+    def attach(self, rows: DataFrame, words: Column, name: str) -> DataFrame:
+        """Add a dictionary column that knows all that the lexicon says about a row's ``words``."""
+        if self._constant is not None:
+            return rows.withColumn(name, self._constant)
+        if rows.isStreaming:
+            raise ValueError("A lexicon too long to inline must be applied within foreachBatch")
+
+        # Writing the rows out pins their generated ids, whichever tasks are retried later.
+        texts = materialize(rows.withColumn("_text", F.monotonically_increasing_id()))
+        uses = texts.select("_text", F.explode(F.array_distinct(words)).alias("word"))
+        known = (
+            SaltedJoin(uses, "word", spread_by=["_text"])
+            .join(self._entries, "inner")
+            .groupBy("_text")
+            .agg(F.collect_list(F.struct("word", "entry")).alias(name))
+        )
+        joined = texts.join(known, "_text", "left").drop("_text")
+        return joined.withColumn(name, dictionary_of(F.coalesce(name, F.array())))
