@@ -8,9 +8,11 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+BROADCAST_ROWS = 1_000_000
 CONCURRENT_JOBS = 4
 
 Result = TypeVar("Result")
@@ -25,6 +27,15 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a table of short rows for broadcast if it has at most ``BROADCAST_ROWS`` of them.
+
+    A larger one is joined by shuffle, where adaptive execution splits the hot keys.
+    """
+    is_small = table.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+    return F.broadcast(table) if is_small else table
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows cached for the length of a block. Lost partitions are rebuilt from lineage."""

@@ -1,23 +1,18 @@
-"""Lexicon sentiment scores, after Hutto and Gilbert, "VADER" (ICWSM 2014).
+"""The arithmetic of lexicon sentiment, after Hutto and Gilbert, "VADER" (ICWSM 2014).
 
 Scores are truncated to whole percents, where the last bit of a double can change the result, so
 valences are worked out as exact decimals.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
 from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from plaudit.functions.arrays import bind
-from plaudit.functions.dictionaries import look_up
-
 SCORES = ("sentiment_neg", "sentiment_neu", "sentiment_pos", "sentiment_compound")
 
-# The method's published constants.
-BOOSTER_DECAY = (Decimal("1.00"), Decimal("0.95"), Decimal("0.90"))
+# The method's published constants. A booster's effect decays with its distance.
+BOOSTER_DECAY = {1: Decimal("1"), 2: Decimal("0.95"), 3: Decimal("0.9")}
 NEGATION = Decimal("-0.74")
 CONTRAST_WORD = "but"
 BEFORE_CONTRAST = Decimal("0.5")
@@ -26,75 +21,58 @@ COMPOUND_SOFTENING = 15
 TONE_THRESHOLD = 5
 
 # Six decimal places in the lexicon grow to fifteen under all the factors above.
+LEXICON_TYPE = "decimal(8,6)"
 VALENCE_TYPE = "decimal(18,15)"
-_LEXICON_TYPE = "decimal(8,6)"
-_TOTAL_TYPE = "decimal(28,15)"
-
-
-def lexicon_entry() -> Column:
-    """A row of the sentiment lexicon as the rules read it. A role that a word lacks is null."""
-
-    def exact(name: str) -> Column:
-        return F.nullifzero(F.col(name).cast(_LEXICON_TYPE)).alias(name)
-
-    return F.struct(exact("valence"), exact("booster"), "negator")
-
-
-@dataclass(frozen=True)
-class Opinion:
-    """A word that has a valence, with access to its neighbours. Beyond the text they are null."""
-
-    words: Column
-    place: Column
-    lexicon: Column
-
-    def word(self, offset: Column | int) -> Column:
-        return F.get(self.words, self.place + offset)
-
-    def entry(self, offset: Column | int) -> Column:
-        return look_up(self.lexicon, self.word(offset))
+_MASS_TYPE = "decimal(31,15)"
 
-    def modified(self, factor: Callable[[Column, Column], Column]) -> Column:
-        """The valence after the three preceding words, nearest first, have acted on it.
 
-        Each adds its boost and then multiplies by ``factor(its entry, its distance)`` unless
-        that is null. Words with a valence of their own are passed over.
-        """
-
-        def step(valence: Column, distance: Column) -> Column:
-            def under(entry: Column) -> Column:
-                boost = entry["booster"] * F.element_at(F.lit(list(BOOSTER_DECAY)), distance)
-                sign = F.when(valence > 0, Decimal(1)).when(valence < 0, Decimal(-1))
-                boosted = F.coalesce((boost * sign + valence).cast(VALENCE_TYPE), valence)
-                scaled = F.coalesce((factor(entry, distance) * boosted).cast(VALENCE_TYPE), boosted)
-                return F.when(entry["valence"].isNull(), scaled).otherwise(valence)
-
-            return bind(self.entry(-distance), under)
-
-        distances = F.lit(list(range(1, len(BOOSTER_DECAY) + 1)))
-        return F.aggregate(distances, self.entry(0)["valence"].cast(VALENCE_TYPE), step)
+def boosted(valence: Column, booster: Column, distance: int) -> Column:
+    """The valence moved away from zero by a booster, or towards it by a dampener, if there is one."""
+    boost = booster * BOOSTER_DECAY[distance]
+    return (
+        F.when(booster.isNull() | (valence == 0), valence)
+        .when(valence > 0, (valence + boost).cast(VALENCE_TYPE))
+        .otherwise((valence - boost).cast(VALENCE_TYPE))
+    )
 
 
-Rules = Callable[[Opinion], Column]
+def scaled(valence: Column, factor: Column) -> Column:
+    """The valence times a factor, if there is one."""
+    return F.coalesce((factor * valence).cast(VALENCE_TYPE), valence)
 
 
-def core_rules(opinion: Opinion) -> Column:
-    """An opinion word's valence under boosters and negation."""
-    return opinion.modified(lambda entry, _: F.when(entry["negator"], NEGATION))
+def contrast_factor(words_after_contrast: Column) -> Column:
+    """What follows a text's first "but" weighs more, and what precedes it less."""
+    return F.when(words_after_contrast < 0, BEFORE_CONTRAST).when(
+        words_after_contrast > 0, AFTER_CONTRAST
+    )
 
 
-def scores(words: Column, lexicon: Column, rules: Rules = core_rules) -> Column:
-    """A struct of the four ``SCORES`` of a text, in whole percents.
+def scores(valence: Column, words: Column, copies: Column) -> dict[str, Column]:
+    """The four ``SCORES`` in whole percents, as aggregates over ``copies`` of a text's valences.
 
-    ``lexicon`` is a dictionary column of ``lexicon_entry`` values. Words of one character take no
-    part, not even as context.
+    Each of the text's ``words`` weighs 1 plus the size of its valence. The first three scores are
+    shares of that weight, and the compound score squeezes the valences' sum into -1 to 1.
     """
+    gain, loss = F.when(valence > 0, valence), F.when(valence < 0, -valence)
+    gains, losses = F.zeroifnull(F.sum(gain)), F.zeroifnull(F.sum(loss))
+    whole = (gains + losses + words * copies).cast(_MASS_TYPE)
 
-    def score(text: Column) -> Column:
-        totals = bind(_valences(text, lexicon, rules), _totals)
-        return bind(totals, lambda found: _percents(found, F.size(text)))
+    def share(part: Column) -> Column:
+        # Dividing decimals is slow, so a double finds the thousandth and decimals settle the half.
+        part = part.cast(_MASS_TYPE)
+        below = F.try_divide(part.cast("double") * 1000, whole.cast("double")).cast("smallint")
+        half_above = (below * 2 + 1).cast("smallint") * whole
+        return F.zeroifnull((below + (part * 2000 >= half_above).cast("int")) / 1000)
 
-    return bind(F.filter(words, lambda word: F.length(word) > 1), score)
+    net = (gains - losses).cast("double") / copies
+    values = (
+        share(losses + F.count(loss)),
+        share(words * copies - F.count(gain) - F.count(loss)),
+        share(gains + F.count(gain)),
+        F.round(net / F.sqrt(net * net + COMPOUND_SOFTENING), 4),
+    )
+    return {name: (value * 100).cast("int") for name, value in zip(SCORES, values)}
 
 
 def tone(compound: Column) -> Column:
@@ -104,56 +82,3 @@ def tone(compound: Column) -> Column:
         .when(compound <= -TONE_THRESHOLD, "negative")
         .otherwise("neutral")
     )
-
-
-def _valences(text: Column, lexicon: Column, rules: Rules) -> Column:
-    """The final valence of each opinion word. What follows the first "but" weighs more."""
-
-    def place_if_opinion(word: Column, place: Column) -> Column:
-        return F.when(look_up(lexicon, word)["valence"].isNull(), -1).otherwise(place)
-
-    def around(contrast: Column) -> Column:
-        def valence(place: Column) -> Column:
-            weight = (
-                F.when(place < contrast, BEFORE_CONTRAST)
-                .when(place > contrast, AFTER_CONTRAST)
-                .otherwise(Decimal(1))
-            )
-            return rules(Opinion(text, place, lexicon)) * weight
-
-        return F.transform(F.array_remove(F.transform(text, place_if_opinion), -1), valence)
-
-    return bind(F.nullifzero(F.array_position(text, CONTRAST_WORD)) - 1, around)
-
-
-def _totals(valences: Column) -> Column:
-    """The number and the sum of the positive valences, and of the negative ones."""
-
-    def total(side: Column) -> Column:
-        zero = F.lit(0).cast(_TOTAL_TYPE)
-        added = F.aggregate(side, zero, lambda so_far, value: (so_far + value).cast(_TOTAL_TYPE))
-        return F.struct(F.size(side).alias("words"), added.alias("sum"))
-
-    return F.struct(
-        bind(F.filter(valences, lambda value: value > 0), total).alias("positive"),
-        bind(F.filter(valences, lambda value: value < 0), total).alias("negative"),
-    )
-
-
-def _percents(totals: Column, word_count: Column) -> Column:
-    """Each word weighs 1 plus the size of its valence; the first three scores are shares."""
-    positive, negative = totals["positive"], totals["negative"]
-    whole = positive["sum"] - negative["sum"] + word_count
-
-    def share(part: Column) -> Column:
-        nearest_thousandth = F.call_function("div", part * 2000 + whole, whole * 2)
-        return F.when(word_count > 0, nearest_thousandth / 1000.0).otherwise(0.0)
-
-    net = (positive["sum"] + negative["sum"]).cast("double")
-    values = (
-        share(negative["words"] - negative["sum"]),
-        share((word_count - positive["words"] - negative["words"]).cast("bigint")),
-        share(positive["words"] + positive["sum"]),
-        bind(net, lambda total: F.round(total / F.sqrt(total * total + COMPOUND_SOFTENING), 4)),
-    )
-    return F.struct(*((value * 100).cast("int").alias(name) for name, value in zip(SCORES, values)))

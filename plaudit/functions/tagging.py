@@ -1,9 +1,4 @@
-"""Part-of-speech tagging by rules, after Brill, "A Simple Rule-Based Part of Speech Tagger".
-
-``lexicon`` is a dictionary column from lower-case word to Penn Treebank tag. A word that it lacks
-is tagged by its ending. Two corrections then look at the previous word: a noun after "to" or a
-modal is a verb, and a verb after a determiner is a noun.
-"""
+"""Part-of-speech rules, after Brill, "A Simple Rule-Based Part of Speech Tagger" (1992)."""
 
 import operator
 from functools import reduce
@@ -11,10 +6,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from plaudit.functions.arrays import bind
-from plaudit.functions.dictionaries import look_up
-
-# The tag guessed from a word's ending. The first match wins.
+# The Penn Treebank tag guessed from a word's ending. The first match wins.
 ENDINGS = {
     "RB": ("ly",),
     "VBG": ("ing",),
@@ -25,7 +17,10 @@ ENDINGS = {
 }
 DEFAULT_TAG = "NN"
 
-# Each word-class count and the first two letters of the tags that it counts.
+# The tags that depend on the word before.
+AMBIGUOUS_TAGS = ("NN", "VB")
+
+# Each word-class count and the prefix of the tags that it counts.
 WORD_CLASSES = {
     "character_adj": "JJ",
     "character_noun": "NN",
@@ -34,70 +29,18 @@ WORD_CLASSES = {
 }
 
 
-def tagged_words(words: Column, lexicon: Column) -> Column:
-    """An array with the ``pos``, ``word`` and ``tag`` of each word of a sentence."""
-
-    def tag_all(sentence: Column) -> Column:
-        def tagged(word: Column, place: Column) -> Column:
-            tag = _tag(word, F.get(sentence, place - 1), lexicon)
-            return F.struct(place.alias("pos"), word.alias("word"), tag.alias("tag"))
-
-        return F.transform(sentence, tagged)
-
-    return bind(words, tag_all)
-
-
-def word_class_counts(words: Column, lexicon: Column) -> Column:
-    """A struct of the ``WORD_CLASSES``. A distinct word counts once, under its last tag."""
-
-    def classes(sentence: Column) -> Column:
-        def word_class(use: Column) -> Column:
-            return _tag(use["word"], F.get(sentence, use["place"] - 1), lexicon).substr(1, 2)
-
-        return F.transform(_last_uses(sentence), word_class)
-
-    def count(found: Column) -> Column:
-        return F.struct(
-            *(
-                (F.size(found) - F.size(F.array_remove(found, prefix))).alias(name)
-                for name, prefix in WORD_CLASSES.items()
-            )
-        )
+def guess_tag(word: Column) -> Column:
+    """The tag of a lower-case word that no lexicon knows. A null word has none."""
+    tag = F.when(word.isNull(), None)
+    for guess, endings in ENDINGS.items():
+        tag = tag.when(reduce(operator.or_, map(word.endswith, endings)), guess)
+    return tag.otherwise(DEFAULT_TAG)
 
-    return bind(bind(words, classes), count)
 
-
-def _tag(word: Column, previous_word: Column, lexicon: Column) -> Column:
-    # No ending gives TO, MD or DT, so the previous word's lexicon tag is all that matters.
-    previous = look_up(lexicon, previous_word)
-
-    def corrected(tag: Column) -> Column:
-        return (
-            F.when((tag == "NN") & previous.isin("TO", "MD"), "VB")
-            .when((tag == "VB") & (previous == "DT"), "NN")
-            .otherwise(tag)
-        )
-
-    return bind(F.coalesce(look_up(lexicon, word), _guess(word)), corrected)
-
-
-def _guess(word: Column) -> Column:
-    matches = (
-        F.when(reduce(operator.or_, map(word.endswith, endings)), tag)
-        for tag, endings in ENDINGS.items()
+def correct_tag(tag: Column, previous_tag: Column) -> Column:
+    """A noun after "to" or a modal is a verb, and a verb after a determiner is a noun."""
+    return (
+        F.when((tag == "NN") & previous_tag.isin("TO", "MD"), "VB")
+        .when((tag == "VB") & (previous_tag == "DT"), "NN")
+        .otherwise(tag)
     )
-    return F.coalesce(*matches, F.lit(DEFAULT_TAG))
-
-
-def _last_uses(sentence: Column) -> Column:
-    """The ``word`` and ``place`` of each distinct word's last use, in O(n log n) time."""
-
-    def ends_of_runs(ordered: Column) -> Column:
-        def is_last(use: Column, index: Column) -> Column:
-            return ~use["word"].eqNullSafe(F.get(ordered, index + 1)["word"])
-
-        return F.filter(ordered, is_last)
-
-    places = F.slice(F.sequence(F.lit(0), F.size(sentence)), 1, F.size(sentence))
-    uses = F.arrays_zip(sentence.alias("word"), places.alias("place"))
-    return bind(F.sort_array(uses), ends_of_runs)

@@ -5,8 +5,6 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from plaudit.functions.arrays import bind
-
 # Separators other than the space. Spelled out, as Java matches a list of characters faster than
 # a range.
 _BREAKS = "\t\n\v\f\r"
@@ -25,12 +23,14 @@ def raw_tokens(text: Column | str) -> Column:
     Leading and inner empty tokens stay and trailing ones go, so empty text has one empty token
     and white space alone has none.
     """
-    return _split(_or_empty(text), _BREAKS)
+    text = _or_empty(text)
+    return F.when(text.rlike(r"\A\s+\z"), F.array()).otherwise(_split(text, _BREAKS))
 
 
 def clean_tokens(text: Column | str) -> Column:
     """The ``raw_tokens`` of the cleaned text."""
-    return _split(_without_punctuation(text), _BREAKS_AND_DIGITS)
+    tokens = _split(_without_punctuation(text), _BREAKS_AND_DIGITS)
+    return F.when(_cleans_to_blank(text), F.array()).otherwise(tokens)
 
 
 def drop_empty(tokens: Column | str) -> Column:
@@ -55,14 +55,10 @@ def has_words(text: Column | str) -> Column:
 
 def token_count(text: Column | str) -> Column:
     """The number of ``clean_tokens``, found by counting separators instead of building them."""
-    text = _or_empty(text)
-
-    def count(body: Column) -> Column:
-        spaces = F.octet_length(body) - F.octet_length(F.replace(body, F.lit(" ")))
-        others = F.regexp_count(body, F.lit(f"[{_BREAKS_AND_DIGITS}]"))
-        return F.when(body != "", spaces + others + 1).when(text.rlike(r"[\d\s]"), 0).otherwise(1)
-
-    return bind(F.rtrim(text, F.lit(_NOT_IN_WORDS)), count)
+    body = F.rtrim(_or_empty(text), F.lit(_NOT_IN_WORDS))
+    spaces = F.octet_length(body) - F.octet_length(F.replace(body, F.lit(" ")))
+    others = F.regexp_count(body, F.lit(f"[{_BREAKS_AND_DIGITS}]"))
+    return spaces + others + F.when(_cleans_to_blank(text), 0).otherwise(1)
 
 
 def digest(text: Column | str) -> Column:
@@ -78,9 +74,9 @@ def _without_punctuation(text: Column | str) -> Column:
     return F.regexp_replace(_or_empty(text), r"\p{Punct}", "")
 
 
-def _split(text: Column, separators: str) -> Column:
-    def at_spaces(spaced: Column) -> Column:
-        body = F.rtrim(spaced)
-        return F.when((body == "") & (spaced != ""), F.array()).otherwise(F.split(body, " "))
+def _cleans_to_blank(text: Column | str) -> Column:
+    return ~has_words(text) & _or_empty(text).rlike(r"[\d\s]")
 
-    return bind(F.regexp_replace(F.lower(text), f"[{separators}]", " "), at_spaces)
+
+def _split(text: Column, separators: str) -> Column:
+    return F.split(F.rtrim(F.regexp_replace(F.lower(text), f"[{separators}]", " ")), " ")

@@ -1,5 +1,6 @@
 """The stages that turn ``review_text`` into the columns that a regressor reads."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar, Protocol
 
@@ -12,8 +13,7 @@ from plaudit.functions.text import raw_tokens, token_count
 from plaudit.models.layout import stable_layout
 from plaudit.models.vocabulary import SCHEMA as VOCABULARY_SCHEMA
 from plaudit.models.vocabulary import VOCAB_SIZE, Vocabulary
-from plaudit.operators.lexicon import Lexicon
-from plaudit.operators.linguistics import FEATURES, with_features
+from plaudit.operators.linguistics import FEATURES, RuleTagger, SentimentScorer, measure_texts
 from plaudit.sources.tables import read_table, table_path
 from plaudit.storage.folders import Folder
 
@@ -24,7 +24,10 @@ _MIN_BATCH_DOCUMENTS = 100
 
 
 class FeatureStage(Protocol):
-    """Appends ``columns`` to rows that have a ``review_text``, and is saved under ``name``."""
+    """Replaces ``review_text`` by ``columns``, and is saved under ``name``.
+
+    The other columns must be short and must identify the text. Repeated rows may be merged.
+    """
 
     name: ClassVar[str]
     columns: ClassVar[tuple[str, ...]]
@@ -45,7 +48,7 @@ class TextLength:
     columns = ("num",)
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("num", token_count("review_text"))
+        return rows.withColumn("num", token_count("review_text")).drop("review_text")
 
     def save(self, folder: Folder) -> None:
         folder.touch("_STATELESS")
@@ -65,22 +68,22 @@ class SentimentFeatures:
     name = "sentiment"
     columns = FEATURES
 
-    valences: Lexicon
-    tags: Lexicon
+    scorer: SentimentScorer
+    tagger: RuleTagger
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        return with_features(rows, "review_text", self.valences, self.tags)
+        return measure_texts(rows, [self.scorer, self.tagger])
 
     def save(self, folder: Folder) -> None:
-        self.valences.table.write.parquet(table_path(folder.path, "sentiment_lexicon"))
-        self.tags.table.write.parquet(table_path(folder.path, "tag_lexicon"))
+        self.scorer.lexicon.write.parquet(table_path(folder.path, "sentiment_lexicon"))
+        self.tagger.lexicon.write.parquet(table_path(folder.path, "tag_lexicon"))
 
     @classmethod
     def load(cls, folder: Folder) -> "SentimentFeatures":
         """From any folder that has the tables ``sentiment_lexicon`` and ``tag_lexicon``."""
         return cls(
-            Lexicon.of_sentiment(read_table(folder.spark, folder.path, "sentiment_lexicon")),
-            Lexicon.of_tags(read_table(folder.spark, folder.path, "tag_lexicon")),
+            SentimentScorer(read_table(folder.spark, folder.path, "sentiment_lexicon")),
+            RuleTagger(read_table(folder.spark, folder.path, "tag_lexicon")),
         )
 
 
@@ -124,7 +127,7 @@ class TopicFeatures:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         # Stop words need not be removed here, as the vocabulary has none.
-        return self.mix(rows.withColumn("terms", raw_tokens("review_text")))
+        return self.mix(rows.withColumn("terms", raw_tokens("review_text")).drop("review_text"))
 
     def mix(self, documents: DataFrame) -> DataFrame:
         """Replace the ``terms`` of documents that are already split by their ``mixture``."""
@@ -147,4 +150,12 @@ class TopicFeatures:
         return cls(Vocabulary.from_frame(terms), LocalLDAModel.load((folder / "lda").path))
 
 
+def add_features(rows: DataFrame, reviews: DataFrame, stages: Sequence[FeatureStage]) -> DataFrame:
+    """Join the stages' columns, computed from the reviews, to rows with the same ``review_id``."""
+    texts = reviews.select("review_id", "review_text")
+    for stage in stages:
+        rows = rows.join(stage.transform(texts).distinct(), "review_id")
+    return rows
+
+
 STAGES: tuple[type[FeatureStage], ...] = (TextLength, SentimentFeatures, TopicFeatures)

@@ -18,15 +18,13 @@ from pyspark.sql import functions as F
 
 from plaudit.execution import spread
 from plaudit.functions.splits import SEED
-from plaudit.functions.text import raw_tokens
-from plaudit.models.features import TOPICS, FeatureStage, TopicFeatures
+from plaudit.models.features import TOPICS, FeatureStage, TopicFeatures, add_features
 from plaudit.models.layout import stable_layout
 from plaudit.models.linear import formula_model
 from plaudit.models.regressors import RANDOM_FOREST, Regressor, check_regressor, make_regressor
 from plaudit.models.usefulness import UsefulnessModel
 from plaudit.models.vocabulary import VOCAB_SIZE
-from plaudit.operators.lexicon import Lexicon
-from plaudit.operators.linguistics import with_terms
+from plaudit.operators.stop_words import StopWords
 from plaudit.storage.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -126,15 +124,14 @@ class TopicTrainer(Trainer):
     Vocabulary, weights and topics come from the same rows as the regressor.
     """
 
-    stop_words: Lexicon
+    stop_words: StopWords
     vocab_size: int = VOCAB_SIZE
     topics: int = TOPICS
     extra_features: tuple[FeatureStage, ...] = ()
 
     def prepare(self, reviews: DataFrame) -> DataFrame:
-        for stage in self.extra_features:
-            reviews = stage.transform(reviews)
-        return spread(materialize(as_documents(reviews, self.stop_words)))
+        documents = self.stop_words.documents(reviews)
+        return spread(materialize(add_features(documents, reviews, self.extra_features)))
 
     def fit(self, prepared: DataFrame) -> Trained:
         topics = TopicFeatures.fit(fitting_rows(prepared), self.vocab_size, self.topics, self.seed)
@@ -147,11 +144,6 @@ class TopicTrainer(Trainer):
         return Trained(UsefulnessModel(features, predictor), predictor.transform(mixed))
 
 
-def as_documents(reviews: DataFrame, stop_words: Lexicon) -> DataFrame:
-    """One row per distinct review, with its ``terms`` in place of its ``review_text``."""
-    return with_terms(reviews.distinct(), raw_tokens("review_text"), stop_words).drop("review_text")
-
-
 def category_indexer(max_categories: int = MAX_CATEGORIES) -> VectorIndexer:
     """Recodes the entries of ``features`` that take few values, giving ``indexed_features``."""
     return VectorIndexer(

@@ -8,7 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
 from plaudit.execution import run_all
-from plaudit.models.features import STAGES, FeatureStage
+from plaudit.models.features import STAGES, FeatureStage, add_features
 from plaudit.storage import versions
 from plaudit.storage.folders import Folder
 
@@ -21,11 +21,13 @@ class UsefulnessModel:
     predictor: PipelineModel
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Add ``prediction`` to a table or stream that has a ``review_text``."""
-        featured = rows
-        for stage in self.features:
-            featured = stage.transform(featured)
-        return self.predictor.transform(featured).select(*rows.columns, "prediction")
+        """Replace ``review_text`` by ``prediction``, in rows that a ``FeatureStage`` can take."""
+        first, *others = self.features
+        featured = first.transform(rows)
+        if others:
+            featured = add_features(featured.distinct(), rows, others)
+        carried = rows.drop("review_text").columns
+        return self.predictor.transform(featured).select(*carried, "prediction")
 
     def save(self, folder: Folder) -> None:
         """Store the model as the folder's newest version. Earlier versions stay."""

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from plaudit.functions.text import digest
 from plaudit.operators import changes
-from plaudit.operators.lexicon import Lexicon
-from plaudit.operators.linguistics import FEATURES, with_features
+from plaudit.operators.linguistics import FEATURES, RuleTagger, SentimentScorer, measure_texts
 from plaudit.storage.folders import Folder
 from plaudit.storage.stored_table import StoredTable
 from plaudit.storage.workspace import materialize
@@ -18,21 +17,22 @@ class FeatureStore:
     The digests stand in for the texts, so a refresh never reads the review table again.
     """
 
-    def __init__(self, folder: Folder, valences: Lexicon, tags: Lexicon):
+    def __init__(self, folder: Folder, scorer: SentimentScorer, tagger: RuleTagger):
         self.table = StoredTable(folder)
-        self._lexicons = valences, tags
+        self._measures = scorer, tagger
 
     def initialize(self, reviews: DataFrame) -> None:
         """Store the features of the review table, unless an earlier run has done so."""
         if self.table.exists():
             return
-        rows = with_features(reviews, "text", *self._lexicons).select(
+        texts = reviews.select(
             "review_id",
             F.col("useful").cast("double").alias("label"),
             digest("text").alias("text_digest"),
-            *FEATURES,
+            "text",
         )
-        first = rows.distinct().withColumn("first_digest", F.col("text_digest"))
+        rows = measure_texts(texts, self._measures, "text")
+        first = rows.withColumn("first_digest", F.col("text_digest"))
         self.table.replace(changes.initial_states(first))
 
     def apply(self, updates: DataFrame) -> None:
@@ -51,9 +51,9 @@ class FeatureStore:
                 F.when(is_stale, F.col("text")).alias("text"),
             )
         )
-        recomputed = with_features(newer.where("stale").drop(*FEATURES), "text", *self._lexicons)
-        rows = newer.where(~F.col("stale")).unionByName(recomputed)
-        self.table.upsert(rows.drop("stale", "text"), changes.KEY)
+        recomputed = measure_texts(newer.where("stale").drop(*FEATURES), self._measures, "text")
+        rows = newer.where(~F.col("stale")).drop("text").unionByName(recomputed)
+        self.table.upsert(rows.drop("stale"), changes.KEY)
 
     def read(self) -> DataFrame:
         """The surviving reviews, each with its ``status`` against the first review table."""

@@ -53,8 +53,10 @@ class Leaderboard:
         self.scores.upsert(changed, changes.KEY)
 
     def _score(self, states: DataFrame) -> DataFrame:
-        scored = self._model.transform(states.withColumnRenamed("text", "review_text"))
-        return scored.select("review_id", *changes.VERSION, "deleted", "business_id", "prediction")
+        text = F.col("text").alias("review_text")
+        return self._model.transform(
+            states.select("review_id", *changes.VERSION, "deleted", "business_id", text)
+        )
 
 
 def _leaders(scores: DataFrame) -> DataFrame:

@@ -1,68 +1,171 @@
-"""Tags, word-class counts, sentiment scores and terms of texts.
+"""Tags, word-class counts and sentiment scores, by joining a text's words to lexicon tables.
 
-All of them are worked out on a row's own array of words. Nothing is shuffled, no key is needed and
-every other column is carried along, so the same steps serve tables and streams.
+A word's neighbours are read from the text's own array as it is exploded, so no window is needed.
+With broadcast lexicons, splitting, joining and summing run in one stage of generated code, and
+the only shuffle carries one short row per text.
 """
 
+import operator
+from collections.abc import Sequence
+from functools import reduce
+from typing import Protocol
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plaudit.execution import broadcast_if_small
 from plaudit.functions import sentiment, tagging
-from plaudit.functions.arrays import bind
-from plaudit.functions.dictionaries import look_up
+from plaudit.functions.sentiment_rules import CoreRules, context, context_name
 from plaudit.functions.text import clean_tokens, drop_empty
-from plaudit.operators.lexicon import Lexicon
 
 FEATURES = ("num", *sentiment.SCORES, *tagging.WORD_CLASSES)
 
 
-def with_tagged_words(rows: DataFrame, words: Column, tags: Lexicon) -> DataFrame:
-    """Add ``tagged``, an array with the ``pos``, ``word`` and ``tag`` of each word."""
-    tagged = F.struct(tagging.tagged_words(words, F.col("_tags")).alias("tagged"))
-    return tags.attach(rows, words, "_tags").select(*rows.columns, _fields_of(tagged))
-
-
-def with_word_classes(rows: DataFrame, words: Column, tags: Lexicon) -> DataFrame:
-    """Add the numbers of distinct adjectives, nouns, verbs and adverbs."""
-    counts = tagging.word_class_counts(words, F.col("_tags"))
-    return tags.attach(rows, words, "_tags").select(*rows.columns, _fields_of(counts))
-
-
-def with_sentiment(
-    rows: DataFrame, words: Column, valences: Lexicon, rules: sentiment.Rules = sentiment.core_rules
-) -> DataFrame:
-    """Add the negative, neutral, positive and compound sentiment scores."""
-    scores = sentiment.scores(words, F.col("_valences"), rules)
-    return valences.attach(rows, words, "_valences").select(*rows.columns, _fields_of(scores))
+class Measure(Protocol):
+    """Something that ``measure_texts`` sums up over the words of a text."""
 
+    def per_text(self, texts: DataFrame) -> DataFrame:
+        """Add what is derived from the whole array ``_words``."""
 
-def with_features(rows: DataFrame, text: str, valences: Lexicon, tags: Lexicon) -> DataFrame:
-    """Add all nine ``FEATURES``, splitting each text only once."""
+    def per_place(self, place: Column) -> dict[str, Column]:
+        """What the row of one place takes from those arrays, before they are dropped."""
 
-    def features(tokens: Column) -> Column:
-        words = drop_empty(tokens)
-        return F.struct(
-            F.size(tokens).alias("num"),
-            sentiment.scores(words, F.col("_valences")).alias("_scores"),
-            tagging.word_class_counts(words, F.col("_tags")).alias("_classes"),
-        )
+    def look_up(self, places: DataFrame) -> tuple[DataFrame, Column]:
+        """Join the lexicon. Also gives a condition that all rows which matter meet."""
 
-    tokens = clean_tokens(text)
-    known = tags.attach(valences.attach(rows, tokens, "_valences"), tokens, "_tags")
-    measured = known.select(*rows.columns, _fields_of(bind(tokens, features)))
-    return measured.select(*rows.columns, "num", "_scores.*", "_classes.*")
+    def totals(self, copies: Column) -> dict[str, Column]:
+        """The result columns, as aggregates over the rows of some ``copies`` of one text."""
 
 
-def with_terms(rows: DataFrame, tokens: Column, stop_words: Lexicon) -> DataFrame:
-    """Add ``terms``: the tokens that are not stop words, in order and with repeats."""
-    terms = F.filter(tokens, lambda token: look_up(F.col("_stop_words"), token).isNull())
-    known = stop_words.attach(rows, tokens, "_stop_words")
-    return known.select(*rows.columns, _fields_of(F.struct(terms.alias("terms"))))
+def measure_texts(texts: DataFrame, measures: Sequence[Measure], text: str = "review_text") -> DataFrame:
+    """Replace the text by ``num``, its token count, and by the columns of the measures.
 
+    The other columns must be short and must identify the text. Rows that are equal in them give
+    one row: totals are divided by the number of copies, which spares a shuffle of the texts.
+    """
+    keys = texts.drop(text).columns
+    split = texts.select(*keys, clean_tokens(text).alias("_tokens")).select(
+        *keys, F.size("_tokens").alias("num"), drop_empty("_tokens").alias("_words")
+    )
+    for measure in measures:
+        split = measure.per_text(split)
+
+    place = F.col("_place")
+    taken = (value.alias(name) for each in measures for name, value in each.per_place(place).items())
+    places = split.select("*", F.posexplode_outer("_words").alias("_place", "_word")).select(
+        *keys, "num", (F.zeroifnull(place) == 0).alias("_starts_text"), *taken
+    )
+    conditions = [F.col("_starts_text")]
+    for measure in measures:
+        places, matters = measure.look_up(places)
+        conditions.append(matters)
+
+    copies = F.count_if("_starts_text")
+    totals = (value.alias(name) for each in measures for name, value in each.totals(copies).items())
+    return places.where(reduce(operator.or_, conditions)).groupBy(*keys, "num").agg(*totals)
+
+
+class SentimentScorer:
+    """Measures the four sentiment scores from a ``(word, valence, booster, negator)`` table.
+
+    Words of one character take no part, not even as context.
+    """
 
-def _fields_of(struct: Column) -> Column:
-    """A struct's fields as columns.
-
-    A generator keeps the optimizer from copying the costly expression into later filters.
+    def __init__(self, lexicon: DataFrame, rules: CoreRules | None = None):
+        self.lexicon = lexicon
+        self._rules = rules or CoreRules()
+        exact = {
+            name: F.nullifzero(F.col(name).cast(sentiment.LEXICON_TYPE))
+            for name in ("valence", "booster")
+        }
+        entries = lexicon.select("word", "valence", "booster", "negator").withColumns(exact)
+        self._entries = broadcast_if_small(entries)
+
+    def per_text(self, texts: DataFrame) -> DataFrame:
+        scorable = F.filter("_words", lambda word: F.length(word) > 1)
+        contrast = F.nullifzero(F.array_position("_scorable", sentiment.CONTRAST_WORD)) - 1
+        return texts.withColumn("_scorable", scorable).withColumn("_contrast", contrast)
+
+    def per_place(self, place: Column) -> dict[str, Column]:
+        words = {
+            context_name("word", offset): F.get("_scorable", place + offset)
+            for offset in self._rules.offsets
+        }
+        return words | {"_after_contrast": place - F.col("_contrast"), "_size": F.size("_scorable")}
+
+    def look_up(self, places: DataFrame) -> tuple[DataFrame, Column]:
+        is_opinion = context("valence", 0).isNotNull()
+        places = self._join(places, 0, context("word", 0))
+        # Only opinion words need their context, and a null key is not looked up.
+        for distance in sentiment.BOOSTER_DECAY:
+            places = self._join(places, -distance, F.when(is_opinion, context("word", -distance)))
+
+        valence = context("valence", 0)
+        for distance in sentiment.BOOSTER_DECAY:
+            acts = context("valence", -distance).isNull()
+            booster = F.when(acts, context("booster", -distance))
+            places = places.withColumn("_valence", sentiment.boosted(valence, booster, distance))
+            valence = sentiment.scaled(F.col("_valence"), F.when(acts, self._rules.factor(distance)))
+        places = places.withColumn("_valence", self._rules.finish(valence))
+        contrast = sentiment.contrast_factor(F.col("_after_contrast"))
+        return places.withColumn("_valence", sentiment.scaled(F.col("_valence"), contrast)), is_opinion
+
+    def totals(self, copies: Column) -> dict[str, Column]:
+        return sentiment.scores(F.col("_valence"), F.max("_size"), copies)
+
+    def _join(self, places: DataFrame, offset: int, word: Column) -> DataFrame:
+        fields = (context_name(name, offset) for name in self._entries.columns[1:])
+        entries = self._entries.toDF("_listed", *fields)
+        return places.join(entries, word == F.col("_listed"), "left").drop("_listed")
+
+
+class RuleTagger:
+    """Tags lower-case words from a ``(word, tag)`` table, their endings and the word before.
+
+    As a measure it counts the distinct words of each word class, under the tag of their last use.
     """
-    return F.inline(F.array(struct))
+
+    def __init__(self, lexicon: DataFrame):
+        self.lexicon = lexicon
+        self._entries = broadcast_if_small(lexicon.select("word", "tag"))
+
+    def tag(self, uses: DataFrame, word: str = "word", previous: str = "previous") -> DataFrame:
+        """Add ``tag`` to rows that have a word and the one before it."""
+        listed = self._join(uses, F.col(word), "_own_tag")
+        guessed = listed.withColumn("tag", F.coalesce("_own_tag", tagging.guess_tag(F.col(word))))
+        # No ending gives a tag that causes a correction, so the previous word needs no guess.
+        in_context = F.when(F.col("tag").isin(*tagging.AMBIGUOUS_TAGS), F.col(previous))
+        corrected = tagging.correct_tag(F.col("tag"), F.col("_previous_tag"))
+        return self._join(guessed, in_context, "_previous_tag").select(*uses.columns, corrected.alias("tag"))
+
+    def tag_sentences(self, sentences: DataFrame, words: str = "words") -> DataFrame:
+        """Replace an array of words by one row per word, with ``pos``, ``word`` and ``tag``."""
+        uses = sentences.select("*", F.posexplode_outer(words).alias("pos", "word"))
+        uses = uses.withColumn("previous", F.get(words, F.col("pos") - 1)).drop(words)
+        return self.tag(uses.where(F.col("pos").isNotNull())).drop("previous")
+
+    def per_text(self, texts: DataFrame) -> DataFrame:
+        size = F.size("_words")
+        places = F.slice(F.sequence(F.lit(0), size), 1, size)
+        uses = F.arrays_zip(F.col("_words").alias("word"), places.alias("place"))
+        return texts.withColumn("_by_word", F.sort_array(uses))
+
+    def per_place(self, place: Column) -> dict[str, Column]:
+        use, following = F.get("_by_word", place), F.get("_by_word", place + 1)
+        return {
+            "_last_use": F.nullif(use["word"], following["word"]),
+            "_before_last_use": F.get("_words", use["place"] - 1),
+        }
+
+    def look_up(self, places: DataFrame) -> tuple[DataFrame, Column]:
+        return self.tag(places, "_last_use", "_before_last_use"), F.col("_last_use").isNotNull()
+
+    def totals(self, copies: Column) -> dict[str, Column]:
+        return {
+            name: (F.count_if(F.col("tag").startswith(prefix)) / copies).cast("int")
+            for name, prefix in tagging.WORD_CLASSES.items()
+        }
+
+    def _join(self, uses: DataFrame, word: Column, name: str) -> DataFrame:
+        entries = self._entries.toDF("_listed", name)
+        return uses.join(entries, word == F.col("_listed"), "left").drop("_listed")

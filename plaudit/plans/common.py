@@ -13,8 +13,9 @@ from plaudit.models.regressors import Regressor
 from plaudit.models.trainers import SentimentTrainer, TopicTrainer, Trainer, fitting_rows
 from plaudit.models.usefulness import UsefulnessModel
 from plaudit.operators.evaluation import holdout_report
-from plaudit.operators.lexicon import Lexicon
+from plaudit.operators.linguistics import RuleTagger, SentimentScorer
 from plaudit.operators.sampling import with_split
+from plaudit.operators.stop_words import StopWords
 from plaudit.sources.tables import as_model_input, read_table
 from plaudit.storage.folders import Folder
 from plaudit.storage.stored_table import StoredTable
@@ -41,20 +42,20 @@ def read_documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFra
     return topic_trainer(spark, data_dir).prepare(reviews)
 
 
-def sentiment_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
-    return Lexicon.of_sentiment(read_table(spark, data_dir, "sentiment_lexicon"))
+def sentiment_scorer(spark: SparkSession, data_dir: str) -> SentimentScorer:
+    return SentimentScorer(read_table(spark, data_dir, "sentiment_lexicon"))
 
 
-def tag_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
-    return Lexicon.of_tags(read_table(spark, data_dir, "tag_lexicon"))
+def rule_tagger(spark: SparkSession, data_dir: str) -> RuleTagger:
+    return RuleTagger(read_table(spark, data_dir, "tag_lexicon"))
 
 
-def stop_words(spark: SparkSession, data_dir: str) -> Lexicon:
-    return Lexicon.of_stop_words(read_table(spark, data_dir, "stop_words"))
+def stop_words(spark: SparkSession, data_dir: str) -> StopWords:
+    return StopWords(read_table(spark, data_dir, "stop_words"))
 
 
 def text_features(spark: SparkSession, data_dir: str) -> SentimentFeatures:
-    return SentimentFeatures(sentiment_lexicon(spark, data_dir), tag_lexicon(spark, data_dir))
+    return SentimentFeatures(sentiment_scorer(spark, data_dir), rule_tagger(spark, data_dir))
 
 
 def sentiment_trainer(spark: SparkSession, data_dir: str, **settings) -> SentimentTrainer:

@@ -4,13 +4,13 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plaudit.functions import sentiment, text
-from plaudit.functions.sentiment_phrases import full_rules
+from plaudit.functions import text
+from plaudit.functions.sentiment_rules import CoreRules, FullRules
 from plaudit.models.trainers import MAX_CATEGORIES, category_indexer
-from plaudit.operators import linguistics
-from plaudit.operators.linguistics import FEATURES
+from plaudit.operators.linguistics import FEATURES, SentimentScorer, measure_texts
 from plaudit.plans import common
 from plaudit.plans.common import read_reviews
+from plaudit.sources.tables import read_table
 from plaudit.storage.workspace import output_folder
 
 
@@ -33,40 +33,32 @@ def tokenize_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def pos_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every word of every review a part-of-speech tag."""
     reviews = read_reviews(spark, data_dir, "review_text").distinct()
-    tags = common.tag_lexicon(spark, data_dir)
-    tagged = linguistics.with_tagged_words(reviews, text.words("review_text"), tags)
-    return tagged.select("review_id", F.inline("tagged"))
+    sentences = reviews.select("review_id", text.words("review_text").alias("words"))
+    return common.rule_tagger(spark, data_dir).tag_sentences(sentences)
 
 
 def pos_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each review's distinct adjectives, nouns, verbs and adverbs."""
     reviews = read_reviews(spark, data_dir, "review_text")
-    tags = common.tag_lexicon(spark, data_dir)
-    counted = linguistics.with_word_classes(reviews, text.words("review_text"), tags)
-    return counted.drop("review_text").distinct()
+    return measure_texts(reviews, [common.rule_tagger(spark, data_dir)]).drop("num")
 
 
 def sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each review's sentiment from a lexicon, with boosters, negation and contrast."""
-    return _scores(spark, data_dir, sentiment.core_rules)
+    return _scores(spark, data_dir, CoreRules())
 
 
 def sentiment_scores_full_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each review's sentiment with idioms, two-word dampeners, "never" and "least" as well."""
-    return _scores(spark, data_dir, full_rules)
+    return _scores(spark, data_dir, FullRules())
 
 
 def sentiment_features(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Build and store the sentiment model's nine features for every review."""
     reviews = read_reviews(spark, data_dir, "business_id", "user_id", "label", "review_text")
-    features = (
-        common.text_features(spark, data_dir)
-        .transform(reviews)
-        .drop("review_text")
-        .distinct()
-        .withColumn("features", F.array(*FEATURES).cast("array<double>"))
-    )
-    return common.store(output_folder(spark, output_dir) / "sentiment_features", features)
+    measured = common.text_features(spark, data_dir).transform(reviews)
+    packed = measured.withColumn("features", F.array(*FEATURES).cast("array<double>"))
+    return common.store(output_folder(spark, output_dir) / "sentiment_features", packed)
 
 
 def index_categorical(
@@ -91,8 +83,6 @@ def index_categorical(
     return vectors.select("review_id", "is_train", indexed.alias("indexed_features"))
 
 
-def _scores(spark: SparkSession, data_dir: str, rules: sentiment.Rules) -> DataFrame:
-    reviews = read_reviews(spark, data_dir, "review_text")
-    valences = common.sentiment_lexicon(spark, data_dir)
-    scored = linguistics.with_sentiment(reviews, text.words("review_text"), valences, rules)
-    return scored.drop("review_text").distinct()
+def _scores(spark: SparkSession, data_dir: str, rules: CoreRules) -> DataFrame:
+    scorer = SentimentScorer(read_table(spark, data_dir, "sentiment_lexicon"), rules)
+    return measure_texts(read_reviews(spark, data_dir, "review_text"), [scorer]).drop("num")

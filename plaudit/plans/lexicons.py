@@ -9,8 +9,7 @@ from plaudit.functions.text import words
 from plaudit.models.tagger import LearnedTagger
 from plaudit.models.valences import MIN_REVIEWS, as_lexicon, learn_valences
 from plaudit.models.vocabulary import count_terms
-from plaudit.operators.linguistics import with_tagged_words
-from plaudit.plans.common import read_reviews, store, tag_lexicon
+from plaudit.plans.common import read_reviews, rule_tagger, store
 from plaudit.sources.tables import read_table
 from plaudit.storage.workspace import materialize, output_folder
 
@@ -43,15 +42,15 @@ def tagger_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     sentences = spread(read_table(spark, data_dir, "tagged_sentences")).select(
         F.filter("tokens", lambda token: token["word"].isNotNull()).alias("tokens")
     )
-    lowered = F.transform("tokens", lambda token: F.lower(token["word"]))
-    pairs = F.arrays_zip(
-        F.col("tokens.tag").alias("true_tag"), F.col("tagged.tag").alias("predicted_tag")
+    uses = sentences.select("tokens", F.posexplode("tokens").alias("pos", "token")).select(
+        F.col("token.tag").alias("true_tag"),
+        F.lower("token.word").alias("word"),
+        F.lower(F.get("tokens", F.col("pos") - 1)["word"]).alias("previous"),
     )
     return (
-        with_tagged_words(sentences, lowered, tag_lexicon(spark, data_dir))
-        .select(F.inline(pairs))
-        .where(F.col("true_tag").isNotNull())
-        .groupBy("true_tag", "predicted_tag")
+        rule_tagger(spark, data_dir)
+        .tag(uses.where(F.col("true_tag").isNotNull()))
+        .groupBy("true_tag", F.col("tag").alias("predicted_tag"))
         .agg(F.count("*").alias("tokens"))
         .withColumn("share", F.col("tokens") / F.sum("tokens").over(Window.partitionBy("true_tag")))
     )

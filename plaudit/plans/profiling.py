@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plaudit.functions.sentiment import tone
-from plaudit.functions.text import words
-from plaudit.operators.linguistics import FEATURES, with_sentiment
+from plaudit.operators.linguistics import FEATURES, measure_texts
 from plaudit.plans import common
 from plaudit.plans.common import read_reviews
 
@@ -20,7 +19,8 @@ def feature_vote_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     reviews = common.labelled(read_reviews(spark, data_dir, "label", "review_text"))
     spreads = F.stddev_pop("value") * F.stddev_pop("label")
     profile = (
-        _distinct_features(reviews, data_dir)
+        common.text_features(spark, data_dir)
+        .transform(reviews)
         .unpivot("label", FEATURES, "feature", "value")
         .groupBy("feature")
         .agg(
@@ -42,7 +42,8 @@ def approx_feature_quantiles(
     shares = [percentile / 100 for percentile in percentiles]
     pairs = F.arrays_zip(F.lit(list(percentiles)).alias("percentile"), "value")
     return (
-        _distinct_features(read_reviews(spark, data_dir, "review_text"), data_dir)
+        common.text_features(spark, data_dir)
+        .transform(read_reviews(spark, data_dir, "review_text"))
         .unpivot([], FEATURES, "feature", "value")
         .groupBy("feature")
         .agg(F.percentile_approx("value", shares, _QUANTILE_ACCURACY).alias("value"))
@@ -56,9 +57,7 @@ def sentiment_by_stars(spark: SparkSession, data_dir: str) -> DataFrame:
     rated = reviews.where(F.col("stars").isNotNull())
     count = F.count("*")
     return (
-        with_sentiment(rated, words("review_text"), common.sentiment_lexicon(spark, data_dir))
-        .select("review_id", "stars", "label", "sentiment_compound")
-        .distinct()
+        measure_texts(rated, [common.sentiment_scorer(spark, data_dir)])
         .groupBy("stars", tone(F.col("sentiment_compound")).alias("tone"))
         .agg(
             count.alias("reviews"),
@@ -67,8 +66,3 @@ def sentiment_by_stars(spark: SparkSession, data_dir: str) -> DataFrame:
             F.avg("label").alias("mean_useful"),
         )
     )
-
-
-def _distinct_features(reviews: DataFrame, data_dir: str) -> DataFrame:
-    features = common.text_features(reviews.sparkSession, data_dir)
-    return features.transform(reviews).drop("review_text").distinct()

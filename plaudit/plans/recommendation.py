@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from plaudit.execution import spread
 from plaudit.functions.sentiment import tone
-from plaudit.functions.text import words
 from plaudit.models.regressors import RANDOM_FOREST, Regressor, check_regressor
 from plaudit.models.trainers import Trainer
-from plaudit.operators.linguistics import with_sentiment
+from plaudit.operators.linguistics import measure_texts
 from plaudit.operators.ranking import keep_voted, top_ranks, with_rank
 from plaudit.operators.sampling import first_by_key, with_split
 from plaudit.operators.skew import SaltedJoin
@@ -127,15 +126,15 @@ def recommend_tips(
     """Learn likes from the sentiment features of all tips, and rank each business's tips."""
     tips = spread(read_table(spark, data_dir, "tips"))
     # A tip has no id, so a digest of all its columns stands in for one.
-    as_reviews = tips.withColumns(
-        {
-            "review_id": F.sha2(F.to_json(F.struct(*tips.columns)), 256),
-            "review_text": F.col("text"),
-            "label": F.col("likes").cast("double"),
-            "is_train": F.lit(True),
-        }
+    keyed = tips.withColumn("review_id", F.unhex(F.sha2(F.to_json(F.struct(*tips.columns)), 256)))
+    as_reviews = keyed.select(
+        "review_id",
+        F.col("text").alias("review_text"),
+        F.col("likes").cast("double").alias("label"),
+        F.lit(True).alias("is_train"),
     )
-    scored = common.sentiment_trainer(spark, data_dir, regressor=regressor).train(as_reviews).scored
+    trainer = common.sentiment_trainer(spark, data_dir, regressor=regressor)
+    scored = keyed.dropDuplicates(["review_id"]).join(trainer.train(as_reviews).scored, "review_id")
     ranked = _rank_all(scored.select("review_id", *tips.columns, "prediction")).drop("review_id")
     store(output_folder(spark, output_dir) / "recommended_tips", ranked.where(F.col("rank") <= k))
     return ranked
@@ -143,12 +142,9 @@ def recommend_tips(
 
 def best_praise_and_complaint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick for each business the favourable and the critical review that the length line rates best."""
-    reviews = with_sentiment(
-        training_input(spark, data_dir, "business_id"),
-        words("review_text"),
-        common.sentiment_lexicon(spark, data_dir),
-    )
-    scored = common.length_trainer().train(reviews).scored
+    reviews = training_input(spark, data_dir, "business_id")
+    measured = materialize(measure_texts(reviews, [common.sentiment_scorer(spark, data_dir)]))
+    scored = common.length_trainer().fit(measured).scored
 
     counts, picks = [], []
     for kind, its_tone in (("praise", "positive"), ("complaint", "negative")):
@@ -170,17 +166,23 @@ def publish_featured_reviews(
     trainer = common.sentiment_trainer(spark, data_dir)
     model = common.frozen_model(output / "sentiment_model", trainer, data_dir)
 
-    reviews = read_reviews(spark, data_dir, "business_id", "user_id", "review_text")
-    reviews = reviews.where(F.col("business_id").isNotNull())
-    details = F.struct("review_id", "user_id", "review_text", "prediction")
-    best = model.transform(reviews).groupBy("business_id").agg(F.min_by(details, _best_first()).alias("best"))
-    counts = reviews.groupBy("business_id").agg(F.count_distinct("review_id").alias("candidates"))
+    best = (
+        model.transform(read_reviews(spark, data_dir, "business_id", "review_text"))
+        .distinct()
+        .groupBy("business_id")
+        .agg(
+            F.count("*").alias("candidates"),
+            F.min_by("review_id", _best_first()).alias("review_id"),
+            F.max("prediction").alias("prediction"),
+        )
+    )
+    texts = read_reviews(spark, data_dir, "user_id", "review_text").dropDuplicates(["review_id"])
     featured = materialize(
         read_table(spark, data_dir, "businesses")
         .where(F.col("is_open") == 1)
-        .join(counts, "business_id")
+        .select("business_id", F.col("name").alias("business_name"), "city")
         .join(best, "business_id")
-        .select("business_id", F.col("name").alias("business_name"), "city", "candidates", "best.*")
+        .join(texts, "review_id")
     )
     authors = read_table(spark, data_dir, "reviewers").select("user_id", F.col("name").alias("author_name"))
     named = SaltedJoin(featured, "user_id", spread_by=["business_id"]).join(authors)

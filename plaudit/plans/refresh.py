@@ -34,8 +34,8 @@ def refresh_sentiment_features(
     """Bring the stored feature table up to date, recomputing only new and edited texts."""
     features = FeatureStore(
         output_folder(spark, output_dir) / "current_features",
-        common.sentiment_lexicon(spark, data_dir),
-        common.tag_lexicon(spark, data_dir),
+        common.sentiment_scorer(spark, data_dir),
+        common.rule_tagger(spark, data_dir),
     )
     features.initialize(spread(read_table(spark, data_dir, "reviews")))
     features.apply(read_table(spark, data_dir, "review_updates"))

@@ -10,9 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plaudit.functions.text import raw_tokens
-from plaudit.models.trainers import as_documents
 from plaudit.models.vocabulary import VOCAB_SIZE, Vocabulary
-from plaudit.operators.linguistics import with_terms
 from plaudit.operators.skew import salt_ways
 from plaudit.plans import common
 from plaudit.plans.common import read_reviews, stop_words
@@ -27,7 +25,7 @@ def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     tokenized = read_reviews(spark, data_dir, "review_text").select(
         "review_id", raw_tokens("review_text").alias("tokens")
     )
-    return with_terms(tokenized, F.col("tokens"), stop_words(spark, data_dir)).select(
+    return stop_words(spark, data_dir).with_terms(tokenized, F.col("tokens")).select(
         "review_id", "terms", (F.size("tokens") - F.size("terms")).alias("removed")
     )
 
@@ -36,7 +34,7 @@ def vocabulary(
     spark: SparkSession, data_dir: str, *, size: int = VOCAB_SIZE, output_dir: str | None = None
 ) -> DataFrame:
     """Choose and store the topic model's terms, with their inverse document frequencies."""
-    documents = as_documents(read_reviews(spark, data_dir, "review_text"), stop_words(spark, data_dir))
+    documents = stop_words(spark, data_dir).documents(read_reviews(spark, data_dir, "review_text"))
     terms = Vocabulary.fit(documents, size).to_frame(spark)
     return common.store(output_folder(spark, output_dir) / "vocabulary", terms)
 
@@ -79,7 +77,7 @@ def vocabulary_coverage(
 ) -> DataFrame:
     """Show how much held-out text each vocabulary size covers, and how many reviews it misses."""
     reviews = common.labelled(common.training_input(spark, data_dir))
-    documents = as_documents(reviews, stop_words(spark, data_dir))
+    documents = stop_words(spark, data_dir).documents(reviews)
     terms = Vocabulary.fit(documents.where("is_train"), max(sizes))
 
     def coverage(size: int) -> Column:
@@ -123,7 +121,8 @@ def approx_distinct_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     # Terms are hashed first because the sketch would ignore the empty string.
     item = F.when(F.col("term").isNotNull(), F.xxhash64("term"))
     years = (
-        with_terms(dated, F.array_distinct(raw_tokens("review_text")), stop_words(spark, data_dir))
+        stop_words(spark, data_dir)
+        .with_terms(dated, F.array_distinct(raw_tokens("review_text")))
         .select(F.year("date").alias("year"), F.explode_outer("terms").alias("term"))
         .groupBy("year")
         .agg(F.hll_sketch_agg(item, _SKETCH_LOG_REGISTERS).alias("sketch"))
@@ -146,7 +145,8 @@ def approx_frequent_terms(spark: SparkSession, data_dir: str, *, share: float =
     reviews = read_reviews(spark, data_dir, "review_text")
     # Sketches are merged in two steps, so that no task receives one from every input split.
     merged = (
-        with_terms(reviews, raw_tokens("review_text"), stop_words(spark, data_dir))
+        stop_words(spark, data_dir)
+        .with_terms(reviews, raw_tokens("review_text"))
         .select(F.explode("terms").alias("term"))
         .groupBy(F.spark_partition_id() % salt_ways(reviews))
         .agg(

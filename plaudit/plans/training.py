@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from plaudit.execution import small_frame
 from plaudit.functions.splits import SEED
-from plaudit.functions.text import token_count, words
 from plaudit.models.counts import fit_poisson
 from plaudit.models.linear import Moments, ridge_coefficients
 from plaudit.models.offsets import DAMPING, SWEEPS, OffsetModel
 from plaudit.models.regressors import BOOSTED_TREES, RANDOM_FOREST, Regressor
 from plaudit.models.trainers import Trainer, fitting_rows
-from plaudit.operators.linguistics import FEATURES, with_sentiment
+from plaudit.operators.linguistics import FEATURES, measure_texts
 from plaudit.plans import common
 from plaudit.plans.common import held_out, training_input
 from plaudit.storage.folders import Folder
@@ -67,8 +66,8 @@ def boosted_combined_model(
 def ridge_sentiment_model(spark: SparkSession, data_dir: str, *, penalty: float = 0.1) -> DataFrame:
     """Fit a penalized linear model on the nine standardized features, and list its coefficients."""
     training = fitting_rows(training_input(spark, data_dir))
-    features = common.text_features(spark, data_dir).transform(training).drop("review_text")
-    moments = Moments.of(features.distinct(), [*FEATURES, "label"])
+    features = common.text_features(spark, data_dir).transform(training)
+    moments = Moments.of(features, [*FEATURES, "label"])
     if moments is None:
         values = [0.0] * len(FEATURES) + [None]
     else:
@@ -78,13 +77,9 @@ def ridge_sentiment_model(spark: SparkSession, data_dir: str, *, penalty: float
 
 def poisson_vote_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the held-out reviews' votes with a count model of length and sentiment."""
-    valences = common.sentiment_lexicon(spark, data_dir)
-    reviews = materialize(
-        with_sentiment(training_input(spark, data_dir), words("review_text"), valences)
-        .withColumn("log_length", F.log1p(token_count("review_text")))
-        .drop("review_text")
-        .distinct()
-    )
+    scorer = common.sentiment_scorer(spark, data_dir)
+    measured = materialize(measure_texts(training_input(spark, data_dir), [scorer]))
+    reviews = measured.withColumn("log_length", F.log1p("num"))
     inputs = ["log_length", "sentiment_neg", "sentiment_pos", "sentiment_compound"]
     model = fit_poisson(fitting_rows(reviews).where(F.col("label") >= 0), inputs)
     return model.transform(held_out(reviews)).select("review_id", "label", "prediction")

@@ -5,7 +5,12 @@ from pyspark.sql import SparkSession
 
 def build_session(cores: int | None = None) -> SparkSession:
     """A local session on ``cores`` threads, or with None whatever ``spark-submit`` has set up."""
-    builder = SparkSession.builder.appName("plaudit").config("spark.sql.session.timeZone", "UTC")
+    builder = (
+        SparkSession.builder.appName("plaudit")
+        .config("spark.sql.session.timeZone", "UTC")
+        # Noting the Python line of every column expression doubles the time to build a plan.
+        .config("spark.python.sql.dataFrameDebugging.enabled", False)
+    )
     if cores is not None:
         builder = (
             builder.master(f"local[{cores}]")

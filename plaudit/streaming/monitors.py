@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from plaudit.functions.metrics import rmse
 from plaudit.functions.sentiment import tone
-from plaudit.functions.text import raw_tokens, words
-from plaudit.models.trainers import as_documents, fitting_rows
+from plaudit.functions.text import raw_tokens
+from plaudit.models.trainers import fitting_rows
 from plaudit.models.vocabulary import Vocabulary, count_terms
-from plaudit.operators.linguistics import with_sentiment, with_terms
+from plaudit.operators.linguistics import measure_texts
 from plaudit.plans import common
 from plaudit.sources.tables import as_model_input, stream_table
 from plaudit.storage.workspace import output_folder
-from plaudit.streaming.runner import maintain_totals, once_each
+from plaudit.streaming.runner import accumulate, maintain_totals, once_each
 
 
 def stream_daily_sentiment(
@@ -30,24 +30,35 @@ def stream_daily_sentiment(
     Reviews that took longer than ``allowed_hours`` to arrive are counted apart. That is judged
     from each row's own times, since a watermark would depend on where the batches are cut.
     """
-    posted = stream_table(spark, data_dir, "review_updates", files_per_batch).where(
-        (F.col("op") == "insert") & F.col("business_id").isNotNull()
+    scorer = common.sentiment_scorer(spark, data_dir)
+    delay = F.col("received_at") - F.col("changed_at")
+    posted = (
+        stream_table(spark, data_dir, "review_updates", files_per_batch)
+        .where((F.col("op") == "insert") & F.col("business_id").isNotNull())
+        .select(
+            "update_id",
+            "business_id",
+            F.to_date("changed_at").alias("day"),
+            (delay > timedelta(hours=allowed_hours)).alias("late"),
+            "text",
+        )
     )
-    on_time = F.col("received_at") - F.col("changed_at") <= timedelta(hours=allowed_hours)
-    scored = with_sentiment(posted, words("text"), common.sentiment_lexicon(spark, data_dir)).select(
-        "update_id",
-        "business_id",
-        F.to_date("changed_at").alias("day"),
-        F.when(on_time, F.col("sentiment_compound")).alias("compound"),
-    )
-    key, compound = ["business_id", "day"], F.col("compound")
-    days = once_each(scored).groupBy(key).agg(
-        F.count(compound).alias("reviews"),
-        F.count_if(compound.isNull()).alias("late_reviews"),
-        F.avg(compound).alias("mean_compound"),
-        F.count_if(tone(compound) == "negative").alias("complaints"),
-    )
-    return maintain_totals(days, output_folder(spark, output_dir) / "daily_sentiment", key)
+    key = ["business_id", "day"]
+
+    def sum_up(batch: DataFrame) -> DataFrame:
+        compound = F.when(~F.col("late"), F.col("sentiment_compound"))
+        days = measure_texts(batch, [scorer], "text").groupBy(key)
+        return days.agg(
+            F.count(compound).alias("reviews"),
+            F.count_if("late").alias("late_reviews"),
+            F.sum(compound).alias("compound"),
+            F.count_if(tone(compound) == "negative").alias("complaints"),
+        )
+
+    job = output_folder(spark, output_dir) / "daily_sentiment"
+    mean = F.try_divide("compound", "reviews").alias("mean_compound")
+    totals = accumulate(once_each(posted), job, key, sum_up)
+    return totals.select(*key, "reviews", "late_reviews", mean, "complaints")
 
 
 def stream_error_monitor(
@@ -96,12 +107,12 @@ def stream_vocabulary(
 
     def fit_stored() -> DataFrame:
         reviews = common.read_reviews(spark, data_dir, "review_text")
-        return Vocabulary.fit(as_documents(reviews, stop_words)).to_frame(spark)
+        return Vocabulary.fit(stop_words.documents(reviews)).to_frame(spark)
 
     stored = common.stored_once(job / "stored_vocabulary", fit_stored)
     updates = stream_table(spark, data_dir, "review_updates", files_per_batch)
     posted = once_each(updates.where(F.col("op") == "insert").select("update_id", "text"))
-    counts = count_terms(with_terms(posted, raw_tokens("text"), stop_words))
+    counts = count_terms(stop_words.with_terms(posted, raw_tokens("text")))
     current = Vocabulary.from_counts(maintain_totals(counts, job, ["term"])).to_frame(spark)
     stored_index = stored.select("term", F.col("term_index").alias("stored_index"))
     return current.drop("idf").join(F.broadcast(stored_index), "term", "left")

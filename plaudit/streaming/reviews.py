@@ -45,7 +45,7 @@ def stream_sentiment_features(
         .select("update_id", "review_id", "changed_at", "review_text")
     )
     job = output_folder(spark, output_dir) / "feature_log"
-    return append_log(once_each(texts), job, lambda batch: features.transform(batch).drop("review_text"))
+    return append_log(once_each(texts), job, features.transform)
 
 
 def stream_score_reviews(
@@ -72,9 +72,11 @@ def stream_score_reviews(
     models = dict(zip(trainers, run_all(spark, loads)))
 
     def score(batch: DataFrame) -> DataFrame:
-        for name, model in models.items():
-            batch = model.transform(batch).withColumnRenamed("prediction", f"{name}_prediction")
-        return batch.drop("review_text")
+        by_sentiment, by_topic = (
+            model.transform(batch).withColumnRenamed("prediction", f"{name}_prediction")
+            for name, model in models.items()
+        )
+        return by_sentiment.join(by_topic.select("update_id", "topic_prediction"), "update_id")
 
     posted = (
         as_model_input(stream_table(spark, data_dir, "review_updates", files_per_batch))

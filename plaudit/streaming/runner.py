@@ -8,7 +8,9 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from plaudit.execution import cached
 from plaudit.storage.folders import Folder
 from plaudit.storage.stored_table import StoredTable
 
@@ -50,7 +52,12 @@ def drain(
 def append_log(stream: DataFrame, job: Folder, enrich: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Append each enriched batch to the job's ``table``, and return the whole table."""
     table = StoredTable(job / "table")
-    drain(stream, job, lambda batch, batch_id: table.append(enrich(batch), batch_id))
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            table.append(enrich(batch), batch_id)
+
+    drain(stream, job, append)
     return table.read()
 
 
@@ -61,6 +68,37 @@ def maintain_totals(aggregate: DataFrame, job: Folder, key: Sequence[str]) -> Da
     return table.read()
 
 
+def accumulate(
+    stream: DataFrame, job: Folder, key: Sequence[str], sum_up: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Add each batch's sums per key to those in the job's ``table``, and return the table.
+
+    It serves sums that take more than one aggregation, which a stream cannot do by itself. Each
+    stored row notes its last batch, so a replayed batch adds nothing.
+    """
+    table = StoredTable(job / "table")
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        with cached(sum_up(batch).withColumn("last_batch", F.lit(batch_id).cast("bigint"))) as sums:
+            if not table.exists():
+                table.replace(sums)
+                return
+            summed = sums.drop(*key, "last_batch").columns
+            totals = (
+                sums.unionByName(table.read().join(sums, list(key), "left_semi"))
+                .groupBy(*key)
+                .agg(
+                    *(F.sum(name).alias(name) for name in summed),
+                    F.max("last_batch").alias("last_batch"),
+                    F.count_if(F.col("last_batch") == batch_id).alias("times_added"),
+                )
+            )
+            table.upsert(totals.where(F.col("times_added") == 1).drop("times_added"), key)
+
+    drain(stream, job, add)
+    return table.read().drop("last_batch")
+
+
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in the settings that the session leaves open. A query copies them as it starts."""
