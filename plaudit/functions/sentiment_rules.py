@@ -70,7 +70,7 @@ class FullRules(CoreRules):
             return super().factor(distance)
         stressed = (context("word", -distance) == "never") & _is_degree(1 - distance)
         if distance == 3:
-            stressed |= _is_degree(-1)
+            stressed |= _is_degree(-1) & context("word", -distance).isNotNull()
         return F.when(stressed, STRESS[distance]).otherwise(super().factor(distance))
 
     def finish(self, valence: Column) -> Column:

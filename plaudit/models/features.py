@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.ml.clustering import LDA, LocalLDAModel
 from pyspark.sql import DataFrame
 
+from plaudit.execution import small_frame
 from plaudit.functions.splits import SEED
 from plaudit.functions.text import raw_tokens, token_count
 from plaudit.models.layout import stable_layout
@@ -111,8 +112,12 @@ class TopicFeatures:
         """From one row per ``review_id`` with its ``terms``."""
         vocabulary = Vocabulary.fit(documents, vocab_size)
         count = documents.count()
+        if count == 0:
+            # Spark's LDA takes the size of the vocabulary from the first document.
+            schema = "review_id string, terms array<string>"
+            documents, count = small_frame(documents.sparkSession, [("", [])], schema), 1
         # The mini-batches add up to one pass over the corpus, or to more if it is tiny.
-        batch_share = max(1 / TOPIC_ITERATIONS, _MIN_BATCH_DOCUMENTS / max(count, 1))
+        batch_share = max(1 / TOPIC_ITERATIONS, _MIN_BATCH_DOCUMENTS / count)
         lda = LDA(
             k=topics,
             maxIter=TOPIC_ITERATIONS,

@@ -16,8 +16,6 @@ _BLOCK_DOCUMENTS = 512
 _MAX_UPDATES = 50
 _TOLERANCE = 1e-2
 
-_log_gamma = np.vectorize(math.lgamma, otypes=[float])
-
 
 def partial_sums(
     batches: Iterator[pa.RecordBatch], masses: np.ndarray, prior: float
@@ -81,6 +79,10 @@ def _expected_log(dirichlet_rows: np.ndarray) -> np.ndarray:
     return _digamma(dirichlet_rows) - _digamma(dirichlet_rows.sum(axis=1, keepdims=True))
 
 
+def _log_gamma(x: np.ndarray) -> np.ndarray:
+    return np.vectorize(math.lgamma, otypes=[float])(x)
+
+
 def _digamma(x: np.ndarray) -> np.ndarray:
     """The asymptotic series at x + 4, stepped back down by the recurrence."""
     shifted = x + 4

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from plaudit.execution import cached
 
 _MIN_WAYS = 32
-_MAX_WAYS = 2048
+_MAX_WAYS = 1024
 
 
 def salt_ways(rows: DataFrame) -> int:

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plaudit.execution import spread
-from plaudit.functions import splits
+from plaudit.functions.tagging import WORD_CLASSES
 from plaudit.functions.text import words
 from plaudit.models.tagger import LearnedTagger
 from plaudit.models.valences import MIN_REVIEWS, as_lexicon, learn_valences
 from plaudit.models.vocabulary import count_terms
-from plaudit.plans.common import read_reviews, rule_tagger, store
+from plaudit.operators.sampling import with_split
+from plaudit.plans.common import held_out, read_reviews, rule_tagger, store, stored_once
 from plaudit.sources.tables import read_table
 from plaudit.storage.workspace import materialize, output_folder
 
@@ -58,12 +59,11 @@ def tagger_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_pos_tagger(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Learn a tagger from 70% of the labelled sentences, save it, and tag the others with it."""
-    sentences = spread(read_table(spark, data_dir, "tagged_sentences"))
-    is_train = splits.is_train(F.col("sentence_id").cast("string"))
+    sentences = _split_sentences(spark, data_dir)
     folder = output_folder(spark, output_dir) / "tagger"
-    LearnedTagger.fit(sentences.where(is_train)).save(folder)
+    LearnedTagger.fit(sentences.where("is_train")).save(folder)
 
-    test = sentences.where(~is_train)
+    test = held_out(sentences)
     predicted = LearnedTagger.load(folder).tag(test, "sentence_id", F.col("tokens.word"))
     truth = test.select("sentence_id", F.posexplode("tokens.tag").alias("pos", "true_tag"))
     return predicted.join(truth, ["sentence_id", "pos"]).select(
@@ -71,6 +71,32 @@ def train_pos_tagger(spark: SparkSession, data_dir: str, *, output_dir: str | No
     )
 
 
+def learned_pos_counts(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Count each review's distinct words by word class, with the learned tagger.
+
+    It uses the ``tagger`` saved in ``output_dir``, which is trained if missing.
+    """
+    folder = output_folder(spark, output_dir) / "tagger"
+    training = _split_sentences(spark, data_dir).where("is_train")
+    tagger = LearnedTagger(stored_once(folder, lambda: LearnedTagger.fit(training).votes))
+
+    reviews = read_reviews(spark, data_dir, "review_text").distinct()
+    sentences = spread(materialize(reviews.select("review_id", words("review_text").alias("words"))))
+    counts = (
+        tagger.tag(sentences, "review_id", F.col("words"))
+        .groupBy("review_id", "word")
+        .agg(F.max_by("tag", "pos").alias("tag"))
+        .groupBy("review_id")
+        .agg(*(F.count_if(F.col("tag").startswith(tag)).alias(name) for name, tag in WORD_CLASSES.items()))
+    )
+    every_review = sentences.join(counts, "review_id", "left")
+    return every_review.select(
+        "review_id", *(F.zeroifnull(name).cast("int").alias(name) for name in WORD_CLASSES)
+    )
+
+
 def learn_word_valences(
     spark: SparkSession, data_dir: str, *, min_reviews: int = MIN_REVIEWS, output_dir: str | None = None
 ) -> DataFrame:
@@ -85,3 +111,7 @@ def learn_word_valences(
         "word", F.col("valence").alias("lexicon_valence")
     )
     return learned.join(listed, "word", "left").select("word", "reviews", "lexicon_valence", "valence")
+
+
+def _split_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
+    return with_split(spread(read_table(spark, data_dir, "tagged_sentences")), "sentence_id")

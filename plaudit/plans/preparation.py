@@ -8,7 +8,13 @@ from plaudit.functions.text import has_words
 from plaudit.operators.sampling import first_by_key, with_split
 from plaudit.operators.skew import SaltedJoin
 from plaudit.plans.common import held_out, read_reviews, store, with_all_groups
-from plaudit.sources.tables import MODEL_INPUT, read_table, require_model_columns, table_path
+from plaudit.sources.tables import (
+    MODEL_INPUT,
+    as_model_input,
+    read_table,
+    require_model_columns,
+    table_path,
+)
 from plaudit.storage.workspace import materialize, output_folder
 
 
@@ -47,6 +53,11 @@ def validate_reviews(spark: SparkSession, data_dir: str, *, output_dir: str | No
     return store(output_folder(spark, output_dir) / "flagged_reviews", problems)
 
 
+def project_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reduce every review row to the five columns that the models take, under their names."""
+    return as_model_input(read_table(spark, data_dir, "reviews")).select(*MODEL_INPUT)
+
+
 def limit_rows(spark: SparkSession, data_dir: str, *, limit: int = 1000) -> DataFrame:
     """Take a stable set of reviews for trial runs: those with the smallest ids."""
     return first_by_key(read_reviews(spark, data_dir, *MODEL_INPUT[1:]), "review_id", limit).distinct()

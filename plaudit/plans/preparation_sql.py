@@ -15,6 +15,9 @@ SELECT * FROM (
     FROM (SELECT *, count(*) AS copies FROM reviews GROUP BY ALL))
 WHERE problem IS NOT NULL"""
 
+MODEL_INPUT_ROWS = """
+SELECT review_id, business_id, user_id, text AS review_text, useful::DOUBLE AS label FROM reviews"""
+
 FIRST_REVIEWS = f"""
 SELECT review_id, business_id, user_id, text AS review_text, label
 FROM ({REVIEWS}) ORDER BY review_id LIMIT 1000"""

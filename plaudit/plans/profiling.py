@@ -11,7 +11,7 @@ from plaudit.plans import common
 from plaudit.plans.common import read_reviews
 
 # A percentile's rank is off by at most the number of reviews divided by this.
-_QUANTILE_ACCURACY = 5000
+_QUANTILE_ACCURACY = 2000
 
 
 def feature_vote_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

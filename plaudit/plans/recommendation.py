@@ -184,6 +184,9 @@ def publish_featured_reviews(
         .join(best, "business_id")
         .join(texts, "review_id")
     )
+    if not featured.where(F.col("prediction").isNull()).isEmpty():
+        raise ValueError("The sentiment model was trained without any label; nothing is published")
+
     authors = read_table(spark, data_dir, "reviewers").select("user_id", F.col("name").alias("author_name"))
     named = SaltedJoin(featured, "user_id", spread_by=["business_id"]).join(authors)
     business = "business_id", "business_name", "city", "candidates"

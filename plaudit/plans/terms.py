@@ -153,6 +153,7 @@ def approx_frequent_terms(spark: SparkSession, data_dir: str, *, share: float =
             F.expr(f"approx_top_k_accumulate(term, {tracked})").alias("sketch"),
             F.count("*").alias("total"),
         )
+        .groupBy(F.lit("all"))
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
             F.sum("total").alias("total"),

@@ -1,10 +1,15 @@
 import os
 from pathlib import Path
 
+import pandas as pd
 import pytest
 
+from plaudit.plans import training
+from plaudit.plans.common_sql import REVIEWS
+from plaudit.plans.language_sql import with_features
 from plaudit.session import build_session
 from tests import awkward_site
+from tests.support import by_review, run_sql
 
 
 @pytest.fixture(scope="session")
@@ -29,3 +34,27 @@ def tiny_site() -> str:
 def awkward(spark, tmp_path_factory) -> str:
     """A few rows with every oddity that the tables allow."""
     return awkward_site.write(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def models_dir(tmp_path_factory) -> Path:
+    return tmp_path_factory.mktemp("models")
+
+
+@pytest.fixture(scope="session")
+def by_sentiment(spark, site, models_dir) -> pd.DataFrame:
+    """The site's reviews as scored by the sentiment model, which is saved in ``models_dir``."""
+    return by_review(training.sentiment_model(spark, site, output_dir=models_dir))
+
+
+@pytest.fixture(scope="session")
+def by_topic(spark, site, models_dir) -> pd.DataFrame:
+    """The site's reviews as scored by the topic model, which is saved in ``models_dir``."""
+    return by_review(training.topic_model(spark, site, output_dir=models_dir))
+
+
+@pytest.fixture(scope="session")
+def features(site) -> pd.DataFrame:
+    """The site's distinct reviews with their side of the split and their features, from SQL."""
+    columns, rows = run_sql(site, with_features(REVIEWS))
+    return pd.DataFrame(rows, columns=columns).set_index("review_id").sort_index()

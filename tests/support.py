@@ -1,6 +1,7 @@
 """Writing input tables, running DuckDB over them and comparing rows."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -9,11 +10,13 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from plaudit.sources.tables import SCHEMAS
+from plaudit.storage.folders import Folder
+from plaudit.storage.stored_table import StoredTable
 
 
 def write_table(folder: Path | str, name: str, rows: Iterable[dict]) -> None:
@@ -38,6 +41,10 @@ def copy_site(source: str, target: Path, **replaced: list[dict] | None) -> str:
     return str(target)
 
 
+def stored(spark: SparkSession, path: Path) -> DataFrame:
+    return StoredTable(Folder(spark, str(path))).read()
+
+
 def run_sql(folder: str, statement: str) -> tuple[list[str], list[tuple]]:
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):
@@ -69,9 +76,44 @@ def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> None:
     assert_same_rows(result.collect(), rows)
 
 
+def by_review(rows: DataFrame) -> pd.DataFrame:
+    return rows.toPandas().set_index("review_id", verify_integrity=True).sort_index()
+
+
 def rmse(labels: pd.Series, predictions: pd.Series | float) -> float:
     return float(np.sqrt(((labels - predictions) ** 2).mean()))
 
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+@contextmanager
+def stopped_at(path_part: str, committed: bool = False) -> Iterator[None]:
+    """Expect the block to be stopped just before, or just after, it commits a matching folder."""
+    touch = Folder.touch
+
+    def touch_or_stop(folder: Folder, name: str) -> None:
+        if committed or path_part not in folder.path:
+            touch(folder, name)
+        if path_part in folder.path:
+            raise OSError("stopped by the test")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(Folder, "touch", touch_or_stop)
+        yield
