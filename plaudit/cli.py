@@ -63,8 +63,9 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="plaudit", description="Run one job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs().items():
-        description = inspect.getdoc(job).replace("%", "%%")
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        description = inspect.getdoc(job)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("data_dir", help="the folder of input tables")
         command.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
         command.add_argument("--save", metavar="PATH", help="write the result to a new folder")
@@ -76,11 +77,11 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
-    job, data_dir, cores, target = (options.pop(name) for name in ("job", "data_dir", "local", "save"))
+    job, cores, target = jobs()[options.pop("job")], options.pop("local"), options.pop("save")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("plaudit").setLevel(logging.INFO)
 
-    result = jobs()[job](build_session(cores), data_dir, **options)
+    result = job(build_session(cores), **options)
     if target is None:
         result.show()
     else:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-BROADCAST_ROWS = 1_000_000
+BROADCAST_ROWS = 250_000
 CONCURRENT_JOBS = 4
 
 Result = TypeVar("Result")
@@ -27,13 +27,17 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether a table of short rows may be broadcast: it has at most ``BROADCAST_ROWS`` of them."""
+    return table.count() <= BROADCAST_ROWS
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a table of short rows for broadcast if it has at most ``BROADCAST_ROWS`` of them.
+    """Mark a small table for broadcast.
 
     A larger one is joined by shuffle, where adaptive execution splits the hot keys.
     """
-    is_small = table.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
-    return F.broadcast(table) if is_small else table
+    return F.broadcast(table) if is_small(table) else table
 
 
 @contextmanager

@@ -27,7 +27,7 @@ _MASS_TYPE = "decimal(31,15)"
 
 
 def boosted(valence: Column, booster: Column, distance: int) -> Column:
-    """The valence moved away from zero by a booster, or towards it by a dampener, if there is one."""
+    """The valence moved away from zero by a booster, if there is one. A negative one dampens."""
     boost = booster * BOOSTER_DECAY[distance]
     return (
         F.when(booster.isNull() | (valence == 0), valence)

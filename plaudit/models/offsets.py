@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plaudit.execution import small_frame
-from plaudit.operators.skew import SaltedJoin
+from plaudit.operators.skew import SaltedJoin, join_lookup
 from plaudit.storage.workspace import materialize
 
 SWEEPS = 10
@@ -22,7 +22,9 @@ class OffsetModel:
     users: DataFrame
 
     @classmethod
-    def fit(cls, reviews: DataFrame, sweeps: int = SWEEPS, damping: float = DAMPING) -> "OffsetModel":
+    def fit(
+        cls, reviews: DataFrame, sweeps: int = SWEEPS, damping: float = DAMPING
+    ) -> "OffsetModel":
         """Alternating least squares on labelled reviews: each sweep sets businesses, then authors.
 
         ``damping`` counts as that many more reviews without a residual, which keeps the offsets of
@@ -57,7 +59,7 @@ class OffsetModel:
         """Add both offsets and ``prediction``. A null or unseen id has the offset 0."""
         joined = reviews
         for key, offsets in (("business_id", self.businesses), ("user_id", self.users)):
-            joined = SaltedJoin(joined, key, spread_by=["review_id"]).join(offsets)
+            joined = join_lookup(joined, offsets, key, spread_by=["review_id"])
         prediction = F.lit(self.mean) + F.col("business_offset") + F.col("user_offset")
         filled = joined.fillna(0.0, ["business_offset", "user_offset"])
         return filled.withColumn("prediction", prediction)

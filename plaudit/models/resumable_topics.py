@@ -64,7 +64,10 @@ class ResumableTopics:
         self._seed = seed
 
     def train(
-        self, documents: DataFrame, tolerance: float = TOLERANCE, max_iterations: int = MAX_ITERATIONS
+        self,
+        documents: DataFrame,
+        tolerance: float = TOLERANCE,
+        max_iterations: int = MAX_ITERATIONS,
     ) -> Progress:
         """Learn from the ``terms`` of documents with ``is_train``, and judge on the others."""
         if not self._vocabulary.exists():
@@ -77,8 +80,8 @@ class ResumableTopics:
             done = len(progress.perplexities)
             return done >= max_iterations or progress.converged(done, tolerance)
 
-        vectors = vocabulary.with_weights(documents).withColumn("sparse", F.unwrap_udt("term_weights"))
-        with cached(vectors.select("is_train", "sparse.indices", "sparse.values")) as corpus:
+        parts = (F.unwrap_udt("term_weights")[name].alias(name) for name in ("indices", "values"))
+        with cached(vocabulary.with_weights(documents).select("is_train", *parts)) as corpus:
             while not finished():
                 progress = _iterate(corpus, progress)
                 if finished() or len(progress.perplexities) % _SAVE_EVERY == 0:

@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plaudit.functions.arrays import bind
-from plaudit.operators.skew import SaltedJoin
+from plaudit.functions.tagging import DEFAULT_TAG
+from plaudit.operators.skew import join_lookup
 from plaudit.storage.folders import Folder
 from plaudit.storage.stored_table import StoredTable
 
 # Votes are whole numbers, so that their sums do not depend on the order of adding.
 _VOTE_UNIT = 1_000_000
+_ANY_WORD = "any"
 
 
 @dataclass(frozen=True)
@@ -39,32 +41,33 @@ class LearnedTagger:
             .count()
         )
 
-        def vote(seen: Column) -> Column:
-            share = seen["count"] / (F.col("total") + 1)
-            size = (share * F.col("weight") * _VOTE_UNIT).cast("bigint")
-            return F.struct(seen["tag"].alias("tag"), size.alias("vote"))
+        def vote(_: Column, count: Column) -> Column:
+            return (count / (F.col("total") + 1) * F.col("weight") * _VOTE_UNIT).cast("int")
 
+        by_tag = F.map_from_entries(F.collect_list(F.struct("tag", "count")))
         return cls(
             counts.groupBy("cue", "weight")
-            .agg(F.collect_list(F.struct("tag", "count")).alias("tags"), F.sum("count").alias("total"))
-            .select("cue", F.transform("tags", vote).alias("votes"))
+            .agg(by_tag.alias("counts"), F.sum("count").alias("total"))
+            .select("cue", F.transform_values("counts", vote).alias("votes"))
         )
 
     def tag(self, sentences: DataFrame, key: str, words: Column) -> DataFrame:
         """The ``key``, ``pos``, ``word`` and ``tag`` of each word. ``key`` has to be unique."""
+        # The cue that fits any word has a vote for every tag seen in training.
+        catch_all = self.votes.where(F.col("cue") == _ANY_WORD).first()
+        tags = sorted(catch_all["votes"]) if catch_all else [DEFAULT_TAG]
+        ballots = {f"vote_{number}": F.col("votes")[tag] for number, tag in enumerate(tags)}
         cues = (
             sentences.select(key, F.inline(_contexts(words)))
             .where(F.col("word").isNotNull())
             .select(key, "pos", "word", F.explode(_cues()["cue"]).alias("cue"))
         )
+        winner = F.array_position("support", F.array_max("support")).cast("int")
         return (
-            SaltedJoin(cues, "cue", spread_by=[key])
-            .join(self.votes)
-            .select(key, "pos", "word", F.inline_outer("votes"))
-            .groupBy(key, "pos", "word", "tag")
-            .agg(F.sum("vote").alias("support"))
+            join_lookup(cues, self.votes.withColumns(ballots).drop("votes"), "cue", spread_by=[key])
             .groupBy(key, "pos", "word")
-            .agg(F.max(F.struct("support", "tag"))["tag"].alias("tag"))
+            .agg(F.array(*map(F.sum, ballots)).alias("support"))
+            .select(key, "pos", "word", F.element_at(F.lit(tags), winner).alias("tag"))
         )
 
     def save(self, folder: Folder) -> None:
@@ -112,11 +115,11 @@ def _cues() -> Column:
         "ending_3": (1.0, [shape, endings[2]]),
         "ending_before": (1.0, [shape, endings[0], before]),
         "shape": (1.0, [shape]),
-        "any": (0.01, []),
+        _ANY_WORD: (0.01, []),
     }
-    return F.array(
-        *(
-            F.struct(F.concat_ws(" ", F.lit(kind), *parts).alias("cue"), F.lit(weight).alias("weight"))
-            for kind, (weight, parts) in kinds.items()
-        )
-    )
+
+    def cue(kind: str, weight: float, parts: list[Column]) -> Column:
+        text = F.concat_ws(" ", F.lit(kind), *parts)
+        return F.struct(text.alias("cue"), F.lit(weight).alias("weight"))
+
+    return F.array(*(cue(kind, *setting) for kind, setting in kinds.items()))

@@ -99,7 +99,7 @@ class SentimentTrainer(Trainer):
 
     def prepare(self, reviews: DataFrame) -> DataFrame:
         # Repeats are dropped last, so that the shuffle carries a few numbers and not the text.
-        return materialize(self.features.transform(reviews).drop("review_text").distinct())
+        return materialize(self.features.transform(reviews).distinct())
 
     def fit(self, prepared: DataFrame) -> Trained:
         predictor = self._fit_predictor(prepared, self._vector_stages())

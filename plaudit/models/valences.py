@@ -13,7 +13,7 @@ _VALENCE_PER_STAR = 6
 
 
 def learn_valences(reviews: DataFrame, min_reviews: int = MIN_REVIEWS) -> DataFrame:
-    """``word``, ``reviews`` and ``valence`` for the words of at least ``min_reviews`` rated reviews.
+    """The ``valence`` of each ``word`` that at least ``min_reviews`` rated ``reviews`` have.
 
     A word's lift is how far the ratings of its reviews lie from the overall mean, shrunk towards
     zero if they are few. It is squeezed into the lexicon's range, where a third of a star gives
@@ -21,7 +21,8 @@ def learn_valences(reviews: DataFrame, min_reviews: int = MIN_REVIEWS) -> DataFr
     """
     rated = reviews.where(F.col("stars").isNotNull())
     overall = rated.select("review_id", "stars").distinct().agg(F.avg("stars")).first()[0]
-    lift = (F.col("stars") - F.col("reviews") * F.lit(overall)) / (F.col("reviews") + _PRIOR_REVIEWS)
+    surplus = F.col("stars") - F.col("reviews") * F.lit(overall)
+    lift = surplus / (F.col("reviews") + _PRIOR_REVIEWS)
     valence = MAX_VALENCE * F.tanh(lift * _VALENCE_PER_STAR / MAX_VALENCE)
     return (
         rated.select("review_id", "stars", "review_text")

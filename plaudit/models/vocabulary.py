@@ -41,7 +41,8 @@ def count_terms(documents: DataFrame) -> DataFrame:
     )
     marks_document = F.col("place") < F.col("distinct")
     return uses.groupBy("term").agg(
-        F.count_if(~marks_document).alias("occurrences"), F.count_if(marks_document).alias("doc_freq")
+        F.count_if(~marks_document).alias("occurrences"),
+        F.count_if(marks_document).alias("doc_freq"),
     )
 
 
@@ -109,9 +110,11 @@ class Vocabulary:
         return self.with_weights(documents).select(*documents.columns, known.alias("known"))
 
     def term_uses(self, documents: DataFrame) -> DataFrame:
-        """One row per document and vocabulary term in it, with ``term_index`` and ``term_count``."""
+        """One row per document and known term, with ``term_index`` and ``term_count``."""
         carried = documents.drop("terms").columns
-        return self.with_known_terms(documents).select(*carried, F.inline("known"))
+        # For an inner generator Spark would add a filter that counts all terms twice more.
+        uses = self.with_known_terms(documents).select(*carried, F.inline_outer("known"))
+        return uses.where(F.col("term_index").isNotNull())
 
     def describe(self, rows: DataFrame) -> DataFrame:
         """Add ``term`` and ``idf`` to rows that have a ``term_index``."""

@@ -18,8 +18,14 @@ class FittedModel(Protocol):
 
 
 class Evaluation(NamedTuple):
+    """Scored rows, their one row of ``regression_metrics``, and the metric that was asked for."""
+
     scored: DataFrame
-    value: float | None
+    metrics: DataFrame
+    metric: str
+
+    def value(self) -> float | None:
+        return self.metrics.first()[self.metric]
 
 
 @dataclass(frozen=True)
@@ -54,11 +60,11 @@ def regression_metrics(scored: DataFrame, prediction: str = "prediction") -> Dat
 def evaluate(
     model: FittedModel, rows: DataFrame, metric: str = "rmse", prediction: str = "prediction"
 ) -> Evaluation:
-    """Score rows with a model, and hand them back with the value of one metric."""
+    """Score rows with a model, and hand them back together with their error."""
     if metric not in METRICS:
         raise ValueError(f"Unknown metric {metric!r}; choose from {', '.join(METRICS)}")
     scored = model.transform(rows)
-    return Evaluation(scored, regression_metrics(scored, prediction).first()[metric])
+    return Evaluation(scored, regression_metrics(scored, prediction), metric)
 
 
 def holdout_report(scored: DataFrame) -> DataFrame:
@@ -133,8 +139,9 @@ def pick_quality(candidates: DataFrame) -> DataFrame:
             F.max_by(count, label).alias("at_top_label"),
         )
     )
+    by_score = F.struct("score", "reviews", "votes", "hits", "top_label", "at_top_label")
     businesses = ties.groupBy("ranker", "business_id").agg(
-        F.max(F.struct("score", "reviews", "votes", "hits", "top_label", "at_top_label")).alias("picks"),
+        F.max(by_score).alias("picks"),
         F.max("top_label").alias("best_label"),
         F.sum("reviews").alias("choices"),
     )

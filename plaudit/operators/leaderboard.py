@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from plaudit.operators import changes
 from plaudit.operators.evaluation import FittedModel
 from plaudit.operators.ranking import top_ranks
-from plaudit.operators.skew import SaltedJoin
+from plaudit.operators.skew import join_lookup
 from plaudit.storage.folders import Folder
 from plaudit.storage.stored_table import StoredTable
 from plaudit.storage.workspace import materialize
@@ -34,22 +34,20 @@ class Leaderboard:
     def apply(self, updates: DataFrame) -> None:
         """Take in a batch of the feed, and rank again only the businesses that it touches."""
         stored = self.scores.read()
-        newer = materialize(changes.newer_states(self._score(changes.feed_states(updates)), stored))
-        affected = (
-            newer.select(F.explode(F.array("business_id", "stored.business_id")).alias("business_id"))
-            .dropna()
-            .distinct()
-        )
+        states = self._score(changes.feed_states(updates))
+        newer = materialize(changes.newer_states(states, stored))
         changed = newer.drop("stored")
-        rivals = (
-            SaltedJoin(stored, "business_id", spread_by=changes.KEY)
-            .join(affected, "left_semi")
-            .join(changed, changes.KEY, "left_anti")
-        )
+        homes = F.array_compact(F.array("business_id", "stored.business_id"))
+        affected = newer.select(F.explode(homes).alias("business_id")).distinct()
+
+        def of_affected(rows: DataFrame) -> DataFrame:
+            return join_lookup(rows, affected, "business_id", changes.KEY, "left_semi")
+
+        rivals = of_affected(stored).join(changed, changes.KEY, "left_anti")
+        leaders = _leaders(materialize(rivals.unionByName(changed)))
         # The picks go first. After a stop between the two writes, the same changes are still
         # found to be newer, and lead to the same picks.
-        contest = materialize(rivals.unionByName(changed))
-        self.picks.upsert(_leaders(contest), ["business_id"], cleared=affected)
+        self.picks.upsert(leaders, changes.KEY, cleared=of_affected(self.picks.read()))
         self.scores.upsert(changed, changes.KEY)
 
     def _score(self, states: DataFrame) -> DataFrame:

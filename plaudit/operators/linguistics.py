@@ -5,9 +5,7 @@ With broadcast lexicons, splitting, joining and summing run in one stage of gene
 the only shuffle carries one short row per text.
 """
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
@@ -37,7 +35,9 @@ class Measure(Protocol):
         """The result columns, as aggregates over the rows of some ``copies`` of one text."""
 
 
-def measure_texts(texts: DataFrame, measures: Sequence[Measure], text: str = "review_text") -> DataFrame:
+def measure_texts(
+    texts: DataFrame, measures: Sequence[Measure], text: str = "review_text"
+) -> DataFrame:
     """Replace the text by ``num``, its token count, and by the columns of the measures.
 
     The other columns must be short and must identify the text. Rows that are equal in them give
@@ -51,18 +51,18 @@ def measure_texts(texts: DataFrame, measures: Sequence[Measure], text: str = "re
         split = measure.per_text(split)
 
     place = F.col("_place")
-    taken = (value.alias(name) for each in measures for name, value in each.per_place(place).items())
+    taken = [column for measure in measures for column in _named(measure.per_place(place))]
     places = split.select("*", F.posexplode_outer("_words").alias("_place", "_word")).select(
         *keys, "num", (F.zeroifnull(place) == 0).alias("_starts_text"), *taken
     )
-    conditions = [F.col("_starts_text")]
+    needed = F.col("_starts_text")
     for measure in measures:
         places, matters = measure.look_up(places)
-        conditions.append(matters)
+        needed |= matters
 
     copies = F.count_if("_starts_text")
-    totals = (value.alias(name) for each in measures for name, value in each.totals(copies).items())
-    return places.where(reduce(operator.or_, conditions)).groupBy(*keys, "num").agg(*totals)
+    totals = [column for measure in measures for column in _named(measure.totals(copies))]
+    return places.where(needed).groupBy(*keys, "num").agg(*totals)
 
 
 class SentimentScorer:
@@ -105,10 +105,12 @@ class SentimentScorer:
             acts = context("valence", -distance).isNull()
             booster = F.when(acts, context("booster", -distance))
             places = places.withColumn("_valence", sentiment.boosted(valence, booster, distance))
-            valence = sentiment.scaled(F.col("_valence"), F.when(acts, self._rules.factor(distance)))
+            factor = F.when(acts, self._rules.factor(distance))
+            valence = sentiment.scaled(F.col("_valence"), factor)
         places = places.withColumn("_valence", self._rules.finish(valence))
         contrast = sentiment.contrast_factor(F.col("_after_contrast"))
-        return places.withColumn("_valence", sentiment.scaled(F.col("_valence"), contrast)), is_opinion
+        weighed = sentiment.scaled(F.col("_valence"), contrast)
+        return places.withColumn("_valence", weighed), is_opinion
 
     def totals(self, copies: Column) -> dict[str, Column]:
         return sentiment.scores(F.col("_valence"), F.max("_size"), copies)
@@ -129,20 +131,21 @@ class RuleTagger:
         self.lexicon = lexicon
         self._entries = broadcast_if_small(lexicon.select("word", "tag"))
 
-    def tag(self, uses: DataFrame, word: str = "word", previous: str = "previous") -> DataFrame:
-        """Add ``tag`` to rows that have a word and the one before it."""
-        listed = self._join(uses, F.col(word), "_own_tag")
-        guessed = listed.withColumn("tag", F.coalesce("_own_tag", tagging.guess_tag(F.col(word))))
+    def tag(self, uses: DataFrame, word: str, previous: str, output: str = "tag") -> DataFrame:
+        """Add the tag to rows that have a word and the one before it."""
+        initial = F.coalesce("_tag", tagging.guess_tag(F.col(word)))
+        guessed = self._join(uses, F.col(word), "_tag").withColumn("_tag", initial)
         # No ending gives a tag that causes a correction, so the previous word needs no guess.
-        in_context = F.when(F.col("tag").isin(*tagging.AMBIGUOUS_TAGS), F.col(previous))
-        corrected = tagging.correct_tag(F.col("tag"), F.col("_previous_tag"))
-        return self._join(guessed, in_context, "_previous_tag").select(*uses.columns, corrected.alias("tag"))
+        if_ambiguous = F.when(F.col("_tag").isin(*tagging.AMBIGUOUS_TAGS), F.col(previous))
+        in_context = self._join(guessed, if_ambiguous, "_previous_tag")
+        corrected = tagging.correct_tag(F.col("_tag"), F.col("_previous_tag"))
+        return in_context.select(*uses.columns, corrected.alias(output))
 
     def tag_sentences(self, sentences: DataFrame, words: str = "words") -> DataFrame:
         """Replace an array of words by one row per word, with ``pos``, ``word`` and ``tag``."""
         uses = sentences.select("*", F.posexplode_outer(words).alias("pos", "word"))
-        uses = uses.withColumn("previous", F.get(words, F.col("pos") - 1)).drop(words)
-        return self.tag(uses.where(F.col("pos").isNotNull())).drop("previous")
+        uses = uses.withColumn("_previous", F.get(words, F.col("pos") - 1)).drop(words)
+        return self.tag(uses.dropna(subset="pos"), "word", "_previous").drop("_previous")
 
     def per_text(self, texts: DataFrame) -> DataFrame:
         size = F.size("_words")
@@ -158,14 +161,19 @@ class RuleTagger:
         }
 
     def look_up(self, places: DataFrame) -> tuple[DataFrame, Column]:
-        return self.tag(places, "_last_use", "_before_last_use"), F.col("_last_use").isNotNull()
+        tagged = self.tag(places, "_last_use", "_before_last_use", "_last_tag")
+        return tagged, F.col("_last_use").isNotNull()
 
     def totals(self, copies: Column) -> dict[str, Column]:
         return {
-            name: (F.count_if(F.col("tag").startswith(prefix)) / copies).cast("int")
+            name: (F.count_if(F.col("_last_tag").startswith(prefix)) / copies).cast("int")
             for name, prefix in tagging.WORD_CLASSES.items()
         }
 
     def _join(self, uses: DataFrame, word: Column, name: str) -> DataFrame:
         entries = self._entries.toDF("_listed", name)
         return uses.join(entries, word == F.col("_listed"), "left").drop("_listed")
+
+
+def _named(columns: dict[str, Column]) -> list[Column]:
+    return [column.alias(name) for name, column in columns.items()]

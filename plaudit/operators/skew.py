@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plaudit.execution import cached
+from plaudit.execution import cached, is_small
 
 _MIN_WAYS = 32
 _MAX_WAYS = 1024
@@ -49,5 +49,15 @@ class SaltedJoin:
     def repeatedly(self) -> Iterator["SaltedJoin"]:
         """Shuffle and sort the rows once for a block of joins, which then move only the lookups."""
         keys = self._key, "_salt"
-        with cached(self._rows.repartition(*keys).sortWithinPartitions(*keys)) as self._rows:
+        self._rows = self._rows.repartition(*keys).sortWithinPartitions(*keys)
+        with cached(self._rows):
             yield self
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join rows to a table of one short row per key: by broadcast if it is small, else salted."""
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), key, how)
+    return SaltedJoin(rows, key, spread_by).join(lookup, how)

@@ -40,16 +40,22 @@ def prediction_error(
     *,
     model: FittedModel | None = None,
     prediction: str = "prediction",
+    metric: str | None = None,
 ) -> DataFrame:
-    """Report all five metrics of a fitted model, by default the length line, on held-out reviews.
+    """Measure a fitted model, by default the length line, on the held-out reviews.
 
-    ``operators.evaluation.evaluate`` gives one named metric together with the scored rows.
+    The result has all five metrics unless one is named. ``operators.evaluation.evaluate`` also
+    hands back the scored rows.
     """
     reviews = labelled(training_input(spark, data_dir))
     if model is None:
-        model = common.length_trainer().train(fitting_rows(reviews)).model
-    scored = model.transform(held_out(reviews)).select("review_id", "label", prediction).distinct()
-    return evaluation.regression_metrics(scored, prediction)
+        trainer = common.length_trainer()
+        rows = trainer.prepare(reviews)
+        model = trainer.fit(rows).model.predictor
+    else:
+        rows = reviews.distinct()
+    result = evaluation.evaluate(model, held_out(rows), metric or "rmse", prediction)
+    return result.metrics.select("n_test", *([metric] if metric else METRICS))
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,13 +77,14 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
         rmse(label, score).alias("rmse"),
         mae(label, score).alias("mae"),
     )
-    picks = evaluation.pick_quality(candidates).select("ranker", F.col("mean_votes").alias("pick_votes"))
-    summary = errors.join(F.broadcast(picks), "ranker", "left").withColumnRenamed("ranker", "model")
+    picks = evaluation.pick_quality(candidates).select("ranker", "mean_votes")
+    names = {"ranker": "model", "mean_votes": "pick_votes"}
+    summary = errors.join(picks, "ranker", "left").withColumnsRenamed(names)
     return common.with_all_groups(summary, "model", list(scores), ["n_test"])
 
 
 def recommendation_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge the length line's top picks by real votes, against the newest, any and the ideal one."""
+    """Judge the length line's picks by their votes, against the newest, random and ideal ones."""
     reviews = labelled(training_input(spark, data_dir, "business_id", "date"))
     scored = held_out(common.length_trainer().train(reviews).scored)
     scores = {
@@ -167,8 +174,8 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     predictor = trainer.fit(prepared).model.predictor
 
     # The exact percentile keeps one count per distinct value, and these features have few.
-    medians = (F.expr(f"int(percentile_disc(0.5) WITHIN GROUP (ORDER BY {name}))") for name in FEATURES)
-    neutral = dict(zip(FEATURES, fitting_rows(prepared).agg(*medians).first()))
+    medians = [f"int(percentile_disc(0.5) WITHIN GROUP (ORDER BY {name}))" for name in FEATURES]
+    neutral = dict(zip(FEATURES, fitting_rows(prepared).selectExpr(*medians).first()))
 
     variants = held_out(prepared).withColumn("without", F.explode(F.lit(["", *FEATURES])))
     neutralized = variants.withColumns(

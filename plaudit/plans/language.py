@@ -49,11 +49,13 @@ def sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentiment_scores_full_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each review's sentiment with idioms, two-word dampeners, "never" and "least" as well."""
+    """Score sentiment with the rules for idioms, two-word dampeners, "never" and "least" too."""
     return _scores(spark, data_dir, FullRules())
 
 
-def sentiment_features(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def sentiment_features(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Build and store the sentiment model's nine features for every review."""
     reviews = read_reviews(spark, data_dir, "business_id", "user_id", "label", "review_text")
     measured = common.text_features(spark, data_dir).transform(reviews)

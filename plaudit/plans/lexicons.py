@@ -28,8 +28,8 @@ def lexicon_gaps(spark: SparkSession, data_dir: str, *, top: int = 500) -> DataF
         .limit(top)
         .withColumn("position", F.row_number().over(Window.orderBy(most_used)))
     )
-    opinion_words = read_table(spark, data_dir, "sentiment_lexicon").withColumn("listed", F.lit(True))
-    return gaps.join(opinion_words, "word", "left").select(
+    opinion_words = read_table(spark, data_dir, "sentiment_lexicon")
+    return gaps.join(opinion_words.withColumn("listed", F.lit(True)), "word", "left").select(
         "word",
         "position",
         "occurrences",
@@ -50,14 +50,16 @@ def tagger_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return (
         rule_tagger(spark, data_dir)
-        .tag(uses.where(F.col("true_tag").isNotNull()))
-        .groupBy("true_tag", F.col("tag").alias("predicted_tag"))
+        .tag(uses.where(F.col("true_tag").isNotNull()), "word", "previous", "predicted_tag")
+        .groupBy("true_tag", "predicted_tag")
         .agg(F.count("*").alias("tokens"))
         .withColumn("share", F.col("tokens") / F.sum("tokens").over(Window.partitionBy("true_tag")))
     )
 
 
-def train_pos_tagger(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def train_pos_tagger(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Learn a tagger from 70% of the labelled sentences, save it, and tag the others with it."""
     sentences = _split_sentences(spark, data_dir)
     folder = output_folder(spark, output_dir) / "tagger"
@@ -83,13 +85,18 @@ def learned_pos_counts(
     tagger = LearnedTagger(stored_once(folder, lambda: LearnedTagger.fit(training).votes))
 
     reviews = read_reviews(spark, data_dir, "review_text").distinct()
-    sentences = spread(materialize(reviews.select("review_id", words("review_text").alias("words"))))
+    split = reviews.select("review_id", words("review_text").alias("words"))
+    sentences = spread(materialize(split))
+    classes = (
+        F.count_if(F.col("tag").startswith(prefix)).alias(name)
+        for name, prefix in WORD_CLASSES.items()
+    )
     counts = (
         tagger.tag(sentences, "review_id", F.col("words"))
         .groupBy("review_id", "word")
         .agg(F.max_by("tag", "pos").alias("tag"))
         .groupBy("review_id")
-        .agg(*(F.count_if(F.col("tag").startswith(tag)).alias(name) for name, tag in WORD_CLASSES.items()))
+        .agg(*classes)
     )
     every_review = sentences.join(counts, "review_id", "left")
     return every_review.select(
@@ -98,7 +105,11 @@ def learned_pos_counts(
 
 
 def learn_word_valences(
-    spark: SparkSession, data_dir: str, *, min_reviews: int = MIN_REVIEWS, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_reviews: int = MIN_REVIEWS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Learn word valences from star ratings, and show them beside those of the lexicon.
 
@@ -110,7 +121,8 @@ def learn_word_valences(
     listed = read_table(spark, data_dir, "sentiment_lexicon").select(
         "word", F.col("valence").alias("lexicon_valence")
     )
-    return learned.join(listed, "word", "left").select("word", "reviews", "lexicon_valence", "valence")
+    compared = learned.join(listed, "word", "left")
+    return compared.select("word", "reviews", "lexicon_valence", "valence")
 
 
 def _split_sentences(spark: SparkSession, data_dir: str) -> DataFrame:

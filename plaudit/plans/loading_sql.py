@@ -1,13 +1,14 @@
 """The results of the loaders, in DuckDB SQL."""
 
-ID_FIELD = "CASE dataset WHEN 'review' THEN 'review_id' WHEN 'user' THEN 'user_id' ELSE 'business_id' END"
+_ID_FIELD = "if(dataset IN ('review', 'user'), dataset, 'business') || '_id'"
 
 
 def _objects(table: str, position: str, text: str) -> str:
     return f"""
     SELECT dataset, {position} AS position, {text} AS raw,
-        CASE WHEN json_valid({text}) AND regexp_matches({text}, '^[[:space:]]*[{{]') THEN {text} END AS doc,
-        json_extract_string(doc, {ID_FIELD}) AS id
+        CASE WHEN json_valid({text}) AND regexp_matches({text}, '^[[:space:]]*[{{]')
+            THEN {text} END AS doc,
+        json_extract_string(doc, {_ID_FIELD}) AS id
     FROM {table}"""
 
 
@@ -110,8 +111,10 @@ WITH judged AS (
             ELSE len({_list("time")}) END AS value
     FROM ({DOCUMENTS}) WHERE dataset IN ('review', 'business', 'user', 'checkin', 'tip'))
 SELECT dataset, count(*) AS documents,
-    count(*) FILTER (fate = 'malformed') AS malformed, count(*) FILTER (fate = 'keyless') AS keyless,
-    count(*) FILTER (fate = 'superseded') AS superseded, count(*) FILTER (fate = 'loaded') AS loaded,
+    count(*) FILTER (fate = 'malformed') AS malformed,
+    count(*) FILTER (fate = 'keyless') AS keyless,
+    count(*) FILTER (fate = 'superseded') AS superseded,
+    count(*) FILTER (fate = 'loaded') AS loaded,
     coalesce(sum(value) FILTER (fate = 'loaded'), 0)::BIGINT AS control_total
 FROM judged GROUP BY dataset"""
 

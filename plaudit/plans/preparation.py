@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from plaudit.functions import splits
 from plaudit.functions.text import has_words
 from plaudit.operators.sampling import first_by_key, with_split
-from plaudit.operators.skew import SaltedJoin
+from plaudit.operators.skew import join_lookup
 from plaudit.plans.common import held_out, read_reviews, store, with_all_groups
 from plaudit.sources.tables import (
     MODEL_INPUT,
@@ -18,7 +18,9 @@ from plaudit.sources.tables import (
 from plaudit.storage.workspace import materialize, output_folder
 
 
-def validate_reviews(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def validate_reviews(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """List the reviews that would break or distort features, fitting or ranking, with the reason.
 
     It fails if a column that the models take is missing or mistyped.
@@ -39,8 +41,8 @@ def validate_reviews(spark: SparkSession, data_dir: str, *, output_dir: str | No
     )
 
     def unknown(key: str, table: str, problem: str) -> DataFrame:
-        with_key = SaltedJoin(checked.where(F.col(key).isNotNull()), key, spread_by=["review_id"])
-        missing = with_key.join(read_table(spark, data_dir, table).select(key), "left_anti")
+        known = read_table(spark, data_dir, table).select(key)
+        missing = join_lookup(checked.dropna(subset=key), known, key, ["review_id"], "left_anti")
         return missing.select("review_id", F.lit(problem).alias("problem"), "copies")
 
     found = F.array(F.when(F.col("copies") > 1, "repeated"), *own_problems)
@@ -60,10 +62,12 @@ def project_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def limit_rows(spark: SparkSession, data_dir: str, *, limit: int = 1000) -> DataFrame:
     """Take a stable set of reviews for trial runs: those with the smallest ids."""
-    return first_by_key(read_reviews(spark, data_dir, *MODEL_INPUT[1:]), "review_id", limit).distinct()
+    return first_by_key(project_reviews(spark, data_dir), "review_id", limit).distinct()
 
 
-def train_test_split(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def train_test_split(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Split the reviews 70/30 into the tables ``train`` and ``test``, and assign folds."""
     output = output_folder(spark, output_dir)
     reviews = read_reviews(spark, data_dir, *MODEL_INPUT[1:], "is_train")
@@ -73,7 +77,8 @@ def train_test_split(spark: SparkSession, data_dir: str, *, output_dir: str | No
         F.when(F.col("is_train"), splits.fold("review_id", count)).alias(f"fold_of_{count}")
         for count in (2, 4)
     )
-    return with_split(train.union(test)).select("review_id", "business_id", "label", "is_train", *folds)
+    both = with_split(train.union(test))
+    return both.select("review_id", "business_id", "label", "is_train", *folds)
 
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,6 +96,9 @@ def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         .count()
         .withColumn("subset", F.explode(subsets))
         .groupBy("subset")
-        .agg(*(count.alias(name) for name, count in counts.items()), F.avg("label").alias("mean_label"))
+        .agg(
+            *(count.alias(name) for name, count in counts.items()),
+            F.avg("label").alias("mean_label"),
+        )
     )
     return with_all_groups(summary, "subset", ["all", "train", "test"], list(counts))

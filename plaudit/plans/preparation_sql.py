@@ -9,7 +9,8 @@ SELECT * FROM (
         CASE WHEN text IS NULL THEN 'null_text' WHEN len({WORDS}) = 0 THEN 'no_words' END,
         CASE WHEN useful IS NULL THEN 'null_label' WHEN useful < 0 THEN 'negative_label' END,
         CASE WHEN business_id IS NULL THEN 'null_business'
-            WHEN business_id NOT IN (SELECT business_id FROM businesses) THEN 'unknown_business' END,
+            WHEN business_id NOT IN (SELECT business_id FROM businesses)
+            THEN 'unknown_business' END,
         CASE WHEN user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM reviewers)
             THEN 'unknown_user' END]) AS problem, copies
     FROM (SELECT *, count(*) AS copies FROM reviews GROUP BY ALL))

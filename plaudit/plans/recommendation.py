@@ -13,7 +13,7 @@ from plaudit.models.trainers import Trainer
 from plaudit.operators.linguistics import measure_texts
 from plaudit.operators.ranking import keep_voted, top_ranks, with_rank
 from plaudit.operators.sampling import first_by_key, with_split
-from plaudit.operators.skew import SaltedJoin
+from plaudit.operators.skew import join_lookup
 from plaudit.plans import common, loading
 from plaudit.plans.common import held_out, read_reviews, store, training_input
 from plaudit.sources.tables import as_model_input, read_table
@@ -40,7 +40,7 @@ def recommend_by_sentiment(
     k: int = 1,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Load reviews, learn votes from length, sentiment and word classes, and rank the held-out ones.
+    """Load reviews, learn votes from their sentiment features, and rank the held-out ones.
 
     ``source`` is one of ``SOURCES``, and ``limit`` keeps the reviews with the smallest ids. The
     rows of rank ``k`` or better are stored as ``recommendations`` and the errors as ``report``.
@@ -91,7 +91,8 @@ def filter_useful(
     spark: SparkSession, data_dir: str, *, regressor: Regressor | None = None, k: int = 1
 ) -> DataFrame:
     """Pick each business's best held-out review by the length line, if readers voted for it."""
-    scored = common.length_trainer(regressor).train(training_input(spark, data_dir, "business_id")).scored
+    reviews = training_input(spark, data_dir, "business_id")
+    scored = common.length_trainer(regressor).train(reviews).scored
     return keep_voted(top_ranks(held_out(scored), k=k)).select(*_PICK_COLUMNS)
 
 
@@ -141,7 +142,7 @@ def recommend_tips(
 
 
 def best_praise_and_complaint(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pick for each business the favourable and the critical review that the length line rates best."""
+    """Pick each business's best favourable and best critical review by the length line."""
     reviews = training_input(spark, data_dir, "business_id")
     measured = materialize(measure_texts(reviews, [common.sentiment_scorer(spark, data_dir)]))
     scored = common.length_trainer().fit(measured).scored
@@ -152,7 +153,7 @@ def best_praise_and_complaint(spark: SparkSession, data_dir: str) -> DataFrame:
         best = F.min_by(F.struct("review_id", "prediction"), F.when(is_kind, _best_first()))
         counts.append(F.count_if(is_kind).alias(f"{kind}s"))
         picks += [best[name].alias(f"{kind}_{name}") for name in ("review_id", "prediction")]
-    return scored.where(F.col("business_id").isNotNull()).groupBy("business_id").agg(*counts, *picks)
+    return scored.dropna(subset="business_id").groupBy("business_id").agg(*counts, *picks)
 
 
 def publish_featured_reviews(
@@ -187,8 +188,9 @@ def publish_featured_reviews(
     if not featured.where(F.col("prediction").isNull()).isEmpty():
         raise ValueError("The sentiment model was trained without any label; nothing is published")
 
-    authors = read_table(spark, data_dir, "reviewers").select("user_id", F.col("name").alias("author_name"))
-    named = SaltedJoin(featured, "user_id", spread_by=["business_id"]).join(authors)
+    users = read_table(spark, data_dir, "reviewers")
+    authors = users.select("user_id", F.col("name").alias("author_name"))
+    named = join_lookup(featured, authors, "user_id", spread_by=["business_id"])
     business = "business_id", "business_name", "city", "candidates"
     review = "review_id", "author_name", "review_text", "prediction"
     return store(output / "featured_reviews", named.select(*business, *review))

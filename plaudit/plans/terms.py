@@ -147,11 +147,12 @@ def approx_frequent_terms(spark: SparkSession, data_dir: str, *, share: float =
     merged = (
         stop_words(spark, data_dir)
         .with_terms(reviews, raw_tokens("review_text"))
-        .select(F.explode("terms").alias("term"))
+        .select(F.explode_outer("terms").alias("term"))
+        .dropna()
         .groupBy(F.spark_partition_id() % salt_ways(reviews))
         .agg(
             F.expr(f"approx_top_k_accumulate(term, {tracked})").alias("sketch"),
-            F.count("*").alias("total"),
+            F.count("term").alias("total"),
         )
         .groupBy(F.lit("all"))
         .agg(

@@ -58,7 +58,8 @@ HELD_OUT_COVERAGE = " UNION ALL ".join(
 
 BUSINESS_KEYWORDS = f"""
 SELECT business_id,
-    row_number() OVER (PARTITION BY business_id ORDER BY count(*) * idf DESC, term)::INT AS position,
+    row_number() OVER (PARTITION BY business_id ORDER BY count(*) * idf DESC, term)::INT
+        AS position,
     term, count(*) AS occurrences, count(*) * idf AS weight
 FROM ({term_uses(REVIEWS)}) JOIN ({VOCABULARY}) USING (term) JOIN ({REVIEWS}) USING (review_id)
 WHERE business_id IS NOT NULL AND term <> ''

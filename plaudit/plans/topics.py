@@ -55,7 +55,8 @@ def business_topic_profiles(
         "business_id", vector_to_array("mixture").alias("mixture")
     )
     topical = F.count_if(F.array_max("mixture") > 0)
-    means = (F.sum(F.col("mixture")[topic]) / F.greatest(topical, F.lit(1)) for topic in range(topics))
+    divisor = F.greatest(topical, F.lit(1))
+    means = (F.sum(F.col("mixture")[topic]) / divisor for topic in range(topics))
     largest = (F.array_position("profile", F.array_max("profile")) - 1).cast("int")
     return (
         mixtures.groupBy("business_id")

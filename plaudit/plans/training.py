@@ -49,7 +49,8 @@ def custom_regressor(
     spark: SparkSession, data_dir: str, *, regressor: Regressor | None = None
 ) -> DataFrame:
     """Score every review by its length with the caller's regressor, by default a straight line."""
-    scored = common.length_trainer(regressor).train(training_input(spark, data_dir, "business_id")).scored
+    reviews = training_input(spark, data_dir, "business_id")
+    scored = common.length_trainer(regressor).train(reviews).scored
     return scored.select("review_id", "business_id", "is_train", "label", "num", "prediction")
 
 
@@ -72,7 +73,8 @@ def ridge_sentiment_model(spark: SparkSession, data_dir: str, *, penalty: float
         values = [0.0] * len(FEATURES) + [None]
     else:
         values = [*ridge_coefficients(moments, penalty), float(moments.means[-1])]
-    return small_frame(spark, zip([*FEATURES, "intercept"], values), "feature string, coefficient double")
+    rows = zip([*FEATURES, "intercept"], values)
+    return small_frame(spark, rows, "feature string, coefficient double")
 
 
 def poisson_vote_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,8 +37,8 @@ def raw_exported_records(
     They come from the files at ``path`` if given, else from the ``collection_docs`` table.
     """
     if path is not None:
-        object_id = F.get_json_object("value", "$._id['$oid']")
-        return spark.read.text(path).select(object_id.alias("position"), F.col("value").alias("raw"))
+        object_id = F.get_json_object("value", "$._id['$oid']").alias("position")
+        return spark.read.text(path).select(object_id, F.col("value").alias("raw"))
     documents = spread(read_table(spark, data_dir, "collection_docs"))
     return documents.where(F.col("dataset") == dataset.name).select(
         F.col("object_id").alias("position"), F.col("document").alias("raw")

@@ -46,10 +46,12 @@ def field_kinds(objects: DataFrame) -> DataFrame:
     # A variant tells 3 from "3", and the plain text tells 4 from 4.0 and from a huge integer.
     texts = F.map_values(F.from_json("line", "map<string,string>"))
     members = F.arrays_zip(
-        F.map_keys("fields").alias("field"), F.map_values("fields").alias("value"), texts.alias("text")
+        F.map_keys("fields").alias("field"),
+        F.map_values("fields").alias("value"),
+        texts.alias("text"),
     )
     # One member without a name per object counts the objects, those without fields too.
-    values = objects.select("dataset", F.inline(F.array_append(members, F.get(members, -1))))
+    values = objects.select("dataset", F.inline(F.concat(members, F.array(F.lit(None)))))
 
     variant_type = F.schema_of_variant("value")
     kind = (

@@ -13,7 +13,8 @@ _REVIEW = (
 SCHEMAS = {
     "reviews": _REVIEW,
     "review_updates": (
-        f"update_id bigint, op string, changed_at timestamp_ntz, received_at timestamp_ntz, {_REVIEW}"
+        "update_id bigint, op string, changed_at timestamp_ntz, received_at timestamp_ntz, "
+        + _REVIEW
     ),
     "businesses": (
         "business_id string, name string, address string, city string, state string, "

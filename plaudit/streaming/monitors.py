@@ -78,9 +78,8 @@ def stream_error_monitor(
         return training.distinct().agg(F.avg("label").alias("mean"))
 
     baseline = F.lit(common.stored_once(job / "baseline", fit_baseline).first()["mean"])
-    observed = as_model_input(stream_table(spark, data_dir, "review_updates", files_per_batch)).where(
-        (F.col("op") != "delete") & F.col("label").isNotNull()
-    )
+    updates = as_model_input(stream_table(spark, data_dir, "review_updates", files_per_batch))
+    observed = common.labelled(updates).where(F.col("op") != "delete")
     label, prediction = F.col("label"), F.col("prediction")
     scored = model.transform(observed).select(
         "update_id", F.to_date("changed_at").alias("day"), label, prediction

@@ -49,7 +49,9 @@ def drain(
         query.stop()
 
 
-def append_log(stream: DataFrame, job: Folder, enrich: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def append_log(
+    stream: DataFrame, job: Folder, enrich: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """Append each enriched batch to the job's ``table``, and return the whole table."""
     table = StoredTable(job / "table")
 

@@ -61,7 +61,8 @@ ODD_TEXTS = [
     "very good but bad " * 600,
 ]
 
-_WORDS = [entry["word"] for entry in SENTIMENT_LEXICON] + [*TAGS, "but", "soup", "rolls", "Slow,", "7", ""]
+_WORDS = [entry["word"] for entry in SENTIMENT_LEXICON]
+_WORDS += [*TAGS, "but", "soup", "rolls", "Slow,", "7", ""]
 _BUSINESSES = ["hot"] * 4 + ["Hot", "b1", "b2", "b3", "unlisted", None]
 _USERS = ["busy"] * 3 + ["u1", "u2", "stranger", None]
 
@@ -86,9 +87,10 @@ _ODD_LINES = [
     ("review", " \t"),
     ("business", '{"business_id":"b1","stars":4,"latitude":"1.5","is_open":"1","categories":[]}'),
     ("business", '{"business_id":"b2","stars":4.0,"longitude":"east","hours":"[\\"Monday\\"]"}'),
-    ("business", '{"business_id":"b3","name":" A ","categories":["x",null,"x"],"attributes":{"a":1}}'),
+    ("business", '{"business_id":"b3","name":" A ","categories":["x",null,"x"],"hours":{"a":1}}'),
     ("user", '{"user_id":"u1","elite":["None"],"friends":["u2","None",null,"u2"],"fans":"12"}'),
-    ("user", '{"user_id":"u2","elite":"None","member_since":"2015-11-20 10:00","fans":1.5,"vip":true}'),
+    ("user", '{"user_id":"u2","elite":"None","member_since":"2015-11-20 10:00"}'),
+    ("user", '{"user_id":"u3","fans":1.5,"vip":true}'),
     ("checkin", '{"business_id":"b1","time":["Mon-1:100"]}'),
     ("checkin", '{"business_id":"b1","time":["Fri-19:4","Fri-19:2",null,"Fri-24:1","fri-1:1"]}'),
     ("checkin", '{"business_id":"b2","time":["Sun-0:0"," Sun-1:1","Sun-2:1\\n","Sun-3:-1",5]}'),
@@ -107,12 +109,14 @@ def write(folder: Path) -> str:
     reviews = [_review(chance, f"r{number:03d}", text) for number, text in enumerate(texts)]
     dumped = [("review", json.dumps(review, default=str)) for review in reviews]
     tips = [{**review, "likes": review["useful"]} for review in reviews]
-    documents = _ODD_LINES[::-1] + dumped[3:] + [(name, line.lower()) for name, line in dumped[40:50]]
+    altered = [(name, line.lower()) for name, line in dumped[40:50]]
+    documents = _ODD_LINES[::-1] + dumped[3:] + altered
+    untidy_categories = ["Bar", None, "Bar", "bar"]
     tables = {
         "reviews": reviews + reviews[:5] + [reviews[40]] * 80,
         "review_updates": _feed(chance, reviews),
         "businesses": [
-            {"business_id": "hot", "name": "Hot", "is_open": 1, "categories": ["Bar", None, "Bar", "bar"]},
+            {"business_id": "hot", "name": "Hot", "is_open": 1, "categories": untidy_categories},
             {"business_id": "Hot", "city": "Here ", "is_open": 1, "categories": []},
             {"business_id": "b1", "is_open": 0, "categories": ["Bar"]},
             {"business_id": "b2", "categories": [None]},
@@ -166,7 +170,8 @@ def _review(chance: random.Random, review_id: str, text: str | None) -> dict:
 
 def _feed(chance: random.Random, reviews: list[dict]) -> list[dict]:
     """Changes that tie in time, overtake each other, revive deleted reviews and come twice."""
-    delays = [timedelta(0), timedelta(hours=24), timedelta(hours=24, microseconds=1), timedelta(days=6)]
+    day = timedelta(days=1)
+    delays = [0 * day, day, day + timedelta(microseconds=1), 6 * day]
     changeable = reviews[::3] + [_review(chance, f"new{number}", "good") for number in range(15)]
     feed = []
     for update_id in range(200):

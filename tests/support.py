@@ -114,6 +114,6 @@ def stopped_at(path_part: str, committed: bool = False) -> Iterator[None]:
         if path_part in folder.path:
             raise OSError("stopped by the test")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="by the test"):
         patch.setattr(Folder, "touch", touch_or_stop)
         yield

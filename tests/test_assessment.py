@@ -27,8 +27,11 @@ def test_compare_models(spark, site, test_set, by_topic):
         mae = (test.label - test.prediction).abs().mean()
         return name, len(test), *errors, mae, picks.groupby("business_id").label.mean().mean()
 
-    models = {"baseline": test_set.baseline, "sentiment": test_set.prediction, "topic": by_topic.prediction}
-    expected = [row(name, predictions) for name, predictions in models.items()]
+    expected = [
+        row("baseline", test_set.baseline),
+        row("sentiment", test_set.prediction),
+        row("topic", by_topic.prediction),
+    ]
     assert_same_rows(assessment.compare_models(spark, site).collect(), expected)
 
 
@@ -38,6 +41,7 @@ def test_error_by_category(spark, site, test_set):
         for business in read_rows(site, "businesses")
     }
     categories = [listed.get(business) or {"(none)"} for business in test_set.business_id]
+    listings = test_set.assign(category=categories).explode("category")
     expected = [
         (
             category,
@@ -47,7 +51,7 @@ def test_error_by_category(spark, site, test_set):
             own.prediction.mean(),
             rmse(own.label, own.prediction),
         )
-        for category, own in test_set.assign(category=categories).explode("category").groupby("category")
+        for category, own in listings.groupby("category")
     ]
     assert_same_rows(assessment.error_by_category(spark, site).collect(), expected)
 

@@ -39,7 +39,8 @@ def check_all(spark, folder, chosen):
 
 
 def with_all_reviews(site, target, **values):
-    return copy_site(site, target, reviews=[row | values for row in read_rows(site, "reviews")[:12]])
+    reviews = [row | values for row in read_rows(site, "reviews")[:12]]
+    return copy_site(site, target, reviews=reviews)
 
 
 def test_empty_tables(spark, awkward, tmp_path):
@@ -60,5 +61,6 @@ def test_reviews_without_votes_are_scored_as_null_and_never_published(spark, awk
 
 def test_reviews_without_terms_have_no_topics(spark, awkward, tmp_path):
     folder = with_all_reviews(awkward, tmp_path, text="the was")
-    assert {tuple(row.mixture) for row in topics.topic_features(spark, folder).collect()} == {(0,) * 30}
+    mixtures = {tuple(row.mixture) for row in topics.topic_features(spark, folder).collect()}
+    assert mixtures == {(0,) * 30}
     assert topics.topic_terms(spark, folder).isEmpty()

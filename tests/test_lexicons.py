@@ -25,8 +25,10 @@ def test_the_learned_tagger_beats_each_words_usual_tag(spark, site, tmp_path):
     baseline = (test.word.str.lower().map(usual).fillna("NN") == test.true_tag).mean()
     assert (test.predicted_tag == test.true_tag).mean() > baseline + 0.03
 
-    review = small_frame(spark, [("r", "I want to order, the order was bad!")], "id string, text string")
-    tagged = LearnedTagger.load(Folder(spark, str(tmp_path / "tagger"))).tag(review, "id", words("text"))
+    text = "I want to order, the order was bad!"
+    review = small_frame(spark, [("r", text)], "id string, text string")
+    tagger = LearnedTagger.load(Folder(spark, str(tmp_path / "tagger")))
+    tagged = tagger.tag(review, "id", words("text"))
     assert [row.tag for row in sorted(tagged.where("word = 'order'").collect())] == ["VB", "NN"]
 
 
@@ -50,9 +52,8 @@ def test_every_word_gets_a_tag_and_reviews_are_counted_by_them(spark, awkward, t
 def test_learned_valences_agree_with_the_lexicon(spark, site, tmp_path):
     result = lexicons.learn_word_valences(spark, site, output_dir=tmp_path)
     uses = listed(f"FROM ({REVIEWS}) WHERE stars IS NOT NULL", WORDS, "word")
-    _, expected = run_sql(
-        site, f"SELECT word, count(DISTINCT review_id) AS n FROM ({uses}) GROUP BY word HAVING n >= 20"
-    )
+    counts = f"SELECT word, count(DISTINCT review_id) AS n FROM ({uses}) GROUP BY word"
+    _, expected = run_sql(site, f"{counts} HAVING n >= 20")
     assert_same_rows(result.select("word", "reviews").collect(), expected)
 
     learned = result.toPandas()

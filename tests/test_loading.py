@@ -10,7 +10,14 @@ from pyspark.sql.types import StructType
 from plaudit.plans import loading, loading_sql
 from plaudit.sources.datasets import DATASETS
 from plaudit.sources.document_store import URI_SETTING
-from tests.support import assert_matches_sql, assert_same_rows, read_rows, settings, stopped_at, stored
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    read_rows,
+    settings,
+    stopped_at,
+    stored,
+)
 
 
 def write_dump(folder, rows, column):
@@ -48,7 +55,7 @@ def test_export_files_give_the_same_collections(spark, site, export, tmp_path):
 def test_bad_lines_are_set_aside_and_a_rerun_finishes_a_stopped_load(spark, tmp_path):
     dump, output = tmp_path / "dump", tmp_path / "out"
     dump.mkdir()
-    (dump / "1.json").write_text('{"review_id":"a","useful":1,"text":"the longer file"}\n\n{}\n{"rev\n')
+    (dump / "1.json").write_text('{"review_id":"a","useful":1,"text":"longer"}\n\n{}\n{"rev\n')
     (dump / "2.json").write_text('{"review_id":"a","useful":"2"}\n')
 
     with stopped_at("out/review/"):
@@ -57,7 +64,8 @@ def test_bad_lines_are_set_aside_and_a_rerun_finishes_a_stopped_load(spark, tmp_
 
     assert_same_rows(stored(spark, output / "review").collect(), [("a", None, None, None, 2.0)])
     quarantine = stored(spark, output / "review_quarantine").select("reason", "raw")
-    assert_same_rows(quarantine.collect(), [("blank", ""), ("keyless", "{}"), ("malformed", '{"rev')])
+    expected = [("blank", ""), ("keyless", "{}"), ("malformed", '{"rev')]
+    assert_same_rows(quarantine.collect(), expected)
 
 
 def test_a_wrapped_date_is_its_utc_day_in_any_time_zone(spark, awkward):
@@ -129,7 +137,8 @@ def test_a_named_database_is_read_through_the_connector(spark, site):
 
     spark.dataSource.register(StandInConnector)
     uri = "mongodb://host.invalid/site"
-    (document,) = loading.scan_live_collection(spark, site, collection="tip", uri=uri, limit=1).collect()
+    scanned = loading.scan_live_collection(spark, site, collection="tip", uri=uri, limit=1)
+    (document,) = scanned.collect()
     assert json.loads(document["text"]) == {"collection": "tip", "connection.uri": uri}
 
     with settings(spark, {URI_SETTING: uri}):

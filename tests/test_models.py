@@ -49,7 +49,8 @@ def test_neither_row_order_nor_held_out_votes_change_a_fit(spark, request, site,
 )
 def test_both_trainers_end_in_the_callers_regressor(spark, awkward, make_trainer, width):
     stump = DecisionTreeRegressor(maxDepth=1, seed=1)
-    trained = make_trainer(spark, awkward, regressor=stump).train(common.training_input(spark, awkward))
+    trainer = make_trainer(spark, awkward, regressor=stump)
+    trained = trainer.train(common.training_input(spark, awkward))
     last = trained.model.predictor.stages[-1]
     assert (last.depth, last.numFeatures) == (1, width)
     assert trained.scored.select("prediction").distinct().count() == 2
@@ -73,8 +74,8 @@ def test_the_least_squares_line(spark, points, at_ten):
 
 def test_evaluation_takes_any_model_metric_and_column(spark):
     labels = small_frame(spark, [[0.0], [2.0], [4.0], [10.0], [None]], "label double")
-    scored, error = evaluate(MeanBaseline(4, 2.0), labels, "mae", "baseline_prediction")
-    assert (scored.count(), error) == (5, 3.0)
+    result = evaluate(MeanBaseline(4, 2.0), labels, "mae", "baseline_prediction")
+    assert (result.scored.count(), result.value()) == (5, 3.0)
     with pytest.raises(ValueError, match="Unknown metric"):
         evaluate(MeanBaseline(4, 2.0), labels, "accuracy")
 
@@ -89,7 +90,8 @@ def test_the_combined_model_beats_the_baseline(spark, site, features):
 def test_a_combined_model_is_saved_with_all_its_stages(spark, awkward, tmp_path):
     extra = (common.text_features(spark, awkward),)
     reviews = common.training_input(spark, awkward)
-    model, scored = common.topic_trainer(spark, awkward, extra_features=extra, regressor="linear").train(reviews)
+    trainer = common.topic_trainer(spark, awkward, extra_features=extra, regressor="linear")
+    model, scored = trainer.train(reviews)
     model.save(Folder(spark, str(tmp_path)))
     again = UsefulnessModel.load(Folder(spark, str(tmp_path))).transform(reviews)
     assert_same_rows(again.collect(), scored.select(again.columns).collect())
@@ -118,7 +120,8 @@ def test_poisson_predictions_are_those_of_newtons_method(spark, site, features):
         weights += np.linalg.solve(x.T * means @ x, x.T @ (y - means))
 
     test = by_review(training.poisson_vote_model(spark, site))
-    assert test.prediction.to_numpy() == pytest.approx(np.exp(inputs[~features.is_train] @ weights), 1e-8)
+    expected = np.exp(inputs[~features.is_train] @ weights)
+    assert test.prediction.to_numpy() == pytest.approx(expected, rel=1e-8)
 
 
 def test_the_vote_classifier_separates_voted_reviews(spark, site, features):

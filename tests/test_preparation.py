@@ -23,4 +23,5 @@ def test_the_split_is_stored_as_two_model_input_tables(spark, awkward, tmp_path)
 
 
 def test_the_row_limit_reaches_the_scan(spark, site):
-    assert "LessThanOrEqual(review_id" in physical_plan(preparation.limit_rows(spark, site, limit=10))
+    limited = preparation.limit_rows(spark, site, limit=10)
+    assert "LessThanOrEqual(review_id" in physical_plan(limited)

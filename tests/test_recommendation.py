@@ -23,16 +23,15 @@ def ranks_of(rows):
 )
 def test_from_dump_to_recommendations(spark, site, tmp_path, job, loaded):
     ranked = by_review(job(spark, site, output_dir=tmp_path))
-    _, [(held_out, mean)] = run_sql(
-        site,
-        f"SELECT list(review_id) FILTER (NOT {IS_TRAIN}), avg(label) FILTER ({IS_TRAIN}) FROM ({loaded})",
-    )
+    facts = f"list(review_id) FILTER (NOT {IS_TRAIN}), avg(label) FILTER ({IS_TRAIN})"
+    _, [(held_out, mean)] = run_sql(site, f"SELECT {facts} FROM ({loaded})")
     assert list(ranked.index) == sorted(held_out)
     assert ranked.baseline_prediction.to_numpy() == pytest.approx(mean)
     assert ranked.prediction.corr(ranked.label) > 0.1
     assert list(ranked["rank"]) == list(ranks_of(ranked))
 
-    assert by_review(stored(spark, tmp_path / "recommendations")).equals(ranked[ranked["rank"] == 1])
+    picks = by_review(stored(spark, tmp_path / "recommendations"))
+    assert picks.equals(ranked[ranked["rank"] == 1])
     report = stored(spark, tmp_path / "report").first()
     assert report.n_test == ranked.label.count()
     assert report.rmse == pytest.approx(rmse(ranked.label, ranked.prediction))
@@ -48,8 +47,12 @@ def test_source_limit_regressor_and_depth_can_be_chosen(spark, site, features, t
     assert set(stored(spark, tmp_path / "recommendations").toPandas()["rank"]) == {1, 2}
 
 
-@pytest.mark.parametrize("job", [recommendation.recommend_by_sentiment, recommendation.recommend_by_topic])
-@pytest.mark.parametrize("option", [{"source": "csv"}, {"regressor": "forest"}, {"k": 0}, {"limit": 0}])
+@pytest.mark.parametrize(
+    "job", [recommendation.recommend_by_sentiment, recommendation.recommend_by_topic]
+)
+@pytest.mark.parametrize(
+    "option", [{"source": "csv"}, {"regressor": "forest"}, {"k": 0}, {"limit": 0}]
+)
 def test_bad_options_are_rejected_before_any_work(job, option):
     with pytest.raises(ValueError):
         job(None, "no such folder", **option)

@@ -25,7 +25,8 @@ def test_distinct_terms(spark, request, tables):
 @pytest.mark.parametrize("share", [0.001, 0.01])
 def test_frequent_terms(spark, request, tables, share):
     folder = request.getfixturevalue(tables)
-    _, rows = run_sql(folder, f"SELECT term, count(*) FROM ({term_uses('FROM reviews')}) GROUP BY term")
+    uses = term_uses("FROM reviews")
+    _, rows = run_sql(folder, f"SELECT term, count(*) FROM ({uses}) GROUP BY term")
     counts = dict(rows)
     total = sum(counts.values())
 

@@ -35,13 +35,14 @@ def test_shuffled_batches_with_a_stop_after_a_write(spark, awkward, tmp_path, jo
     assert_matches_sql(job(spark, folder, output_dir=output), awkward, STATEMENTS[job])
 
 
-def test_lines_land_in_typed_tables_and_a_run_without_news_changes_nothing(spark, awkward, tmp_path):
+def test_lines_land_in_typed_tables_only_once(spark, awkward, tmp_path):
     for _ in range(2):
         ingest.stream_ingest_lines(spark, awkward, output_dir=tmp_path)
     tips = stored(spark, tmp_path / "ingested_lines" / "tip").select("text", "likes")
     assert tips.collect() == [("again", 2)] * 2
     bad_tips = stored(spark, tmp_path / "ingested_lines" / "quarantine").where("dataset = 'tip'")
-    assert [(row.outcome, "no business" in row.raw) for row in bad_tips.collect()] == [("keyless", True)]
+    (bad_tip,) = bad_tips.collect()
+    assert bad_tip.outcome == "keyless" and "no business" in bad_tip.raw
 
 
 def test_new_reviews_get_the_saved_models_batch_predictions(

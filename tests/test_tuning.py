@@ -29,7 +29,8 @@ def test_the_lowest_mean_error_wins_and_ties_go_to_the_smaller_value():
 
 
 def test_each_fold_is_judged_by_a_fit_on_the_others(spark, site, features, tmp_path):
-    rows = tuning.sentiment_model_cv(spark, site, regressor=LineRegressor(), output_dir=tmp_path).collect()
+    result = tuning.sentiment_model_cv(spark, site, regressor=LineRegressor(), output_dir=tmp_path)
+    rows = result.collect()
     train, folds = training_folds(features, 2)
     assert len(rows) == 6
     for row in rows:
@@ -43,8 +44,10 @@ def test_each_fold_is_judged_by_a_fit_on_the_others(spark, site, features, tmp_p
 
 
 def test_the_chosen_topic_model_is_refitted_tested_and_recommends(spark, site, by_topic, tmp_path):
-    rows = tuning.topic_model_cv(spark, site, sizes=(1, 250), folds=2, output_dir=tmp_path).toPandas()
-    assert list(rows.mean_rmse) == pytest.approx(list(rows.groupby("vocab_size").rmse.transform("mean")))
+    result = tuning.topic_model_cv(spark, site, sizes=(1, 250), folds=2, output_dir=tmp_path)
+    rows = result.toPandas()
+    means = rows.groupby("vocab_size").rmse.transform("mean")
+    assert list(rows.mean_rmse) == pytest.approx(list(means))
     assert list(rows.chosen) == list(rows.vocab_size == 250)
 
     test = by_topic[~by_topic.is_train & by_topic.label.notna()]
