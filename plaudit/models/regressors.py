@@ -14,7 +14,7 @@ LINEAR = "linear"
 # Votes have a long tail. The minimum leaf sizes keep one much-voted review from getting its own.
 _NAMED = {
     RANDOM_FOREST: lambda seed: RandomForestRegressor(
-        numTrees=20, maxDepth=5, minInstancesPerNode=5, seed=seed
+        numTrees=20, maxDepth=5, minInstancesPerNode=15, seed=seed
     ),
     BOOSTED_TREES: lambda seed: GBTRegressor(
         maxIter=15, maxDepth=3, stepSize=0.15, minInstancesPerNode=20, seed=seed

@@ -2,21 +2,28 @@
 
 from pyspark.sql import SparkSession
 
+_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Tuning and iterative fits repeat more plans than the default cache of generated code holds.
+    "spark.sql.codegen.cache.maxEntries": 2000,
+    # Noting the Python line of every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": False,
+}
+
+_LOCAL_SETTINGS = {
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    "spark.ui.enabled": False,
+    "spark.ui.showConsoleProgress": False,
+    # A single session has nothing to isolate, and compiles its plans faster without.
+    "spark.sql.artifact.isolation.enabled": False,
+}
+
 
 def build_session(cores: int | None = None) -> SparkSession:
     """A local session on ``cores`` threads, or with None whatever ``spark-submit`` has set up."""
-    builder = (
-        SparkSession.builder.appName("plaudit")
-        .config("spark.sql.session.timeZone", "UTC")
-        # Noting the Python line of every column expression doubles the time to build a plan.
-        .config("spark.python.sql.dataFrameDebugging.enabled", False)
-    )
+    builder = SparkSession.builder.appName("plaudit").config(map=_SETTINGS)
     if cores is not None:
-        builder = (
-            builder.master(f"local[{cores}]")
-            .config("spark.sql.shuffle.partitions", cores)
-            .config("spark.driver.memory", "8g")
-            .config("spark.ui.enabled", False)
-            .config("spark.ui.showConsoleProgress", False)
-        )
+        local = _LOCAL_SETTINGS | {"spark.sql.shuffle.partitions": cores}
+        builder = builder.master(f"local[{cores}]").config(map=local)
     return builder.getOrCreate()
