@@ -69,7 +69,7 @@ class ResumableTopics:
         tolerance: float = TOLERANCE,
         max_iterations: int = MAX_ITERATIONS,
     ) -> Progress:
-        """Learn from the ``terms`` of documents with ``is_train``, and judge on the others."""
+        """Learn from the ``terms`` of documents with ``is_train``, and test on the others."""
         if not self._vocabulary.exists():
             fitted = Vocabulary.fit(documents.where("is_train"))
             self._vocabulary.replace(fitted.to_frame(self._spark))

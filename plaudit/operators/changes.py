@@ -8,6 +8,7 @@ therefore be applied twice, late or in any order.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plaudit.execution import broadcast_if_small
 from plaudit.storage.stored_table import StoredTable
 
 KEY = ["review_id"]
@@ -46,7 +47,7 @@ def last_states(states: DataFrame) -> DataFrame:
 def newer_states(states: DataFrame, stored: DataFrame) -> DataFrame:
     """The last states that a table has yet to take in, each with its row there as ``stored``."""
     last = last_states(states).drop("changes")
-    touched = stored.join(states, KEY, "left_semi")
+    touched = stored.join(broadcast_if_small(last.select(KEY)), KEY, "left_semi")
     stored_version = F.struct(*(F.col("stored")[name].alias(name) for name in VERSION))
     return last.join(touched.select(*KEY, F.struct("*").alias("stored")), KEY, "left").where(
         F.struct(*VERSION) > stored_version

@@ -1,4 +1,4 @@
-"""Judging predictions and the picks made from them. Rows without a label are left out."""
+"""Measuring predictions and the picks made from them. Rows without a label are left out."""
 
 from dataclasses import dataclass
 from typing import NamedTuple, Protocol

@@ -84,7 +84,7 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommendation_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge the length line's picks by their votes, against the newest, random and ideal ones."""
+    """Rate the length line's picks by their votes, against the newest, random and ideal ones."""
     reviews = labelled(training_input(spark, data_dir, "business_id", "date"))
     scored = held_out(common.length_trainer().train(reviews).scored)
     scores = {

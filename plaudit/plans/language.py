@@ -49,7 +49,10 @@ def sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentiment_scores_full_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score sentiment with the rules for idioms, two-word dampeners, "never" and "least" too."""
+    """Score sentiment with the rules for idioms, two-word dampeners, "never" and "least" too.
+
+    Like all features it reads the cleaned text, where capitals and exclamation marks are gone.
+    """
     return _scores(spark, data_dir, FullRules())
 
 

@@ -56,6 +56,7 @@ class StoredTable:
         """Put ``rows`` in place of all stored rows that have one of their keys.
 
         The keys in ``cleared`` lose their stored rows even if ``rows`` has none for them.
+        Reading joins on the key, so it should have few rows and be the same in every upsert.
         """
         if not self.exists():
             return self.replace(rows)

@@ -6,7 +6,10 @@ whole rows, so writing a batch twice leaves the same table.
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from threading import Lock
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,11 +24,28 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Queries start one at a time, since the settings above are lent to a session that threads share.
+_STARTING = Lock()
 
 
 def once_each(updates: DataFrame) -> DataFrame:
     """Drop rows of the feed that are delivered again, however much later."""
-    return updates.dropDuplicates(["update_id"])
+    return thin_copies(updates).dropDuplicates(["update_id"])
+
+
+def thin_copies(updates: DataFrame) -> DataFrame:
+    """Drop the copies that lie close together, where they are read.
+
+    On a stream ``dropDuplicates`` has no map-side step, so a flood of copies of one row would all
+    be shuffled to the task that holds its state.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_rows = np.unique(batch["update_id"], return_index=True)
+            yield batch.take(first_rows)
+
+    return updates.mapInArrow(thin, updates.schema)
 
 
 def drain(
@@ -41,7 +61,7 @@ def drain(
         .option("checkpointLocation", (job / "checkpoint").path)
         .trigger(availableNow=True)
     )
-    with _state_defaults(stream.sparkSession):
+    with _STARTING, _state_defaults(stream.sparkSession):
         query = writer.start()
     try:
         query.awaitTermination()

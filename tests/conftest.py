@@ -14,7 +14,7 @@ from tests.support import by_review, run_sql
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(cores=8)
+    session = build_session(cores=4)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -7,6 +7,7 @@ import pytest
 
 from plaudit.models.trainers import Trainer
 from plaudit.streaming import ingest, ingest_sql, monitors, monitors_sql, reviews, reviews_sql
+from plaudit.streaming.runner import once_each, thin_copies
 from tests.support import assert_matches_sql, copy_site, read_rows, stopped_at, stored, write_table
 
 STATEMENTS = {
@@ -35,6 +36,12 @@ def test_shuffled_batches_with_a_stop_after_a_write(spark, awkward, tmp_path, jo
     assert_matches_sql(job(spark, folder, output_dir=output), awkward, STATEMENTS[job])
 
 
+def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark):
+    copies = spark.range(0, 50_000, numPartitions=2).selectExpr("id % 3 AS update_id")
+    assert thin_copies(copies).count() < 30
+    assert once_each(copies).count() == 3
+
+
 def test_lines_land_in_typed_tables_only_once(spark, awkward, tmp_path):
     for _ in range(2):
         ingest.stream_ingest_lines(spark, awkward, output_dir=tmp_path)

@@ -5,7 +5,7 @@ import pytest
 
 from plaudit.models.linear import LineRegressor
 from plaudit.models.tuning import Search, Trial
-from plaudit.plans import tuning
+from plaudit.plans import common, tuning
 from tests.support import rmse, stored
 
 
@@ -43,14 +43,18 @@ def test_each_fold_is_judged_by_a_fit_on_the_others(spark, site, features, tmp_p
     assert stored(spark, tmp_path / "report").first()["max_categories"] == 3
 
 
-def test_the_chosen_topic_model_is_refitted_tested_and_recommends(spark, site, by_topic, tmp_path):
+def test_the_chosen_topic_model_is_refitted_tested_and_recommends(spark, site, tmp_path):
     result = tuning.topic_model_cv(spark, site, sizes=(1, 250), folds=2, output_dir=tmp_path)
     rows = result.toPandas()
     means = rows.groupby("vocab_size").rmse.transform("mean")
     assert list(rows.mean_rmse) == pytest.approx(list(means))
-    assert list(rows.chosen) == list(rows.vocab_size == 250)
+    size = int(rows.vocab_size[means.idxmin()])
+    assert means.nunique() == 2
+    assert list(rows.chosen) == list(rows.vocab_size == size)
 
-    test = by_topic[~by_topic.is_train & by_topic.label.notna()]
+    reviews = common.training_input(spark, site, "business_id")
+    scored = common.topic_trainer(spark, site, vocab_size=size).train(reviews).scored
+    test = by_review(common.labelled(common.held_out(scored)).drop("mixture", "features"))
     assert rows.test_rmse.max() == pytest.approx(rmse(test.label, test.prediction))
     best = test.groupby("business_id", dropna=False).prediction.transform("max")
     picks = stored(spark, tmp_path / "recommendations").toPandas()
