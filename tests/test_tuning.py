@@ -6,7 +6,7 @@ import pytest
 from plaudit.models.linear import LineRegressor
 from plaudit.models.tuning import Search, Trial
 from plaudit.plans import common, tuning
-from tests.support import rmse, stored
+from tests.support import by_review, rmse, stored
 
 
 def training_folds(features, folds: int):
