@@ -1,6 +1,5 @@
 """A fitted usefulness model, from text to prediction."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -43,9 +42,6 @@ class UsefulnessModel:
         features = tuple(kind.load(saved / kind.name) for kind in STAGES if saved.has(kind.name))
         return cls(features, PipelineModel.load((saved / "predictor").path))
 
-    @classmethod
-    def frozen(cls, folder: Folder, train: Callable[[], "UsefulnessModel"]) -> "UsefulnessModel":
-        """The saved model. Only if there is none yet, it is trained and saved first."""
-        if versions.latest(folder) is None:
-            train().save(folder)
-        return cls.load(folder)
+    @staticmethod
+    def is_saved(folder: Folder) -> bool:
+        return versions.latest(folder) is not None

@@ -1,9 +1,10 @@
 """Turning raw text into the terms of the topic path."""
 
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plaudit.execution import small_frame
 from plaudit.functions.text import raw_tokens
 from plaudit.operators.skew import SaltedJoin
 from plaudit.storage.workspace import materialize
@@ -23,6 +24,12 @@ class StopWords:
         head = [row["word"] for row in self._table.take(inline_limit + 1)]
         self._inline = head if len(head) <= inline_limit else None
 
+    @classmethod
+    def english(cls, spark: SparkSession) -> "StopWords":
+        """Spark's own English list, for a site that keeps none."""
+        words = StopWordsRemover.loadDefaultStopWords("english")
+        return cls(small_frame(spark, ([word] for word in words), "word string"))
+
     def with_terms(self, rows: DataFrame, tokens: Column) -> DataFrame:
         """Add ``terms``: the tokens that are not stop words, in order and with repeats."""
         rows = rows.withColumn("_tokens", tokens)

@@ -73,11 +73,21 @@ def length_trainer(regressor: Regressor | None = None) -> SentimentTrainer:
 
 def frozen_model(folder: Folder, trainer: Trainer, data_dir: str) -> UsefulnessModel:
     """The model saved in a folder. If there is none, one is trained on the reviews and saved."""
+    if not UsefulnessModel.is_saved(folder):
+        trainer.train(fitting_rows(training_input(folder.spark, data_dir))).model.save(folder)
+    return UsefulnessModel.load(folder)
 
-    def train() -> UsefulnessModel:
-        return trainer.train(fitting_rows(training_input(folder.spark, data_dir))).model
 
-    return UsefulnessModel.frozen(folder, train)
+def frozen_scores(folder: Folder, trainer: SentimentTrainer, reviews: DataFrame) -> DataFrame:
+    """The distinct reviews as scored by the model saved in a folder.
+
+    If there is none, it is first trained on them, and their features serve both steps.
+    """
+    if UsefulnessModel.is_saved(folder):
+        return UsefulnessModel.load(folder).transform(reviews).distinct()
+    prepared = trainer.prepare(reviews)
+    trainer.fit(prepared).model.save(folder)
+    return UsefulnessModel.load(folder).predictor.transform(prepared)
 
 
 def held_out(rows: DataFrame) -> DataFrame:

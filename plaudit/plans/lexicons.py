@@ -26,6 +26,7 @@ def lexicon_gaps(spark: SparkSession, data_dir: str, *, top: int = 500) -> DataF
         .join(read_table(spark, data_dir, "tag_lexicon"), "word", "left_anti")
         .orderBy(most_used)
         .limit(top)
+        # The window has no partition, but sees only the rows that the limit has left.
         .withColumn("position", F.row_number().over(Window.orderBy(most_used)))
     )
     opinion_words = read_table(spark, data_dir, "sentiment_lexicon")

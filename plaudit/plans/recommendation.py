@@ -42,8 +42,9 @@ def recommend_by_sentiment(
 ) -> DataFrame:
     """Load reviews, learn votes from their sentiment features, and rank the held-out ones.
 
-    ``source`` is one of ``SOURCES``, and ``limit`` keeps the reviews with the smallest ids. The
-    rows of rank ``k`` or better are stored as ``recommendations`` and the errors as ``report``.
+    ``source`` is "collection" for an export, "json", "mongodb" or "table", and ``path`` may name
+    its files. ``limit`` keeps the reviews with the smallest ids. The rows of rank ``k`` or better
+    are stored as ``recommendations``, and the row counts and errors as ``report``.
     """
     return _recommend(
         spark, data_dir, common.sentiment_trainer, source, path, limit, regressor, k, output_dir
@@ -164,18 +165,15 @@ def publish_featured_reviews(
     It scores with the ``sentiment_model`` saved in ``output_dir``, which is trained if missing.
     """
     output = output_folder(spark, output_dir)
-    trainer = common.sentiment_trainer(spark, data_dir)
-    model = common.frozen_model(output / "sentiment_model", trainer, data_dir)
-
-    best = (
-        model.transform(read_reviews(spark, data_dir, "business_id", "review_text"))
-        .distinct()
-        .groupBy("business_id")
-        .agg(
-            F.count("*").alias("candidates"),
-            F.min_by("review_id", _best_first()).alias("review_id"),
-            F.max("prediction").alias("prediction"),
-        )
+    scored = common.frozen_scores(
+        output / "sentiment_model",
+        common.sentiment_trainer(spark, data_dir),
+        training_input(spark, data_dir, "business_id"),
+    )
+    best = scored.groupBy("business_id").agg(
+        F.count("*").alias("candidates"),
+        F.min_by("review_id", _best_first()).alias("review_id"),
+        F.max("prediction").alias("prediction"),
     )
     texts = read_reviews(spark, data_dir, "user_id", "review_text").dropDuplicates(["review_id"])
     featured = materialize(

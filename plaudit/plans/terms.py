@@ -127,6 +127,7 @@ def approx_distinct_terms(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("year")
         .agg(F.hll_sketch_agg(item, _SKETCH_LOG_REGISTERS).alias("sketch"))
     )
+    # The window has no partition, but sees only one sketch per year.
     so_far = F.hll_union_agg("sketch").over(Window.orderBy("year"))
     return years.select(
         "year",
@@ -144,6 +145,7 @@ def approx_frequent_terms(spark: SparkSession, data_dir: str, *, share: float =
     tracked, listed = math.ceil(16 / share), math.ceil(2 / share)
     reviews = read_reviews(spark, data_dir, "review_text")
     # Sketches are merged in two steps, so that no task receives one from every input split.
+    # The second step groups by a constant, to give no row where there are no terms.
     merged = (
         stop_words(spark, data_dir)
         .with_terms(reviews, raw_tokens("review_text"))

@@ -53,6 +53,12 @@ def test_digest_tells_null_from_empty_text(spark):
     assert digests.dropna().distinct().count() == 4
 
 
+def test_terms_keep_punctuation_repeats_and_empty_tokens(spark):
+    reviews = small_frame(spark, [["The  slow, slow THE, itself "]] * 2, "review_text string")
+    (document,) = StopWords.english(spark).documents(reviews).collect()
+    assert document["terms"] == ["", "slow,", "slow", "the,"]
+
+
 def test_a_long_stop_list_is_joined_with_the_same_result(spark):
     table = small_frame(spark, ([word] for word in STOP_WORDS), "word string")
     rows, tokens = texts_of(spark, ODD_TEXTS), text.raw_tokens("text")
