@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from plaudit.functions.arrays import bind
 
-_STRICT_JSON = {
+# By default the parser refuses strings of more than 20 million characters.
+ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
+
+_STRICT_JSON = ANY_LENGTH | {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "fault",

@@ -75,7 +75,9 @@ class FullRules(CoreRules):
 
     def finish(self, valence: Column) -> Column:
         idioms = F.map_from_arrays(F.lit(list(IDIOMS)), F.lit(list(IDIOMS.values())))
-        idiom = F.coalesce(*(idioms[_phrase(*span)] for span in _IDIOM_SPANS))
+        # Seven separate lookups would make the generated code too long for the JVM to compile.
+        phrases = F.array(*(_phrase(*span) for span in _IDIOM_SPANS))
+        idiom = idioms[F.get(F.filter(phrases, lambda phrase: phrase.isin(*IDIOMS)), 0)]
         dampened = _phrase(-2, -1).isin(*DAMPENERS) | _phrase(-3, -2).isin(*DAMPENERS)
         in_reach = context("word", -3).isNotNull() & context("valence", -3).isNull()
 
@@ -98,6 +100,4 @@ def _follows_least() -> Column:
 
 
 def _phrase(first: int, last: int) -> Column:
-    """The words between two offsets. One that reaches past the text matches no phrase."""
-    words = F.array(*(context("word", offset) for offset in range(first, last + 1)))
-    return F.array_join(words, " ", "")
+    return F.concat_ws(" ", *(context("word", offset) for offset in range(first, last + 1)))

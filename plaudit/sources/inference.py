@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plaudit.functions.json_values import parse_object
+from plaudit.functions.json_values import ANY_LENGTH, parse_object
 
 # How Spark's JSON reader names the types that variants name differently. A field that is always
 # null, or that mixes types, is read as a string.
@@ -35,7 +35,7 @@ def infer_rows(texts: DataFrame, line: Column) -> DataFrame:
     found = nested_schemas(objects).first()
     if found is None:
         return objects.select()
-    return objects.select(F.inline(F.array(F.from_json("line", found["schema"]))))
+    return objects.select(F.inline(F.array(F.from_json("line", found["schema"], ANY_LENGTH))))
 
 
 def field_kinds(objects: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def field_kinds(objects: DataFrame) -> DataFrame:
     ``records`` is the number of the dataset's objects.
     """
     # A variant tells 3 from "3", and the plain text tells 4 from 4.0 and from a huge integer.
-    texts = F.map_values(F.from_json("line", "map<string,string>"))
+    texts = F.map_values(F.from_json("line", "map<string,string>", ANY_LENGTH))
     members = F.arrays_zip(
         F.map_keys("fields").alias("field"),
         F.map_values("fields").alias("value"),

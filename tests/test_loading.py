@@ -68,6 +68,13 @@ def test_bad_lines_are_set_aside_and_a_rerun_finishes_a_stopped_load(spark, tmp_
     assert_same_rows(quarantine.collect(), expected)
 
 
+def test_a_huge_text_is_loaded_whole(spark, tmp_path):
+    file = tmp_path / "review.json"
+    file.write_text(json.dumps({"review_id": "a", "text": "long " * 4_100_000}))
+    reviews = loading.load_reviews_json(spark, tmp_path, path=str(file))
+    assert reviews.selectExpr("length(review_text)").collect() == [(20_500_000,)]
+
+
 def test_a_wrapped_date_is_its_utc_day_in_any_time_zone(spark, awkward):
     with settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
         reviews = loading.load_reviews_collection(spark, awkward)
