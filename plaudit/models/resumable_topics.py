@@ -54,12 +54,16 @@ class Progress:
 
 
 class ResumableTopics:
-    """Keeps the tables ``vocabulary`` and ``progress`` in a folder, and goes on from them."""
+    """Keeps the tables ``vocabulary`` and ``progress`` in a folder, and goes on from them.
+
+    The result is the table ``topics``, with each topic's probability of each term.
+    """
 
     def __init__(self, folder: Folder, topics: int = TOPICS, seed: int = SEED):
         self._spark = folder.spark
         self._vocabulary = StoredTable(folder / "vocabulary")
         self._progress = StoredTable(folder / "progress")
+        self._result = StoredTable(folder / "topics")
         self._topics = topics
         self._seed = seed
 
@@ -74,7 +78,7 @@ class ResumableTopics:
             fitted = Vocabulary.fit(documents.where("is_train"))
             self._vocabulary.replace(fitted.to_frame(self._spark))
         vocabulary = Vocabulary.from_frame(self._vocabulary.read())
-        progress = self.saved() if self._progress.exists() else self._start(vocabulary)
+        progress = self._saved() if self._progress.exists() else self._start(vocabulary)
 
         def finished() -> bool:
             done = len(progress.perplexities)
@@ -86,9 +90,10 @@ class ResumableTopics:
                 progress = _iterate(corpus, progress)
                 if finished() or len(progress.perplexities) % _SAVE_EVERY == 0:
                     self._save(progress)
+        self._publish(progress, vocabulary)
         return progress
 
-    def saved(self) -> Progress:
+    def _saved(self) -> Progress:
         row = self._progress.read().first()
         return Progress(np.array(row["masses"]), tuple(row["perplexities"]))
 
@@ -100,7 +105,17 @@ class ResumableTopics:
         row = progress.masses.tolist(), progress.perplexities
         schema = "masses array<array<double>>, perplexities array<double>"
         self._progress.replace(small_frame(self._spark, [row], schema))
-        log.info("Saved iteration %d, perplexity %s", len(row[1]), row[1][-1])
+        log.info("Saved the topics of iteration %d", len(progress.perplexities))
+
+    def _publish(self, progress: Progress, vocabulary: Vocabulary) -> None:
+        probabilities = progress.masses / progress.masses.sum(axis=1, keepdims=True)
+        rows = (
+            (topic, term.term, weight)
+            for topic, weights in enumerate(probabilities)
+            for term, weight in zip(vocabulary.terms, weights)
+        )
+        schema = "topic int, term string, weight double"
+        self._result.replace(small_frame(self._spark, rows, schema))
 
 
 def _iterate(corpus: DataFrame, progress: Progress) -> Progress:

@@ -13,7 +13,7 @@ from plaudit.plans import topics
 from plaudit.plans.terms_sql import TERM_WEIGHTS
 from plaudit.storage.folders import Folder
 from plaudit.storage.versions import current_folder
-from tests.support import by_review, run_sql, stopped_at
+from tests.support import by_review, run_sql, stopped_at, stored
 
 
 @pytest.fixture(scope="module")
@@ -95,3 +95,5 @@ def test_stopped_topic_training_resumes_to_the_same_end(spark, tiny_site, tmp_pa
     assert saved.count() == 5
     resumed = topics.topics_to_convergence(spark, tiny_site, output_dir=tmp_path).toPandas()
     assert list(resumed.perplexity) == pytest.approx(list(whole.perplexity))
+    learned = stored(spark, tmp_path / "topic_training" / "topics").toPandas()
+    assert list(learned.groupby("topic").weight.sum()) == pytest.approx([1] * 30)
