@@ -7,12 +7,13 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 BROADCAST_ROWS = 250_000
+BROADCAST_BYTES = 32 << 20
 CONCURRENT_JOBS = 4
 
 Result = TypeVar("Result")
@@ -23,23 +24,54 @@ def spread(scan: DataFrame) -> DataFrame:
 
     A scan that already has a split per core is left alone, so large inputs are not shuffled.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+    spark = scan.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    source = scan._jdf.queryExecution().analyzed().collectLeaves().head()
+    splits = max(len(scan.inputFiles()), int(source.stats().sizeInBytes()) // split_bytes)
+    return scan if splits >= cores else scan.repartition(cores)
 
 
 def is_small(table: DataFrame) -> bool:
-    """Whether a table of short rows may be broadcast: it has at most ``BROADCAST_ROWS`` of them."""
-    return table.count() <= BROADCAST_ROWS
+    """Whether a table may be broadcast: it is within ``BROADCAST_ROWS`` and ``BROADCAST_BYTES``."""
+    row_bytes = value_bytes(F.struct("*"), table.schema)
+    rows, size = table.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes))).first()
+    return rows <= BROADCAST_ROWS and size <= BROADCAST_BYTES
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a small table for broadcast.
-
-    A larger one is joined by shuffle, where adaptive execution splits the hot keys.
-    """
+    """Mark a small table for broadcast. A larger one is joined by shuffle, on keys not too hot."""
     return F.broadcast(table) if is_small(table) else table
 
 
+def value_bytes(value: Column, kind: DataType) -> Column:
+    """About how much memory a value takes in one of Spark's rows."""
+    if isinstance(kind, StructType):
+        return sum((value_bytes(value[field.name], field.dataType) for field in kind), F.lit(8))
+    if isinstance(kind, ArrayType):
+        start, element = F.lit(0).cast("long"), kind.elementType
+        return 8 + F.zeroifnull(F.aggregate(value, start, lambda n, x: n + value_bytes(x, element)))
+    if isinstance(kind, (StringType, BinaryType)):
+        return 8 + F.zeroifnull(F.octet_length(value)).cast("long")
+    return F.lit(8)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows cached for the length of a block. Lost partitions are rebuilt from lineage."""

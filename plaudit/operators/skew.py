@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from plaudit.execution import cached, is_small
 
 _MIN_WAYS = 32
-_MAX_WAYS = 1024
+# The most items that Spark's frequent-items sketch can track.
+_SKETCH_LIMIT = 1_000_000
 
 
 def salt_ways(rows: DataFrame) -> int:
     """Into how many pieces a hot group is split. It follows the width of the session's shuffles."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return min(max(partitions, _MIN_WAYS), _MAX_WAYS)
+    return max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MIN_WAYS)
 
 
 def salt(columns: Sequence[str], ways: Column | int) -> Column:
@@ -23,33 +23,45 @@ def salt(columns: Sequence[str], ways: Column | int) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(ways)).cast("int")
 
 
+def hot_hashes(rows: DataFrame, key: Column | str) -> list[int]:
+    """The ``xxhash64`` of each key that holds more than ``1 / salt_ways`` of the rows.
+
+    It takes one pass and no shuffle of rows. Null is a key like any other, and a key with fewer
+    rows than there are salts is never hot.
+    """
+    ways = salt_ways(rows)
+    tracked = min(16 * ways, _SKETCH_LIMIT)
+    sizes = F.lit(min(ways, tracked)), F.lit(tracked)
+    total, top = rows.agg(
+        F.count("*"), F.call_function("approx_top_k", F.xxhash64(key), *sizes)
+    ).first()
+    return [item for item, count in top if count > max(total / ways, ways)]
+
+
 class SaltedJoin:
-    """Joins rows, of which any share may have the same key, to tables with one row per key.
+    """Joins rows, of which any share may have the same key, to tables with few rows per key.
 
-    One pass finds the keys that hold more than ``1 / salt_ways`` of the rows, of which there are
-    at most ``salt_ways``. Their rows, and those with a null key, are spread by the ``spread_by``
-    columns, and only their matches are replicated. Spark chooses the join strategy by size.
+    The rows of hot keys are spread by the ``spread_by`` columns, and only their matches are
+    replicated. Spark chooses the join strategy by size.
     """
 
     def __init__(self, rows: DataFrame, key: str, spread_by: Sequence[str]):
-        ways = salt_ways(rows)
-        frequent = rows.select(key).freqItems([key], 1 / ways).first()[0]
-        is_hot = F.col(key).isin([value for value in frequent if value is not None])
-        row_salt = F.when(is_hot | F.col(key).isNull(), salt(spread_by, ways)).otherwise(0)
-        self._key = key
-        self._rows = rows.withColumn("_salt", row_salt)
-        self._salts = F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))
+        self._rows, self._keys = rows, [key]
+        self._salts: dict[str, Column] = {}
+        if hot := hot_hashes(rows, key):
+            ways = F.when(F.xxhash64(key).isin(hot), salt_ways(rows)).otherwise(1)
+            self._rows = rows.withColumn("_salt", salt(spread_by, ways))
+            self._keys.append("_salt")
+            self._salts["_salt"] = F.explode(F.sequence(F.lit(0), ways - 1))
 
     def join(self, lookup: DataFrame, how: str = "left") -> DataFrame:
         """An inner, left, semi or anti join of the rows to ``lookup``."""
-        replicated = lookup.withColumn("_salt", F.explode(self._salts))
-        return self._rows.join(replicated, [self._key, "_salt"], how).drop("_salt")
+        return self._rows.join(lookup.withColumns(self._salts), self._keys, how).drop(*self._salts)
 
     @contextmanager
     def repeatedly(self) -> Iterator["SaltedJoin"]:
         """Shuffle and sort the rows once for a block of joins, which then move only the lookups."""
-        keys = self._key, "_salt"
-        self._rows = self._rows.repartition(*keys).sortWithinPartitions(*keys)
+        self._rows = self._rows.repartition(*self._keys).sortWithinPartitions(*self._keys)
         with cached(self._rows):
             yield self
 

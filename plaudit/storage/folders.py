@@ -1,6 +1,7 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -31,17 +32,22 @@ class Folder:
         file_system, path = (self / name)._hadoop()
         file_system.createNewFile(path)
 
-    def make_temporary(self, name: str) -> "Folder":
-        """Create a new subfolder that is removed when the application ends."""
-        folder = self / name
-        file_system, path = folder._hadoop()
-        if file_system.exists(path):
-            raise FileExistsError(folder.path)
-        file_system.mkdirs(path)
-        file_system.deleteOnExit(path)
-        return folder
-
     def _hadoop(self):
         context = self.spark.sparkContext
         path = context._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(context._jsc.hadoopConfiguration()), path
+
+
+class ScratchFolder(Folder):
+    """A new folder of a unique name, which is removed at the latest when the application ends."""
+
+    def __init__(self, parent: Folder):
+        super().__init__(parent.spark, (parent / f"plaudit-scratch-{uuid4().hex}").path)
+        file_system, path = self._hadoop()
+        file_system.mkdirs(path)
+        file_system.deleteOnExit(path)
+
+    def remove(self) -> None:
+        file_system, path = self._hadoop()
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)

@@ -2,14 +2,19 @@
 
 import logging
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plaudit.storage.folders import Folder
+from plaudit.storage.folders import Folder, ScratchFolder
 
 log = logging.getLogger(__name__)
 
+_scope: ContextVar[list[ScratchFolder] | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder that every executor can reach. Only a local session may go without naming one."""
@@ -17,10 +22,9 @@ def shared_folder(spark: SparkSession) -> Folder:
     path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if path:
         return Folder(spark, path)
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="plaudit-"))
-    return Folder(spark, context.getCheckpointDir())
+    return Folder(spark, tempfile.gettempdir())
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> Folder:
@@ -32,13 +36,34 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> Folder:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and go on from a written copy, which lasts until the application ends.
+def scratch_folder(spark: SparkSession) -> ScratchFolder:
+    """A new folder that lasts as long as the current ``scratch_scope``, or else the application."""
+    folder = ScratchFolder(shared_folder(spark))
+    if (made := _scope.get()) is not None:
+        made.append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """When the block ends, remove the scratch folders that this thread made within it."""
+    made: list[ScratchFolder] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            folder.remove()
+
+
+def materialize(rows: DataFrame, into: ScratchFolder | None = None) -> DataFrame:
+    """Compute rows once and go on from a copy that is written to a scratch folder.
 
     Unlike a cache, the copy outlives its executors and has no lineage, and later steps read only
     the columns they need.
     """
     spark = rows.sparkSession
-    scratch = shared_folder(spark).make_temporary(f"plaudit-scratch-{uuid4().hex}")
+    scratch = into or scratch_folder(spark)
     rows.write.mode("append").parquet(scratch.path)
     return spark.read.schema(rows.schema).parquet(scratch.path)

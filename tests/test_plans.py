@@ -3,8 +3,9 @@
 import pytest
 
 from plaudit import execution
+from plaudit.execution import settings
 from plaudit.plans import language, preparation, recommendation, refresh, terms, training
-from tests.support import assert_matches_sql, physical_plan, settings
+from tests.support import assert_matches_sql, physical_plan
 from tests.test_exact_results import STATEMENTS
 
 
