@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 import pyarrow as pa
@@ -18,6 +19,10 @@ CONCURRENT_JOBS = 4
 
 Result = TypeVar("Result")
 
+# For each changed setting, the session's own value and then those of the open blocks.
+_lent: dict[tuple[SparkSession, str], list[str | None]] = {}
+_LENDING = Lock()
+
 
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan of few splits out to all cores ahead of costly per-row work.
@@ -58,18 +63,27 @@ def value_bytes(value: Column, kind: DataType) -> Column:
 
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Change settings of the session for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
+    """Change settings of the session for the length of a block.
+
+    Blocks may overlap in several threads: a setting is restored when the last of them ends.
+    """
+    with _LENDING:
+        for name, value in values.items():
+            _lent.setdefault((spark, name), [spark.conf.get(name, None)]).append(value)
+            spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        with _LENDING:
+            for name, value in values.items():
+                history = _lent[spark, name]
+                del history[history.index(value, 1)]
+                if history[-1] is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, history[-1])
+                if len(history) == 1:
+                    del _lent[spark, name]
 
 
 @contextmanager

@@ -23,11 +23,11 @@ def salt(columns: Sequence[str], ways: Column | int) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(ways)).cast("int")
 
 
-def hot_hashes(rows: DataFrame, key: Column | str) -> list[int]:
+def hot_hashes(rows: DataFrame, key: Column | str, min_rows: int = 0) -> list[int]:
     """The ``xxhash64`` of each key that holds more than ``1 / salt_ways`` of the rows.
 
     It takes one pass and no shuffle of rows. Null is a key like any other, and a key with fewer
-    rows than there are salts is never hot.
+    rows than ``min_rows``, or than there are salts, is never hot.
     """
     ways = salt_ways(rows)
     tracked = min(16 * ways, _SKETCH_LIMIT)
@@ -35,20 +35,27 @@ def hot_hashes(rows: DataFrame, key: Column | str) -> list[int]:
     total, top = rows.agg(
         F.count("*"), F.call_function("approx_top_k", F.xxhash64(key), *sizes)
     ).first()
-    return [item for item, count in top if count > max(total / ways, ways)]
+    return [item for item, count in top if count > max(total / ways, ways, min_rows)]
 
 
 class SaltedJoin:
     """Joins rows, of which any share may have the same key, to tables with few rows per key.
 
     The rows of hot keys are spread by the ``spread_by`` columns, and only their matches are
-    replicated. Spark chooses the join strategy by size.
+    replicated. Spark chooses the join strategy by size. Hot keys are looked for in ``keys_from``,
+    if there is a table with the same keys that is cheaper to read than the rows.
     """
 
-    def __init__(self, rows: DataFrame, key: str, spread_by: Sequence[str]):
+    def __init__(
+        self,
+        rows: DataFrame,
+        key: str,
+        spread_by: Sequence[str],
+        keys_from: DataFrame | None = None,
+    ):
         self._rows, self._keys = rows, [key]
         self._salts: dict[str, Column] = {}
-        if hot := hot_hashes(rows, key):
+        if hot := hot_hashes(keys_from or rows, key):
             ways = F.when(F.xxhash64(key).isin(hot), salt_ways(rows)).otherwise(1)
             self._rows = rows.withColumn("_salt", salt(spread_by, ways))
             self._keys.append("_salt")

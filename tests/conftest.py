@@ -3,13 +3,17 @@ from pathlib import Path
 
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from plaudit.models.trainers import SentimentTrainer, TopicTrainer
 from plaudit.plans import training
 from plaudit.plans.common_sql import REVIEWS
 from plaudit.plans.language_sql import with_features
 from plaudit.session import build_session
+from plaudit.storage import workspace
+from plaudit.storage.folders import Folder
 from tests import awkward_site
-from tests.support import by_review, run_sql
+from tests.support import by_review, physical_plan, run_sql
 
 
 @pytest.fixture(scope="session")
@@ -58,3 +62,35 @@ def features(site) -> pd.DataFrame:
     """The site's distinct reviews with their side of the split and their features, from SQL."""
     columns, rows = run_sql(site, with_features(REVIEWS))
     return pd.DataFrame(rows, columns=columns).set_index("review_id").sort_index()
+
+
+@pytest.fixture
+def no_fitting(monkeypatch) -> None:
+    """Fail the test if it fits a model."""
+
+    def refuse(*_):
+        raise AssertionError("A saved model was fitted again")
+
+    for trainer in (SentimentTrainer, TopicTrainer):
+        monkeypatch.setattr(trainer, "fit", refuse)
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The physical plans of all tables that are written during a test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer: DataFrameWriter, path: str) -> None:
+        plans.append(physical_plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return plans
+
+
+@pytest.fixture
+def scratch_dir(monkeypatch, tmp_path_factory) -> Path:
+    """An empty folder that serves as the cluster's shared one during a test."""
+    path = tmp_path_factory.mktemp("shared")
+    monkeypatch.setattr(workspace, "shared_folder", lambda spark: Folder(spark, str(path)))
+    return path

@@ -3,7 +3,8 @@
 import pytest
 
 from plaudit import execution
-from plaudit.execution import settings
+from plaudit.execution import is_small, settings
+from plaudit.operators.key_filter import with_key_in
 from plaudit.plans import language, preparation, recommendation, refresh, terms, training
 from tests.support import assert_matches_sql, physical_plan
 from tests.test_exact_results import STATEMENTS
@@ -43,3 +44,28 @@ def test_top_ranks_read_no_text_and_are_trimmed_before_the_shuffle(spark, tiny_s
     plan = physical_plan(recommendation.top_k_per_group(spark, tiny_site))
     assert "text" not in plan
     assert plan.count("WindowGroupLimit") == 2
+
+
+def test_few_but_long_rows_are_not_small(spark):
+    rows = spark.range(1000)
+    assert is_small(rows.selectExpr("array(struct(repeat('x', 100)))"))
+    assert not is_small(rows.selectExpr("array(struct(repeat('x', 100000)))"))
+
+
+def test_many_keys_filter_rows_before_their_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(execution, "BROADCAST_ROWS", 0)
+    rows = spark.range(20_000).selectExpr("string(nullif(id, 7)) AS key", "id")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = with_key_in(rows, rows.where("id % 7 = 0").select("key"))
+        plan = physical_plan(found)
+        assert sorted(row["id"] for row in found.collect()) == list(range(0, 20_000, 7))
+    assert plan.index("SortMergeJoin") < plan.index("Exchange") < plan.index("BroadcastHashJoin")
+
+
+def test_a_setting_is_restored_when_the_last_overlapping_block_ends(spark):
+    first, second = (settings(spark, {"plaudit.test": "lent"}) for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get("plaudit.test") == "lent"
+    assert spark.conf.get("plaudit.test", None) is None
