@@ -21,8 +21,6 @@ from plaudit.storage.folders import Folder
 TOPICS = 30
 TOPIC_ITERATIONS = 10
 
-_MIN_BATCH_DOCUMENTS = 100
-
 
 class FeatureStage(Protocol):
     """Replaces ``review_text`` by ``columns``, and is saved under ``name``.
@@ -108,20 +106,24 @@ class TopicFeatures:
         vocab_size: int = VOCAB_SIZE,
         topics: int = TOPICS,
         seed: int = SEED,
+        vocabulary: Vocabulary | None = None,
     ) -> "TopicFeatures":
-        """From one row per ``review_id`` with its ``terms``."""
-        vocabulary = Vocabulary.fit(documents, vocab_size)
+        """From one row per ``review_id`` with its ``terms``.
+
+        A ``vocabulary`` of the same documents, at least as large as is wanted, spares counting.
+        """
+        vocabulary = (vocabulary or Vocabulary.fit(documents, vocab_size)).head(vocab_size)
         count = documents.count()
         if count == 0:
             # Spark's LDA takes the size of the vocabulary from the first document.
             schema = "review_id string, terms array<string>"
             documents, count = small_frame(documents.sparkSession, [("", [])], schema), 1
-        # The mini-batches add up to one pass over the corpus, or to more if it is tiny.
-        batch_share = max(1 / TOPIC_ITERATIONS, _MIN_BATCH_DOCUMENTS / count)
+        # Every iteration reads the whole corpus, at any size. Spark still weighs each document
+        # by a Poisson draw of mean 1 in it.
         lda = LDA(
             k=topics,
             maxIter=TOPIC_ITERATIONS,
-            subsamplingRate=min(batch_share, 1.0),
+            subsamplingRate=1.0,
             seed=seed,
             featuresCol="term_weights",
             topicDistributionCol="mixture",

@@ -7,8 +7,18 @@ from pyspark.sql import DataFrame
 
 from plaudit.execution import cached
 
-MIN_PARTITIONS = 8
-ROWS_PER_PARTITION = 500_000
+PARTITION_STEP = 8
+FIRST_STEP_ROWS = 10_000
+MAX_PARTITION_ROWS = 500_000
+
+
+def partition_count(rows: int) -> int:
+    """It grows with the root of the row count, until partitions reach their largest size.
+
+    That gives 8 for 10,000 rows, 80 for a million and 800 for a hundred million.
+    """
+    steps = max(math.ceil(math.sqrt(rows / FIRST_STEP_ROWS)), 1)
+    return max(PARTITION_STEP * steps, math.ceil(rows / MAX_PARTITION_ROWS))
 
 
 def stable_layout(rows: DataFrame, count: int) -> AbstractContextManager[DataFrame]:
@@ -18,5 +28,5 @@ def stable_layout(rows: DataFrame, count: int) -> AbstractContextManager[DataFra
     partition has the same rows in the same order: on another cluster, from other files, and after
     the loss of an executor.
     """
-    partitions = max(MIN_PARTITIONS, math.ceil(count / ROWS_PER_PARTITION))
+    partitions = partition_count(count)
     return cached(rows.repartition(partitions, "review_id").sortWithinPartitions("review_id"))

@@ -28,7 +28,6 @@ log = logging.getLogger(__name__)
 cloudpickle.register_pickle_by_value(topic_inference)
 
 TOLERANCE = 2e-3
-MAX_ITERATIONS = 200
 
 _SAVE_EVERY = 5
 
@@ -71,9 +70,12 @@ class ResumableTopics:
         self,
         documents: DataFrame,
         tolerance: float = TOLERANCE,
-        max_iterations: int = MAX_ITERATIONS,
+        max_iterations: int | None = None,
     ) -> Progress:
-        """Learn from the ``terms`` of documents with ``is_train``, and test on the others."""
+        """Learn from the ``terms`` of documents with ``is_train``, and test on the others.
+
+        If ``max_iterations`` ends the training first, progress is saved but nothing is published.
+        """
         if not self._vocabulary.exists():
             fitted = Vocabulary.fit(documents.where("is_train"))
             self._vocabulary.replace(fitted.to_frame(self._spark))
@@ -82,7 +84,8 @@ class ResumableTopics:
 
         def finished() -> bool:
             done = len(progress.perplexities)
-            return done >= max_iterations or progress.converged(done, tolerance)
+            is_stopped = max_iterations is not None and done >= max_iterations
+            return is_stopped or progress.converged(done, tolerance)
 
         parts = (F.unwrap_udt("term_weights")[name].alias(name) for name in ("indices", "values"))
         with cached(vocabulary.with_weights(documents).select("is_train", *parts)) as corpus:
@@ -90,7 +93,10 @@ class ResumableTopics:
                 progress = _iterate(corpus, progress)
                 if finished() or len(progress.perplexities) % _SAVE_EVERY == 0:
                     self._save(progress)
-        self._publish(progress, vocabulary)
+        if progress.converged(len(progress.perplexities), tolerance):
+            self._publish(progress, vocabulary)
+        else:
+            log.warning("The topics have not converged yet, and are not published")
         return progress
 
     def _saved(self) -> Progress:

@@ -13,7 +13,6 @@ import pyarrow as pa
 SUMS_SCHEMA = "cell int, value double"
 
 _BLOCK_DOCUMENTS = 512
-_MAX_UPDATES = 50
 _TOLERANCE = 1e-2
 
 
@@ -56,14 +55,12 @@ def _infer(weights: np.ndarray, term_factors: np.ndarray, prior: float) -> np.nd
     """Each document's Dirichlet parameters. Documents drop out of the loop as they settle."""
     mixtures = np.ones((len(weights), len(term_factors)))
     moving = np.arange(len(weights))
-    for _ in range(_MAX_UPDATES):
+    while len(moving):
         before = mixtures[moving]
         factors = np.exp(_digamma(before))
         after = prior + factors * ((weights[moving] / (factors @ term_factors)) @ term_factors.T)
         mixtures[moving] = after
         moving = moving[np.abs(after - before).mean(axis=1) > _TOLERANCE]
-        if not len(moving):
-            break
     return mixtures
 
 
@@ -80,7 +77,10 @@ def _expected_log(dirichlet_rows: np.ndarray) -> np.ndarray:
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
-    return np.vectorize(math.lgamma, otypes=[float])(x)
+    """Stirling's series at x + 4, stepped back down by the recurrence."""
+    shifted = x + 4
+    series = (shifted - 0.5) * np.log(shifted) - shifted + (1 / 12 - shifted**-2 / 360) / shifted
+    return series + math.log(2 * math.pi) / 2 - np.log(x * (x + 1) * (x + 2) * (x + 3))
 
 
 def _digamma(x: np.ndarray) -> np.ndarray:

@@ -29,7 +29,7 @@ class Term(NamedTuple):
 
 
 def count_terms(documents: DataFrame) -> DataFrame:
-    """The ``occurrences`` and ``doc_freq`` of each of the documents' ``terms``. Fits streams.
+    """The ``occurrences`` and ``doc_freq`` of each of the documents' ``terms``.
 
     Each document lists its distinct terms before all its terms, so that one aggregate with
     map-side combining gives both counts. The null term's ``doc_freq`` counts the documents.
@@ -85,6 +85,10 @@ class Vocabulary:
         terms = map(Term._make, saved.select(*Term._fields).collect())
         return cls(tuple(sorted(terms, key=lambda term: term.term_index)))
 
+    def head(self, size: int) -> "Vocabulary":
+        """The vocabulary of that size over the same documents."""
+        return Vocabulary(self.terms[:size])
+
     def to_frame(self, spark: SparkSession) -> DataFrame:
         return small_frame(spark, self.terms, SCHEMA)
 

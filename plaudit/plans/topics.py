@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from plaudit.execution import small_frame
 from plaudit.functions.splits import SEED
 from plaudit.models.features import TOPICS, TopicFeatures
-from plaudit.models.resumable_topics import MAX_ITERATIONS, TOLERANCE, ResumableTopics
+from plaudit.models.resumable_topics import TOLERANCE, ResumableTopics
 from plaudit.plans.common import read_documents
 from plaudit.storage.versions import new_version
 from plaudit.storage.workspace import output_folder
@@ -75,13 +75,13 @@ def topics_to_convergence(
     *,
     topics: int = TOPICS,
     tolerance: float = TOLERANCE,
-    max_iterations: int = MAX_ITERATIONS,
+    max_iterations: int | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Train topics until held-out perplexity falls by less than ``tolerance`` per iteration.
 
-    A run with the same ``output_dir`` goes on from the saved progress. The result has one row per
-    iteration.
+    A run with the same ``output_dir`` goes on from the saved progress, and only converged topics
+    are published there. The result has one row per iteration.
     """
     trainer = ResumableTopics(output_folder(spark, output_dir) / "topic_training", topics)
     progress = trainer.train(read_documents(spark, data_dir, "is_train"), tolerance, max_iterations)

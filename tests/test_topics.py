@@ -6,14 +6,14 @@ import pyarrow as pa
 import pytest
 
 from plaudit.execution import small_frame
-from plaudit.models import topic_inference
+from plaudit.models import layout, topic_inference
 from plaudit.models.features import TopicFeatures
 from plaudit.models.vocabulary import Vocabulary
 from plaudit.plans import topics
 from plaudit.plans.terms_sql import TERM_WEIGHTS
 from plaudit.storage.folders import Folder
 from plaudit.storage.versions import current_folder
-from tests.support import by_review, run_sql, stopped_at, stored
+from tests.support import by_review, copy_site, read_rows, run_sql, stopped_at, stored
 
 
 @pytest.fixture(scope="module")
@@ -70,6 +70,29 @@ def test_topic_terms_are_the_heaviest_of_the_saved_topics(spark, site, mixtures,
         assert list(own.weight) == pytest.approx(list(heaviest))
 
 
+def test_every_iteration_reads_all_reviews(spark, mixtures, models_dir):
+    saved = TopicFeatures.load(current_folder(Folder(spark, str(models_dir / "topics"))))
+    assert len(mixtures) > 1000 and saved.lda.getSubsamplingRate() == 1
+
+
+def test_a_fit_over_many_partitions_repeats(spark, tiny_site, tmp_path, monkeypatch):
+    assert [layout.partition_count(10**power) for power in (0, 4, 6, 8)] == [8, 8, 80, 800]
+    monkeypatch.setattr(layout, "FIRST_STEP_ROWS", 40)
+    reviews = read_rows(tiny_site, "reviews")
+    assert layout.partition_count(len(reviews)) == 24
+    first, second = (
+        np.stack(by_review(topics.topic_features(spark, folder)).mixture)
+        for folder in (tiny_site, copy_site(tiny_site, tmp_path, reviews=reviews[::-1]))
+    )
+    np.testing.assert_allclose(first, second, atol=1e-9)
+
+
+def test_the_log_gamma_series_is_accurate():
+    values = np.array([1 / 30, 0.5, 1, 7.3, 1e6])
+    expected = [math.lgamma(value) for value in values]
+    assert topic_inference._log_gamma(values) == pytest.approx(expected, abs=1e-5)
+
+
 def test_a_pass_gives_each_terms_weight_to_the_topic_that_owns_it():
     masses = np.array([[50.0, 50.0, 0.1], [0.1, 0.1, 100.0]])
     documents = {
@@ -93,6 +116,7 @@ def test_stopped_topic_training_resumes_to_the_same_end(spark, tiny_site, tmp_pa
         topics.topics_to_convergence(spark, tiny_site, output_dir=tmp_path)
     saved = topics.topics_to_convergence(spark, tiny_site, max_iterations=1, output_dir=tmp_path)
     assert saved.count() == 5
+    assert not (tmp_path / "topic_training" / "topics").exists()
     resumed = topics.topics_to_convergence(spark, tiny_site, output_dir=tmp_path).toPandas()
     assert list(resumed.perplexity) == pytest.approx(list(whole.perplexity))
     learned = stored(spark, tmp_path / "topic_training" / "topics").toPandas()
