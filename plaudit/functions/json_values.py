@@ -4,9 +4,12 @@ The value readers take a variant and give null for anything that is not of their
 faulty field never costs the whole record.
 """
 
-from pyspark.sql import Column
+from contextlib import AbstractContextManager
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from plaudit.execution import settings
 from plaudit.functions.arrays import bind
 
 # By default the parser refuses strings of more than 20 million characters.
@@ -17,6 +20,7 @@ _STRICT_JSON = ANY_LENGTH | {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "fault",
 }
+_SEAL = "_seal"
 _INTEGER = r"\A-?\d+\z"
 _NUMBER = r"\A-?\d+(\.\d+)?([eE][+-]?\d+)?\z"
 _DAY = r"\A(?!0000)\d{4}-\d\d-\d\d"
@@ -24,21 +28,41 @@ _TIME_AND_ZONE = r"T\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)"
 _SECONDS_PER_DAY = 86_400
 
 
-def parse_object(line: Column, object_type: str) -> Column:
-    """The line as a struct or map, or null unless it is exactly one complete JSON object.
+def repeated_keys_allowed(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which variants may repeat a key, as JSON allows. The last value counts."""
+    return settings(spark, {"spark.sql.variant.allowDuplicateKeys": "true"})
+
+
+def parse_object(line: Column, fields: str | None = None) -> Column:
+    """The line as a struct of ``fields``, or null unless it is exactly one complete JSON object.
 
-    The values of ``object_type`` must be strings or variants, which fit any JSON value. Spark's
-    parser stops at the end of the first value, so the line is put into an envelope that reads
-    well only if nothing else follows.
+    The fields must be strings or variants, which fit any JSON value; see ``repeated_keys_allowed``.
+    Spark's parser stops at the end of the first value. The line is therefore put into a list
+    between two seals, which it cannot forge since they hold its own digest.
     """
 
-    def unpack(envelope: Column) -> Column:
-        intact = envelope["fault"].isNull() & envelope["closed"] & (F.size(envelope["body"]) == 1)
-        return F.when(intact & line.rlike(r"\A\s*\{"), F.get(envelope["body"], 0))
+    def unpack(envelope: Column, digest: Column) -> Column:
+        first, content, last = (F.get(envelope["body"], place) for place in range(3))
+        is_sealed = (first[_SEAL] == digest) & (last[_SEAL] == digest)
+        intact = envelope["fault"].isNull() & is_sealed & (F.size(envelope["body"]) == 3)
+        return F.when(intact & line.rlike(r"\A\s*\{"), content)
+
+    def parse(digest: Column) -> Column:
+        seal = F.concat(F.lit(f'{{"{_SEAL}":"'), digest, F.lit('"}'))
+        text = F.concat(F.lit('{"body":['), F.concat_ws(",", seal, line, seal), F.lit("]}"))
+        members = ",".join(filter(None, [fields, f"{_SEAL}:string"]))
+        envelope = F.from_json(text, f"body array<struct<{members}>>, fault string", _STRICT_JSON)
+        return bind(envelope, lambda bound: unpack(bound, digest))
+
+    return bind(F.md5(line), parse)
+
 
-    text = F.concat(F.lit('{"body":['), line, F.lit('],"closed":true}'))
-    schema = f"body array<{object_type}>, closed boolean, fault string"
-    return bind(F.from_json(text, schema, _STRICT_JSON), unpack)
+def as_spelled(text: Column, line: Column, name: str) -> Column:
+    """A string field of a line. If it held a number, the parser's spelling of that is undone."""
+    numbers = F.regexp_extract_all(line, F.lit(rf'"{name}"\s*:\s*(-?\d[\d.eE+-]*)'))
+    place = F.array_position(numbers.try_cast("array<double>"), text.try_cast("double"))
+    is_respelled = (F.octet_length(text) < 32) & text.rlike(r"\A-?\d+\.\d+(E-?\d+)?\z")
+    return F.coalesce(F.when(is_respelled, F.get(numbers, place.cast("int") - 1)), text)
 
 
 def integer(value: Column) -> Column:
@@ -84,8 +108,9 @@ def strip_wrappers(document: Column) -> Column:
 
     Quotes inside a JSON string are escaped, so the patterns cannot match within a text.
     """
-    numeric = r'\{\s*"\$number(?:Int|Long|Double)"\s*:\s*"(-?\d[\d.eE+-]*)"\s*\}'
-    textual = r'\{\s*"\$(?:oid|date)"\s*:\s*("[^"\\]*")\s*\}'
+    plain = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
+    numeric = r'\{\s*"\$number(?:Int|Long|Double)"\s*:\s*"(' + plain + r')"\s*\}'
+    textual = r'\{\s*"\$(?:oid|date|number(?:Int|Long|Double))"\s*:\s*("[^"\\]*"|-?\d+)\s*\}'
     return F.regexp_replace(F.regexp_replace(document, numeric, "$1"), textual, "$1")
 
 

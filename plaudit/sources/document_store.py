@@ -1,14 +1,21 @@
 """Collections of the document store, read live or from an export."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plaudit.execution import spread
-from plaudit.sources.datasets import Dataset
+from plaudit.functions.json_values import strip_wrappers
+from plaudit.sources.inference import infer_rows
 from plaudit.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 URI_SETTING = "spark.mongodb.read.connection.uri"
 
+_INSTANTS_IN_UTC = {"timeZone": "UTC", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss'Z'"}
+
 
 def read_live_collection(
     spark: SparkSession, collection: str, uri: str | None = None, database: str | None = None
@@ -23,23 +30,62 @@ def read_live_collection(
     return spark.read.format("mongodb").options(**given).load()
 
 
-def raw_live_records(spark: SparkSession, dataset: Dataset, uri: str | None = None) -> DataFrame:
+def is_live(spark: SparkSession, uri: str | None, path: str | None) -> bool:
+    """Whether to read the running database: ``uri`` names it, or else the session and no path."""
+    return bool(uri or (path is None and spark.conf.get(URI_SETTING, None)))
+
+
+def read_collection(
+    spark: SparkSession,
+    collection: str,
+    *,
+    database: str | None = None,
+    uri: str | None = None,
+    path: str | None = None,
+    data_dir: str | None = None,
+    limit: int | None = None,
+) -> DataFrame:
+    """Any collection as a table of all its fields. Its source and inferred schema are logged.
+
+    It comes from the running database, or else from the export at ``path`` or in ``data_dir``. An
+    export's typed values are unwrapped, and its malformed documents are in ``_corrupt_record``.
+    """
+    if is_live(spark, uri, path):
+        source = "the running database"
+        rows = read_live_collection(spark, collection, uri, database)
+    elif path is None and data_dir is None:
+        raise ValueError("A collection needs the address of its database or the path of an export")
+    else:
+        raw = raw_exported_records(spark, data_dir, collection, path)
+        source = f"the export at {path or data_dir}"
+        rows = infer_rows(raw, strip_wrappers(F.col("raw")), F.col("raw"))
+    log.info("Read collection %s from %s as %s", collection, source, rows.schema.simpleString())
+    return rows if limit is None else rows.limit(limit)
+
+
+def raw_live_records(spark: SparkSession, collection: str, uri: str | None = None) -> DataFrame:
     """A live collection as raw records, so that it is checked in the same way as an export."""
-    documents = read_live_collection(spark, dataset.name, uri)
-    return documents.select(F.col("_id").alias("position"), F.to_json(F.struct("*")).alias("raw"))
+    documents = read_live_collection(spark, collection, uri)
+    instants = [name for name, kind in documents.dtypes if kind.startswith("timestamp")]
+    dates = {name: F.struct(F.col(name).alias("$date")) for name in instants}
+    position = F.col("_id").cast("string").alias("position")
+    raw = F.to_json(F.struct("*"), _INSTANTS_IN_UTC)
+    return documents.withColumns(dates).select(position, raw.alias("raw"))
 
 
 def raw_exported_records(
-    spark: SparkSession, data_dir: str, dataset: Dataset, path: str | None = None
+    spark: SparkSession, data_dir: str | None, collection: str, path: str | None = None
 ) -> DataFrame:
     """An exported collection's raw records, with the object id as position.
 
-    They come from the files at ``path`` if given, else from the ``collection_docs`` table.
+    They come from the files at ``path`` if given, else from the ``collection_docs`` table. In files
+    the id is ``_id``, wrapped or plain, and is null where that is missing.
     """
     if path is not None:
-        object_id = F.get_json_object("value", "$._id['$oid']").alias("position")
+        spellings = (F.get_json_object("value", field) for field in ("$._id['$oid']", "$._id"))
+        object_id = F.coalesce(*spellings).alias("position")
         return spark.read.text(path).select(object_id, F.col("value").alias("raw"))
     documents = spread(read_table(spark, data_dir, "collection_docs"))
-    return documents.where(F.col("dataset") == dataset.name).select(
+    return documents.where(F.col("dataset") == collection).select(
         F.col("object_id").alias("position"), F.col("document").alias("raw")
     )

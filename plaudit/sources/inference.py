@@ -3,7 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plaudit.functions.json_values import ANY_LENGTH, parse_object
+from plaudit.functions.arrays import bind
+from plaudit.functions.json_values import ANY_LENGTH, parse_object, repeated_keys_allowed
+from plaudit.storage.workspace import materialize
+
+CORRUPT_RECORD = "_corrupt_record"
 
 # How Spark's JSON reader names the types that variants name differently. A field that is always
 # null, or that mixes types, is read as a string.
@@ -15,43 +19,64 @@ _READER_TYPES = {
 
 
 def as_objects(lines: DataFrame) -> DataFrame:
-    """The ``(dataset, line)`` rows that are complete JSON objects, with their ``fields``."""
-    fields = parse_object(F.col("line"), "map<string,variant>")
-    parsed = lines.select("dataset", "line", F.explode(F.array(fields)).alias("fields"))
-    return parsed.where(F.col("fields").isNotNull())
+    """The ``(dataset, line)`` rows that are complete JSON objects."""
+    return lines.select("dataset", "line").where(parse_object(F.col("line")).isNotNull())
 
 
-def nested_schemas(objects: DataFrame) -> DataFrame:
-    """Each dataset's full ``schema``, as a type string that ``from_json`` accepts."""
+def nested_schemas(objects: DataFrame) -> dict[str, str]:
+    """Each dataset's full schema, as a type string that ``from_json`` accepts."""
     schema = F.schema_of_variant_agg(F.try_parse_json("line"))
     for pattern, name in _READER_TYPES.items():
         schema = F.regexp_replace(schema, pattern, name)
-    return objects.groupBy("dataset").agg(schema.alias("schema"))
+    with repeated_keys_allowed(objects.sparkSession):
+        return dict(objects.groupBy("dataset").agg(schema).collect())
+
 
+def infer_rows(texts: DataFrame, line: Column, original: Column) -> DataFrame:
+    """A row for each line, with all its fields under a schema that is inferred from all lines.
 
-def infer_rows(texts: DataFrame, line: Column) -> DataFrame:
-    """The JSON objects among the texts, with all their fields, under a schema inferred from all."""
-    objects = as_objects(texts.select(F.lit("").alias("dataset"), line.alias("line")))
-    found = nested_schemas(objects).first()
-    if found is None:
-        return objects.select()
-    return objects.select(F.inline(F.array(F.from_json("line", found["schema"], ANY_LENGTH))))
+    What is no complete JSON object has only ``_corrupt_record``, which holds the ``original``.
+    """
+    lines = texts.select(F.lit("").alias("dataset"), line.alias("line"), original.alias("original"))
+    schema = nested_schemas(as_objects(lines)).get("", "STRUCT<>")
+    is_object = F.col("is_object")
+    return lines.withColumn("is_object", parse_object(F.col("line")).isNotNull()).select(
+        F.inline(F.array(F.when(is_object, F.from_json("line", schema, ANY_LENGTH)))),
+        F.when(~is_object, F.col("original")).alias(CORRUPT_RECORD),
+    )
 
 
 def field_kinds(objects: DataFrame) -> DataFrame:
     """Per dataset and top-level field, the ``kind`` of its values and how often it is ``filled``.
 
-    ``records`` is the number of the dataset's objects.
+    ``records`` is the number of the dataset's objects. Of a repeated name the last value counts.
     """
+    with repeated_keys_allowed(objects.sparkSession):
+        return materialize(_field_kinds(objects))
+
+
+def _members(line: Column) -> Column:
+    """An object's last member of each name, as its ``field``, ``value`` and ``text``."""
     # A variant tells 3 from "3", and the plain text tells 4 from 4.0 and from a huge integer.
-    texts = F.map_values(F.from_json("line", "map<string,string>", ANY_LENGTH))
-    members = F.arrays_zip(
-        F.map_keys("fields").alias("field"),
-        F.map_values("fields").alias("value"),
-        texts.alias("text"),
-    )
+    values = F.map_values(F.from_json(line, "map<string,variant>", ANY_LENGTH))
+    texts = F.map_entries(F.from_json(line, "map<string,string>", ANY_LENGTH))
+
+    def member(entry: Column, value: Column) -> Column:
+        field, text = entry["key"].alias("field"), entry["value"].alias("text")
+        return F.struct(field, value.alias("value"), text)
+
+    def last_of_each(members: Column) -> Column:
+        names = members["field"]
+        firsts = F.filter(members, lambda each, at: F.array_position(names, each["field"]) > at)
+        return F.when(F.size(F.array_distinct(names)) == F.size(names), members).otherwise(firsts)
+
+    return bind(F.reverse(F.zip_with(texts, values, member)), last_of_each)
+
+
+def _field_kinds(objects: DataFrame) -> DataFrame:
     # One member without a name per object counts the objects, those without fields too.
-    values = objects.select("dataset", F.inline(F.concat(members, F.array(F.lit(None)))))
+    members = F.concat(_members(F.col("line")), F.array(F.lit(None)))
+    values = objects.select("dataset", F.inline(members))
 
     variant_type = F.schema_of_variant("value")
     kind = (

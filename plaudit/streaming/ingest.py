@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plaudit.execution import cached, run_all
+from plaudit.functions.json_values import repeated_keys_allowed
 from plaudit.sources import datasets
 from plaudit.sources.datasets import DATASETS, Dataset
 from plaudit.sources.tables import stream_table
@@ -49,7 +50,7 @@ def stream_ingest_lines(
 
 def _route(tables: dict[str, StoredTable], lines: DataFrame, batch_id: int) -> None:
     is_accepted = F.col("outcome") == datasets.ACCEPTED
-    with ExitStack() as stack:
+    with repeated_keys_allowed(lines.sparkSession), ExitStack() as stack:
         lines = stack.enter_context(cached(lines.withColumnRenamed("line", "raw")))
         parsed = {
             dataset.name: stack.enter_context(cached(_parse(lines, dataset)))

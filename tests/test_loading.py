@@ -1,24 +1,57 @@
 """Loading from files and from the document store. All records are made up for the tests."""
 
 import json
-from datetime import date
+import logging
+from datetime import date, datetime, timezone
 
 import pytest
 from pyspark.sql.datasource import DataSource, DataSourceReader
 from pyspark.sql.types import StructType
 
+from plaudit.execution import settings
 from plaudit.plans import loading, loading_sql
 from plaudit.sources.datasets import DATASETS
-from plaudit.sources.document_store import URI_SETTING
+from plaudit.sources.document_store import URI_SETTING, read_collection
+from plaudit.streaming.ingest import stream_ingest_lines
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     read_rows,
-    settings,
     stopped_at,
     stored,
+    write_table,
 )
 
+NOT_ONE_OBJECT = [
+    '{"review_id":"b"}],"x":[1',
+    '{"review_id":"a"}],"closed":true} junk',
+    '{"review_id":"c"}],"body":[{"_seal":""},{"review_id":"d"}',
+    '{"review_id":"e"},{"_seal":""}]}',
+    '{"review_id":"e"},{"review_id":"e"}',
+    '{"text":"a\\x,"review_id":"e"}',
+]
+UNUSUAL_OBJECTS = {
+    '{"review_id":"f","funny":{"a":1,"a":2},"useful":2}': ("f", None, 2),
+    '{"review_id":"g","reply":{"text":1.5},"text":1e3}': ("g", "1e3", None),
+    '{"review_id":"h","text":2.50,"useful":1,"useful":3}': ("h", "2.50", 3),
+    '{"review_id":"i","text":"2.5","_seal":{}}': ("i", "2.5", None),
+}
+
+
+def stage_lines(folder, lines, dataset="review"):
+    rows = ({"line_id": at, "dataset": dataset, "line": line} for at, line in enumerate(lines))
+    write_table(folder, "json_lines", rows)
+
+
+def unwrapped(value):
+    """A document's value without wrappers and null members, and with scalars made comparable."""
+    if isinstance(value, list):
+        return [unwrapped(entry) for entry in value]
+    if isinstance(value, dict):
+        members = {name: unwrapped(each) for name, each in value.items() if each is not None}
+        return next((each for name, each in members.items() if name.startswith("$")), members)
+    return str(value).removesuffix(".0") if isinstance(value, (int, float)) else value
+
 
 def write_dump(folder, rows, column):
     folder.mkdir()
@@ -103,22 +136,99 @@ def test_nested_schemas_are_those_that_sparks_reader_infers(spark, site, dump, t
         assert StructType.fromDDL(schema) == inferred
 
 
-def test_staged_lines_are_scanned_like_their_file(spark, site, dump):
-    from_file = loading.scan_json(spark, site, path=f"{dump}/review.json")
-    objects = from_file.where("_corrupt_record IS NULL").drop("_corrupt_record")
-    assert_same_rows(loading.scan_json(spark, site).collect(), objects.collect())
+def test_exactly_the_lines_of_one_object_are_valid_in_batch_and_stream(spark, tmp_path):
+    stage_lines(tmp_path, [*NOT_ONE_OBJECT, *UNUSUAL_OBJECTS])
+    output = tmp_path / "out"
+    loaded = loading.load_reviews_json(spark, tmp_path, output_dir=output)
+    stream_ingest_lines(spark, tmp_path, output_dir=output)
+    streamed = stored(spark, output / "ingested_lines" / "review")
+    for rows in (
+        loaded.selectExpr("review_id", "review_text", "bigint(label)"),
+        streamed.select("review_id", "text", "useful"),
+    ):
+        assert_same_rows(rows.collect(), UNUSUAL_OBJECTS.values())
+    for rows in (
+        stored(spark, output / "review_quarantine").select("reason", "raw"),
+        stored(spark, output / "ingested_lines" / "quarantine").select("outcome", "raw"),
+    ):
+        assert_same_rows(rows.collect(), [("malformed", line) for line in NOT_ONE_OBJECT])
+
+
+def test_a_repeated_name_counts_once_and_its_object_takes_part(spark, tmp_path):
+    lines = ['{"a":1,"a":2,"z":1}', '{"a":3}', '{"n":{"k":1,"k":2},"z":"x","z":null}']
+    stage_lines(tmp_path, [*lines, *NOT_ONE_OBJECT], "photo")
+    fields = loading.infer_dataset_schemas(spark, tmp_path, output_dir=tmp_path / "out")
+    expected = [("a", "integer", 3, 2), ("n", "struct", 3, 1), ("z", "integer", 3, 1)]
+    assert_same_rows(fields.drop("dataset").collect(), expected)
+    schema = stored(spark, tmp_path / "out" / "schemas").first()["schema"]
+    assert schema == "STRUCT<a: BIGINT, n: STRUCT<k: BIGINT>, z: BIGINT>"
+
+    rows = loading.scan_json(spark, tmp_path, dataset="photo").selectExpr("a", "n.k", "z")
+    assert_same_rows(rows.dropna("all").collect(), [(2, None, 1), (3, None, None), (None, 2, None)])
+
+
+def test_staged_lines_are_scanned_like_their_file_and_bad_ones_are_kept(spark, site, dump):
+    from_file = loading.scan_json(spark, site, path=f"{dump}/review.json").collect()
+    assert_same_rows(loading.scan_json(spark, site).collect(), from_file)
+    lines = [row["line"] for row in read_rows(site, "json_lines") if row["dataset"] == "review"]
+    bad = [row["_corrupt_record"] for row in from_file if row["_corrupt_record"] is not None]
+    assert len(from_file) == len(lines) and bad and set(bad) <= set(lines)
+
+    by_spark = spark.read.json(f"{dump}/review.json").where("_corrupt_record IS NULL")
+    objects = [row[:-1] for row in from_file if row["_corrupt_record"] is None]
+    assert_same_rows(objects, by_spark.drop("_corrupt_record").collect())
     assert loading.scan_json(spark, site, dataset="tip", limit=3).count() == 3
 
 
+def test_every_document_of_every_collection_is_listed(spark, site, tmp_path, caplog):
+    photo = '{"_id":"p","É":1,"b":null,"B":{"$numberInt":"007"},"a":[{"x":{"$numberLong":"2"}}]}'
+    extra = {"object_id": "p", "dataset": "photo", "document": photo}
+    documents = [*read_rows(site, "collection_docs"), extra]
+    write_table(tmp_path, "collection_docs", documents)
+    with caplog.at_level(logging.INFO, "plaudit"):
+        scanned = loading.scan_live_collection(spark, tmp_path)
+    rows = {row.object_id: row for row in scanned.collect()}
+    assert f"photo from the export at {tmp_path} as STRUCT<B: STRING" in caplog.text
+    assert len(rows) == len(documents)
+    for document in documents:
+        row = rows[document["object_id"]]
+        assert row.dataset == document["dataset"]
+        try:
+            expected = unwrapped(json.loads(document["document"]))
+        except ValueError:
+            assert row[2:] == (None, None, document["document"])
+        else:
+            assert (row.fields, row.corrupt_record) == (sorted(expected), None)
+            assert unwrapped(json.loads(row.record)) == expected
+    photos = loading.scan_live_collection(spark, tmp_path, collection="photo")
+    assert photos.collect() == [rows["p"]]
+
+
+def test_a_plain_id_counts_and_a_document_without_one_is_set_aside(spark, tmp_path):
+    documents = [
+        '{"_id":"02","review_id":"a","user_id":"later"}',
+        '{"_id":{"$oid":"01"},"review_id":"a","user_id":"earlier"}',
+        '{"review_id":"b","user_id":"lost"}',
+    ]
+    (file := tmp_path / "review.json").write_text("\n".join(documents))
+    reviews = loading.load_reviews_collection(spark, tmp_path, path=str(file), output_dir=tmp_path)
+    assert reviews.select("review_id", "object_id", "user_id").collect() == [("a", "02", "later")]
+    quarantine = stored(spark, tmp_path / "review_quarantine")
+    assert quarantine.collect() == [(None, "keyless", documents[2])]
+    assert read_collection(spark, "any name", path=str(file), limit=2).count() == 2
+
+
 def test_without_a_database_the_export_is_scanned_unwrapped(spark, site):
     expected = []
     for row in read_rows(site, "collection_docs"):
         if row["dataset"] == "business" and row["document"].endswith("}"):
             stars = json.loads(row["document"]).get("stars")
             stars = next(iter(stars.values())) if isinstance(stars, dict) else stars
-            expected.append((row["object_id"], stars and float(stars)))
-    documents = loading.scan_live_collection(spark, site, collection="business")
-    assert_same_rows(documents.select("_id", "stars").collect(), expected)
+            expected.append((row["object_id"], stars and float(stars), None))
+        elif row["dataset"] == "business":
+            expected.append((None, None, row["document"]))
+    documents = read_collection(spark, "business", data_dir=site)
+    assert_same_rows(documents.select("_id", "stars", "_corrupt_record").collect(), expected)
 
 
 def test_a_named_database_is_read_through_the_connector(spark, site):
@@ -127,7 +237,8 @@ def test_a_named_database_is_read_through_the_connector(spark, site):
             self.options = json.dumps(dict(options))
 
         def read(self, partition):
-            yield from [("01", "a", self.options, 1), ("02", "a", self.options, 5)]
+            posted = datetime(2017, 1, 21, 0, 30, tzinfo=timezone.utc)
+            yield from [("01", "a", self.options, 1, None), ("02", "a", self.options, 5, posted)]
 
     class StandInConnector(DataSource):
         """Takes the connector's name and echoes its options, so that no database is needed."""
@@ -137,17 +248,18 @@ def test_a_named_database_is_read_through_the_connector(spark, site):
             return "mongodb"
 
         def schema(self):
-            return "_id string, review_id string, text string, useful int"
+            return "_id string, review_id string, text string, useful int, date timestamp"
 
         def reader(self, schema):
             return Reader(self.options)
 
     spark.dataSource.register(StandInConnector)
     uri = "mongodb://host.invalid/site"
-    scanned = loading.scan_live_collection(spark, site, collection="tip", uri=uri, limit=1)
-    (document,) = scanned.collect()
-    assert json.loads(document["text"]) == {"collection": "tip", "connection.uri": uri}
+    names = {"collection": "photo", "database": "archive"}
+    (document,) = loading.scan_live_collection(spark, site, uri=uri, limit=1, **names).collect()
+    assert json.loads(json.loads(document["record"])["text"]) == names | {"connection.uri": uri}
 
-    with settings(spark, {URI_SETTING: uri}):
+    with settings(spark, {URI_SETTING: uri, "spark.sql.session.timeZone": "America/Los_Angeles"}):
         reviews = loading.load_reviews_collection(spark, site, live=True)
-    assert reviews.select("review_id", "object_id", "label").collect() == [("a", "02", 5.0)]
+    expected = [("a", "02", 5.0, date(2017, 1, 21))]
+    assert reviews.select("review_id", "object_id", "label", "review_date").collect() == expected
