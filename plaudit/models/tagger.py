@@ -1,20 +1,28 @@
 """A part-of-speech tagger that is learned from labelled sentences by counting."""
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plaudit.functions.arrays import bind
 from plaudit.functions.tagging import DEFAULT_TAG
-from plaudit.operators.skew import join_lookup
+from plaudit.operators.skew import SaltedJoin, join_lookup
 from plaudit.storage.folders import Folder
 from plaudit.storage.stored_table import StoredTable
+from plaudit.storage.workspace import materialize
 
 # Votes are whole numbers, so that their sums do not depend on the order of adding.
 _VOTE_UNIT = 1_000_000
 _ANY_WORD = "any"
 
+# The views that cues take of a word's context, and what each of them sees.
+_VIEWS = {
+    "form": ("lower", "shape"),
+    "lead": ("lower", "shape", "before"),
+    "trail": ("lower", "after"),
+}
+
 
 @dataclass(frozen=True)
 class LearnedTagger:
@@ -22,6 +30,8 @@ class LearnedTagger:
 
     A cue shares its vote among the tags as they were shared in training, and holds back part of
     it if it was seen rarely. ``votes`` has one row per cue and stays a distributed table.
+
+    Cues are spelled out once per distinct word or pair of words, and never per token.
     """
 
     votes: DataFrame
@@ -29,16 +39,13 @@ class LearnedTagger:
     @classmethod
     def fit(cls, sentences: DataFrame) -> "LearnedTagger":
         """From ``tokens``, arrays of ``(word, tag)``. A token without a tag is only context."""
-        labelled = F.arrays_zip(
-            _contexts(F.col("tokens.word")).alias("context"), F.col("tokens.tag").alias("tag")
-        )
-        counts = (
-            sentences.select(F.inline(labelled))
-            .select("context.*", "tag")
-            .dropna(subset=["word", "tag"])
-            .select("tag", F.inline(_cues()))
-            .groupBy("cue", "weight", "tag")
+        tag = F.get("tokens", F.col("pos"))["tag"].alias("tag")
+        labelled = _tokens(sentences, F.col("tokens.word"), tag).dropna(subset="tag")
+        uses = (
+            labelled.groupBy(_view(name, F.col("context")), "tag")
             .count()
+            .select("tag", "count", F.inline(_cues(name)))
+            for name in _VIEWS
         )
 
         def vote(_: Column, count: Column) -> Column:
@@ -46,29 +53,20 @@ class LearnedTagger:
 
         by_tag = F.map_from_entries(F.collect_list(F.struct("tag", "count")))
         return cls(
-            counts.groupBy("cue", "weight")
+            reduce(DataFrame.union, uses)
+            .groupBy("cue", "weight", "tag")
+            .agg(F.sum("count").alias("count"))
+            .groupBy("cue", "weight")
             .agg(by_tag.alias("counts"), F.sum("count").alias("total"))
             .select("cue", F.transform_values("counts", vote).alias("votes"))
         )
 
     def tag(self, sentences: DataFrame, key: str, words: Column) -> DataFrame:
         """The ``key``, ``pos``, ``word`` and ``tag`` of each word. ``key`` has to be unique."""
-        # The cue that fits any word has a vote for every tag seen in training.
-        catch_all = self.votes.where(F.col("cue") == _ANY_WORD).first()
-        tags = sorted(catch_all["votes"]) if catch_all else [DEFAULT_TAG]
-        ballots = {f"vote_{number}": F.col("votes")[tag] for number, tag in enumerate(tags)}
-        cues = (
-            sentences.select(key, F.inline(_contexts(words)))
-            .where(F.col("word").isNotNull())
-            .select(key, "pos", "word", F.explode(_cues()["cue"]).alias("cue"))
-        )
-        winner = F.array_position("support", F.array_max("support")).cast("int")
-        return (
-            join_lookup(cues, self.votes.withColumns(ballots).drop("votes"), "cue", spread_by=[key])
-            .groupBy(key, "pos", "word")
-            .agg(F.array(*map(F.sum, ballots)).alias("support"))
-            .select(key, "pos", "word", F.element_at(F.lit(tags), winner).alias("tag"))
-        )
+        tokens = _tokens(sentences, words, F.col(key))
+        tags = self._tag_contexts(materialize(tokens.select("context").distinct()))
+        tagged = SaltedJoin(tokens, "context", spread_by=[key, "pos"]).join(tags)
+        return tagged.select(key, "pos", "word", "tag")
 
     def save(self, folder: Folder) -> None:
         StoredTable(folder).replace(self.votes)
@@ -77,49 +75,93 @@ class LearnedTagger:
     def load(cls, folder: Folder) -> "LearnedTagger":
         return cls(StoredTable(folder).read())
 
+    def _tag_contexts(self, contexts: DataFrame) -> DataFrame:
+        # The cue that fits any word has a vote for every tag seen in training.
+        catch_all = self.votes.where(F.col("cue") == _ANY_WORD).first()
+        tags = sorted(catch_all["votes"]) if catch_all else [DEFAULT_TAG]
+        ballot = F.array(*(F.zeroifnull(F.col("votes")[tag]) for tag in tags))
+        ballots = self.votes.select("cue", ballot.alias("ballot"))
+        places = range(len(tags))
+
+        def support(view: str) -> DataFrame:
+            """The summed ballots of the cues of each distinct view."""
+            seen = contexts.select(_view(view, F.col("context"))).distinct()
+            cues = seen.select(view, F.explode(_cues(view)["cue"]).alias("cue"))
+            sums = F.array(*(F.zeroifnull(F.sum(F.col("ballot")[place])) for place in places))
+            cast = join_lookup(cues, ballots, "cue", spread_by=[view])
+            return cast.groupBy(view).agg(sums.cast("array<int>").alias(f"by_{view}"))
+
+        def with_support(rows: DataFrame, seen_in: str, view: str, table: DataFrame) -> DataFrame:
+            keyed = rows.withColumn(view, _view(view, F.col(seen_in)))
+            keys = contexts.select(_view(view, F.col("context")))
+            return SaltedJoin(keyed, view, [seen_in], keys_from=keys).join(table).drop(view)
+
+        def total(first: str, second: str) -> Column:
+            return F.array(*(F.col(first)[place] + F.col(second)[place] for place in places))
+
+        leads = with_support(support("lead"), "lead", "form", support("form"))
+        leads = leads.select("lead", total("by_lead", "by_form").alias("by_lead"))
+        trailed = with_support(contexts, "context", "trail", support("trail"))
+        winner = F.array_position("support", F.array_max("support")).cast("int")
+        return (
+            with_support(trailed, "context", "lead", leads)
+            .withColumn("support", total("by_lead", "by_trail"))
+            .select("context", F.element_at(F.lit(tags), winner).alias("tag"))
+        )
 
-def _contexts(words: Column) -> Column:
-    """Each word of a sentence with its ``pos`` and the words ``before`` and ``after`` it."""
-
-    def in_sentence(sentence: Column) -> Column:
-        def context(word: Column, place: Column) -> Column:
-            before, after = (
-                F.coalesce(F.lower(F.get(sentence, place + step)), F.lit("")) for step in (-1, 1)
-            )
-            return F.struct(
-                place.alias("pos"), word.alias("word"), before.alias("before"), after.alias("after")
-            )
-
-        return F.transform(sentence, context)
 
-    return bind(words, in_sentence)
+def _tokens(sentences: DataFrame, words: Column, carried: Column) -> DataFrame:
+    """One row per ``word``, with its ``pos`` and with the ``context`` that decides its tag."""
 
+    def neighbour(step: int) -> Column:
+        return F.coalesce(F.lower(F.get("_words", F.col("pos") + step)), F.lit(""))
 
-def _cues() -> Column:
-    """The ``(cue, weight)`` pairs of a context. The last fits any word, so each gets a tag."""
-    word, before, after = F.lower("word"), F.col("before"), F.col("after")
     shape = (
         F.when(F.col("word").rlike(r"\A\d"), "number")
         .when(F.col("word").rlike(r"\A\p{Lu}") & (F.col("pos") > 0), "capital")
         .otherwise("plain")
     )
+    context = F.struct(
+        F.lower("word").alias("lower"),
+        shape.alias("shape"),
+        neighbour(-1).alias("before"),
+        neighbour(1).alias("after"),
+    )
+    return (
+        sentences.withColumn("_words", words)
+        .select("*", F.posexplode_outer("_words").alias("pos", "word"))
+        .where(F.col("word").isNotNull())
+        .select(carried, "pos", "word", context.alias("context"))
+    )
+
+
+def _view(name: str, context: Column) -> Column:
+    return F.struct(*(context[part].alias(part) for part in _VIEWS[name])).alias(name)
+
+
+def _cues(view: str) -> Column:
+    """The ``(cue, weight)`` pairs of a view's column. One fits any word, so each gets a tag."""
+    word, shape, before, after = map(F.col(view).getField, ("lower", "shape", "before", "after"))
     endings = [F.right(word, F.lit(length)) for length in (1, 2, 3)]
     kinds = {
-        "word": (3.0, [word]),
-        "word_before": (2.0, [word, before]),
-        "word_after": (1.0, [word, after]),
-        "before": (1.0, [before]),
-        "after": (1.0, [after]),
-        "ending_1": (1.0, [shape, endings[0]]),
-        "ending_2": (1.0, [shape, endings[1]]),
-        "ending_3": (1.0, [shape, endings[2]]),
-        "ending_before": (1.0, [shape, endings[0], before]),
-        "shape": (1.0, [shape]),
-        _ANY_WORD: (0.01, []),
+        "form": {
+            "word": (3.0, [word]),
+            "ending_1": (1.0, [shape, endings[0]]),
+            "ending_2": (1.0, [shape, endings[1]]),
+            "ending_3": (1.0, [shape, endings[2]]),
+            "shape": (1.0, [shape]),
+            _ANY_WORD: (0.01, []),
+        },
+        "lead": {
+            "word_before": (2.0, [word, before]),
+            "before": (1.0, [before]),
+            "ending_before": (1.0, [shape, endings[0], before]),
+        },
+        "trail": {"word_after": (1.0, [word, after]), "after": (1.0, [after])},
     }
 
     def cue(kind: str, weight: float, parts: list[Column]) -> Column:
         text = F.concat_ws(" ", F.lit(kind), *parts)
         return F.struct(text.alias("cue"), F.lit(weight).alias("weight"))
 
-    return F.array(*(cue(kind, *setting) for kind, setting in kinds.items()))
+    return F.array(*(cue(kind, *setting) for kind, setting in kinds[view].items()))

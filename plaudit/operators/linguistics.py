@@ -11,13 +11,17 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plaudit.execution import broadcast_if_small
+from plaudit.execution import is_small
 from plaudit.functions import sentiment, tagging
 from plaudit.functions.sentiment_rules import CoreRules, context, context_name
 from plaudit.functions.text import clean_tokens, drop_empty
+from plaudit.operators.skew import SaltedJoin
+from plaudit.storage.workspace import materialize
 
 FEATURES = ("num", *sentiment.SCORES, *tagging.WORD_CLASSES)
 
+_ROLES = ("valence", "booster", "negator")
+
 
 class Measure(Protocol):
     """Something that ``measure_texts`` sums up over the words of a text."""
@@ -65,6 +69,28 @@ def measure_texts(
     return places.where(needed).groupBy(*keys, "num").agg(*totals)
 
 
+class WordTable:
+    """A table with one row per ``word``, in which a corpus's words are looked up."""
+
+    def __init__(self, entries: DataFrame):
+        self._entries = entries
+        self._is_small = is_small(entries)
+
+    def look_up(self, rows: DataFrame, word: Column, names: Sequence[str]) -> DataFrame:
+        """Add the word's other columns under new names, or nulls if it is null or not listed.
+
+        If the table is too large to broadcast, rows with a null word go around the join, and those
+        of common words are salted.
+        """
+        entries = self._entries.toDF("_listed", *names)
+        if self._is_small:
+            return rows.join(F.broadcast(entries), word == F.col("_listed"), "left").drop("_listed")
+        keyed = materialize(rows.withColumn("_listed", word))
+        asking = SaltedJoin(keyed.where(F.col("_listed").isNotNull()), "_listed", rows.columns)
+        others = keyed.where(F.col("_listed").isNull())
+        return asking.join(entries).unionByName(others, allowMissingColumns=True).drop("_listed")
+
+
 class SentimentScorer:
     """Measures the four sentiment scores from a ``(word, valence, booster, negator)`` table.
 
@@ -78,8 +104,7 @@ class SentimentScorer:
             name: F.nullifzero(F.col(name).cast(sentiment.LEXICON_TYPE))
             for name in ("valence", "booster")
         }
-        entries = lexicon.select("word", "valence", "booster", "negator").withColumns(exact)
-        self._entries = broadcast_if_small(entries)
+        self._entries = WordTable(lexicon.select("word", *_ROLES).withColumns(exact))
 
     def per_text(self, texts: DataFrame) -> DataFrame:
         scorable = F.filter("_words", lambda word: F.length(word) > 1)
@@ -116,9 +141,7 @@ class SentimentScorer:
         return sentiment.scores(F.col("_valence"), F.max("_size"), copies)
 
     def _join(self, places: DataFrame, offset: int, word: Column) -> DataFrame:
-        fields = (context_name(name, offset) for name in self._entries.columns[1:])
-        entries = self._entries.toDF("_listed", *fields)
-        return places.join(entries, word == F.col("_listed"), "left").drop("_listed")
+        return self._entries.look_up(places, word, [context_name(role, offset) for role in _ROLES])
 
 
 class RuleTagger:
@@ -129,15 +152,15 @@ class RuleTagger:
 
     def __init__(self, lexicon: DataFrame):
         self.lexicon = lexicon
-        self._entries = broadcast_if_small(lexicon.select("word", "tag"))
+        self._entries = WordTable(lexicon.select("word", "tag"))
 
     def tag(self, uses: DataFrame, word: str, previous: str, output: str = "tag") -> DataFrame:
         """Add the tag to rows that have a word and the one before it."""
         initial = F.coalesce("_tag", tagging.guess_tag(F.col(word)))
-        guessed = self._join(uses, F.col(word), "_tag").withColumn("_tag", initial)
+        guessed = self._entries.look_up(uses, F.col(word), ["_tag"]).withColumn("_tag", initial)
         # No ending gives a tag that causes a correction, so the previous word needs no guess.
         if_ambiguous = F.when(F.col("_tag").isin(*tagging.AMBIGUOUS_TAGS), F.col(previous))
-        in_context = self._join(guessed, if_ambiguous, "_previous_tag")
+        in_context = self._entries.look_up(guessed, if_ambiguous, ["_previous_tag"])
         corrected = tagging.correct_tag(F.col("_tag"), F.col("_previous_tag"))
         return in_context.select(*uses.columns, corrected.alias(output))
 
@@ -170,10 +193,6 @@ class RuleTagger:
             for name, prefix in tagging.WORD_CLASSES.items()
         }
 
-    def _join(self, uses: DataFrame, word: Column, name: str) -> DataFrame:
-        entries = self._entries.toDF("_listed", name)
-        return uses.join(entries, word == F.col("_listed"), "left").drop("_listed")
-
 
 def _named(columns: dict[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]

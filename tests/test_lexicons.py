@@ -1,6 +1,7 @@
 import pandas as pd
 
-from plaudit.execution import small_frame
+from plaudit import execution
+from plaudit.execution import settings, small_frame
 from plaudit.functions.tagging import WORD_CLASSES
 from plaudit.functions.text import words
 from plaudit.models.tagger import LearnedTagger
@@ -49,6 +50,13 @@ def test_every_word_gets_a_tag_and_reviews_are_counted_by_them(spark, awkward, t
         assert list(counts[name]) == list(expected.reindex(counts.index, fill_value=0))
 
 
+def test_the_tags_are_the_same_when_nothing_may_be_broadcast(spark, site, monkeypatch):
+    expected = lexicons.train_pos_tagger(spark, site).collect()
+    monkeypatch.setattr(execution, "BROADCAST_ROWS", 0)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same_rows(lexicons.train_pos_tagger(spark, site).collect(), expected)
+
+
 def test_learned_valences_agree_with_the_lexicon(spark, site, tmp_path):
     result = lexicons.learn_word_valences(spark, site, output_dir=tmp_path)
     uses = listed(f"FROM ({REVIEWS}) WHERE stars IS NOT NULL", WORDS, "word")
