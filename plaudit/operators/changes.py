@@ -8,8 +8,9 @@ therefore be applied twice, late or in any order.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plaudit.execution import broadcast_if_small
+from plaudit.operators.key_filter import with_key_in
 from plaudit.storage.stored_table import StoredTable
+from plaudit.storage.workspace import materialize, scratch_scope
 
 KEY = ["review_id"]
 VERSION = ("changed_at", "update_id")
@@ -35,7 +36,7 @@ def initial_states(reviews: DataFrame) -> DataFrame:
 
 
 def last_states(states: DataFrame) -> DataFrame:
-    """Each review's last state, and under ``changes`` the number of its states. Fits streams."""
+    """Each review's last state, and under ``changes`` the number of its states."""
     fields = F.struct(*(name for name in states.columns if name not in KEY))
     return (
         states.groupBy(KEY)
@@ -46,8 +47,8 @@ def last_states(states: DataFrame) -> DataFrame:
 
 def newer_states(states: DataFrame, stored: DataFrame) -> DataFrame:
     """The last states that a table has yet to take in, each with its row there as ``stored``."""
-    last = last_states(states).drop("changes")
-    touched = stored.join(broadcast_if_small(last.select(KEY)), KEY, "left_semi")
+    last = materialize(last_states(states).drop("changes"))
+    touched = with_key_in(stored, last.select(KEY))
     stored_version = F.struct(*(F.col("stored")[name].alias(name) for name in VERSION))
     return last.join(touched.select(*KEY, F.struct("*").alias("stored")), KEY, "left").where(
         F.struct(*VERSION) > stored_version
@@ -56,7 +57,8 @@ def newer_states(states: DataFrame, stored: DataFrame) -> DataFrame:
 
 def merge_states(table: StoredTable, states: DataFrame) -> None:
     """Insert, update and delete in a stored table of states."""
-    table.upsert(newer_states(states, table.read()).drop("stored"), KEY)
+    with scratch_scope():
+        table.upsert(newer_states(states, table.read()).drop("stored"), KEY)
 
 
 def surviving(states: DataFrame) -> DataFrame:

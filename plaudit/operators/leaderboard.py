@@ -9,7 +9,10 @@ from plaudit.operators.ranking import top_ranks
 from plaudit.operators.skew import join_lookup
 from plaudit.storage.folders import Folder
 from plaudit.storage.stored_table import StoredTable
-from plaudit.storage.workspace import materialize
+from plaudit.storage.workspace import materialize, scratch_scope
+
+# What a review's place in the ranking depends on. A change of its votes alone touches none of it.
+_STANDING = ("deleted", "business_id", "prediction")
 
 
 class Leaderboard:
@@ -29,26 +32,46 @@ class Leaderboard:
         if not self.scores.exists():
             self.scores.replace(self._score(changes.initial_states(reviews)).distinct())
         if not self.picks.exists():
-            self.picks.replace(_leaders(self.scores.read()))
+            self.picks.replace(_leaders(_competing(self.scores.read())))
 
     def apply(self, updates: DataFrame) -> None:
-        """Take in a batch of the feed, and rank again only the businesses that it touches."""
-        stored = self.scores.read()
-        states = self._score(changes.feed_states(updates))
-        newer = materialize(changes.newer_states(states, stored))
-        changed = newer.drop("stored")
+        """Take in a batch of the feed.
+
+        Changed reviews are compared with the stored picks. The other scores of a business are read
+        only if all its picks were deleted, lowered or moved and no change takes their place.
+        """
+        with scratch_scope():
+            stored = self.scores.read()
+            states = self._score(changes.feed_states(updates))
+            newer = materialize(changes.newer_states(states, stored))
+            before = F.struct(*(F.col("stored")[name].alias(name) for name in _STANDING))
+            # The picks go first. After a stop between the two writes, the same changes are still
+            # found to be newer, and lead to the same picks.
+            self._update_picks(newer.where(F.struct(*_STANDING) != before), stored)
+            self.scores.upsert(newer.drop("stored"), changes.KEY)
+
+    def _update_picks(self, moved: DataFrame, stored: DataFrame) -> None:
+        def unmoved(rows: DataFrame) -> DataFrame:
+            return rows.join(moved, changes.KEY, "left_anti")
+
         homes = F.array_compact(F.array("business_id", "stored.business_id"))
-        affected = newer.select(F.explode(homes).alias("business_id")).distinct()
+        affected = moved.select(F.explode(homes).alias("business_id")).distinct()
+        standing = materialize(_of_businesses(self.picks.read(), affected))
+        candidates = unmoved(standing).unionByName(_competing(moved))
 
-        def of_affected(rows: DataFrame) -> DataFrame:
-            return join_lookup(rows, affected, "business_id", changes.KEY, "left_semi")
+        vacated = materialize(
+            _best(standing, "old")
+            .join(_best(candidates, "new"), "business_id", "left")
+            .where(F.col("new").isNull() | (F.col("new") < F.col("old")))
+            .select("business_id")
+        )
+        if not vacated.isEmpty():
+            rivals = unmoved(_of_businesses(_competing(stored), vacated))
+            candidates = candidates.unionByName(materialize(rivals))
 
-        rivals = of_affected(stored).join(changed, changes.KEY, "left_anti")
-        leaders = _leaders(materialize(rivals.unionByName(changed)))
-        # The picks go first. After a stop between the two writes, the same changes are still
-        # found to be newer, and lead to the same picks.
-        self.picks.upsert(leaders, changes.KEY, cleared=of_affected(self.picks.read()))
-        self.scores.upsert(changed, changes.KEY)
+        leaders = materialize(_leaders(candidates))
+        dropped = standing.join(leaders, changes.KEY, "left_anti")
+        self.picks.upsert(leaders.subtract(standing), changes.KEY, cleared=dropped)
 
     def _score(self, states: DataFrame) -> DataFrame:
         text = F.col("text").alias("review_text")
@@ -57,6 +80,20 @@ class Leaderboard:
         )
 
 
-def _leaders(scores: DataFrame) -> DataFrame:
-    competing = changes.surviving(scores).where(F.col("business_id").isNotNull())
+def _competing(scores: DataFrame) -> DataFrame:
+    alive = changes.surviving(scores).where(F.col("business_id").isNotNull())
+    return alive.select("review_id", "business_id", "prediction")
+
+
+def _of_businesses(rows: DataFrame, businesses: DataFrame) -> DataFrame:
+    found = join_lookup(rows, businesses, "business_id", changes.KEY, "left_semi")
+    return found.select(rows.columns)
+
+
+def _best(rows: DataFrame, name: str) -> DataFrame:
+    """Each business's highest prediction, in a struct so that null compares as the lowest."""
+    return rows.groupBy("business_id").agg(F.struct(F.max("prediction")).alias(name))
+
+
+def _leaders(competing: DataFrame) -> DataFrame:
     return top_ranks(competing, carry=["review_id"]).drop("rank")

@@ -15,8 +15,8 @@ INLINE_LIMIT = 10_000
 class StopWords:
     """Drops the tokens that a ``(word)`` table lists.
 
-    Up to ``inline_limit`` words the list becomes a set in the plan, which needs no shuffle and
-    works on streams too. A longer one is joined.
+    Up to ``inline_limit`` words the list becomes a set in the plan, which needs no shuffle. A
+    longer one is joined.
     """
 
     def __init__(self, table: DataFrame, inline_limit: int = INLINE_LIMIT):

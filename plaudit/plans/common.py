@@ -14,11 +14,13 @@ from plaudit.models.trainers import SentimentTrainer, TopicTrainer, Trainer, fit
 from plaudit.models.usefulness import UsefulnessModel
 from plaudit.operators.evaluation import holdout_report
 from plaudit.operators.linguistics import RuleTagger, SentimentScorer
+from plaudit.operators.ranking import with_rank
 from plaudit.operators.sampling import with_split
 from plaudit.operators.stop_words import StopWords
 from plaudit.sources.tables import as_model_input, read_table
 from plaudit.storage.folders import Folder
 from plaudit.storage.stored_table import StoredTable
+from plaudit.storage.workspace import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -66,6 +68,9 @@ def topic_trainer(spark: SparkSession, data_dir: str, **settings) -> TopicTraine
     return TopicTrainer(stop_words(spark, data_dir), **settings)
 
 
+TRAINERS = {"sentiment": sentiment_trainer, "topic": topic_trainer}
+
+
 def length_trainer(regressor: Regressor | None = None) -> SentimentTrainer:
     """Learns votes from the token count alone, by default as a least-squares line."""
     return SentimentTrainer(TextLength(), regressor=regressor or LineRegressor("num"))
@@ -74,7 +79,8 @@ def length_trainer(regressor: Regressor | None = None) -> SentimentTrainer:
 def frozen_model(folder: Folder, trainer: Trainer, data_dir: str) -> UsefulnessModel:
     """The model saved in a folder. If there is none, one is trained on the reviews and saved."""
     if not UsefulnessModel.is_saved(folder):
-        trainer.train(fitting_rows(training_input(folder.spark, data_dir))).model.save(folder)
+        with scratch_scope():
+            trainer.train(fitting_rows(training_input(folder.spark, data_dir))).model.save(folder)
     return UsefulnessModel.load(folder)
 
 
@@ -98,6 +104,12 @@ def labelled(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("label").isNotNull())
 
 
+def rank_by_business(scored: DataFrame) -> DataFrame:
+    """Add each row's ``rank`` by ``prediction`` within its business, and write the rows down."""
+    ranked = with_rank(materialize(scored), ["business_id"], "prediction", "review_id")
+    return materialize(ranked.withColumn("rank", F.col("rank").cast("int")))
+
+
 def store(folder: Folder, rows: DataFrame) -> DataFrame:
     """Make the rows a table's newest version, and go on from the written copy."""
     return StoredTable(folder).replace(rows).read()

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plaudit.storage.folders import Folder
-from plaudit.storage.versions import FULL, Version, latest, new_version, newest_first
+from plaudit.storage.versions import FULL, Version, latest, merged_kind, new_version, newest_first
 
 MAX_PATCHES = 16
+MERGED_BATCHES = 16
 
 _BATCH = "batch"
 _PATCH = "patch-"
@@ -21,7 +22,8 @@ class StoredTable:
     """A job's output table. It is either a log of appended batches or a full copy with patches.
 
     An upsert writes only the rows that changed. After ``MAX_PATCHES`` of them the table is
-    written out in full again, so that reading it stays cheap.
+    written out in full again, so that reading it stays cheap. A log merges every ``MERGED_BATCHES``
+    parts of one size into one, so its parts and the rewrites of a row stay logarithmic in number.
     """
 
     def __init__(self, folder: Folder):
@@ -48,7 +50,15 @@ class StoredTable:
 
     def append(self, rows: DataFrame, batch_id: int) -> "StoredTable":
         """Add the rows of a stream's batch. A batch that is replayed still counts once."""
-        return self._write(rows, _BATCH, batch_id)
+        self._write(rows, _BATCH, batch_id)
+        span = 1
+        while (batch_id + 1) % (span * MERGED_BATCHES) == 0:
+            span *= MERGED_BATCHES
+        if span > 1:
+            paths = [part.folder.path for part in self._parts() if part.number > batch_id - span]
+            recent = self.folder.spark.read.load(paths, "parquet", self._schema)
+            self._write(recent, merged_kind(span), batch_id)
+        return self
 
     def upsert(
         self, rows: DataFrame, key: Sequence[str], cleared: DataFrame | None = None
@@ -78,11 +88,10 @@ class StoredTable:
     def _parts(self, version: int | None = None) -> list[Version]:
         """The versions that make up the table, newest first and back to the last full copy."""
         parts = []
-        for part in newest_first(self.folder):
-            if version is None or part.number <= version:
-                parts.append(part)
-                if part.kind == FULL:
-                    break
+        for part in newest_first(self.folder, version):
+            parts.append(part)
+            if part.kind == FULL:
+                break
         return parts
 
     def _patched(self, base: DataFrame, patches: list[Version]) -> DataFrame:

@@ -5,6 +5,7 @@ stops half-way therefore leaves the earlier versions readable, and can simply be
 Each output is meant to have one writer at a time.
 """
 
+import math
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -15,6 +16,7 @@ from plaudit.storage.folders import Folder
 
 FULL = "full"
 
+_MERGED = "merged-"
 _MARKER = "_COMMITTED"
 _NAME = re.compile(r"(\d{10})\.(.+)\.[0-9a-f]{8}")
 
@@ -25,15 +27,31 @@ class Version:
     kind: str
     folder: Folder
 
+    @property
+    def span(self) -> int:
+        return int(self.kind.removeprefix(_MERGED)) if self.kind.startswith(_MERGED) else 1
 
-def newest_first(root: Folder) -> Iterator[Version]:
-    """The committed versions. A number that was written twice is listed once."""
-    listed = None
+
+def merged_kind(span: int) -> str:
+    """The kind of a version that stands for the ``span`` numbers up to its own.
+
+    Under one number, a wider span sorts later and so takes precedence.
+    """
+    return f"{_MERGED}{span:010d}"
+
+
+def newest_first(root: Folder, up_to: int | None = None) -> Iterator[Version]:
+    """The committed versions, without those that a merged one stands for.
+
+    A number that was written twice is listed once.
+    """
+    highest = math.inf if up_to is None else up_to
     for name in reversed(root.names()):
         match = _NAME.fullmatch(name)
-        if match and int(match[1]) != listed and (root / name).has(_MARKER):
-            listed = int(match[1])
-            yield Version(listed, match[2], root / name)
+        if match and int(match[1]) <= highest and (root / name).has(_MARKER):
+            version = Version(int(match[1]), match[2], root / name)
+            highest = version.number - version.span
+            yield version
 
 
 def latest(root: Folder) -> Version | None:

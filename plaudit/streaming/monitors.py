@@ -2,10 +2,9 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plaudit.functions.metrics import rmse
 from plaudit.functions.sentiment import tone
 from plaudit.functions.text import raw_tokens
 from plaudit.models.trainers import fitting_rows
@@ -14,7 +13,7 @@ from plaudit.operators.linguistics import measure_texts
 from plaudit.plans import common
 from plaudit.sources.tables import as_model_input, stream_table
 from plaudit.storage.workspace import output_folder
-from plaudit.streaming.runner import accumulate, maintain_totals, once_each
+from plaudit.streaming.runner import accumulate
 
 
 def stream_daily_sentiment(
@@ -57,7 +56,7 @@ def stream_daily_sentiment(
 
     job = output_folder(spark, output_dir) / "daily_sentiment"
     mean = F.try_divide("compound", "reviews").alias("mean_compound")
-    totals = accumulate(once_each(posted), job, key, sum_up)
+    totals = accumulate(posted, job, key, sum_up)
     return totals.select(*key, "reviews", "late_reviews", mean, "complaints")
 
 
@@ -80,17 +79,28 @@ def stream_error_monitor(
     baseline = F.lit(common.stored_once(job / "baseline", fit_baseline).first()["mean"])
     updates = as_model_input(stream_table(spark, data_dir, "review_updates", files_per_batch))
     observed = common.labelled(updates).where(F.col("op") != "delete")
-    label, prediction = F.col("label"), F.col("prediction")
-    scored = model.transform(observed).select(
-        "update_id", F.to_date("changed_at").alias("day"), label, prediction
-    )
-    days = once_each(scored).groupBy("day").agg(
-        F.count("*").alias("observations"),
-        F.avg(prediction - label).alias("bias"),
-        rmse(label, prediction).alias("rmse"),
-        rmse(label, baseline).alias("baseline_rmse"),
+    day = F.to_date("changed_at").alias("day")
+    error, baseline_error = F.col("prediction") - F.col("label"), baseline - F.col("label")
+
+    def sum_up(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("day").agg(
+            F.count("*").alias("observations"),
+            F.sum(error).alias("errors"),
+            F.sum(error**2).alias("squares"),
+            F.sum(baseline_error**2).alias("baseline_squares"),
+        )
+
+    def mean(total: str) -> Column:
+        return F.col(total) / F.col("observations")
+
+    scored = model.transform(observed).select("update_id", day, "label", "prediction")
+    return accumulate(scored, job, ["day"], sum_up).select(
+        "day",
+        "observations",
+        mean("errors").alias("bias"),
+        F.sqrt(mean("squares")).alias("rmse"),
+        F.sqrt(mean("baseline_squares")).alias("baseline_rmse"),
     )
-    return maintain_totals(days, job, ["day"])
 
 
 def stream_vocabulary(
@@ -110,8 +120,11 @@ def stream_vocabulary(
 
     stored = common.stored_once(job / "stored_vocabulary", fit_stored)
     updates = stream_table(spark, data_dir, "review_updates", files_per_batch)
-    posted = once_each(updates.where(F.col("op") == "insert").select("update_id", "text"))
-    counts = count_terms(stop_words.with_terms(posted, raw_tokens("text")))
-    current = Vocabulary.from_counts(maintain_totals(counts, job, ["term"])).to_frame(spark)
+    posted = updates.where(F.col("op") == "insert").select("update_id", "text")
+
+    def sum_up(batch: DataFrame) -> DataFrame:
+        return count_terms(stop_words.with_terms(batch, raw_tokens("text")))
+
+    current = Vocabulary.from_counts(accumulate(posted, job, ["term"], sum_up)).to_frame(spark)
     stored_index = stored.select("term", F.col("term_index").alias("stored_index"))
     return current.drop("idf").join(F.broadcast(stored_index), "term", "left")

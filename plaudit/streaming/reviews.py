@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plaudit.execution import run_all, small_frame
@@ -11,7 +11,7 @@ from plaudit.operators.leaderboard import Leaderboard
 from plaudit.plans import common
 from plaudit.sources.tables import SCHEMAS, as_model_input, stream_table
 from plaudit.storage.workspace import output_folder
-from plaudit.streaming.runner import append_log, drain, maintain_totals, once_each
+from plaudit.streaming.runner import accumulate, append_log, drain
 
 
 def stream_review_upserts(
@@ -26,8 +26,12 @@ def stream_review_upserts(
     states = as_model_input(changes.feed_states(updates)).select(
         "review_id", "update_id", "changed_at", "deleted", "business_id", "review_text", "label"
     )
+
+    def combine(name: str) -> Column:
+        return F.sum(name) if name == "changes" else F.max_by(name, F.struct(*changes.VERSION))
+
     job = output_folder(spark, output_dir) / "review_states"
-    return maintain_totals(changes.last_states(once_each(states)), job, changes.KEY)
+    return accumulate(states, job, changes.KEY, changes.last_states, combine)
 
 
 def stream_sentiment_features(
@@ -45,7 +49,7 @@ def stream_sentiment_features(
         .select("update_id", "review_id", "changed_at", "review_text")
     )
     job = output_folder(spark, output_dir) / "feature_log"
-    return append_log(once_each(texts), job, features.transform)
+    return append_log(texts, job, features.transform)
 
 
 def stream_score_reviews(
@@ -61,10 +65,7 @@ def stream_score_reviews(
     those that are missing.
     """
     output = output_folder(spark, output_dir)
-    trainers = {
-        "sentiment": common.sentiment_trainer(spark, data_dir),
-        "topic": common.topic_trainer(spark, data_dir),
-    }
+    trainers = {name: make(spark, data_dir) for name, make in common.TRAINERS.items()}
     loads = [
         partial(common.frozen_model, output / f"{name}_model", trainer, data_dir)
         for name, trainer in trainers.items()
@@ -83,7 +84,7 @@ def stream_score_reviews(
         .where(F.col("op") == "insert")
         .select("update_id", "review_id", "business_id", "review_text")
     )
-    return append_log(once_each(posted), output / "score_log", score)
+    return append_log(posted, output / "score_log", score)
 
 
 def stream_top_reviews(

@@ -1,134 +1,111 @@
 """Running a stream over whatever has arrived, with exactly-once effects on stored tables.
 
-Spark replays the last batch after a stop. Appends are filed under the batch's id and upserts carry
-whole rows, so writing a batch twice leaves the same table.
+Spark replays the last batch after a stop. Appends are filed under the batch's id and running totals
+note their last batch, so writing a batch twice leaves the same table. Rows may be any amount late,
+so what has to be remembered lies in stored tables and not in state that executors would hold.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
-from threading import Lock
+from collections.abc import Callable, Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plaudit.execution import cached
+from plaudit.execution import spread
+from plaudit.operators.key_filter import with_key_in
 from plaudit.storage.folders import Folder
 from plaudit.storage.stored_table import StoredTable
+from plaudit.storage.workspace import materialize, scratch_scope
 
-# No row may be dropped for being late, so state only grows. RocksDB keeps it off the heap.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-# Queries start one at a time, since the settings above are lent to a session that threads share.
-_STARTING = Lock()
+BatchWriter = Callable[[DataFrame, int], object]
+Step = Callable[[DataFrame], DataFrame]
 
 
-def once_each(updates: DataFrame) -> DataFrame:
-    """Drop rows of the feed that are delivered again, however much later."""
-    return thin_copies(updates).dropDuplicates(["update_id"])
+def drain(stream: DataFrame, job: Folder, write_batch: BatchWriter) -> None:
+    """Process all input that the checkpoint in the job's folder has not seen yet, then stop.
 
-
-def thin_copies(updates: DataFrame) -> DataFrame:
-    """Drop the copies that lie close together, where they are read.
-
-    On a stream ``dropDuplicates`` has no map-side step, so a flood of copies of one row would all
-    be shuffled to the task that holds its state.
+    The scratch space of a batch is freed when the batch is done.
     """
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, first_rows = np.unique(batch["update_id"], return_index=True)
-            yield batch.take(first_rows)
-
-    return updates.mapInArrow(thin, updates.schema)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            write_batch(batch, batch_id)
 
-
-def drain(
-    stream: DataFrame,
-    job: Folder,
-    write_batch: Callable[[DataFrame, int], object],
-    output_mode: str = "append",
-) -> None:
-    """Process all input that the checkpoint in the job's folder has not seen yet, then stop."""
-    writer = (
-        stream.writeStream.foreachBatch(write_batch)
-        .outputMode(output_mode)
+    query = (
+        stream.writeStream.foreachBatch(write)
         .option("checkpointLocation", (job / "checkpoint").path)
         .trigger(availableNow=True)
+        .start()
     )
-    with _STARTING, _state_defaults(stream.sparkSession):
-        query = writer.start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def append_log(
-    stream: DataFrame, job: Folder, enrich: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Append each enriched batch to the job's ``table``, and return the whole table."""
-    table = StoredTable(job / "table")
+def unseen(batch: DataFrame, batch_id: int, seen: StoredTable) -> DataFrame:
+    """The distinct rows of a batch whose ``update_id`` no earlier batch had.
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            table.append(enrich(batch), batch_id)
+    Copies are combined where they are read, so a flood of them is not shuffled. Ids rise with
+    arrival, and the range of this batch's lets Parquet skip most of the earlier ones.
+    """
+    rows = batch.distinct()
+    if not seen.exists():
+        return rows
+    low, high = batch.agg(F.min("update_id"), F.max("update_id")).first()
+    in_reach = F.col("update_id").between(F.lit(low), F.lit(high)) & (F.col("batch") < batch_id)
+    return rows.join(seen.read().where(in_reach), "update_id", "left_anti").select(batch.columns)
 
-    drain(stream, job, append)
-    return table.read()
 
+def drain_feed(updates: DataFrame, job: Folder, write_batch: BatchWriter) -> None:
+    """Like ``drain``, but without the rows of the feed that are delivered again, however late."""
+    seen = StoredTable(job / "seen_updates")
 
-def maintain_totals(aggregate: DataFrame, job: Folder, key: Sequence[str]) -> DataFrame:
-    """Upsert the groups that each batch changes into the job's ``table``, and return the table."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        fresh = materialize(unseen(batch, batch_id, seen))
+        write_batch(spread(fresh), batch_id)
+        ids = fresh.select("update_id", F.lit(batch_id).cast("bigint").alias("batch"))
+        seen.append(ids, batch_id)
+
+    drain(updates, job, write)
+
+
+def append_log(updates: DataFrame, job: Folder, enrich: Step) -> DataFrame:
+    """Append each enriched batch of the feed to the job's ``table``, and return the whole table."""
     table = StoredTable(job / "table")
-    drain(aggregate, job, lambda changed, _: table.upsert(changed, key), "update")
+    drain_feed(updates, job, lambda batch, batch_id: table.append(enrich(batch), batch_id))
     return table.read()
 
 
 def accumulate(
-    stream: DataFrame, job: Folder, key: Sequence[str], sum_up: Callable[[DataFrame], DataFrame]
+    updates: DataFrame,
+    job: Folder,
+    key: Sequence[str],
+    sum_up: Step,
+    combine: Callable[[str], Column] = F.sum,
 ) -> DataFrame:
-    """Add each batch's sums per key to those in the job's ``table``, and return the table.
+    """Fold each batch's row per key into the one in the job's ``table``, and return the table.
 
-    It serves sums that take more than one aggregation, which a stream cannot do by itself. Each
-    stored row notes its last batch, so a replayed batch adds nothing.
+    ``combine`` gives the aggregate that merges the two values of a column. Only the changed rows
+    are written, and each notes its last batch, so a replayed batch adds nothing.
     """
     table = StoredTable(job / "table")
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        with cached(sum_up(batch).withColumn("last_batch", F.lit(batch_id).cast("bigint"))) as sums:
-            if not table.exists():
-                table.replace(sums)
-                return
-            summed = sums.drop(*key, "last_batch").columns
-            totals = (
-                sums.unionByName(table.read().join(sums, list(key), "left_semi"))
-                .groupBy(*key)
-                .agg(
-                    *(F.sum(name).alias(name) for name in summed),
-                    F.max("last_batch").alias("last_batch"),
-                    F.count_if(F.col("last_batch") == batch_id).alias("times_added"),
-                )
+        sums = sum_up(batch).withColumn("last_batch", F.lit(batch_id).cast("bigint"))
+        if not table.exists():
+            table.replace(sums)
+            return
+        sums = materialize(sums)
+        totals = (
+            sums.unionByName(with_key_in(table.read(), sums.select(*key)))
+            .groupBy(*key)
+            .agg(
+                *(combine(name).alias(name) for name in sums.drop(*key, "last_batch").columns),
+                F.max("last_batch").alias("last_batch"),
+                F.count_if(F.col("last_batch") == batch_id).alias("times_added"),
             )
-            table.upsert(totals.where(F.col("times_added") == 1).drop("times_added"), key)
+        )
+        table.upsert(totals.where(F.col("times_added") == 1).drop("times_added"), key)
 
-    drain(stream, job, add)
+    drain_feed(updates, job, add)
     return table.read().drop("last_batch")
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the settings that the session leaves open. A query copies them as it starts."""
-    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_DEFAULTS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

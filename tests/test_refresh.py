@@ -2,7 +2,7 @@
 
 import pytest
 
-from plaudit.operators import feature_store
+from plaudit.operators import feature_store, leaderboard
 from plaudit.operators.linguistics import measure_texts
 from plaudit.plans import refresh, refresh_sql
 from tests.support import assert_matches_sql, copy_site, read_rows, stopped_at
@@ -39,3 +39,29 @@ def test_only_new_and_edited_texts_are_measured_again(spark, awkward, monkeypatc
     monkeypatch.setattr(feature_store, "measure_texts", spy)
     rows = refresh.refresh_sentiment_features(spark, awkward).collect()
     assert measured[-1] == {row["review_id"] for row in rows if row["status"] != "kept"}
+
+
+@pytest.mark.parametrize(
+    ("change", "reads_rivals"),
+    [({"useful": 99}, False), ({"text": "word " * 80}, False), ({"text": "word"}, True)],
+    ids=["voted", "raised", "lowered"],
+)
+def test_rivals_are_read_only_when_a_business_loses_its_pick(
+    spark, awkward, tmp_path, monkeypatch, change, reads_rivals
+):
+    ranked, leaders = [], leaderboard._leaders
+
+    def spy(candidates):
+        ranked.append(candidates.count())
+        return leaders(candidates)
+
+    monkeypatch.setattr(leaderboard, "_leaders", spy)
+    reviews = [
+        {"review_id": f"r{size}", "business_id": "hot", "text": "word " * size, "useful": size}
+        for size in range(1, 51)
+    ]
+    update = read_rows(awkward, "review_updates")[0] | reviews[-1] | change | {"op": "update"}
+    folder = copy_site(awkward, tmp_path, reviews=reviews, review_updates=[update])
+    picks = refresh.refresh_recommendations(spark, folder)
+    assert_matches_sql(picks, folder, refresh_sql.CHANGED_PICKS)
+    assert ranked[-1] == 50 if reads_rivals else ranked[-1] <= 1

@@ -6,7 +6,7 @@ from plaudit.execution import small_frame
 from plaudit.storage import stored_table
 from plaudit.storage.folders import Folder
 from plaudit.storage.stored_table import StoredTable
-from plaudit.storage.workspace import materialize, shared_folder
+from plaudit.storage.workspace import materialize, scratch_scope, shared_folder
 from tests.support import assert_same_rows, stopped_at
 
 
@@ -62,6 +62,23 @@ def test_a_replayed_batch_counts_once(spark, table):
     assert_holds(table, ("a", 0), ("a", 1))
 
 
+def test_a_log_is_merged_into_few_parts_even_if_batches_are_replayed(spark, table, monkeypatch):
+    monkeypatch.setattr(stored_table, "MERGED_BATCHES", 2)
+    for batch_id in (0, 1, 1, 2, 3, 3, 4, 5, 6):
+        table.append(rows_of(spark, ("a", batch_id)), batch_id)
+    assert_holds(table, *(("a", batch_id) for batch_id in range(7)))
+    assert_holds(table, ("a", 0), ("a", 1), ("a", 2), version=2)
+    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == 3
+
+
+def test_a_scope_frees_its_own_scratch_space_only(spark, scratch_dir):
+    kept = materialize(rows_of(spark, ("a", 1)))
+    with scratch_scope():
+        materialize(kept)
+        assert len(list(scratch_dir.iterdir())) == 2
+    assert len(list(scratch_dir.iterdir())) == 1 and kept.count() == 1
+
+
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     files = materialize(rows_of(spark, ("a", 1))).inputFiles()
     shared = shared_folder(spark).path.removeprefix("file:")

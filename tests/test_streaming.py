@@ -1,14 +1,24 @@
 """Streams end up the same however the input is cut, and resume after a stop."""
 
 import random
+import re
 import shutil
 
 import pytest
 
-from plaudit.models.trainers import Trainer
+from plaudit.storage.folders import Folder
+from plaudit.storage.stored_table import StoredTable
 from plaudit.streaming import ingest, ingest_sql, monitors, monitors_sql, reviews, reviews_sql
-from plaudit.streaming.runner import once_each, thin_copies
-from tests.support import assert_matches_sql, copy_site, read_rows, stopped_at, stored, write_table
+from plaudit.streaming.runner import unseen
+from tests.support import (
+    assert_matches_sql,
+    copy_site,
+    physical_plan,
+    read_rows,
+    stopped_at,
+    stored,
+    write_table,
+)
 
 STATEMENTS = {
     ingest.stream_ingest_lines: ingest_sql.LINE_OUTCOMES,
@@ -22,7 +32,7 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_shuffled_batches_with_a_stop_after_a_write(spark, awkward, tmp_path, job):
+def test_shuffled_batches_with_a_stop_after_a_write(spark, awkward, tmp_path, scratch_dir, job):
     source = "json_lines" if job is ingest.stream_ingest_lines else "review_updates"
     rows = read_rows(awkward, source)
     random.Random(4).shuffle(rows)
@@ -34,12 +44,19 @@ def test_shuffled_batches_with_a_stop_after_a_write(spark, awkward, tmp_path, jo
         job(spark, folder, files_per_batch=1, output_dir=output)
     write_table(folder, source, rows[2::3])
     assert_matches_sql(job(spark, folder, output_dir=output), awkward, STATEMENTS[job])
+    assert not list(scratch_dir.iterdir())
 
 
-def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark):
+def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, tmp_path):
+    seen = StoredTable(Folder(spark, str(tmp_path)))
+    for batch_id in (0, 1):
+        ids = spark.range(batch_id, batch_id + 1).selectExpr("id AS update_id", "id AS batch")
+        seen.append(ids, batch_id)
     copies = spark.range(0, 50_000, numPartitions=2).selectExpr("id % 3 AS update_id")
-    assert thin_copies(copies).count() < 30
-    assert once_each(copies).count() == 3
+    plan = physical_plan(fresh := unseen(copies, 1, seen))
+    assert sorted(fresh.collect()) == [(1,), (2,)]
+    assert re.search(r"Exchange hashpartitioning\(update_id.*\n.*HashAggregate", plan)
+    assert "GreaterThanOrEqual(update_id,0)" in plan and not re.search("Python|Arrow", plan)
 
 
 def test_lines_land_in_typed_tables_only_once(spark, awkward, tmp_path):
@@ -53,10 +70,9 @@ def test_lines_land_in_typed_tables_only_once(spark, awkward, tmp_path):
 
 
 def test_new_reviews_get_the_saved_models_batch_predictions(
-    spark, site, by_sentiment, by_topic, models_dir, tmp_path, monkeypatch
+    spark, site, by_sentiment, by_topic, models_dir, tmp_path, no_fitting
 ):
     output = shutil.copytree(models_dir, tmp_path / "out")
-    monkeypatch.delattr(Trainer, "train")
     template = read_rows(site, "review_updates")[0]
     feed = [
         {**template, **review, "update_id": number, "op": "update" if number % 5 == 0 else "insert"}
