@@ -20,6 +20,7 @@ from plaudit.plans import (
     profiling,
     recommendation,
     refresh,
+    serving,
     terms,
     topics,
     training,
@@ -41,6 +42,7 @@ _JOB_MODULES = (
     profiling,
     recommendation,
     refresh,
+    serving,
     ingest,
     reviews,
     monitors,

@@ -7,7 +7,7 @@ neither labels nor split, and writes it down once. ``fit`` learns from the prepa
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Hashable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -23,7 +23,7 @@ from plaudit.models.layout import stable_layout
 from plaudit.models.linear import formula_model
 from plaudit.models.regressors import RANDOM_FOREST, Regressor, check_regressor, make_regressor
 from plaudit.models.usefulness import UsefulnessModel
-from plaudit.models.vocabulary import VOCAB_SIZE
+from plaudit.models.vocabulary import VOCAB_SIZE, Vocabulary
 from plaudit.operators.stop_words import StopWords
 from plaudit.storage.workspace import materialize
 
@@ -66,9 +66,9 @@ class Trainer(ABC):
         """Both steps, on rows with ``review_id``, ``review_text``, ``label`` and ``is_train``."""
         return self.fit(self.prepare(reviews))
 
-    def fingerprint(self, prepared: DataFrame) -> Hashable:
-        """Trainers with equal fingerprints would fit the same model to these rows."""
-        return self
+    def variants(self, prepared: DataFrame, parameter: str, values: Sequence) -> list["Trainer"]:
+        """A trainer for each value of one field. They may share work that fits only these rows."""
+        return [replace(self, **{parameter: value}) for value in values]
 
     def _fit_predictor(self, rows: DataFrame, vector_stages: Sequence) -> PipelineModel:
         """Fit the stages that build the feature vector, and the regressor after them."""
@@ -105,13 +105,6 @@ class SentimentTrainer(Trainer):
         predictor = self._fit_predictor(prepared, self._vector_stages())
         return Trained(UsefulnessModel((self.features,), predictor), predictor.transform(prepared))
 
-    def fingerprint(self, prepared: DataFrame) -> Hashable:
-        training = fitting_rows(prepared)
-        if training.isEmpty():
-            return self
-        indexer = Pipeline(stages=self._vector_stages()).fit(training).stages[-1]
-        return replace(self, max_categories=0), frozenset(indexer.categoryMaps)
-
     def _vector_stages(self) -> list:
         assembler = VectorAssembler(inputCols=list(self.features.columns), outputCol="features")
         return [assembler, category_indexer(self.max_categories)]
@@ -121,20 +114,28 @@ class SentimentTrainer(Trainer):
 class TopicTrainer(Trainer):
     """Learns votes from topic mixtures, and from the columns of any ``extra_features``.
 
-    Vocabulary, weights and topics come from the same rows as the regressor.
+    Vocabulary, weights and topics come from the same rows as the regressor. ``counted`` is those
+    rows' vocabulary, if it is already known.
     """
 
     stop_words: StopWords
     vocab_size: int = VOCAB_SIZE
     topics: int = TOPICS
     extra_features: tuple[FeatureStage, ...] = ()
+    counted: Vocabulary | None = None
 
     def prepare(self, reviews: DataFrame) -> DataFrame:
         documents = self.stop_words.documents(reviews)
         return spread(materialize(add_features(documents, reviews, self.extra_features)))
 
+    def variants(self, prepared: DataFrame, parameter: str, values: Sequence) -> list[Trainer]:
+        trainers = super().variants(prepared, parameter, values)
+        counted = Vocabulary.fit(fitting_rows(prepared), max(each.vocab_size for each in trainers))
+        return [replace(each, counted=counted) for each in trainers]
+
     def fit(self, prepared: DataFrame) -> Trained:
-        topics = TopicFeatures.fit(fitting_rows(prepared), self.vocab_size, self.topics, self.seed)
+        training = fitting_rows(prepared)
+        topics = TopicFeatures.fit(training, self.vocab_size, self.topics, self.seed, self.counted)
         # Inferring mixtures is the costliest step, and both fitting and scoring need them.
         mixed = materialize(topics.mix(prepared))
         features = (*self.extra_features, topics)

@@ -1,10 +1,11 @@
 """A fitted usefulness model, from text to prediction."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from plaudit.execution import run_all
 from plaudit.models.features import STAGES, FeatureStage, add_features
@@ -14,10 +15,14 @@ from plaudit.storage.folders import Folder
 
 @dataclass(frozen=True)
 class UsefulnessModel:
-    """Feature stages, and the Spark ML pipeline that predicts votes from their columns."""
+    """Feature stages, and the Spark ML pipeline that predicts votes from their columns.
+
+    ``notes`` are numbers to be saved with it, such as the setting that a search chose.
+    """
 
     features: tuple[FeatureStage, ...]
     predictor: PipelineModel
+    notes: dict[str, int | float] = field(default_factory=dict)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Replace ``review_text`` by ``prediction``, in rows that a ``FeatureStage`` can take."""
@@ -33,6 +38,10 @@ class UsefulnessModel:
         with versions.new_version(folder) as target:
             writes = [partial(stage.save, target / stage.name) for stage in self.features]
             writes.append(partial(self.predictor.save, (target / "predictor").path))
+            if self.notes:
+                values = (F.lit(value).alias(name) for name, value in self.notes.items())
+                row = folder.spark.range(0, 1, numPartitions=1).select(*values)
+                writes.append(partial(row.write.parquet, (target / "notes").path))
             run_all(folder.spark, writes)
 
     @classmethod
@@ -40,7 +49,10 @@ class UsefulnessModel:
         """The newest model that was saved in full."""
         saved = versions.current_folder(folder)
         features = tuple(kind.load(saved / kind.name) for kind in STAGES if saved.has(kind.name))
-        return cls(features, PipelineModel.load((saved / "predictor").path))
+        notes = {}
+        if saved.has("notes"):
+            notes = folder.spark.read.parquet((saved / "notes").path).first().asDict()
+        return cls(features, PipelineModel.load((saved / "predictor").path), notes)
 
     @staticmethod
     def is_saved(folder: Folder) -> bool:

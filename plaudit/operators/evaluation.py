@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from plaudit.functions.metrics import METRICS, rmse
 from plaudit.operators.ranking import with_rank
+from plaudit.storage.folders import Folder
+from plaudit.storage.stored_table import StoredTable
 from plaudit.storage.workspace import materialize
 
 
@@ -57,16 +59,36 @@ def regression_metrics(scored: DataFrame, prediction: str = "prediction") -> Dat
     )
 
 
+def check_metric(metric: str) -> None:
+    if metric not in METRICS:
+        raise ValueError(f"Unknown metric {metric!r}; choose from {', '.join(METRICS)}")
+
+
 def evaluate(
     model: FittedModel, rows: DataFrame, metric: str = "rmse", prediction: str = "prediction"
 ) -> Evaluation:
     """Score rows with a model, and hand them back together with their error."""
-    if metric not in METRICS:
-        raise ValueError(f"Unknown metric {metric!r}; choose from {', '.join(METRICS)}")
+    check_metric(metric)
     scored = model.transform(rows)
     return Evaluation(scored, regression_metrics(scored, prediction), metric)
 
 
+def store_evaluation(
+    folder: Folder, scored: DataFrame, metric: str = "rmse", prediction: str = "prediction"
+) -> DataFrame:
+    """Store scored rows with their ``residual`` as ``rows``, and their error as ``metric``.
+
+    The result is the stored rows, each with ``n_test`` and that error.
+    """
+    check_metric(metric)
+    residual = F.col("label") - F.col(prediction)
+    rows = StoredTable(folder / "rows").replace(scored.withColumn("residual", residual)).read()
+    error = regression_metrics(rows, prediction).select("n_test", metric)
+    n_test, value = StoredTable(folder / "metric").replace(error).read().first()
+    summary = {"n_test": F.lit(n_test).cast("bigint"), metric: F.lit(value).cast("double")}
+    return rows.withColumns(summary)
+
+
 def holdout_report(scored: DataFrame) -> DataFrame:
     """One row with the sizes of both sides and the held-out errors of baseline and model.
 

@@ -2,13 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from plaudit.execution import spread
 from plaudit.functions.sentiment import tone
+from plaudit.models.trainers import fitting_rows
 from plaudit.operators.linguistics import FEATURES, measure_texts
-from plaudit.plans import common
+from plaudit.plans import common, loading
 from plaudit.plans.common import read_reviews
+from plaudit.storage.workspace import scratch_folder
 
 # A percentile's rank is off by at most the number of reviews divided by this.
 _QUANTILE_ACCURACY = 2000
@@ -51,6 +54,53 @@ def approx_feature_quantiles(
     )
 
 
+def feature_drift(spark: SparkSession, data_dir: str, *, path: str | None = None) -> DataFrame:
+    """Show how far the next dump's reviews are from the training reviews in each feature.
+
+    ``distance`` is the exact Kolmogorov-Smirnov distance, and ``out_of_range`` counts the new
+    reviews beyond all training values. ``path`` may name the dump's review files.
+    """
+    loaded = loading.load_reviews_json(
+        spark, data_dir, path=path, output_dir=scratch_folder(spark).path
+    )
+    training = fitting_rows(common.training_input(spark, data_dir))
+    columns = "is_train", "review_id", "review_text"
+    new = spread(loaded).withColumn("is_train", F.lit(False))
+    is_train, value = F.col("is_train"), F.col("value")
+    counts = (
+        common.text_features(spark, data_dir)
+        .transform(training.select(*columns).union(new.select(*columns)))
+        .unpivot("is_train", FEATURES, "feature", "value")
+        .groupBy("feature", "value")
+        .agg(F.count_if(is_train).alias("train"), F.count_if(~is_train).alias("new"))
+    )
+    # Features are scores and counts of one text's words, so each has few distinct values.
+    feature = Window.partitionBy("feature")
+
+    def share_so_far(side: str) -> Column:
+        return F.try_divide(F.sum(side).over(feature.orderBy("value")), F.sum(side).over(feature))
+
+    def mean(side: str) -> Column:
+        return F.try_divide(F.sum(value * F.col(side)), F.sum(side)).alias(f"{side}_mean")
+
+    trained = F.when(F.col("train") > 0, value)
+    is_outside = ~value.between(F.min(trained).over(feature), F.max(trained).over(feature))
+    gap = F.abs(share_so_far("train") - share_so_far("new"))
+    drift = (
+        counts.withColumns({"gap": gap, "outside": F.when(is_outside, F.col("new"))})
+        .groupBy("feature")
+        .agg(
+            F.sum("train").alias("n_train"),
+            F.sum("new").alias("n_new"),
+            mean("train"),
+            mean("new"),
+            F.max("gap").alias("distance"),
+            F.sum("outside").alias("out_of_range"),
+        )
+    )
+    return common.with_all_groups(drift, "feature", FEATURES, ["n_train", "n_new", "out_of_range"])
+
+
 def sentiment_by_stars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the sentiment scores against the authors' star ratings, and relate both to votes."""
     reviews = read_reviews(spark, data_dir, "stars", "label", "review_text")

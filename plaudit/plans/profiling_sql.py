@@ -3,6 +3,7 @@
 from plaudit.operators.linguistics import FEATURES
 from plaudit.plans.common_sql import REVIEWS
 from plaudit.plans.language_sql import with_features, with_sentiment
+from plaudit.plans.loading_sql import JSON_REVIEWS
 
 _PROFILES = " UNION ALL ".join(
     f"""
@@ -17,6 +18,29 @@ FEATURE_PROFILES = f"""
 WITH labelled AS MATERIALIZED (SELECT * FROM ({with_features(REVIEWS)}) WHERE label IS NOT NULL)
 {_PROFILES}"""
 
+_FEATURE_VALUES = " UNION ALL ".join(
+    f"SELECT '{name}' AS feature, is_new, {name} AS value FROM both_sets" for name in FEATURES
+)
+_NEW_TEXTS = f"SELECT review_id, review_text AS text FROM ({JSON_REVIEWS})"
+
+FEATURE_DRIFT = f"""
+WITH both_sets AS MATERIALIZED (
+    SELECT *, false AS is_new FROM ({with_features(REVIEWS)}) WHERE is_train AND label IS NOT NULL
+    UNION ALL BY NAME SELECT *, true AS is_new FROM ({with_features(_NEW_TEXTS)})),
+placed AS (
+    SELECT *,
+        count_if(is_new) OVER up_to / nullif(count_if(is_new) OVER whole, 0)
+            - count_if(NOT is_new) OVER up_to / nullif(count_if(NOT is_new) OVER whole, 0) AS gap,
+        value < min(value) FILTER (NOT is_new) OVER whole
+            OR value > max(value) FILTER (NOT is_new) OVER whole AS is_outside
+    FROM ({_FEATURE_VALUES})
+    WINDOW whole AS (PARTITION BY feature), up_to AS (PARTITION BY feature ORDER BY value))
+SELECT feature, count(*) FILTER (NOT is_new) AS n_train, count(*) FILTER (is_new) AS n_new,
+    avg(value) FILTER (NOT is_new) AS train_mean, avg(value) FILTER (is_new) AS new_mean,
+    max(abs(gap)) AS distance, count(*) FILTER (is_outside) AS out_of_range
+FROM (SELECT unnest({list(FEATURES)}) AS feature) LEFT JOIN placed USING (feature)
+GROUP BY feature"""
+
 TONES_BY_STARS = f"""
 SELECT stars, tone, count(*) AS reviews,
     count(*) / sum(count(*)) OVER (PARTITION BY stars) AS share,

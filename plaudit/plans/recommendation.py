@@ -1,6 +1,6 @@
 """Picking each business's best reviews and tips."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from plaudit.execution import spread
 from plaudit.functions.sentiment import tone
 from plaudit.models.regressors import RANDOM_FOREST, Regressor, check_regressor
-from plaudit.models.trainers import Trainer
+from plaudit.operators.key_filter import with_key_in
 from plaudit.operators.linguistics import measure_texts
-from plaudit.operators.ranking import keep_voted, top_ranks, with_rank
+from plaudit.operators.ranking import keep_voted, top_ranks
 from plaudit.operators.sampling import first_by_key, with_split
 from plaudit.operators.skew import join_lookup
 from plaudit.plans import common, loading
-from plaudit.plans.common import held_out, read_reviews, store, training_input
+from plaudit.plans.common import held_out, store, training_input
 from plaudit.sources.tables import as_model_input, read_table
 from plaudit.storage.workspace import materialize, output_folder
 
@@ -44,11 +44,10 @@ def recommend_by_sentiment(
 
     ``source`` is "collection" for an export, "json", "mongodb" or "table", and ``path`` may name
     its files. ``limit`` keeps the reviews with the smallest ids. The rows of rank ``k`` or better
-    are stored as ``recommendations``, and the row counts and errors as ``report``.
+    are stored as ``recommendations``, the row counts and errors as ``report``, and the model as
+    ``sentiment_model``.
     """
-    return _recommend(
-        spark, data_dir, common.sentiment_trainer, source, path, limit, regressor, k, output_dir
-    )
+    return _recommend(spark, data_dir, "sentiment", source, path, limit, regressor, k, output_dir)
 
 
 def recommend_by_topic(
@@ -64,11 +63,9 @@ def recommend_by_topic(
 ) -> DataFrame:
     """Load reviews, learn votes from their topics, and rank the held-out ones.
 
-    The options and stored tables are those of ``recommend_by_sentiment``.
+    The options and stored tables are those of ``recommend_by_sentiment``, with ``topic_model``.
     """
-    return _recommend(
-        spark, data_dir, common.topic_trainer, source, path, limit, regressor, k, output_dir
-    )
+    return _recommend(spark, data_dir, "topic", source, path, limit, regressor, k, output_dir)
 
 
 def recommend_voted_reviews(
@@ -137,7 +134,8 @@ def recommend_tips(
     )
     trainer = common.sentiment_trainer(spark, data_dir, regressor=regressor)
     scored = keyed.dropDuplicates(["review_id"]).join(trainer.train(as_reviews).scored, "review_id")
-    ranked = _rank_all(scored.select("review_id", *tips.columns, "prediction")).drop("review_id")
+    columns = *tips.columns, "prediction"
+    ranked = common.rank_by_business(scored.select("review_id", *columns)).drop("review_id")
     store(output_folder(spark, output_dir) / "recommended_tips", ranked.where(F.col("rank") <= k))
     return ranked
 
@@ -175,17 +173,19 @@ def publish_featured_reviews(
         F.min_by("review_id", _best_first()).alias("review_id"),
         F.max("prediction").alias("prediction"),
     )
-    texts = read_reviews(spark, data_dir, "user_id", "review_text").dropDuplicates(["review_id"])
-    featured = materialize(
+    winners = materialize(
         read_table(spark, data_dir, "businesses")
         .where(F.col("is_open") == 1)
         .select("business_id", F.col("name").alias("business_name"), "city")
         .join(best, "business_id")
-        .join(texts, "review_id")
     )
-    if not featured.where(F.col("prediction").isNull()).isEmpty():
+    if not winners.where(F.col("prediction").isNull()).isEmpty():
         raise ValueError("The sentiment model was trained without any label; nothing is published")
 
+    # Only the winners' texts are shuffled.
+    reviews = with_key_in(read_table(spark, data_dir, "reviews"), winners.select("review_id"))
+    texts = as_model_input(reviews).select("review_id", "user_id", "review_text").distinct()
+    featured = materialize(winners.join(texts, "review_id"))
     users = read_table(spark, data_dir, "reviewers")
     authors = users.select("user_id", F.col("name").alias("author_name"))
     named = join_lookup(featured, authors, "user_id", spread_by=["business_id"])
@@ -197,7 +197,7 @@ def publish_featured_reviews(
 def _recommend(
     spark: SparkSession,
     data_dir: str,
-    make_trainer: Callable[..., Trainer],
+    kind: str,
     source: str,
     path: str | None,
     limit: int | None,
@@ -221,9 +221,10 @@ def _recommend(
         reviews = first_by_key(reviews, "review_id", limit)
     reviews = with_split(spread(reviews.select("review_id", "business_id", "label", "review_text")))
 
-    scored = make_trainer(spark, data_dir, regressor=regressor).train(reviews).scored
+    model, scored = common.TRAINERS[kind](spark, data_dir, regressor=regressor).train(reviews)
+    model.save(output / f"{kind}_model")
     baseline = F.lit(common.report_errors(output, scored)["baseline_prediction"]).cast("double")
-    ranked = _rank_all(
+    ranked = common.rank_by_business(
         held_out(scored).select(
             "review_id", "business_id", "label", baseline.alias("baseline_prediction"), "prediction"
         )
@@ -232,11 +233,6 @@ def _recommend(
     return ranked
 
 
-def _rank_all(scored: DataFrame) -> DataFrame:
-    ranked = with_rank(materialize(scored), ["business_id"], "prediction", "review_id")
-    return materialize(ranked.withColumn("rank", F.col("rank").cast("int")))
-
-
 def _best_first() -> Column:
     """Sorts the highest prediction first, and then the smallest id."""
     return F.struct(-F.col("prediction"), "review_id")

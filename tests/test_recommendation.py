@@ -1,10 +1,12 @@
+import re
 import shutil
 
 import pytest
 
-from plaudit.models.trainers import Trainer
+from plaudit.models.usefulness import UsefulnessModel
 from plaudit.plans import loading_sql, recommendation
 from plaudit.plans.common_sql import IS_TRAIN
+from plaudit.storage.folders import Folder
 from tests.support import assert_same_rows, by_review, read_rows, rmse, run_sql, stopped_at, stored
 
 
@@ -37,6 +39,11 @@ def test_from_dump_to_recommendations(spark, site, tmp_path, job, loaded):
     assert report.rmse == pytest.approx(rmse(ranked.label, ranked.prediction))
     assert report.baseline_rmse == pytest.approx(rmse(ranked.label, mean))
 
+    (saved,) = tmp_path.glob("*_model")
+    model = UsefulnessModel.load(Folder(spark, str(saved)))
+    again = by_review(model.transform(stored(spark, tmp_path / "review")))
+    assert again.prediction[ranked.index].equals(ranked.prediction)
+
 
 def test_source_limit_regressor_and_depth_can_be_chosen(spark, site, features, tmp_path):
     ranked = recommendation.recommend_by_sentiment(
@@ -79,10 +86,9 @@ def test_every_distinct_tip_is_ranked(spark, request, tmp_path, tables):
 
 
 def test_featured_reviews_come_from_the_saved_model(
-    spark, site, by_sentiment, features, models_dir, tmp_path, monkeypatch
+    spark, site, by_sentiment, features, models_dir, tmp_path, no_fitting, written_plans
 ):
     shutil.copytree(models_dir / "sentiment_model", tmp_path / "sentiment_model")
-    monkeypatch.delattr(Trainer, "train")
     authors = {user["user_id"]: user["name"] for user in read_rows(site, "reviewers")}
     expected = []
     for business in read_rows(site, "businesses"):
@@ -96,3 +102,8 @@ def test_featured_reviews_come_from_the_saved_model(
     with stopped_at("featured_reviews/"):
         recommendation.publish_featured_reviews(spark, site, output_dir=tmp_path)
     assert_same_rows(stored(spark, tmp_path / "featured_reviews").collect(), expected)
+
+    # On their way from the scan, the texts meet the winners' ids before any shuffle.
+    scan = r"FileScan parquet \[review_id#\d+,user_id#\d+,text#"
+    above_scan = next(re.split(scan, plan)[0] for plan in written_plans if re.search(scan, plan))
+    assert re.findall("Exchange|BroadcastHashJoin.*LeftSemi", above_scan)[-1].endswith("LeftSemi")

@@ -1,12 +1,34 @@
 import hashlib
+from dataclasses import replace
+from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import RandomForestRegressor
 
+from plaudit.functions import splits
 from plaudit.models.linear import LineRegressor
-from plaudit.models.tuning import Search, Trial
-from plaudit.plans import common, tuning
-from tests.support import by_review, rmse, stored
+from plaudit.models.trainers import fitting_rows
+from plaudit.models.tuning import Search, Trial, cross_validate, run_trial
+from plaudit.models.usefulness import UsefulnessModel
+from plaudit.models.vocabulary import Vocabulary
+from plaudit.plans import common, loading_sql, serving, tuning
+from plaudit.plans.recommendation import publish_featured_reviews
+from plaudit.storage.folders import Folder
+from plaudit.streaming.reviews import stream_score_reviews
+from tests.support import by_review, rmse, run_sql, stored
+
+SEARCHES = pytest.mark.parametrize(
+    ("kind", "parameter", "grid", "folds"),
+    [("sentiment", "max_categories", (3, 4, 5), 2), ("topic", "vocab_size", (150, 200, 250), 4)],
+)
+
+
+@pytest.fixture(scope="module")
+def deployment(spark, site, tmp_path_factory):
+    """The output folder and the result of both searches, over their usual grids."""
+    output = tmp_path_factory.mktemp("deployment")
+    return output, serving.deploy_tuned_models(spark, site, output_dir=output)
 
 
 def training_folds(features, folds: int):
@@ -43,24 +65,82 @@ def test_each_fold_is_judged_by_a_fit_on_the_others(spark, site, features, tmp_p
     assert stored(spark, tmp_path / "report").first()["max_categories"] == 3
 
 
-def test_the_chosen_topic_model_is_refitted_tested_and_recommends(spark, site, tmp_path):
-    result = tuning.topic_model_cv(spark, site, sizes=(1, 250), folds=2, output_dir=tmp_path)
-    rows = result.toPandas()
-    means = rows.groupby("vocab_size").rmse.transform("mean")
+def test_each_category_limit_gets_its_own_fit(spark):
+    # Votes zigzag over five lengths, which one split can follow only if they are categories.
+    reviews = spark.range(400).selectExpr(
+        "string(id) AS review_id",
+        "true AS is_train",
+        "int(id % 5) AS num",
+        "id % 5 % 2 * 9d AS label",
+    )
+    stumps = RandomForestRegressor(numTrees=3, maxDepth=1, seed=1)
+    trainer = common.length_trainer(stumps)
+    search = cross_validate(trainer, reviews, "max_categories", (3, 4, 5), folds=2)
+    for limit, trials in search.trials.items():
+        for number, trial in trials.items():
+            rows = reviews.withColumn("is_train", splits.fold("review_id", 2) != number)
+            assert trial == pytest.approx(run_trial(replace(trainer, max_categories=limit), rows))
+    assert search.chosen == 5 and search.mean_rmse(5) == 0 and search.mean_rmse(4) > 3
+
+
+def test_terms_are_counted_once_for_all_vocabulary_sizes(spark, tiny_site, monkeypatch):
+    trainer = common.topic_trainer(spark, tiny_site, regressor="linear")
+    prepared = trainer.prepare(common.training_input(spark, tiny_site))
+    expected = Vocabulary.fit(fitting_rows(prepared), 20)
+    small, _ = trainer.variants(prepared, "vocab_size", (20, 50))
+    monkeypatch.delattr(Vocabulary, "fit")
+    assert small.fit(prepared).model.features[0].vocabulary == expected
+
+
+@SEARCHES
+def test_the_winner_of_a_search_is_saved_tested_and_recommends(
+    spark, site, features, deployment, kind, parameter, grid, folds
+):
+    output, _ = deployment
+    rows = stored(spark, output / f"{kind}_search" / "trials").toPandas()
+    assert sorted(zip(rows[parameter], rows.fold)) == list(product(grid, range(folds)))
+    assert list(rows.n) == list(training_folds(features, folds)[1].value_counts()[rows.fold])
+    means = rows.groupby(parameter).rmse.transform("mean")
     assert list(rows.mean_rmse) == pytest.approx(list(means))
-    size = int(rows.vocab_size[means.idxmin()])
-    assert means.nunique() == 2
-    assert list(rows.chosen) == list(rows.vocab_size == size)
-
-    reviews = common.training_input(spark, site, "business_id")
-    scored = common.topic_trainer(spark, site, vocab_size=size).train(reviews).scored
-    test = by_review(common.labelled(common.held_out(scored)).drop("mixture", "features"))
+    assert kind == "sentiment" or means.nunique() == 3
+    setting = min(zip(rows.mean_rmse, rows[parameter]))[1]
+    assert list(rows.chosen) == list(rows[parameter] == setting)
+
+    model = UsefulnessModel.load(Folder(spark, str(output / f"{kind}_model")))
+    assert model.notes == {parameter: setting}
+    reviews = common.labelled(common.training_input(spark, site, "business_id"))
+    test = by_review(model.transform(common.held_out(reviews)).distinct())
     assert rows.test_rmse.max() == pytest.approx(rmse(test.label, test.prediction))
+    assert rows.test_rmse.max() < rmse(test.label, features.label[features.is_train].mean())
+
+    refit = common.TRAINERS[kind](spark, site, **{parameter: setting}).train(reviews).scored
+    predictions = by_review(refit.select("review_id", "prediction")).prediction
+    assert predictions[test.index].equals(test.prediction)
     best = test.groupby("business_id", dropna=False).prediction.transform("max")
-    picks = stored(spark, tmp_path / "recommendations").toPandas()
+    picks = stored(spark, output / f"{kind}_search" / "recommendations").toPandas()
     assert sorted(picks.review_id) == list(test.index[test.prediction == best])
 
 
+@SEARCHES
+def test_tuned_models_rank_the_next_dump(spark, site, deployment, kind, parameter, grid, folds):
+    output, result = deployment
+    ranked = by_review(result.where(f"model = '{kind}'"))
+    _, loaded = run_sql(site, f"SELECT review_id FROM ({loading_sql.JSON_REVIEWS})")
+    assert list(zip(ranked.index)) == sorted(loaded)
+    report = stored(spark, output / f"{kind}_search" / "report").first()
+    assert set(ranked.setting) == {report[parameter]}
+    assert ranked.prediction.corr(ranked.label) > 0.1
+    rivals = ranked.groupby("business_id", dropna=False).prediction
+    assert list(ranked["rank"]) == list(rivals.rank(method="min", ascending=False))
+    picks = by_review(stored(spark, output / f"{kind}_recommendations"))
+    assert picks.equals(ranked[ranked["rank"] == 1])
+
+
+def test_other_jobs_score_with_the_tuned_models(spark, tiny_site, deployment, no_fitting):
+    for job in (publish_featured_reviews, stream_score_reviews):
+        assert job(spark, tiny_site, output_dir=deployment[0]).count() > 0
+
+
 def test_topic_counts_are_compared_on_one_validation_fold(spark, site, features):
     rows = tuning.topic_count_search(spark, site, counts=(5, 10)).toPandas()
     train, folds = training_folds(features, 4)
