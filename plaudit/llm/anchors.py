@@ -70,7 +70,7 @@ def _cut(
 
 
 def _split(sizes: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Cut ranges into parts of at most ``limit``: each part's range, its start there and its size."""
+    """Cut ranges into parts of at most ``limit``: each part's range, start and size."""
     parts = -(-sizes // limit)
     owners = np.arange(len(sizes)).repeat(parts)
     starts = ranges(np.zeros_like(parts), parts) * limit

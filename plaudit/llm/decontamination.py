@@ -34,10 +34,10 @@ def with_contamination(
 ) -> DataFrame:
     """Add ``n_words``, the positions of the ``hit_words``, their ``items``, and ``contaminated``.
 
-    A word is hit if it lies in an occurrence of a window; with ``slop`` a window's words may be that
-    far out of place. ``items`` has the ids of the items concerned as sorted strings. An item with a
-    null id hits words but is not listed. Null text has no words. A stored ``index`` of the same
-    documents spares building one.
+    A word is hit if it lies in an occurrence of a window; a window's words may be ``slop`` places
+    off. ``items`` has the ids of the items concerned as sorted strings. An item with a null id hits
+    words but is not listed. Null text has no words. A stored ``index`` of the same documents spares
+    building one.
     """
 
     def columns(found: Column) -> dict[str, Column]:
@@ -59,7 +59,11 @@ def drop_contaminated(
 
 @self_contained
 def _hits(
-    docs: DataFrame, benchmark: DataFrame, window_words: int, slop: int, index: PositionalIndex | None
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window_words: int,
+    slop: int,
+    index: PositionalIndex | None,
 ) -> DataFrame:
     index = index or PositionalIndex.build(docs, scratch_folder(docs.sparkSession))
     matches = index.search(benchmark_windows(benchmark, window_words), slop)

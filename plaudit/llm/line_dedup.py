@@ -37,7 +37,7 @@ _WHITE_SPACE = " \t\n\v\f\r"
 
 @dataclass(frozen=True)
 class Run:
-    """The ``line_hash`` and ``owner`` of the lines first seen in ``batches`` consecutive batches."""
+    """The ``line_hash`` and ``owner`` of the lines first seen in some consecutive batches."""
 
     folder: Folder
     last_batch: int
@@ -137,9 +137,9 @@ def drop_repeated_lines(
     """Add ``kept_text``, which lacks the lines of earlier documents, ``n_lines`` and ``n_dropped``.
 
     Lines are compared without the ASCII white space at their ends and with A to Z lower-cased, if
-    that leaves ``min_length`` code points. They stay, however often, in the smallest ``doc_id`` that
-    has them; a null id is the smallest. A null or empty text is one empty line and is kept as it
-    is. The documents pass through a new ``LineIndex`` in ``batches`` ranges of rising ids.
+    that leaves ``min_length`` code points. They stay, however often, in the smallest ``doc_id``
+    that has them; a null id is the smallest. A null or empty text is one empty line and is kept as
+    it is. The documents pass through a new ``LineIndex`` in ``batches`` ranges of rising ids.
     """
     return _without(docs, _repeats_in_new_index(docs, min_length, batches, fanout))
 

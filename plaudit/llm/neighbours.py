@@ -48,14 +48,15 @@ def nearest_neighbours(
     Both tables have ``vec_id`` and ``embedding``. The score is the Euclidean distance in double
     precision, ties go to the smaller id, and a query never finds its own id. Every row is indexed.
     Slot width, lines and probes are tuned to reach ``target_recall`` on a sample of at most
-    ``tuning_queries`` queries. A query whose probes meet fewer than ``k`` rows is compared with all.
+    ``tuning_queries`` queries. One whose probes meet fewer than ``k`` rows is compared with all.
 
     Rows without an id take no part, nor do vectors that are null, empty or zero, have a null or
     non-finite component, or are not of the most common length. A repeated id counts once, at its
     least distance.
     """
     queries, vectors = _usable(queries, vectors, k)
-    hashes = _tuned_hashes(queries, vectors, k, target_recall, tables, max_probes, tuning_queries, seed)
+    asking = materialize(_sample(queries, tuning_queries, seed))
+    hashes = _tuned_hashes(asking, vectors, k, target_recall, tables, max_probes, seed)
     if hashes is None:
         return _compare_with_all(queries, vectors, k, cell_rows)
 
@@ -82,14 +83,14 @@ def exact_neighbours(
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
     """The share of the exact neighbours that were found."""
-    wanted = exact.count()
-    return exact.join(found, ["query_id", "vec_id"], "left_semi").count() / wanted if wanted else 1.0
+    missed = exact.join(found, ["query_id", "vec_id"], "left_anti").count()
+    return 1 - missed / max(exact.count(), 1)
 
 
 def _usable(queries: DataFrame, vectors: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
     """The rows that take part.
 
-    Equal vectors tie for every query, so only the ``k + 1`` smallest ids among them can be returned.
+    Equal vectors tie for every query, so only the ``k + 1`` smallest of their ids can be found.
     """
 
     def valid(rows: DataFrame) -> DataFrame:
@@ -105,22 +106,20 @@ def _usable(queries: DataFrame, vectors: DataFrame, k: int) -> tuple[DataFrame,
     return materialize(valid(queries).where(fits)), vectors.where(fits)
 
 
+def _sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
+    return rows.orderBy(F.xxhash64(F.lit(seed), "vec_id", "embedding")).limit(size)
+
+
 def _tuned_hashes(
-    queries: DataFrame,
+    asking: DataFrame,
     vectors: DataFrame,
     k: int,
     target_recall: float,
     tables: int,
     max_probes: int,
-    tuning_queries: int,
     seed: int,
 ) -> StableHashes | None:
-    """Tune on samples of both tables. None means that the sampled queries have no neighbours."""
-
-    def sample(rows: DataFrame, size: int) -> DataFrame:
-        return rows.orderBy(F.xxhash64(F.lit(seed), "vec_id", "embedding")).limit(size)
-
-    asking = materialize(sample(queries, tuning_queries))
+    """Tune on a bounded sample of the queries. None means that they have no neighbours."""
     truth = _compare_with_all(asking, vectors, k, CELL_ROWS).join(
         F.broadcast(asking.toDF("query_id", "query")), "query_id"
     )
@@ -128,10 +127,10 @@ def _tuned_hashes(
     if not len(pairs):
         return None
     distinct, askers = np.unique(_matrix(pairs["query"]), axis=0, return_inverse=True)
-    others = _matrix(sample(vectors, TUNING_VECTORS).toArrow()["embedding"])
+    others = _matrix(_sample(vectors, TUNING_VECTORS, seed).toArrow()["embedding"])
     known = distinct, askers, _matrix(pairs["embedding"])
     hashes = tune(*known, others, vectors.count(), target_recall, tables, max_probes, seed)
-    log.info("Probing %d buckets in each of %d tables of %d lines", hashes.probes, *hashes.shifts.shape)
+    log.info("Using %d tables of %d lines, with %d probes", *hashes.shifts.shape, hashes.probes)
     return hashes
 
 
@@ -141,7 +140,9 @@ def _compare_with_all(queries: DataFrame, vectors: DataFrame, k: int, cell_rows:
     return _search(probing, indexed, k, 1, cell_rows)
 
 
-def _search(probing: DataFrame, indexed: DataFrame, k: int, cells: int, cell_rows: int) -> DataFrame:
+def _search(
+    probing: DataFrame, indexed: DataFrame, k: int, cells: int, cell_rows: int
+) -> DataFrame:
     """For each query, the nearest of the vectors with which it shares any of its ``buckets``.
 
     A cell that dense buckets overfill is cut into tiles of some of its vectors and some of its
@@ -152,7 +153,8 @@ def _search(probing: DataFrame, indexed: DataFrame, k: int, cells: int, cell_row
         return F.pmod(F.xxhash64(bucket), F.lit(cells))
 
     def by_cell(rows: DataFrame, is_query: bool) -> DataFrame:
-        visits = rows.withColumn("cell", F.explode(F.array_distinct(F.transform("buckets", cell_of))))
+        own_cells = F.array_distinct(F.transform("buckets", cell_of))
+        visits = rows.withColumn("cell", F.explode(own_cells))
         here = F.filter("buckets", lambda bucket: cell_of(bucket) == F.col("cell"))
         return visits.withColumns({"buckets": here, "is_query": F.lit(is_query)})
 
@@ -196,12 +198,12 @@ def _rerank(tile: pa.Table, k: int) -> pa.Table:
     ids, vectors = members["vec_id"].to_numpy(), _matrix(members["embedding"])
     bucket_lists = members["buckets"].combine_chunks()
     buckets = bucket_lists.flatten().to_numpy()
-    by_bucket = np.argsort(buckets)
-    buckets, owners = buckets[by_bucket], np.arange(len(ids)).repeat(bucket_lists.value_lengths())[by_bucket]
+    owners = np.arange(len(ids)).repeat(bucket_lists.value_lengths())[np.argsort(buckets)]
+    buckets = np.sort(buckets)
 
     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-    asking = queries["vec_id"].to_numpy(), _matrix(queries["embedding"]), queries["buckets"].to_numpy()
-    for query_id, query, probes in zip(*asking):
+    query_ids, probe_lists = queries["vec_id"].to_numpy(), queries["buckets"].to_numpy()
+    for query_id, query, probes in zip(query_ids, _matrix(queries["embedding"]), probe_lists):
         first, last = (np.searchsorted(buckets, probes, side) for side in ("left", "right"))
         rows = np.unique(owners[ranges(first, last - first)])
         if len(rows := rows[ids[rows] != query_id]):

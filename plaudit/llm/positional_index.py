@@ -27,7 +27,9 @@ from plaudit.storage.workspace import materialize
 SEGMENT_BYTES = 8 << 20
 BLOCK_PHRASES = 100_000
 
-_POSTINGS = f"segment long, term string, frequency int, gaps array<int>, texts array<{DOCUMENT_TYPE}>"
+_POSTINGS = (
+    f"segment long, term string, frequency int, gaps array<int>, texts array<{DOCUMENT_TYPE}>"
+)
 _MATCHES = f"document {DOCUMENT_TYPE}, phrase_id string, length int, starts array<int>"
 # Gaps are small numbers and terms are nearly unique within a page, so dictionaries do not pay.
 _WRITE_OPTIONS = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
@@ -77,12 +79,12 @@ class PositionalIndex:
     def search(
         self, phrases: DataFrame, slop: int = 0, block_phrases: int = BLOCK_PHRASES
     ) -> DataFrame:
-        """Where the ``terms`` of each phrase occur, as ``starts`` by ``document`` and ``phrase_id``.
+        """Where each phrase's ``terms`` occur, as ``starts`` by ``document`` and ``phrase_id``.
 
         A phrase matches at a word if that is its first term, and each later term lies within
-        ``slop`` words of its proper place in the same document. Phrases may share an id; a row holds
-        matches of one ``length``, and a document may have several rows for one id. A task gets one
-        segment and about ``block_phrases`` phrases at most.
+        ``slop`` words of its proper place in the same document. Phrases may share an id; a row
+        holds matches of one ``length``, and a document may have several rows for one id. A task
+        gets one segment and about ``block_phrases`` phrases at most.
         """
         return _search(self.postings, phrases, slop, block_phrases)
 
@@ -129,7 +131,8 @@ def _search(postings: DataFrame, phrases: DataFrame, slop: int, block_phrases: i
 
 def _segment_rows(segment: int, docs: pa.RecordBatch) -> pa.RecordBatch:
     terms, gaps = invert(docs["text"])
-    texts = pa.ListArray.from_arrays(np.append(np.zeros(len(terms), int), len(docs)), docs["document"])
+    only_last = np.append(np.zeros(len(terms), int), len(docs))
+    texts = pa.ListArray.from_arrays(only_last, docs["document"])
     columns = np.full(len(terms), segment), terms, gaps.value_lengths(), gaps, texts
     return pa.record_batch(list(columns), ["segment", "term", "frequency", "gaps", "texts"])
 

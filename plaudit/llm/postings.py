@@ -49,7 +49,8 @@ class Segment:
         self._heads = offsets_of(self._frequencies)[:-1]
         sums = offsets_of(gaps.flatten().to_numpy())
         bases = (np.arange(len(self._heads)) << 32) - sums[self._heads]
-        self._postings = np.append(sums[1:] + bases.repeat(self._frequencies), np.iinfo(np.int64).max)
+        postings = sums[1:] + bases.repeat(self._frequencies)
+        self._postings = np.append(postings, np.iinfo(np.int64).max)
 
     def search(
         self, plans: pa.ListArray, slop: int

@@ -54,7 +54,9 @@ def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
-def shard_documents(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def shard_documents(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Shuffle all documents into eight shards of equal row counts, and list what was written."""
     folder = scratch_folder(spark) if output_dir is None else output_folder(spark, output_dir)
     return write_shards(read_table(spark, data_dir, "documents"), folder).select(
@@ -71,7 +73,8 @@ def shard_documents(spark: SparkSession, data_dir: str, *, output_dir: str | Non
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its SimHash fingerprint and the smallest id of its near duplicates."""
     digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint")
-    return with_near_duplicates(_documents(spark, data_dir)).select("doc_id", digits, "component_id")
+    grouped = with_near_duplicates(_documents(spark, data_dir))
+    return grouped.select("doc_id", digits, "component_id")
 
 
 def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,9 +28,8 @@ windows AS (
     FROM (SELECT *, unnest(range(1, greatest(len(words) - 8, 2))) AS i FROM items)
     WHERE len(words) > 0
 ), runs AS (
-    SELECT doc_id, place,
-        list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 9 FOLLOWING)
-        AS run
+    SELECT doc_id, place, list(word) OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS run
     FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
 ), phrases AS (
     SELECT doc_id, place, array_to_string(run[1:width], ' ') AS phrase

@@ -15,7 +15,9 @@ from plaudit.storage.workspace import materialize
 
 # Secrets of a known shape, in the order in which spans with the same start are listed.
 PATTERNS = {
-    "assign": r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+    "assign": (
+        r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    ),
     "access": r"AKIA[A-Z0-9]{16,}",
     "hex": r"[0-9a-f]{24,}",
 }
@@ -90,7 +92,8 @@ def _spans(docs: DataFrame, min_token_length: int, false_discovery_rate: float)
     shaped = matches.where((F.col("kind") != RANDOM) & is_long_enough)
 
     uses = matches.where(F.col("kind") == RANDOM).withColumn("token", F.rtrim("match", F.lit("=")))
-    tokens = uses.select("token").distinct().withColumn("encoding", inferred_encoding(F.col("token")))
+    encoding = inferred_encoding(F.col("token"))
+    tokens = uses.select("token").distinct().withColumn("encoding", encoding)
     tested = materialize(with_p_values(tokens.dropna()))
     secret_tokens = unrefuted(tested, false_discovery_rate).select("token")
     drawn = SaltedJoin(uses, "token", ["document", "start"]).join(secret_tokens, "left_semi")

@@ -108,7 +108,8 @@ def _vote(texts: pa.Array, shingle_words: int) -> np.ndarray:
     byte_bits = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
     votes = np.zeros((len(texts), 8, 8))
     for first in range(0, len(all_starts), _BLOCK_SHINGLES):
-        starts, owners = (each[first : first + _BLOCK_SHINGLES] for each in (all_starts, all_owners))
+        block = slice(first, first + _BLOCK_SHINGLES)
+        starts, owners = all_starts[block], all_owners[block]
         lengths = np.minimum(word_counts[owners], shingle_words)
         grouped = pa.ListArray.from_arrays(offsets_of(lengths), words.take(ranges(starts, lengths)))
         shingles = pc.binary_join(grouped, pa.scalar(" ", words.type)).cast(pa.binary())

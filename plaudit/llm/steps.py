@@ -4,8 +4,8 @@ An operator works on a narrow table of its own and joins its findings to the cal
 Every input row therefore gives one output row with all its columns. A result column replaces an
 input column of the same name, and no other name is reserved.
 
-A document is a pair of ``doc_id`` and ``text``, either of which may be null. Rows that agree in both
-are the same document, and get the same result.
+A document is a pair of ``doc_id`` and ``text``, either of which may be null. Rows that agree in
+both are the same document, and get the same result.
 """
 
 from collections.abc import Callable

@@ -36,11 +36,11 @@ def remove_repeated_substrings(
 
     A byte goes if it lies in ``window`` bytes that also start anywhere else, in any row including
     its own. No occurrence is spared, so a repeated row loses all its windows. Spans are maximal and
-    their ends exclusive; they may cut a character. Null text is empty, and shorter texts stay whole.
+    their ends exclusive; they may cut a character. Null text is empty, and short texts stay whole.
     """
     content = text_or_empty().cast("binary")
     texts = docs.select(
-        document_key().alias("source"), F.lit(1).cast("long").alias("copies"), content.alias("content")
+        document_key().alias("source"), F.lit(1).alias("copies"), content.alias("content")
     )
     anchor_sizes = sorted({max(window // 3, 1), window - window // 12, window})
     repeats = _repeats(texts, window, anchor_sizes, shard_bytes).toDF("document", "spans")
@@ -61,7 +61,7 @@ def repeats_in_shard(pieces: pa.RecordBatch, window: int) -> pa.RecordBatch:
     """The ``spans`` of each piece, by ``digest``, that its repeated windows cover.
 
     Suffixes that begin with the same window are neighbours in the suffix array, and share at least
-    that many bytes. Each counts for the ``copies`` of its piece, or for none if it leaves the piece.
+    that many bytes. Each counts for the ``copies`` of its piece, or not at all if it leaves it.
     """
     data, offsets = text_bytes(pieces["content"])
     suffixes = suffix_array(data)
@@ -76,7 +76,8 @@ def repeats_in_shard(pieces: pa.RecordBatch, window: int) -> pa.RecordBatch:
     is_repeated[suffixes] = (occurrences > 1).repeat(np.diff(heads, append=len(data)))
 
     # Neighbouring pieces get different marks, so that no run of windows spans two.
-    marks = (is_repeated & (weights > 0)) * (1 + np.arange(len(sizes), dtype=np.int32)).repeat(sizes)
+    marks = np.arange(1, len(sizes) + 1, dtype=np.int32).repeat(sizes)
+    marks *= is_repeated & (weights > 0)
     runs = run_starts(marks)
     is_marked = marks[runs] > 0
     firsts, stops = runs[is_marked], np.append(runs[1:], len(data))[is_marked]
@@ -89,7 +90,9 @@ def repeats_in_shard(pieces: pa.RecordBatch, window: int) -> pa.RecordBatch:
 
 
 @self_contained
-def _repeats(texts: DataFrame, window: int, anchor_sizes: Sequence[int], shard_bytes: int) -> DataFrame:
+def _repeats(
+    texts: DataFrame, window: int, anchor_sizes: Sequence[int], shard_bytes: int
+) -> DataFrame:
     """The ``spans`` that repeated windows cover in each ``source``. They may overlap."""
     anchor_bytes, *longer_anchors = anchor_sizes
     candidates = _candidates(texts, window, anchor_bytes)
@@ -158,8 +161,8 @@ def _distinct_pieces(candidates: DataFrame, texts: DataFrame) -> DataFrame:
         for batch in batches:
             data, offsets = text_bytes(batch["content"])
             pieces = pa.RecordBatch.from_struct_array(batch["orders"].flatten())
-            starts = offsets[:-1].repeat(batch["orders"].value_lengths()) + pieces["start"].to_numpy()
-            lengths = pieces["length"].to_numpy()
+            bases = offsets[:-1].repeat(batch["orders"].value_lengths())
+            starts, lengths = bases + pieces["start"].to_numpy(), pieces["length"].to_numpy()
             for block in size_blocks(lengths, SHARD_BYTES):
                 places = zip(starts[block].tolist(), lengths[block].tolist())
                 contents = [data[start : start + length].tobytes() for start, length in places]
@@ -191,7 +194,8 @@ def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.
         pieces = pa.concat_batches([*unfinished, batch])
         bounds = np.append(run_starts(pieces["anchor"].to_numpy()), len(pieces))
         sizes = np.diff(offsets_of(text_sizes(pieces["content"]))[bounds])
-        shards = [pieces[bounds[cut.start] : bounds[cut.stop]] for cut in size_blocks(sizes, shard_bytes)]
+        blocks = size_blocks(sizes, shard_bytes)
+        shards = [pieces[bounds[block.start] : bounds[block.stop]] for block in blocks]
         yield from shards[:-1]
         unfinished = shards[-1:]
     yield from unfinished

@@ -72,7 +72,7 @@ def declared_links(pages: DataFrame) -> DataFrame:
     targets = target(_CANONICAL_TAG, _CANONICAL_TARGET), target(_REFRESH_TAG, _REFRESH_TARGET)
     found = pages.select("url", F.explode(F.array_remove(F.array(*targets), "")).alias("reference"))
     reference = F.replace("reference", F.lit("&amp;"), F.lit("&"))
-    return found.select(F.col("url").alias("source"), resolve(F.col("url"), reference).alias("target"))
+    return found.select("url", resolve(F.col("url"), reference)).toDF("source", "target")
 
 
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
@@ -82,14 +82,16 @@ def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> Da
     return spark.range(0, 1, numPartitions=1).select(F.inline(typed))
 
 
-def judge_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None) -> DataFrame:
+def judge_pages(
+    pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None
+) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` to rows with ``page_id``, ``url``, ``html``.
 
     A rule fits its host and all subdomains if the URL's path starts with its own. The longest rule
     that fits decides, and of two equally long ones the one that allows. A page without a rule is
     blocked if a rule blocks one of its aliases and none allows one; ``alias_rule`` then names that
-    rule, or the one that allows. Aliases come from the pages' tags and from ``redirects``, which has
-    ``source`` and ``target``. They need not be pages themselves.
+    rule, or the one that allows. Aliases come from the pages' tags and from ``redirects``, which
+    has ``source`` and ``target``. They need not be pages themselves.
 
     A URL that is null or has no host is allowed and is nobody's alias. A rule's null path is empty,
     and rules without a host or a known verdict are ignored.

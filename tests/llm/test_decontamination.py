@@ -41,6 +41,9 @@ def test_phrase_and_proximity_matches_equal_a_scan(spark, tmp_path, slop):
     def some_words(count: int) -> list[str]:
         return chance.choices("abcdefg", weights=[30, 10, 5, 3, 2, 1, 1], k=count)
 
+    def around(words: list[str], place: int) -> list[str]:
+        return words[max(place - slop, 0) : place + slop + 1]
+
     texts = {at: some_words(chance.randrange(40)) for at in range(40)}
     phrases = [(str(at), some_words(chance.randint(1, 5))) for at in range(40)]
     expected = {
@@ -49,7 +52,7 @@ def test_phrase_and_proximity_matches_equal_a_scan(spark, tmp_path, slop):
         for phrase_id, terms in phrases
         for start, word in enumerate(words)
         if word == terms[0]
-        and all(term in words[max(at - slop, 0) : at + slop + 1] for at, term in enumerate(terms, start))
+        and all(term in around(words, at) for at, term in enumerate(terms, start))
     }
 
     docs = frame(spark, [(doc_id, " ".join(words)) for doc_id, words in texts.items()])

@@ -59,7 +59,8 @@ def test_an_index_is_compacted_reopened_and_survives_a_stop(spark, tmp_path):
     for file in tmp_path.glob("*/*.parquet"):
         hashes = pq.read_table(file)["line_hash"].to_pylist()
         assert hashes == sorted(set(hashes))
-    plan = physical_plan(runs[0].read().join(runs[1].read().hint("merge"), "line_hash", "left_anti"))
+    newer, older = (run.read() for run in runs)
+    plan = physical_plan(newer.join(older.hint("merge"), "line_hash", "left_anti"))
     assert "SortMergeJoin" in plan and "Exchange" not in plan
     assert not [table for table in spark.catalog.listTables() if "line_run" in table.name]
 

@@ -49,8 +49,8 @@ def test_tuned_probes_find_the_neighbours_of_new_queries_among_few_candidates():
 
     pairs = known, np.arange(128).repeat(10), vectors[nearest(known).ravel()]
     hashes = tune(*pairs, vectors, len(vectors), recall=0.96, tables=4, max_probes=64, seed=0)
-    buckets = hashes.buckets(vectors)
-    met = np.array([np.isin(buckets, probes).any(axis=1) for probes in hashes.probe_sequence(unseen)])
+    buckets, sequences = hashes.buckets(vectors), hashes.probe_sequence(unseen)
+    met = np.array([np.isin(buckets, probes).any(axis=1) for probes in sequences])
     assert hashes.probes > 1 and met.mean() < 0.05
     assert np.take_along_axis(met, nearest(unseen), 1).mean() >= 0.9
 
@@ -67,7 +67,7 @@ def test_a_crowd_of_copies_and_near_copies_is_searched_in_tiles(spark):
 
 
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
-    good = [(0, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [0.0, -1.0]), (3, [2.0**100, 1.0]), (4, [1.0, 0.0])]
+    good = list(enumerate([[1.0, 0.0], [0.0, 1.0], [0.0, -1.0], [2.0**100, 1.0], [1.0, 0.0]]))
     bad = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1.0, 2.0, 3.0]]
     rows = table(spark, [*good, good[1], (None, [1.0, 1.0]), *enumerate(bad, 10)])
     assert_same_rows(nearest_neighbours(rows, rows).collect(), brute_force(good, good))

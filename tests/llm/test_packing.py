@@ -46,7 +46,8 @@ def test_the_encoder_gives_the_tokenizers_ids(name, monkeypatch):
     for _ in range(10):
         texts = ["".join(chance.choices(parts, k=chance.randrange(30))) for _ in range(60)] + [None]
         ids, counts = encoder.encode(pa.array(texts))
-        assert [part.tolist() for part in np.split(ids, counts.cumsum()[:-1])] == true_ids(texts, name)
+        by_text = np.split(ids, counts.cumsum()[:-1])
+        assert [part.tolist() for part in by_text] == true_ids(texts, name)
 
 
 def test_each_placement_minimises_the_sum_of_squares():

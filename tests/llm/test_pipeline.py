@@ -40,12 +40,10 @@ def corpus(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
-def test_junk_near_copies_and_leaks_go_and_the_rest_is_packed(spark, corpus, tmp_path):
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(spark.sparkContext, "getCheckpointDir", lambda: str(tmp_path))
-        pieces = corpus_pipeline.run(spark, corpus).collect()
+def test_junk_near_copies_and_leaks_go_and_the_rest_is_packed(spark, corpus, scratch_dir):
+    pieces = corpus_pipeline.run(spark, corpus).collect()
     assert {piece["doc_id"] for piece in pieces} == {*range(40), 70, 71, 72}
-    assert len(list(tmp_path.iterdir())) == 1
+    assert len(list(scratch_dir.iterdir())) == 1
 
 
 def test_dropped_lines_take_effect(spark, corpus):

@@ -28,9 +28,9 @@ def label_table(spark, labels):
 
 @pytest.fixture(scope="module")
 def classifier(spark):
-    docs = frame(spark, [(number, with_hidden_junk(number)) for number in range(120)] + odd_documents())
-    odd_labels = [(None, 1), (900, 0), (901, None), (904, 1), (904, 1), (905, 0), (905, 1), (999, 1)]
-    labels = label_table(spark, [(number, number % 2) for number in range(120)] + odd_labels)
+    docs = frame(spark, [(at, with_hidden_junk(at)) for at in range(120)] + odd_documents())
+    odd = [(None, 1), (900, 0), (901, None), (904, 1), (904, 1), (905, 0), (905, 1), (999, 1)]
+    labels = label_table(spark, [(number, number % 2) for number in range(120)] + odd)
     return QualityClassifier.fit(docs, labels)
 
 
@@ -51,10 +51,10 @@ def test_the_gradient_equals_finite_differences():
 
 
 def test_features_do_not_depend_on_the_texts_around(monkeypatch):
-    texts = [text for _, text in odd_documents()]
-    alone = [block for text in texts for block in passages.passage_features(pa.array([text], "str"))]
+    texts = pa.array([text for _, text in odd_documents()])
+    alone = [block for text in texts for block in passages.passage_features(pa.array([text]))]
     monkeypatch.setattr(passages, "_BLOCK_PASSAGES", 7)
-    together = list(passages.passage_features(pa.array(texts)))
+    together = list(passages.passage_features(texts))
     np.testing.assert_array_equal(np.concatenate(alone), np.concatenate(together))
 
 
@@ -107,13 +107,14 @@ def test_held_out_documents_are_classified_well_without_their_labels(spark, site
     assert len(scored) == len(read_rows(site, "documents"))
     for doc_id, row in scored.items():
         assert row["held_out"] == (zlib.crc32(str(doc_id).encode()) % 4 == 2)
-    held_out = [row for row in read_rows(site, "labels") if scored[row["doc_id"]]["held_out"]]
+    labels = read_rows(site, "labels")
+    held_out = [row for row in labels if scored[row["doc_id"]]["held_out"]]
     for quality in (0, 1):
-        verdicts = [scored[row["doc_id"]]["predicted"] for row in held_out if row["quality"] == quality]
-        assert verdicts.count(quality) >= 0.9 * len(verdicts)
+        rows = [scored[row["doc_id"]] for row in held_out if row["quality"] == quality]
+        assert sum(row["predicted"] == quality for row in rows) >= 0.9 * len(rows)
 
     (tmp_path / "documents.parquet").symlink_to(f"{site}/documents.parquet")
-    labels = [(row["doc_id"], row["quality"] ^ (row in held_out)) for row in read_rows(site, "labels")]
-    label_table(spark, labels).write.parquet(str(tmp_path / "labels.parquet"))
+    flipped = [(row["doc_id"], row["quality"] ^ (row in held_out)) for row in labels]
+    label_table(spark, flipped).write.parquet(str(tmp_path / "labels.parquet"))
     for row in score_quality(spark, str(tmp_path)).collect():
         assert row["score"] == pytest.approx(scored[row["doc_id"]]["score"])

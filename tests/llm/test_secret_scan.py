@@ -73,7 +73,10 @@ def test_random_tokens_are_added_and_ordinary_ones_are_not(spark):
     documents = [(at, f"é {token} é") for at, token in enumerate(ordinary + keys)]
     rows = with_secret_spans(frame(spark, documents)).collect()
     added = {
-        row["text"][start:end] for row in rows for kind, start, end in row["secrets"] if kind == "random"
+        row["text"][start:end]
+        for row in rows
+        for kind, start, end in row["secrets"]
+        if kind == "random"
     }
     assert added <= set(keys) and len(added) >= 0.97 * len(keys)
 
@@ -121,4 +124,5 @@ def test_the_report_equals_brute_force_and_runs_no_python(spark, site, written_p
         assert row[1:4] == tuple(sum(span[0] == kind for span in spans) for kind in SHAPES)
         assert row["base_sha256"] == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert set(listed) <= set(row["spans"].split(","))
-    assert not re.search("Python|Arrow|Pandas|RDD", "".join([*written_plans, physical_plan(report)]))
+    for plan in (*written_plans, physical_plan(report)):
+        assert not re.search("Python|Arrow|Pandas|RDD", plan)

@@ -92,7 +92,7 @@ def test_components_of_a_long_chain_a_star_and_odd_links(spark):
 
 
 def test_components_equal_those_of_all_pairs(spark):
-    expected = [(doc_id, signed(bits), first) for doc_id, bits, first in true_components(near_copies())]
+    expected = [(at, signed(bits), first) for at, bits, first in true_components(near_copies())]
     assert len({row[1] for row in expected}) > len({row[2] for row in expected}) + 2
     found = with_near_duplicates(frame(spark, near_copies()))
     assert_rows(found, ["doc_id", "fingerprint", "component_id"], expected)
@@ -100,7 +100,8 @@ def test_components_equal_those_of_all_pairs(spark):
 
 def test_one_row_of_each_group_stays(spark):
     a, b, c = (prose(seed, 50) for seed in range(3))
-    documents = [(2, a), (1, a), (1, a), (None, a), (None, b), (None, b), (1, c), (8, ""), (7, None)]
+    documents = [(2, a), (1, a), (1, a), (None, a), (None, b), (None, b), (1, c)]
+    documents += [(8, ""), (7, None)]
     kept = drop_near_duplicates(docs := frame(spark, documents))
     assert kept.columns == docs.columns
     assert_rows(kept, ["doc_id", "text"], [(1, a), (None, b), (1, c), (7, None)])
@@ -108,5 +109,6 @@ def test_one_row_of_each_group_stays(spark):
 
 
 def test_the_report_equals_brute_force(spark, tiny_site, sample_documents):
-    expected = [(at, f"{bits:016x}", first) for at, bits, first in true_components(sample_documents)]
+    components = true_components(sample_documents)
+    expected = [(doc_id, f"{bits:016x}", first) for doc_id, bits, first in components]
     assert sorted(group_near_duplicates(spark, tiny_site).collect()) == sorted(expected)

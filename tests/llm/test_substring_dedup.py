@@ -43,7 +43,8 @@ def test_suffixes_and_prefixes_equal_those_of_plain_sorting(content):
     data = np.frombuffer(content, np.uint8)
     order = sorted(range(len(content)), key=lambda at: content[at:])
     assert (suffixes := suffix_array(data)).tolist() == order
-    shared = [len(commonprefix([content[a:], content[b:]])) for a, b in zip([len(data), *order], order)]
+    neighbours = zip([len(data), *order], order)
+    shared = [len(commonprefix([content[a:], content[b:]])) for a, b in neighbours]
     assert permuted_common_prefixes(data, suffixes)[suffixes].tolist() == shared
 
 

@@ -7,18 +7,18 @@ from plaudit import execution
 from plaudit.execution import small_frame
 from plaudit.llm.queries import URL_RULES, filter_urls
 from plaudit.llm.url_filter import judge_pages, resolve, rule_table
-from tests.llm.support import CLASHING, assert_rows
+from tests.llm.support import CLASHING, ascii_lower, assert_rows
 from tests.support import physical_plan, read_rows
 
 
 def page_table(spark, pages):
     rows = small_frame(spark, pages, "page_id long, url string, html string")
-    return rows.withColumns({name: F.lit("mine") for name in (*CLASHING, "_url", "page", "verdict")})
+    return rows.withColumns(dict.fromkeys([*CLASHING, "_url", "page", "verdict"], F.lit("mine")))
 
 
 def by_rules_alone(url: str | None) -> tuple:
     match = re.search(r"://([^/?#]*)([^?#]*)", url or "")
-    host, path = (re.sub("[A-Z]", lambda m: m[0].lower(), match[1]), match[2]) if match else ("", "")
+    host, path = (ascii_lower(match[1]), match[2]) if match else ("", "")
     fitting = [
         (domain + prefix, verdict)
         for verdict, domain, prefix in URL_RULES
@@ -95,6 +95,8 @@ def test_no_pages_and_no_rules(spark):
 
 def test_the_report_equals_brute_force_and_runs_no_python(spark, tiny_site, written_plans):
     report = filter_urls(spark, tiny_site)
-    expected = [(row["page_id"], *by_rules_alone(row["url"])) for row in read_rows(tiny_site, "pages")]
+    pages = read_rows(tiny_site, "pages")
+    expected = [(row["page_id"], *by_rules_alone(row["url"])) for row in pages]
     assert sorted(row[:5] for row in report.collect()) == sorted(expected)
-    assert not re.search("Python|Arrow|Pandas|RDD", "".join([*written_plans, physical_plan(report)]))
+    for plan in (*written_plans, physical_plan(report)):
+        assert not re.search("Python|Arrow|Pandas|RDD", plan)
