@@ -8,7 +8,7 @@ also mixes their sources. Each lane is packed as a stream, holding only its unfi
 import math
 import os
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby, islice
 from operator import itemgetter
 from pathlib import Path
@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from plaudit.llm.blocks import as_binary, offsets_of, size_blocks, text_sizes
-from plaudit.llm.steps import document_key
+from plaudit.llm.steps import with_draws
 from plaudit.llm.tokens import TextEncoder
 
 WINDOW = 2048
@@ -141,7 +141,7 @@ def pack_documents(
     at the end of its lane if the share of padding would otherwise exceed ``max_padding``.
 
     Null and empty texts are the end id alone. Every row is packed, repeated or without an id, and
-    other columns are ignored. The result does not depend on how the input is partitioned. The
+    other columns are ignored. With unique ids the result does not depend on the partitioning. The
     tokenizer is a file of the ``tokenizers`` library, by default in the folder ``TOKENIZER_DIR``.
     """
     path = Path(tokenizer_path or Path(os.environ["TOKENIZER_DIR"]) / TOKENIZER_FILE)
@@ -166,16 +166,13 @@ def pack_documents(
         while rows := list(islice(pieces, _BATCH_PIECES)):
             yield pa.record_batch([list(column) for column in zip(*rows)], schema=schema)
 
-    turn = F.xxhash64(F.lit(seed), document_key())
+    token_ids = _encoder(docs.sparkSession, definition, end_id, id_type)
     return (
-        docs.select(
-            F.pmod(turn, F.lit(lanes)).alias("lane"),
-            turn.alias("turn"),
-            F.col("doc_id").cast("long"),
-            _token_ids(docs.sparkSession, definition, end_id, id_type).alias("ids"),
-        )
+        with_draws(docs.select(F.col("doc_id").cast("long"), "text"), seed)
+        .select("draw", "record.doc_id", token_ids("record.text").alias("ids"))
+        .withColumn("lane", F.pmod("draw", F.lit(lanes)))
         .repartition("lane")
-        .sortWithinPartitions("lane", "turn", "doc_id")
+        .sortWithinPartitions("lane", "draw", "doc_id")
         .mapInArrow(pack_lanes, _PIECES)
     )
 
@@ -199,8 +196,10 @@ def assemble_sequences(pieces: DataFrame, window: int = WINDOW, pad_id: int = 0)
     return by_sequence.applyInArrow(assemble, schema)
 
 
-def _token_ids(spark: SparkSession, definition: str, end_id: int, id_type: np.dtype) -> Column:
-    """The bytes of each text's ids and the end id."""
+def _encoder(
+    spark: SparkSession, definition: str, end_id: int, id_type: np.dtype
+) -> Callable[[str], Column]:
+    """A function from a column of texts to the bytes of their ids and the end id."""
     # A worker keeps its copy of a broadcast value between tasks, and so the words it has encoded.
     shared = spark.sparkContext.broadcast({"definition": definition})
 
@@ -215,7 +214,7 @@ def _token_ids(spark: SparkSession, definition: str, end_id: int, id_type: np.dt
             parts.append(as_binary(ended, offsets_of(counts + 1)))
         return pa.concat_arrays(parts).cast(pa.binary())
 
-    return F.arrow_udf(token_ids, "binary")("text")
+    return F.arrow_udf(token_ids, "binary")
 
 
 def _arrivals(batches: Iterator[pa.RecordBatch], id_type: np.dtype) -> Iterator[tuple[int, Piece]]:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plaudit.execution import value_bytes
-from plaudit.llm.steps import document_key
+from plaudit.llm.steps import with_draws
 from plaudit.storage.folders import Folder
 from plaudit.storage.versions import new_version
 from plaudit.storage.workspace import materialize, scratch_scope
@@ -36,21 +36,17 @@ def shuffle_into_shards(
 ) -> DataFrame:
     """Add each row's ``shard`` and its ``slot`` there, which counts from 0 without gaps.
 
-    Shards differ by at most one row. Every row is placed, whatever it holds or lacks. Copies of a
-    text scatter like any other rows; only rows that also share their id share a bucket. The order
-    depends on the rows and the arguments alone. A bucket holds about ``bucket_bytes``.
+    Shards differ by at most one row. Every row is placed, whatever it holds or lacks, and copies
+    scatter like any other rows. With unique ids the order depends on the rows and the arguments
+    alone. A bucket holds about ``bucket_bytes``.
     """
     if shards < 1:
         raise ValueError(f"shards must be at least 1, not {shards}")
     docs = docs.drop("shard", "slot")
-    record = F.struct("*")
-    rows, size = docs.agg(F.count("*"), F.sum(value_bytes(record, docs.schema))).first()
+    rows, size = docs.agg(F.count("*"), F.sum(value_bytes(F.struct("*"), docs.schema))).first()
     buckets = max(math.ceil((size or 0) / bucket_bytes), shards)
 
-    draw = F.xxhash64(F.lit(seed), document_key())
-    scattered = docs.select(
-        F.pmod(draw, F.lit(buckets)).alias("bucket"), draw.alias("draw"), record.alias("record")
-    )
+    scattered = with_draws(docs, seed).withColumn("bucket", F.pmod("draw", F.lit(buckets)))
     # This window has one short row per bucket.
     earlier = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     counts = scattered.groupBy("bucket").count()

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plaudit.execution import settings
+from plaudit.operators.skew import hot_hashes
 from plaudit.storage.workspace import materialize, scratch_folder, scratch_scope
 
 DOCUMENT_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
@@ -42,6 +43,22 @@ def ascii_lower(text: Column) -> Column:
     )
 
 
+def with_draws(docs: DataFrame, seed: int) -> DataFrame:
+    """Each row as a ``record``, with a uniform ``draw`` that a retried task repeats.
+
+    The draw is a seeded hash of the document. The rows of an id so common that they could flood a
+    task are also told apart by a serial number, which is pinned by writing them down.
+    """
+    draw = F.xxhash64(F.lit(seed), document_key())
+    records = docs.select(F.struct("*").alias("record"), draw.alias("draw"))
+    if not (hot := hot_hashes(docs, "doc_id")):
+        return records
+    is_hot = F.xxhash64("record.doc_id").isin(hot)
+    numbered = F.xxhash64("draw", F.monotonically_increasing_id())
+    crowd = materialize(records.where(is_hot).withColumn("draw", numbered))
+    return records.where(~is_hot).union(crowd)
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {column.lower() for column in rows.columns}

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from plaudit.llm.queries import shard_documents
 from plaudit.llm.sharding import fisher_yates, shuffle_into_shards, write_shards
+from plaudit.llm.steps import with_draws
 from plaudit.storage.folders import Folder
 from tests.llm.support import assert_rows, frame, odd_documents
 
@@ -39,6 +40,14 @@ def test_copies_are_mixed_by_the_seed_and_not_by_the_partitioning(spark):
     assert in_order(shuffle_into_shards(docs, seed=1, bucket_bytes=4000).collect()) != order
 
 
+def test_a_flood_of_one_repeated_row_is_scattered(spark):
+    documents = [(7, "again")] * 500 + [(None, None)] * 300 + [(8, "once")]
+    docs = frame(spark, documents)
+    assert with_draws(docs, seed=0).select("draw").distinct().count() == len(documents)
+    assert_rows(placed := shuffle_into_shards(docs), ["doc_id", "text"], documents)
+    assert_even_and_gapless(placed.collect(), 8)
+
+
 def test_odd_rows_are_written_and_read_back(spark, tmp_path):
     docs = frame(spark, odd_documents()).withColumn("shard", F.lit("stale"))
     written = write_shards(docs, Folder(spark, str(tmp_path)), shards=3)
