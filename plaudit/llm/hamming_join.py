@@ -20,10 +20,12 @@ from plaudit.llm.steps import self_contained
 from plaudit.operators.skew import SaltedJoin
 from plaudit.storage.workspace import materialize
 
-KEPT_CLASSES = 3
 CELL_CAPACITY = 32
 
 _LOW_BITS = 0x5555555555555555
+# The chance that two random fingerprints lie on the same side of a wall.
+_SAME_SIDE = 5 / 8
+_KEPT_CLASSES = range(3, 9)
 
 
 def embedding(fingerprint: Column) -> Column:
@@ -45,26 +47,32 @@ def grid_walls(max_distance: int, kept_classes: int) -> list[int]:
     return [reduce(or_, kept) for kept in combinations(classes, kept_classes)]
 
 
+def classes_to_keep(points: int, max_distance: int, cell_capacity: int) -> int:
+    """The fewest classes per grid that leave the cells of unrelated points well below capacity."""
+    for kept in _KEPT_CLASSES:
+        if points * _SAME_SIDE ** (64 * kept / (kept + max_distance)) <= cell_capacity / 8:
+            break
+    return kept
+
+
 @self_contained
 def hamming_links(
-    prints: DataFrame,
-    max_distance: int,
-    kept_classes: int = KEPT_CLASSES,
-    cell_capacity: int = CELL_CAPACITY,
+    prints: DataFrame, max_distance: int, cell_capacity: int = CELL_CAPACITY
 ) -> DataFrame:
     """Verified links ``(a, b)`` that connect all values of ``fingerprint`` within the distance.
 
-    More ``kept_classes`` give more grids with finer cells, as a larger corpus needs. The members of
-    a cell with over ``cell_capacity`` fingerprints are not paired but linked through the values
-    around them, which is exact too and takes linear work however dense the cell is.
+    A larger corpus gets more grids with finer cells. The members of a cell that still has over
+    ``cell_capacity`` fingerprints are not paired but linked through the values around them, which
+    is exact too and takes linear work however dense the cell is.
     """
-    points = prints.select("fingerprint").distinct()
+    points = materialize(prints.select("fingerprint").distinct())
+    kept_classes = classes_to_keep(points.count(), max_distance, cell_capacity)
     point = embedding(F.col("fingerprint"))
     cells = [
         F.xxhash64(F.lit(grid), point.bitwiseAND(_long(walls)))
         for grid, walls in enumerate(grid_walls(max_distance, kept_classes))
     ]
-    members = materialize(points).select("fingerprint", F.explode(F.array(*cells)).alias("cell"))
+    members = points.select("fingerprint", F.explode(F.array(*cells)).alias("cell"))
     sizes = members.groupBy("cell").agg(F.count("*").alias("size")).where(F.col("size") > 1)
     sharing = materialize(SaltedJoin(members, "cell", ["fingerprint"]).join(sizes, "inner"))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from plaudit.execution import small_frame
 from plaudit.llm.components import connected_components
-from plaudit.llm.hamming_join import differing_bits, embedding, hamming_links
+from plaudit.llm.hamming_join import classes_to_keep, differing_bits, embedding, hamming_links
 from plaudit.llm.queries import group_near_duplicates
 from plaudit.llm.simhash import drop_near_duplicates, with_near_duplicates
 from tests.llm.support import ascii_lower, assert_rows, frame, odd_documents, prose
@@ -80,6 +80,10 @@ def test_no_link_is_lost_in_small_or_crowded_cells(spark, reach, capacity):
     assert groups_of(links) == groups_of(expected)
 
 
+def test_cells_get_finer_as_the_corpus_grows():
+    assert [classes_to_keep(10**power, 2, 32) for power in (3, 8, 9, 10, 11)] == [3, 3, 4, 6, 8]
+
+
 def test_components_of_a_long_chain_a_star_and_odd_links(spark):
     chain = [(node, node + 1) for node in range(150)]
     star = [(1000, leaf) for leaf in range(1001, 1300)]
