@@ -11,9 +11,9 @@ from plaudit.execution import spread
 from plaudit.llm.decontamination import drop_contaminated
 from plaudit.llm.line_dedup import drop_repeated_lines
 from plaudit.llm.packing import pack_documents
-from plaudit.llm.queries import fit_quality
+from plaudit.llm.quality import QualityClassifier
 from plaudit.llm.simhash import drop_near_duplicates
-from plaudit.llm.tables import read_table
+from plaudit.llm.tables import read_table, training_labels
 from plaudit.storage.workspace import materialize, scratch_folder, scratch_scope
 
 
@@ -22,7 +22,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Null text is judged as empty text, and repeated rows alike. Without labels everything stays.
     """
-    return fit_quality(spark, docs, sf_dir).keep_good(spread(docs))
+    return QualityClassifier.fit(docs, training_labels(spark, sf_dir)).keep_good(spread(docs))
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

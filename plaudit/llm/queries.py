@@ -17,7 +17,7 @@ from plaudit.llm.sharding import write_shards
 from plaudit.llm.simhash import with_near_duplicates
 from plaudit.llm.steps import text_or_empty
 from plaudit.llm.substring_dedup import remove_repeated_substrings
-from plaudit.llm.tables import read_table
+from plaudit.llm.tables import is_held_out, read_table, training_labels
 from plaudit.llm.url_filter import ALLOW, BLOCK, judge_pages, rule_table
 from plaudit.storage.workspace import output_folder, scratch_folder
 
@@ -31,20 +31,10 @@ URL_RULES = (
 QUERY_EVERY = 100
 
 
-def is_held_out() -> Column:
-    """Whether a ``doc_id`` is in the quarter whose labels are kept for testing. Null is not."""
-    return F.crc32(F.col("doc_id").cast("string")).bitwiseAND(3).eqNullSafe(2)
-
-
-def fit_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> QualityClassifier:
-    """The classifier learned from those of the documents whose labels are not held out."""
-    return QualityClassifier.fit(docs, read_table(spark, data_dir, "labels").where(~is_held_out()))
-
-
 def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality, and mark those whose labels the classifier never saw."""
     docs = read_table(spark, data_dir, "documents")
-    scored = fit_quality(spark, docs, data_dir).transform(spread(docs))
+    scored = QualityClassifier.fit(docs, training_labels(spark, data_dir)).transform(spread(docs))
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 

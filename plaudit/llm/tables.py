@@ -1,6 +1,7 @@
 """The corpus tables. Table ``name`` is the file or folder ``<data_dir>/<name>.parquet``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plaudit.sources.tables import table_path
 
@@ -16,3 +17,13 @@ SCHEMAS = {
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with the columns of its files, which include at least those of ``SCHEMAS``."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def is_held_out() -> Column:
+    """Whether a ``doc_id`` is in the quarter whose labels are kept for testing. Null is not."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that a classifier may learn from."""
+    return read_table(spark, data_dir, "labels").where(~is_held_out())
