@@ -32,11 +32,11 @@ class StableHashes:
         cls, dimensions: int, tables: int, lines: int, width: float, probes: int, seed: int
     ) -> "StableHashes":
         chance = np.random.default_rng(seed)
-        directions = chance.normal(size=(tables, lines, dimensions)) / width
+        directions = _directions(tables * lines, dimensions, chance).reshape(tables, lines, -1)
         weights = chance.integers(-(2**63), 2**63, (tables, lines))
         # Whole shifts make the buckets of different tables differ.
         shifts = chance.random((tables, lines)) + chance.integers(1, 1000, (tables, lines))
-        return cls(directions, shifts, weights, probes)
+        return cls(directions / width, shifts, weights, probes)
 
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
         """Each vector's bucket in each table."""
@@ -99,3 +99,11 @@ def tune(
             options.append((cost, replace(hashes, probes=probes)))
         if options:
             return min(options, key=lambda option: option[0])[1]
+
+
+def _directions(lines: int, dimensions: int, chance: np.random.Generator) -> np.ndarray:
+    """Gaussian vectors, made orthogonal as far as the space allows so that no two tell the same."""
+    drawn = chance.normal(size=(lines, dimensions))
+    blocks = np.split(drawn, range(dimensions, lines, dimensions))
+    units = np.concatenate([np.linalg.qr(block.T).Q.T for block in blocks])
+    return units * np.linalg.norm(drawn, axis=1, keepdims=True)
