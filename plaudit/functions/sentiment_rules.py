@@ -3,12 +3,13 @@
 The rules read a row that describes one word and its neighbours, through ``context``.
 """
 
+from collections.abc import Mapping
 from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from plaudit.functions.sentiment import NEGATION, VALENCE_TYPE, scaled
+from plaudit.functions.sentiment import LEXICON_TYPE, NEGATION, VALENCE_TYPE, scaled
 
 # The method's published idioms, each with the valence that replaces that of its words.
 IDIOMS = {
@@ -22,8 +23,7 @@ IDIOMS = {
 }
 
 # Its two-word dampeners, and what they add to a valence.
-DAMPENERS = ("just enough", "kind of", "sort of")
-DAMPENING = Decimal("-0.293")
+DAMPENERS = dict.fromkeys(("just enough", "kind of", "sort of"), Decimal("-0.293"))
 
 # Before these words "never" stresses instead of negating, by a factor that falls with distance.
 DEGREE_WORDS = ("so", "this")
@@ -31,6 +31,7 @@ STRESS = {2: Decimal("1.5"), 3: Decimal("1.25")}
 
 # Where an idiom may lie, as offsets of its first and last word, in order of precedence.
 _IDIOM_SPANS = ((0, 2), (0, 1), (-1, 0), (-2, 0), (-2, -1), (-3, -1), (-3, -2))
+_DAMPENER_SPANS = ((-2, -1), (-3, -2))
 
 
 def context_name(field: str, offset: int) -> str:
@@ -65,6 +66,11 @@ class FullRules(CoreRules):
 
     offsets = range(-3, 3)
 
+    def __init__(
+        self, idioms: Mapping[str, Decimal] = IDIOMS, dampeners: Mapping[str, Decimal] = DAMPENERS
+    ):
+        self._idioms, self._dampeners = idioms, dampeners
+
     def factor(self, distance: int) -> Column:
         if distance not in STRESS:
             return super().factor(distance)
@@ -74,21 +80,27 @@ class FullRules(CoreRules):
         return F.when(stressed, STRESS[distance]).otherwise(super().factor(distance))
 
     def finish(self, valence: Column) -> Column:
-        idioms = F.map_from_arrays(F.lit(list(IDIOMS)), F.lit(list(IDIOMS.values())))
-        # Seven separate lookups would make the generated code too long for the JVM to compile.
-        phrases = F.array(*(_phrase(*span) for span in _IDIOM_SPANS))
-        idiom = idioms[F.get(F.filter(phrases, lambda phrase: phrase.isin(*IDIOMS)), 0)]
-        dampened = _phrase(-2, -1).isin(*DAMPENERS) | _phrase(-3, -2).isin(*DAMPENERS)
+        idiom = _first_listed(self._idioms, _IDIOM_SPANS)
+        dampening = _first_listed(self._dampeners, _DAMPENER_SPANS)
         in_reach = context("word", -3).isNotNull() & context("valence", -3).isNull()
 
         valence = F.coalesce(F.when(in_reach, idiom), valence)
-        valence += F.when(in_reach & dampened, DAMPENING).otherwise(Decimal(0))
+        valence += F.zeroifnull(F.when(in_reach, dampening))
         valence = scaled(valence, F.when(_follows_least(), NEGATION))
 
         is_modifier = context("booster", 0).isNotNull() | (_phrase(0, 1) == "kind of")
         return F.when(context("valence", 0).isNotNull() & ~is_modifier, valence.cast(VALENCE_TYPE))
 
 
+def _first_listed(values: Mapping[str, Decimal], spans: tuple[tuple[int, int], ...]) -> Column:
+    """The value of the first of the spans that holds a listed phrase, or null."""
+    listed = F.lit(list(values)).cast("array<string>")
+    table = F.map_from_arrays(listed, F.lit(list(values.values())).cast(f"array<{LEXICON_TYPE}>"))
+    # Separate lookups would make the generated code too long for the JVM to compile.
+    phrases = F.array(*(_phrase(*span) for span in spans))
+    return table[F.get(F.filter(phrases, lambda phrase: phrase.isin(list(values))), 0)]
+
+
 def _is_degree(offset: int) -> Column:
     return context("word", offset).isin(*DEGREE_WORDS)
 

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from plaudit.execution import is_small
 from plaudit.functions import sentiment, tagging
-from plaudit.functions.sentiment_rules import CoreRules, context, context_name
+from plaudit.functions.sentiment_rules import CoreRules, FullRules, context, context_name
 from plaudit.functions.text import clean_tokens, drop_empty
 from plaudit.operators.skew import SaltedJoin
 from plaudit.storage.workspace import materialize
 
 FEATURES = ("num", *sentiment.SCORES, *tagging.WORD_CLASSES)
+MAX_PHRASES = 10_000
 
 _ROLES = ("valence", "booster", "negator")
 
@@ -69,6 +70,22 @@ def measure_texts(
     return places.where(needed).groupBy(*keys, "num").agg(*totals)
 
 
+def phrase_rules(phrases: DataFrame) -> FullRules:
+    """The full rules with the idioms and dampeners of a ``(phrase, valence, booster)`` table.
+
+    The rules see idioms of two or three words and dampeners of two. The list becomes part of the
+    plan, so one of more than ``MAX_PHRASES`` rows is refused.
+    """
+    values = (F.col(name).cast(sentiment.LEXICON_TYPE) for name in ("valence", "booster"))
+    rows = phrases.dropna(subset="phrase").select("phrase", *values).take(MAX_PHRASES + 1)
+    if len(rows) > MAX_PHRASES:
+        raise ValueError(f"A phrase list may have {MAX_PHRASES} rows at most")
+    return FullRules(
+        {phrase: valence for phrase, valence, _ in rows if valence is not None},
+        {phrase: booster for phrase, _, booster in rows if booster is not None},
+    )
+
+
 class WordTable:
     """A table with one row per ``word``, in which a corpus's words are looked up."""
 

@@ -4,10 +4,11 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plaudit.execution import spread
 from plaudit.functions import text
 from plaudit.functions.sentiment_rules import CoreRules, FullRules
 from plaudit.models.trainers import MAX_CATEGORIES, category_indexer
-from plaudit.operators.linguistics import FEATURES, SentimentScorer, measure_texts
+from plaudit.operators.linguistics import FEATURES, SentimentScorer, measure_texts, phrase_rules
 from plaudit.plans import common
 from plaudit.plans.common import read_reviews
 from plaudit.sources.tables import read_table
@@ -56,6 +57,17 @@ def sentiment_scores_full_rules(spark: SparkSession, data_dir: str) -> DataFrame
     return _scores(spark, data_dir, FullRules())
 
 
+def score_colloquial_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the sentiment of the phone app's reviews, with the site's own idioms and dampeners.
+
+    They come from the table ``sentiment_phrases`` and act as those of the full rules do.
+    """
+    rules = phrase_rules(read_table(spark, data_dir, "sentiment_phrases"))
+    scorer = SentimentScorer(read_table(spark, data_dir, "sentiment_lexicon"), rules)
+    posts = spread(read_table(spark, data_dir, "colloquial_reviews")).select("post_id", "text")
+    return measure_texts(posts, [scorer], "text").drop("num")
+
+
 def sentiment_features(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:

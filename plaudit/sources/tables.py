@@ -32,6 +32,8 @@ SCHEMAS = {
     "sentiment_lexicon": "word string, valence double, booster double, negator boolean",
     "tag_lexicon": "word string, tag string",
     "stop_words": "word string",
+    "colloquial_reviews": _REVIEW.replace("review_id string", "post_id bigint"),
+    "sentiment_phrases": "phrase string, valence double, booster double",
 }
 
 # The review columns that the models take, and the types that each may have.

@@ -140,6 +140,8 @@ def write(folder: Path) -> str:
         "sentiment_lexicon": SENTIMENT_LEXICON,
         "tag_lexicon": [{"word": word, "tag": tag} for word, tag in TAGS.items()],
         "stop_words": [{"word": word} for word in STOP_WORDS],
+        "colloquial_reviews": [{"post_id": at, "text": text} for at, text in enumerate(ODD_TEXTS)],
+        "sentiment_phrases": [{"phrase": "not bad", "valence": 1.0}, {"phrase": "can't"}],
     }
     for name, rows in tables.items():
         write_table(folder, name, rows)
