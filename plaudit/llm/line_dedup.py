@@ -32,6 +32,7 @@ MIN_LENGTH = 10
 BATCHES = 4
 FANOUT = 3
 
+_RUN_SCHEMA = f"line_hash binary, owner {DOCUMENT_TYPE}"
 _WHITE_SPACE = " \t\n\v\f\r"
 
 
@@ -49,7 +50,7 @@ class Run:
         spark = self.folder.spark
         with _table_name(spark) as name:
             spark.sql(
-                f"CREATE TABLE {name} (line_hash binary, owner {DOCUMENT_TYPE}) USING parquet "
+                f"CREATE TABLE {name} ({_RUN_SCHEMA}) USING parquet "
                 f"CLUSTERED BY (line_hash) SORTED BY (line_hash) INTO {self.buckets} BUCKETS "
                 "LOCATION {path}",
                 path=self.folder.path,
@@ -118,8 +119,10 @@ class LineIndex:
             batches = sum(run.batches for run in merged)
             if batches < self._fanout ** (level + 1):
                 break
-        buckets = runs[0].buckets
-        entries = reduce(DataFrame.union, map(Run.read, merged)).repartition(buckets, "line_hash")
+        # Read as one plain table: a union of bucketed ones would keep their files apart.
+        paths, buckets = [run.folder.path for run in merged], runs[0].buckets
+        reader = self._folder.spark.read.schema(_RUN_SCHEMA)
+        entries = reader.parquet(*paths).repartition(buckets, "line_hash")
         self._write(entries.distinct(), runs[0].last_batch, level, batches, buckets)
 
     def _write(self, entries: DataFrame, batch: int, level: int, batches: int, buckets: int) -> Run:

@@ -56,6 +56,7 @@ def test_an_index_is_compacted_reopened_and_survives_a_stop(spark, tmp_path):
 
     runs = index().runs()
     assert [(run.level, run.batches) for run in runs] == [(1, 2), (2, 4)]
+    assert all(len(run.read().inputFiles()) <= run.buckets for run in runs)
     for file in tmp_path.glob("*/*.parquet"):
         hashes = pq.read_table(file)["line_hash"].to_pylist()
         assert hashes == sorted(set(hashes))
