@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from plaudit.execution import cached, is_small
 
 _MIN_WAYS = 32
+_ONE_MERGE_WAYS = 256
 # The most items that Spark's frequent-items sketch can track.
 _SKETCH_LIMIT = 1_000_000
 
@@ -24,7 +25,7 @@ def salt(columns: Sequence[str], ways: Column | int) -> Column:
 
 
 def hot_hashes(rows: DataFrame, key: Column | str, min_rows: int = 0) -> list[int]:
-    """The ``xxhash64`` of each key that holds more than ``1 / salt_ways`` of the rows.
+    """The ``xxhash64`` of each key that holds more than about ``1 / salt_ways`` of the rows.
 
     It takes one pass and no shuffle of rows. Null is a key like any other, and a key with fewer
     rows than ``min_rows``, or than there are salts, is never hot.
@@ -32,10 +33,18 @@ def hot_hashes(rows: DataFrame, key: Column | str, min_rows: int = 0) -> list[in
     ways = salt_ways(rows)
     tracked = min(16 * ways, _SKETCH_LIMIT)
     sizes = F.lit(min(ways, tracked)), F.lit(tracked)
-    total, top = rows.agg(
-        F.count("*"), F.call_function("approx_top_k", F.xxhash64(key), *sizes)
-    ).first()
-    return [item for item, count in top if count > max(total / ways, ways, min_rows)]
+    sketch = F.call_function("approx_top_k", F.xxhash64(key), *sizes)
+    # Sketches grow with the width, so a wide session merges them in many groups of tasks.
+    groups = [F.spark_partition_id() % ways] if ways > _ONE_MERGE_WAYS else []
+    merged = rows.groupBy(*groups).agg(F.count("*").alias("rows"), sketch.alias("top"))
+    notable = F.filter("top", lambda entry: entry["count"] > F.col("rows") / (2 * ways))
+    # The entry without an item counts all rows.
+    whole = F.struct(F.lit(None).cast("long").alias("item"), F.col("rows").alias("count"))
+    entries = merged.select(F.inline(F.concat(notable, F.array(whole))))
+    sums = entries.groupBy("item").agg(F.sum("count").alias("count"))
+    counts = dict(sums.orderBy(F.desc("count")).take(ways + 1))
+    least = max(counts.pop(None, 0) / ways, ways, min_rows)
+    return [item for item, count in counts.items() if count > least]
 
 
 class SaltedJoin:
