@@ -47,20 +47,20 @@ def address(url: Column) -> Column:
     return F.concat(F.nullif(host, F.lit("")), path, F.lit("?"), F.array_join(parameters, "&"))
 
 
-def resolve(base: Column, reference: Column) -> Column:
-    """The absolute URL that a reference means on the page at ``base``."""
+def resolve(base: Column, href: Column) -> Column:
+    """The absolute URL that an ``href`` means on the page at ``base``."""
     scheme = F.regexp_extract(base, r"\A[^:/?#]*:", 0)
     origin = F.regexp_extract(base, r"\A[^/?#]*//[^/?#]*", 0)
     folder = F.regexp_extract(url_path(base), r"(?s)\A/(.*/)", 1)
     prefix = (
-        F.when(reference.rlike(r"\A[A-Za-z][A-Za-z0-9+.-]*:"), "")
-        .when(reference.startswith("//"), scheme)
-        .when(reference.startswith("/"), origin)
-        .when(reference.startswith("?"), F.concat(origin, url_path(base)))
-        .when(reference.startswith("#"), F.substring_index(base, "#", 1))
+        F.when(href.rlike(r"\A[A-Za-z][A-Za-z0-9+.-]*:"), "")
+        .when(href.startswith("//"), scheme)
+        .when(href.startswith("/"), origin)
+        .when(href.startswith("?"), F.concat(origin, url_path(base)))
+        .when(href.startswith("#"), F.substring_index(base, "#", 1))
         .otherwise(F.concat(origin, F.lit("/"), folder))
     )
-    return bind(F.concat(prefix, reference), _without_dot_segments)
+    return bind(F.concat(prefix, href), _without_dot_segments)
 
 
 def declared_links(pages: DataFrame) -> DataFrame:
@@ -70,9 +70,9 @@ def declared_links(pages: DataFrame) -> DataFrame:
         return F.regexp_extract(F.regexp_extract("html", tag, 0), attribute, 1)
 
     targets = target(_CANONICAL_TAG, _CANONICAL_TARGET), target(_REFRESH_TAG, _REFRESH_TARGET)
-    found = pages.select("url", F.explode(F.array_remove(F.array(*targets), "")).alias("reference"))
-    reference = F.replace("reference", F.lit("&amp;"), F.lit("&"))
-    return found.select("url", resolve(F.col("url"), reference)).toDF("source", "target")
+    found = pages.select("url", F.explode(F.array_remove(F.array(*targets), "")).alias("href"))
+    href = F.replace("href", F.lit("&amp;"), F.lit("&"))
+    return found.select("url", resolve(F.col("url"), href)).toDF("source", "target")
 
 
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:

@@ -80,13 +80,13 @@ def test_blocks_reach_aliases_unless_a_rule_allows_one(spark, monkeypatch):
     assert_rows(judged, ["url", "html", "rule", "verdict", "alias_rule"], cases)
 
 
-def test_references_resolve_as_in_a_browser(spark):
+def test_links_resolve_as_in_a_browser(spark):
     bases = ["https://a.test/b/c/d?q=1#f", "http://a.test"]
-    references = ["e", "./e", "../e", "../../../e/", "/e/../f?x=../y", "//o.test/e", "?p=2", "#g"]
-    pairs = [(base, each) for base in bases for each in [*references, "http://o.test/"]]
-    table = small_frame(spark, pairs, "base string, reference string")
-    for base, reference, found in table.select("*", resolve(*map(F.col, table.columns))).collect():
-        assert found == urljoin(base, reference)
+    hrefs = ["e", "./e", "../e", "../../../e/", "/e/../f?x=../y", "//o.test/e", "?p=2", "#g"]
+    pairs = [(base, each) for base in bases for each in [*hrefs, "http://o.test/"]]
+    table = small_frame(spark, pairs, "base string, href string")
+    for base, href, found in table.select("*", resolve(*map(F.col, table.columns))).collect():
+        assert found == urljoin(base, href)
 
 
 def test_no_pages_and_no_rules(spark):
