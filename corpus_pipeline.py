@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage takes the session, the documents that the stage before it kept, and the folder of input
-tables. All but the last return the columns they were given, and none minds an empty table.
+tables. All but the last return the columns they were given, and none minds an empty table. Texts of
+any length are read whole. Further columns are carried along whatever their names, and a null in any
+column is kept as it is.
 """
 
 from pyspark.sql import DataFrame, SparkSession

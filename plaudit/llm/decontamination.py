@@ -37,7 +37,8 @@ def with_contamination(
     A word is hit if it lies in an occurrence of a window; a window's words may be ``slop`` places
     off. ``items`` has the ids of the items concerned as sorted strings. An item with a null id hits
     words but is not listed. Null text has no words. A stored ``index`` of the same documents spares
-    building one.
+    building one. Texts are read whole, and repeated rows get the same result. An empty table stays
+    empty, and other columns pass through unless a result takes their name.
     """
 
     def columns(found: Column) -> dict[str, Column]:

@@ -143,6 +143,8 @@ def drop_repeated_lines(
     that leaves ``min_length`` code points. They stay, however often, in the smallest ``doc_id``
     that has them; a null id is the smallest. A null or empty text is one empty line and is kept as
     it is. The documents pass through a new ``LineIndex`` in ``batches`` ranges of rising ids.
+    Repeated rows are one document, and of different texts under one id a hash picks the first. An
+    empty table stays empty, and other columns pass through unless a result takes their name.
     """
     return _without(docs, _repeats_in_new_index(docs, min_length, batches, fanout))
 

@@ -143,6 +143,7 @@ def pack_documents(
     Null and empty texts are the end id alone. Every row is packed, repeated or without an id, and
     other columns are ignored. With unique ids the result does not depend on the partitioning. The
     tokenizer is a file of the ``tokenizers`` library, by default in the folder ``TOKENIZER_DIR``.
+    An empty table gives no pieces.
     """
     path = Path(tokenizer_path or Path(os.environ["TOKENIZER_DIR"]) / TOKENIZER_FILE)
     definition = path.read_text(encoding="utf-8")

@@ -67,7 +67,8 @@ class QualityClassifier:
         """Add each row's ``score``, ``predicted`` and the ``attention`` weights of its passages.
 
         ``predicted`` is 1 from ``threshold`` on. Null text scores as empty text, which is one empty
-        passage, and a text of any length is read whole.
+        passage, and a text of any length is read whole. Repeated rows score alike. An empty table
+        stays empty, and other columns pass through unless a result takes their name.
         """
         network = self.network
 

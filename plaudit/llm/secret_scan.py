@@ -41,7 +41,9 @@ def with_secret_spans(
 
     Positions count code points from 0, and the end is exclusive. Spans of one kind never overlap.
     The kinds are those of ``PATTERNS``, which always stay, and ``random`` for the tokens that pass
-    the tests (see ``unrefuted``). A null or empty text has no spans.
+    the tests (see ``unrefuted``). A null or empty text has no spans. Texts are read whole, and
+    repeated rows get the same spans. An empty table stays empty, and other columns pass through
+    unless a result takes their name.
     """
     if min_token_length < 2:
         raise ValueError(f"The tests need tokens of two symbols or more, not {min_token_length}")

@@ -38,7 +38,8 @@ def shuffle_into_shards(
 
     Shards differ by at most one row. Every row is placed, whatever it holds or lacks, and copies
     scatter like any other rows. With unique ids the order depends on the rows and the arguments
-    alone. A bucket holds about ``bucket_bytes``.
+    alone. A bucket holds about ``bucket_bytes``. An empty table stays empty, and other columns pass
+    through unless a result takes their name.
     """
     if shards < 1:
         raise ValueError(f"shards must be at least 1, not {shards}")

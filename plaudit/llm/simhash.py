@@ -49,7 +49,8 @@ def with_near_duplicates(
 
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits; null and
     blank texts all have the same one. Documents without an id link like any other, and a component
-    in which none has an id gets null.
+    in which none has an id gets null. Texts are read whole, and repeated rows get the same result.
+    An empty table stays empty, and other columns pass through unless a result takes their name.
     """
     groups = _groups(docs, shingle_words, max_distance)
     names = "fingerprint", "component_id"

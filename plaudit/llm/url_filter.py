@@ -94,7 +94,8 @@ def judge_pages(
     has ``source`` and ``target``. They need not be pages themselves.
 
     A URL that is null or has no host is allowed and is nobody's alias. A rule's null path is empty,
-    and rules without a host or a known verdict are ignored.
+    and rules without a host or a known verdict are ignored. Repeated rows get the same verdict. An
+    empty table stays empty, and other columns pass through unless a result takes their name.
     """
     verdicts = _verdicts(pages.select("url", "html"), rules, redirects)
     key, found = unused_name(pages, "_url"), unused_name(pages, "_found")
