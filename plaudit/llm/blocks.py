@@ -18,11 +18,16 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
 
 
+def run_bounds(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins, and where the last one ends."""
+    changes = np.empty(len(values) + 1, bool)
+    changes[0] = changes[-1] = True
+    np.not_equal(values[1:], values[:-1], out=changes[1:-1])
+    return changes.nonzero()[0]
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
-    """Where each run of equal values begins."""
-    changes = np.ones(len(values), bool)
-    changes[1:] = values[1:] != values[:-1]
-    return np.flatnonzero(changes)
+    return run_bounds(values)[:-1]
 
 
 def size_blocks(sizes: np.ndarray, limit: int) -> Iterator[slice]:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plaudit.llm.anchors import cut_pieces
-from plaudit.llm.blocks import offsets_of, run_starts, size_blocks, text_bytes, text_sizes
+from plaudit.llm.blocks import offsets_of, run_bounds, size_blocks, text_bytes, text_sizes
 from plaudit.llm.steps import document_key, self_contained, text_or_empty, with_findings
 from plaudit.llm.suffix_array import permuted_common_prefixes, suffix_array
 from plaudit.operators.skew import SaltedJoin
@@ -37,6 +37,8 @@ def remove_repeated_substrings(
     A byte goes if it lies in ``window`` bytes that also start anywhere else, in any row including
     its own. No occurrence is spared, so a repeated row loses all its windows. Spans are maximal and
     their ends exclusive; they may cut a character. Null text is empty, and short texts stay whole.
+    Long texts are read whole. An empty table stays empty, and other columns pass through unless a
+    result takes their name.
     """
     content = text_or_empty().cast("binary")
     texts = docs.select(
@@ -78,15 +80,15 @@ def repeats_in_shard(pieces: pa.RecordBatch, window: int) -> pa.RecordBatch:
     # Neighbouring pieces get different marks, so that no run of windows spans two.
     marks = np.arange(1, len(sizes) + 1, dtype=np.int32).repeat(sizes)
     marks *= is_repeated & (weights > 0)
-    runs = run_starts(marks)
-    is_marked = marks[runs] > 0
-    firsts, stops = runs[is_marked], np.append(runs[1:], len(data))[is_marked]
+    runs = run_bounds(marks)
+    is_marked = marks[runs[:-1]] > 0
+    firsts, stops = runs[:-1][is_marked], runs[1:][is_marked]
     owners = marks[firsts] - 1
     bounds = np.array([firsts, stops + window - 1]) - offsets[owners]
     spans = pa.StructArray.from_arrays(list(bounds.astype(np.int32)), ["start", "end"])
-    lists = run_starts(owners)
-    by_piece = pa.ListArray.from_arrays(np.append(lists, len(spans)), spans)
-    return pa.record_batch({"digest": pieces["digest"].take(owners[lists]), "spans": by_piece})
+    lists = run_bounds(owners)
+    digests = pieces["digest"].take(owners[lists[:-1]])
+    return pa.record_batch({"digest": digests, "spans": pa.ListArray.from_arrays(lists, spans)})
 
 
 @self_contained
@@ -192,7 +194,7 @@ def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.
     unfinished = []
     for batch in batches:
         pieces = pa.concat_batches([*unfinished, batch])
-        bounds = np.append(run_starts(pieces["anchor"].to_numpy()), len(pieces))
+        bounds = run_bounds(pieces["anchor"].to_numpy())
         sizes = np.diff(offsets_of(text_sizes(pieces["content"]))[bounds])
         blocks = size_blocks(sizes, shard_bytes)
         shards = [pieces[bounds[block.start] : bounds[block.stop]] for block in blocks]

@@ -7,10 +7,11 @@ Longest-Common-Prefix Array" (2009).
 
 import numpy as np
 
-from plaudit.llm.blocks import offsets_of, ranges, run_starts
+from plaudit.llm.blocks import offsets_of, ranges, run_bounds
 
+# A slot that a scan has yet to fill has all bits set.
 _PENDING = -1
-_MIN_STRIDE = 256
+_MIN_STRIDE = 2048
 
 
 def suffix_array(data: np.ndarray) -> np.ndarray:
@@ -47,7 +48,9 @@ def _sort_suffixes(text: np.ndarray) -> np.ndarray:
     induction = _Induction(text, smaller)
 
     order = induction.sort(leftmost)
-    ranked = (np.cumsum(is_leftmost, dtype=np.int32) - 1)[order[is_leftmost[order]]]
+    numbers = np.empty(len(text), np.int32)
+    numbers[leftmost] = np.arange(len(leftmost))
+    ranked = numbers.take(order.compress(is_leftmost.take(order)))
     names = _name_substrings(text, leftmost, ranked)
     if names.max() + 1 < len(names):
         ranked = _sort_suffixes(names)
@@ -56,9 +59,8 @@ def _sort_suffixes(text: np.ndarray) -> np.ndarray:
 
 def _classify(text: np.ndarray) -> np.ndarray:
     """Whether each suffix is smaller than the next. The last counts as smaller."""
-    runs = run_starts(text)
-    rises = np.append(np.diff(text[runs]) > 0, True)
-    return rises.repeat(np.diff(runs, append=len(text)))
+    runs = run_bounds(text)
+    return np.append(np.diff(text.take(runs[:-1])) > 0, True).repeat(np.diff(runs))
 
 
 def _name_substrings(text: np.ndarray, leftmost: np.ndarray, ranked: np.ndarray) -> np.ndarray:
@@ -78,51 +80,55 @@ class _Induction:
     """Derives the order of all suffixes from that of the leftmost-smaller ones, in two scans."""
 
     def __init__(self, text: np.ndarray, smaller: np.ndarray):
-        sizes = np.bincount(text)
+        slot_counts = np.bincount(2 * text + smaller, minlength=2 * text.max() + 2)
+        sizes = slot_counts[::2] + slot_counts[1::2]
         ends = np.cumsum(sizes)
+        self._starts, self._starts_from_back = ends - sizes, len(text) - ends
+        self._larger_slots = np.tile(np.int32([_PENDING, 0]), len(sizes)).repeat(slot_counts)
         # Symbols of 16 bits or fewer are distributed by a radix sort.
         self._text = text.astype(np.min_scalar_type(len(sizes)))
-        self._starts, self._starts_from_back = ends - sizes, len(text) - ends
-        # Index -1, before the whole text, is of neither type.
-        self._larger, self._smaller = ~smaller, np.append(smaller[:-1], False)
-        larger_sizes = np.bincount(text[~smaller], minlength=len(sizes))
-        slot_counts = np.column_stack([larger_sizes, sizes - larger_sizes]).ravel()
-        self._larger_slots = np.tile([True, False], len(sizes)).repeat(slot_counts)
+        # The symbol before each suffix if it starts one of the given type, and otherwise 0.
+        self._before_if_larger = np.roll(self._text * ~smaller, 1)
+        self._before_if_smaller = np.roll(self._text * smaller, 1)
 
     def sort(self, leftmost: np.ndarray) -> np.ndarray:
-        order = self._larger_slots * np.int32(_PENDING)
-        self._append(order[::-1], self._starts_from_back.copy(), leftmost[::-1])
-        self._scan(order, self._starts.copy(), self._larger)
-        order[1:][~self._larger_slots[1:]] = _PENDING
-        self._scan(order[::-1], self._starts_from_back.copy(), self._smaller)
+        order, seeds = self._larger_slots.copy(), leftmost[::-1]
+        _distribute(order[::-1], self._starts_from_back.copy(), seeds, self._text.take(seeds))
+        order[0] = len(order) - 1
+        _scan(order, self._starts.copy(), self._before_if_larger)
+        order[1:] |= ~self._larger_slots[1:]
+        _scan(order[::-1], self._starts_from_back.copy(), self._before_if_smaller)
         return order
 
-    def _scan(self, order: np.ndarray, free: np.ndarray, wanted: np.ndarray) -> None:
-        """Visit the slots in turn, and place the suffix before each if it is of the wanted type.
-
-        All slots up to the next pending one are visited in one step.
-        """
-        at, stride = 0, _MIN_STRIDE
-        while at < len(order):
-            block = order[at : at + stride]
-            if block[stop := block.argmin()] == _PENDING:
-                block = block[:stop]
-            before = block.astype(np.intp) - 1
-            self._append(order, free, before[wanted[before]])
-            at, stride = at + len(block), 2 * len(block) + _MIN_STRIDE
-
-    def _append(self, order: np.ndarray, free: np.ndarray, suffixes: np.ndarray) -> None:
-        """Put suffixes, in the order given, into the next free slots of their symbols' buckets."""
-        if not len(suffixes):
-            return
-        symbols = self._text[suffixes]
-        by_symbol = symbols.argsort(kind="stable")
-        symbols = symbols[by_symbol]
-        firsts = run_starts(symbols)
-        buckets, counts = symbols[firsts], np.concatenate([firsts[1:], [len(symbols)]]) - firsts
-        slots = np.arange(len(symbols)) + (free[buckets] - firsts).repeat(counts)
-        order[slots] = suffixes[by_symbol]
-        free[buckets] += counts
+
+def _scan(order: np.ndarray, free: np.ndarray, before: np.ndarray) -> None:
+    """Visit the slots in turn, and place the suffix before each under its symbol in ``before``.
+
+    All slots up to the next pending one are visited in one step.
+    """
+    at, stride = 0, _MIN_STRIDE
+    while at < len(order):
+        block = order[at : at + stride]
+        if block[stop := block.argmin()] == _PENDING:
+            block = block[:stop]
+        _distribute(order, free, block - 1, before.take(block))
+        at, stride = at + len(block), 2 * len(block) + _MIN_STRIDE
+
+
+def _distribute(
+    order: np.ndarray, free: np.ndarray, suffixes: np.ndarray, symbols: np.ndarray
+) -> None:
+    """Put suffixes, in the order given, into the next free slots of their symbols other than 0."""
+    by_symbol = symbols.argsort(kind="stable")[len(symbols) - np.count_nonzero(symbols) :]
+    if len(by_symbol):
+        symbols = symbols.take(by_symbol)
+        bounds = run_bounds(symbols)
+        firsts = bounds[:-1]
+        buckets = symbols.take(firsts)
+        shifts = free.take(buckets) - firsts
+        slots = shifts.repeat(bounds[1:] - firsts) + np.arange(len(symbols))
+        order[slots] = suffixes.take(by_symbol)
+        free.put(buckets, shifts + bounds[1:])
 
 
 def _match_lengths(data: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
