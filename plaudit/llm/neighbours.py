@@ -30,6 +30,8 @@ TUNING_QUERIES = 128
 TUNING_VECTORS = 2048
 CELL_ROWS = 8192
 
+_BLOCK_ROWS = 512
+
 
 @self_contained
 def nearest_neighbours(
@@ -52,7 +54,7 @@ def nearest_neighbours(
 
     Rows without an id take no part, nor do vectors that are null, empty or zero, have a null or
     non-finite component, or are not of the most common length. A repeated id counts once, at its
-    least distance.
+    least distance. Other columns are ignored, and an empty table gives no rows.
     """
     queries, vectors = _usable(queries, vectors, k)
     asking = materialize(_sample(queries, tuning_queries, seed))
@@ -201,24 +203,40 @@ def _rerank(tile: pa.Table, k: int) -> pa.Table:
     owners = np.arange(len(ids)).repeat(bucket_lists.value_lengths())[np.argsort(buckets)]
     buckets = np.sort(buckets)
 
+    # This many of the nearest rows are sure to have k different ids.
+    shortlist = k + len(ids) - len(np.unique(ids))
     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
     query_ids, probe_lists = queries["vec_id"].to_numpy(), queries["buckets"].to_numpy()
     for query_id, query, probes in zip(query_ids, _matrix(queries["embedding"]), probe_lists):
         first, last = (np.searchsorted(buckets, probes, side) for side in ("left", "right"))
-        rows = np.unique(owners[ranges(first, last - first)])
-        if len(rows := rows[ids[rows] != query_id]):
-            scores = np.sqrt(np.square(vectors[rows] - query).sum(axis=1))
-            order = np.lexsort([ids[rows], scores])
+        is_met = np.zeros(len(ids), bool)
+        is_met[owners[ranges(first, last - first)]] = True
+        if len(rows := np.flatnonzero(is_met & (ids != query_id))):
+            scores = _distances(vectors, rows, query)
+            cut = min(shortlist, len(rows)) - 1
+            near = np.flatnonzero(scores <= np.partition(scores, cut)[cut])
+            order = near[np.lexsort([ids[rows[near]], scores[near]])]
             best = order[np.sort(np.unique(ids[rows[order]], return_index=True)[1])[:k]]
             found.append((np.full(len(best), query_id), ids[rows[best]], scores[best]))
     return pa.table([np.concatenate(part) for part in zip(*found)], ["query_id", "vec_id", "score"])
 
 
+def _distances(vectors: np.ndarray, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """The distances of some rows from a query, a cache-sized block at a time."""
+    squares = np.empty(len(rows))
+    for start in range(0, len(rows), _BLOCK_ROWS):
+        block = slice(start, start + _BLOCK_ROWS)
+        gaps = vectors.take(rows[block], axis=0)
+        gaps -= query
+        squares[block] = np.einsum("rd,rd->r", gaps, gaps)
+    return np.sqrt(squares)
+
+
 def _per_vector(buckets_of: Callable[[np.ndarray], np.ndarray]) -> Column:
     """All the buckets that a function gives for a row's ``embedding``, as one list."""
 
     def buckets(embeddings: pa.Array) -> pa.Array:
-        blocks = np.array_split(_matrix(embeddings), math.ceil(len(embeddings) / 1024))
+        blocks = np.array_split(_matrix(embeddings), math.ceil(len(embeddings) / _BLOCK_ROWS))
         found = np.concatenate([buckets_of(block) for block in blocks])
         return pa.ListArray.from_arrays(np.arange(0, found.size + 1, found[0].size), found.ravel())
 
