@@ -3,31 +3,32 @@
 import os
 from pathlib import Path
 
-import pytest
-
 from plaudit.plans import assessment, training, tuning
-from tests.support import by_review, rmse
+from tests.support import by_review, copy_site, read_rows, rmse
 
 
-@pytest.fixture(scope="module")
-def large_site() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+def site_with(reviews: int, folder: Path) -> str:
+    """The largest sample, with just enough of its reviews for a promise to apply."""
+    source = str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return copy_site(source, folder, reviews=read_rows(source, "reviews")[:reviews])
 
 
-def test_the_learning_curve_is_below_the_baseline_from_5000_reviews_on(spark, large_site):
+def test_the_learning_curve_is_below_the_baseline_from_5000_reviews_on(spark, tmp_path):
+    large_site = site_with(10_500, tmp_path)
     rows = tuning.learning_curve(spark, large_site).where("n_train >= 5000").collect()
     assert len(rows) == 3 and all(row.rmse < row.baseline_rmse for row in rows)
 
 
-def test_the_chosen_number_of_topics_beats_the_baseline(spark, large_site):
-    rows = tuning.topic_count_search(spark, large_site).collect()
+def test_the_chosen_number_of_topics_beats_the_baseline(spark, tmp_path):
+    rows = tuning.topic_count_search(spark, site_with(10_500, tmp_path)).collect()
     assert sorted(row.topics for row in rows) == [10, 20, 30, 40]
     assert len({row.rmse for row in rows}) == 4
     (best,) = (row for row in rows if row.chosen)
     assert best.n_fit >= 5000 and min(row.rmse for row in rows) == best.rmse < best.baseline_rmse
 
 
-def test_the_combined_model_beats_the_baseline_from_10000_reviews_on(spark, large_site):
+def test_the_combined_model_beats_the_baseline_from_10000_reviews_on(spark, tmp_path):
+    large_site = site_with(15_500, tmp_path)
     baseline = assessment.baseline_error(spark, large_site).first()
     test = by_review(training.boosted_combined_model(spark, large_site))
     assert baseline.n_train >= 10_000 and rmse(test.label, test.prediction) < baseline.rmse
