@@ -16,6 +16,7 @@ from plaudit.storage.workspace import materialize
 _VOTE_UNIT = 1_000_000
 _ANY_WORD = "any"
 
+_CONTEXT = ("lower", "shape", "before", "after")
 # The views that cues take of a word's context, and what each of them sees.
 _VIEWS = {
     "form": ("lower", "shape"),
@@ -65,7 +66,8 @@ class LearnedTagger:
         """The ``key``, ``pos``, ``word`` and ``tag`` of each word. ``key`` has to be unique."""
         tokens = _tokens(sentences, words, F.col(key))
         tags = self._tag_contexts(materialize(tokens.select("context").distinct()))
-        tagged = SaltedJoin(tokens, "context", spread_by=[key, "pos"]).join(tags)
+        keyed = tokens.withColumn("context", _flat(F.col("context"), _CONTEXT))
+        tagged = SaltedJoin(keyed, "context", spread_by=[key, "pos"]).join(tags)
         return tagged.select(key, "pos", "word", "tag")
 
     def save(self, folder: Folder) -> None:
@@ -92,9 +94,11 @@ class LearnedTagger:
             return cast.groupBy(view).agg(sums.cast("array<int>").alias(f"by_{view}"))
 
         def with_support(rows: DataFrame, seen_in: str, view: str, table: DataFrame) -> DataFrame:
-            keyed = rows.withColumn(view, _view(view, F.col(seen_in)))
-            keys = contexts.select(_view(view, F.col("context")))
-            return SaltedJoin(keyed, view, [seen_in], keys_from=keys).join(table).drop(view)
+            own, all_keys, listed = (
+                _flat(F.col(name), _VIEWS[view]).alias(view) for name in (seen_in, "context", view)
+            )
+            asking = SaltedJoin(rows.select("*", own), view, [seen_in], contexts.select(all_keys))
+            return asking.join(table.withColumn(view, listed)).drop(view)
 
         def total(first: str, second: str) -> Column:
             return F.array(*(F.col(first)[place] + F.col(second)[place] for place in places))
@@ -106,7 +110,8 @@ class LearnedTagger:
         return (
             with_support(trailed, "context", "lead", leads)
             .withColumn("support", total("by_lead", "by_trail"))
-            .select("context", F.element_at(F.lit(tags), winner).alias("tag"))
+            .select(_flat(F.col("context"), _CONTEXT), F.element_at(F.lit(tags), winner))
+            .toDF("context", "tag")
         )
 
 
@@ -139,6 +144,13 @@ def _view(name: str, context: Column) -> Column:
     return F.struct(*(context[part].alias(part) for part in _VIEWS[name])).alias(name)
 
 
+def _flat(context: Column, parts: tuple[str, ...]) -> Column:
+    """Some parts as one join key. It starts with their hash, as sorting tries eight bytes first."""
+    # No text in UTF-8 holds this byte.
+    fields = (each for part in parts for each in (F.lit(b"\xff"), context[part].cast("binary")))
+    return F.concat(F.unhex(F.hex(F.xxhash64(*map(context.getField, parts)))), *fields)
+
+
 def _cues(view: str) -> Column:
     """The ``(cue, weight)`` pairs of a view's column. One fits any word, so each gets a tag."""
     word, shape, before, after = map(F.col(view).getField, ("lower", "shape", "before", "after"))

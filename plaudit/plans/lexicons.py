@@ -88,14 +88,16 @@ def learned_pos_counts(
     reviews = read_reviews(spark, data_dir, "review_text").distinct()
     split = reviews.select("review_id", words("review_text").alias("words"))
     sentences = spread(materialize(split))
-    classes = (
-        F.count_if(F.col("tag").startswith(prefix)).alias(name)
+    # A word counts for the class of its last use. Plain maxima aggregate without a sort.
+    last_uses = (
+        F.max(F.when(F.col("tag").startswith(prefix), F.col("pos"))).alias(name)
         for name, prefix in WORD_CLASSES.items()
     )
+    classes = (F.count_if(F.col(name) == F.col("last")).alias(name) for name in WORD_CLASSES)
     counts = (
         tagger.tag(sentences, "review_id", F.col("words"))
         .groupBy("review_id", "word")
-        .agg(F.max_by("tag", "pos").alias("tag"))
+        .agg(F.max("pos").alias("last"), *last_uses)
         .groupBy("review_id")
         .agg(*classes)
     )
