@@ -9,7 +9,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from plaudit.execution import value_bytes
@@ -48,12 +48,7 @@ def shuffle_into_shards(
     buckets = max(math.ceil((size or 0) / bucket_bytes), shards)
 
     scattered = with_draws(docs, seed).withColumn("bucket", F.pmod("draw", F.lit(buckets)))
-    # This window has one short row per bucket.
-    earlier = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    counts = scattered.groupBy("bucket").count()
-    offsets = materialize(
-        counts.select("bucket", F.zeroifnull(F.sum("count").over(earlier)).alias("offset"))
-    )
+    offsets = _offsets(materialize(scattered.groupBy("bucket").count()), buckets)
 
     def shuffle_bucket(records: pa.Table, place: pa.Table) -> pa.Table:
         bucket, offset = (column[0].as_py() for column in place.columns)
@@ -87,3 +82,19 @@ def write_shards(
         placed = shuffle_into_shards(docs, shards, seed, bucket_bytes)
         placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(target.path)
     return folder.spark.read.schema(placed.schema).parquet(target.path)
+
+
+def _offsets(counts: DataFrame, buckets: int) -> DataFrame:
+    """For each ``bucket``, the ``count`` of all earlier ones as its ``offset``.
+
+    The sums run within blocks and over blocks, so no task sees more than about ``sqrt(buckets)``.
+    """
+
+    def earlier(order: WindowSpec) -> Column:
+        return F.sum("count").over(order) - F.col("count")
+
+    counts = counts.withColumn("block", F.floor(F.col("bucket") / math.isqrt(buckets)))
+    blocks = counts.groupBy("block").agg(F.sum("count").alias("count"))
+    bases = blocks.select("block", earlier(Window.orderBy("block")).alias("base"))
+    offset = F.col("base") + earlier(Window.partitionBy("block").orderBy("bucket"))
+    return counts.join(bases, "block").select("bucket", offset.alias("offset"))
