@@ -31,6 +31,7 @@ TUNING_VECTORS = 2048
 CELL_ROWS = 8192
 
 _BLOCK_ROWS = 512
+_ROW = ("vec_id", "embedding")
 
 
 @self_contained
@@ -58,7 +59,8 @@ def nearest_neighbours(
     """
     queries, vectors = _usable(queries, vectors, k)
     asking = materialize(_sample(queries, tuning_queries, seed))
-    hashes = _tuned_hashes(asking, vectors, k, target_recall, tables, max_probes, seed)
+    truth = _compare_with_all(asking, vectors, k, cell_rows)
+    hashes = _tuned_hashes(asking, vectors, truth, target_recall, tables, max_probes, seed)
     if hashes is None:
         return _compare_with_all(queries, vectors, k, cell_rows)
 
@@ -90,7 +92,7 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
 
 
 def _usable(queries: DataFrame, vectors: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
-    """The rows that take part.
+    """The distinct rows that take part.
 
     Equal vectors tie for every query, so only the ``k + 1`` smallest of their ids can be found.
     """
@@ -98,11 +100,11 @@ def _usable(queries: DataFrame, vectors: DataFrame, k: int) -> tuple[DataFrame,
     def valid(rows: DataFrame) -> DataFrame:
         is_finite = F.forall("embedding", lambda x: F.abs(x) < math.inf)
         is_valid = is_finite & F.exists("embedding", lambda x: x != 0) & F.col("vec_id").isNotNull()
-        return rows.where(is_valid).select(F.col("vec_id").cast("long"), "embedding")
+        return rows.where(is_valid).select(F.col("vec_id").cast("long"), "embedding").distinct()
 
-    among_equals = F.dense_rank().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    among_equals = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
     ranked = valid(vectors).withColumn("copy", among_equals)
-    vectors = materialize(ranked.where(F.col("copy") <= k + 1).drop("copy").distinct())
+    vectors = materialize(ranked.where(F.col("copy") <= k + 1).drop("copy"))
     dimensions = vectors.agg(F.mode(F.size("embedding"), deterministic=True)).first()[0]
     fits = F.size("embedding") == F.lit(dimensions)
     return materialize(valid(queries).where(fits)), vectors.where(fits)
@@ -115,17 +117,23 @@ def _sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
 def _tuned_hashes(
     asking: DataFrame,
     vectors: DataFrame,
-    k: int,
+    truth: DataFrame,
     target_recall: float,
     tables: int,
     max_probes: int,
     seed: int,
 ) -> StableHashes | None:
-    """Tune on a bounded sample of the queries. None means that they have no neighbours."""
-    truth = _compare_with_all(asking, vectors, k, CELL_ROWS).join(
-        F.broadcast(asking.toDF("query_id", "query")), "query_id"
+    """Tune on a bounded sample of queries and their true neighbours. None if they have none."""
+    truth = truth.join(F.broadcast(asking.toDF("query_id", "query")), "query_id")
+    # An id may have any number of vectors, so only its nearest one is fetched.
+    gaps = F.zip_with("query", "embedding", lambda a, b: a.cast("double") - b)
+    distance = F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
+    pairs = (
+        vectors.join(F.broadcast(truth), "vec_id")
+        .groupBy("query_id", "query", "vec_id")
+        .agg(F.min(F.struct(distance, "embedding"))["embedding"].alias("embedding"))
+        .toArrow()
     )
-    pairs = vectors.join(F.broadcast(truth), "vec_id").select("query", "embedding").toArrow()
     if not len(pairs):
         return None
     distinct, askers = np.unique(_matrix(pairs["query"]), axis=0, return_inverse=True)
@@ -166,7 +174,7 @@ def _search(
     def tiles(is_member: Column, count: str) -> Column:
         ways = F.greatest(count, F.lit(1))
         every = F.sequence(F.lit(0), ways - 1)
-        return F.explode(F.when(is_member, F.array(salt(["vec_id"], ways))).otherwise(every))
+        return F.explode(F.when(is_member, F.array(salt(_ROW, ways))).otherwise(every))
 
     def rerank(tile: pa.Table) -> pa.Table:
         return _rerank(tile, k)
@@ -180,7 +188,7 @@ def _search(
     )
     nearest_first = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return (
-        join_lookup(work, materialize(overfull), "cell", spread_by=["vec_id"])
+        join_lookup(work, materialize(overfull), "cell", spread_by=_ROW)
         .withColumn("query_part", tiles(is_query, "query_parts"))
         .withColumn("vector_part", tiles(~is_query, "vector_parts"))
         .drop("query_parts", "vector_parts")

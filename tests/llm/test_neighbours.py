@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from plaudit.execution import small_frame
+from plaudit.llm import neighbours
 from plaudit.llm.neighbours import exact_neighbours, nearest_neighbours, recall
 from plaudit.llm.queries import find_neighbours
 from plaudit.llm.stable_hashing import StableHashes, tune
@@ -66,6 +67,33 @@ def test_a_crowd_of_copies_and_near_copies_is_searched_in_tiles(spark):
     assert recall(nearest_neighbours(queries, vectors, cell_rows=64), exact) >= 0.9
 
 
+def test_an_id_with_half_of_the_rows_floods_neither_a_tile_nor_the_tuning(spark, monkeypatch):
+    rows = list(enumerate(clusters(300, 1).tolist()))
+    crowd = [(1000, vector) for vector in clusters(300, 2).tolist()]
+    asking, rerank = rows[::30], neighbours._rerank
+
+    def rerank_small_tile(tile, k):
+        if len(tile) > 100:
+            raise AssertionError(f"A tile has {len(tile)} rows")
+        return rerank(tile, k)
+
+    def tune_on_few(queries, askers, *others):
+        assert len(askers) == 10 * len(asking)
+        return tune(queries, askers, *others)
+
+    monkeypatch.setattr(neighbours, "_rerank", rerank_small_tile)
+    monkeypatch.setattr(neighbours, "tune", tune_on_few)
+    queries, vectors = table(spark, asking + asking[:1] * 200), table(spark, rows + crowd)
+    expected = []
+    for query in asking:
+        nearest = min(crowd, key=lambda row: math.dist(row[1], query[1]))
+        expected += brute_force([query], [*rows, nearest])
+
+    exact = exact_neighbours(queries, vectors, cell_rows=16)
+    assert_same_rows(exact.collect(), expected)
+    assert recall(nearest_neighbours(queries, vectors, cell_rows=16), exact) >= 0.9
+
+
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     good = list(enumerate([[1.0, 0.0], [0.0, 1.0], [0.0, -1.0], [2.0**100, 1.0], [1.0, 0.0]]))
     bad = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1.0, 2.0, 3.0]]
