@@ -3,7 +3,7 @@
 The rules read a row that describes one word and its neighbours, through ``context``.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -29,8 +29,8 @@ DAMPENERS = dict.fromkeys(("just enough", "kind of", "sort of"), Decimal("-0.293
 DEGREE_WORDS = ("so", "this")
 STRESS = {2: Decimal("1.5"), 3: Decimal("1.25")}
 
-# Where an idiom may lie, as offsets of its first and last word, in order of precedence.
-_IDIOM_SPANS = ((0, 2), (0, 1), (-1, 0), (-2, 0), (-2, -1), (-3, -1), (-3, -2))
+# Where a phrase may lie before a word, as offsets of its ends, in order of precedence.
+_PRECEDING_IDIOM_SPANS = ((-3, -1), (-2, -1), (-3, -2))
 _DAMPENER_SPANS = ((-2, -1), (-3, -2))
 
 
@@ -61,15 +61,18 @@ class FullRules(CoreRules):
     """Adds idioms, two-word dampeners and the special cases of "never" and "least".
 
     As in the published method, a booster or the "kind" of "kind of" has no valence of its own,
-    and idioms and dampeners act only if there is a third word back and it has no valence.
+    and idioms and dampeners act only if there is a third word back and it has no valence. Of the
+    idioms that hold a word the longest wins, then the later one, and only then one before the word.
     """
 
-    offsets = range(-3, 3)
-
     def __init__(
         self, idioms: Mapping[str, Decimal] = IDIOMS, dampeners: Mapping[str, Decimal] = DAMPENERS
     ):
         self._idioms, self._dampeners = idioms, dampeners
+        lengths = sorted({len(idiom.split()) for idiom in idioms} | {2}, reverse=True)
+        around = [(-back, length - 1 - back) for length in lengths for back in range(length)]
+        self._idiom_spans = (*around, *_PRECEDING_IDIOM_SPANS)
+        self.offsets = range(min(1 - lengths[0], CoreRules.offsets.start), lengths[0])
 
     def factor(self, distance: int) -> Column:
         if distance not in STRESS:
@@ -80,7 +83,7 @@ class FullRules(CoreRules):
         return F.when(stressed, STRESS[distance]).otherwise(super().factor(distance))
 
     def finish(self, valence: Column) -> Column:
-        idiom = _first_listed(self._idioms, _IDIOM_SPANS)
+        idiom = _first_listed(self._idioms, self._idiom_spans)
         dampening = _first_listed(self._dampeners, _DAMPENER_SPANS)
         in_reach = context("word", -3).isNotNull() & context("valence", -3).isNull()
 
@@ -92,7 +95,7 @@ class FullRules(CoreRules):
         return F.when(context("valence", 0).isNotNull() & ~is_modifier, valence.cast(VALENCE_TYPE))
 
 
-def _first_listed(values: Mapping[str, Decimal], spans: tuple[tuple[int, int], ...]) -> Column:
+def _first_listed(values: Mapping[str, Decimal], spans: Sequence[tuple[int, int]]) -> Column:
     """The value of the first of the spans that holds a listed phrase, or null."""
     listed = F.lit(list(values)).cast("array<string>")
     table = F.map_from_arrays(listed, F.lit(list(values.values())).cast(f"array<{LEXICON_TYPE}>"))

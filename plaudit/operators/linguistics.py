@@ -73,16 +73,18 @@ def measure_texts(
 def phrase_rules(phrases: DataFrame) -> FullRules:
     """The full rules with the idioms and dampeners of a ``(phrase, valence, booster)`` table.
 
-    The rules see idioms of two or three words and dampeners of two. The list becomes part of the
-    plan, so one of more than ``MAX_PHRASES`` rows is refused.
+    The rules see idioms of any length and dampeners of two words. As in texts, words of one
+    character are left out. The list becomes part of the plan, so one of more than ``MAX_PHRASES``
+    rows is refused.
     """
     values = (F.col(name).cast(sentiment.LEXICON_TYPE) for name in ("valence", "booster"))
     rows = phrases.dropna(subset="phrase").select("phrase", *values).take(MAX_PHRASES + 1)
     if len(rows) > MAX_PHRASES:
         raise ValueError(f"A phrase list may have {MAX_PHRASES} rows at most")
+    listed = [(_scorable(row.phrase), row) for row in sorted(rows, key=lambda row: row.phrase)]
     return FullRules(
-        {phrase: valence for phrase, valence, _ in rows if valence is not None},
-        {phrase: booster for phrase, _, booster in rows if booster is not None},
+        {phrase: row.valence for phrase, row in listed if phrase and row.valence is not None},
+        {phrase: row.booster for phrase, row in listed if phrase and row.booster is not None},
     )
 
 
@@ -211,5 +213,9 @@ class RuleTagger:
         }
 
 
+def _scorable(phrase: str) -> str:
+    return " ".join(word for word in phrase.split() if len(word) > 1)
+
+
 def _named(columns: dict[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
