@@ -20,8 +20,11 @@ ALLOW, BLOCK = "allow", "block"
 _PARTS = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 # Query parameters that only say how a visitor came to a page.
 _TRACKING = r"\A(?:utm_[a-z]+|gclid|fbclid)=|\A\z"
+# Tags in these parts of a page have no effect in a browser.
+_INERT = r"(?is)<!--.*?(?:-->|\z)|<(script|noscript|template|textarea)[\s>].*?(?:</\1\s*>|\z)"
 _CANONICAL_TAG = r"""(?i)<link\s[^<>]*?(?<![\w-])rel\s*=\s*["']?canonical\b[^<>]*>"""
-_CANONICAL_TARGET = r"""(?i)\shref\s*=\s*["']?\s*([^"'\s>]+)"""
+_BASE_TAG = r"(?i)<base\s[^<>]*?(?<![\w-])href\s*=[^<>]*>"
+_HREF = r"""(?i)\shref\s*=\s*["']?\s*([^"'\s>]+)"""
 _REFRESH_TAG = r"""(?i)<meta\s[^<>]*?(?<![\w-])http-equiv\s*=\s*["']?refresh\b[^<>]*>"""
 _REFRESH_TARGET = r"""(?i)[;,]\s*url\s*=\s*["']?([^"'\s>]+)"""
 
@@ -64,15 +67,26 @@ def resolve(base: Column, href: Column) -> Column:
 
 
 def declared_links(pages: DataFrame) -> DataFrame:
-    """The ``source`` and ``target`` of each canonical link and refresh tag in ``html``."""
+    """The ``source`` and ``target`` of the first canonical link and refresh tag in each ``html``.
+
+    Targets are relative to the page's ``<base>``, if it has one. Tags that a browser ignores do not
+    count: a refresh within ``<noscript>`` would make all pages of a site aliases of one notice.
+    """
 
     def target(tag: str, attribute: str) -> Column:
         return F.regexp_extract(F.regexp_extract("html", tag, 0), attribute, 1)
 
-    targets = target(_CANONICAL_TAG, _CANONICAL_TARGET), target(_REFRESH_TAG, _REFRESH_TARGET)
-    found = pages.select("url", F.explode(F.array_remove(F.array(*targets), "")).alias("href"))
-    href = F.replace("href", F.lit("&amp;"), F.lit("&"))
-    return found.select("url", resolve(F.col("url"), href)).toDF("source", "target")
+    url, html, base = F.col("url"), F.col("html"), F.col("base")
+    targets = F.array(target(_CANONICAL_TAG, _HREF), target(_REFRESH_TAG, _REFRESH_TARGET))
+    return (
+        pages.where(html.rlike(_CANONICAL_TAG) | html.rlike(_REFRESH_TAG))
+        .select(url, F.regexp_replace(html, _INERT, "").alias("html"))
+        .select(url, target(_BASE_TAG, _HREF), F.explode(F.array_remove(targets, "")))
+        .toDF("url", "base", "href")
+        .withColumn("base", F.when(base == "", url).otherwise(resolve(url, base)))
+        .select(url, resolve(base, F.replace("href", F.lit("&amp;"), F.lit("&"))))
+        .toDF("source", "target")
+    )
 
 
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from plaudit import execution
 from plaudit.execution import small_frame
 from plaudit.llm.queries import URL_RULES, filter_urls
-from plaudit.llm.url_filter import judge_pages, resolve, rule_table
+from plaudit.llm.url_filter import declared_links, judge_pages, resolve, rule_table
 from tests.llm.support import CLASHING, ascii_lower, assert_rows
 from tests.support import physical_plan, read_rows
 
@@ -89,6 +89,22 @@ def test_links_resolve_as_in_a_browser(spark):
         assert found == urljoin(base, href)
 
 
+def test_only_the_tags_that_a_browser_follows_are_links(spark):
+    live, dead = canonical("/live"), canonical("/dead")
+    targets = {
+        f"<!-- {dead}\n -->{live}": "http://a.test/live",
+        f"<SCRIPT async>write('{dead}')</script >{live}": "http://a.test/live",
+        f"<script-list>{live}": "http://a.test/live",
+        '<noscript><meta http-equiv="refresh" content="0;url=/notice"></noscript>': None,
+        "<!--" * 50_000 + dead: None,
+        '<base target="_top"><base href="//b.test/c/">' + canonical("d"): "http://b.test/c/d",
+        '<base href="../c/">' + canonical("d"): "http://a.test/c/d",
+    }
+    pages = [(at, f"http://a.test/b/{at}", html) for at, html in enumerate(targets)]
+    found = declared_links(page_table(spark, pages)).collect()
+    assert sorted(found) == [(url, targets[html]) for _, url, html in pages if targets[html]]
+
+
 def test_no_pages_and_no_rules(spark):
     assert judge_pages(page_table(spark, []), rule_table(spark, [])).collect() == []
 
