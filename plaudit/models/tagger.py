@@ -15,6 +15,9 @@ from plaudit.storage.workspace import materialize
 # Votes are whole numbers, so that their sums do not depend on the order of adding.
 _VOTE_UNIT = 1_000_000
 _ANY_WORD = "any"
+_OWN_WORD, _OWN_WEIGHT = "word", 3.0
+# A cue holds back the share of one use, so this takes at least 19 uses with the same tag.
+_SETTLED_SHARE = 0.95
 
 _CONTEXT = ("lower", "shape", "before", "after")
 # The views that cues take of a word's context, and what each of them sees.
@@ -32,7 +35,8 @@ class LearnedTagger:
     A cue shares its vote among the tags as they were shared in training, and holds back part of
     it if it was seen rarely. ``votes`` has one row per cue and stays a distributed table.
 
-    Cues are spelled out once per distinct word or pair of words, and never per token.
+    A word that training saw often and nearly always with one tag is settled: it gets that tag by
+    one lookup. For the others, cues are spelled out once per distinct word or pair of words.
     """
 
     votes: DataFrame
@@ -64,11 +68,15 @@ class LearnedTagger:
 
     def tag(self, sentences: DataFrame, key: str, words: Column) -> DataFrame:
         """The ``key``, ``pos``, ``word`` and ``tag`` of each word. ``key`` has to be unique."""
-        tokens = _tokens(sentences, words, F.col(key))
-        tags = self._tag_contexts(materialize(tokens.select("context").distinct()))
-        keyed = tokens.withColumn("context", _flat(F.col("context"), _CONTEXT))
-        tagged = SaltedJoin(keyed, "context", spread_by=[key, "pos"]).join(tags)
-        return tagged.select(key, "pos", "word", "tag")
+        tokens = _tokens(sentences, words, F.col(key)).withColumn("lower", F.lower("word"))
+        looked_up = join_lookup(tokens, self._settled_words(), "lower", spread_by=[key, "pos"])
+        settled = looked_up.where(F.col("tag").isNotNull()).select(key, "pos", "word", "tag")
+        doubtful = materialize(looked_up.where(F.col("tag").isNull()).drop("lower", "tag"))
+
+        tags = self._tag_contexts(materialize(doubtful.select("context").distinct()))
+        keyed = doubtful.withColumn("context", _flat(F.col("context"), _CONTEXT))
+        voted = SaltedJoin(keyed, "context", spread_by=[key, "pos"]).join(tags)
+        return settled.union(voted.select(settled.columns))
 
     def save(self, folder: Folder) -> None:
         StoredTable(folder).replace(self.votes)
@@ -77,6 +85,17 @@ class LearnedTagger:
     def load(cls, folder: Folder) -> "LearnedTagger":
         return cls(StoredTable(folder).read())
 
+    def _settled_words(self) -> DataFrame:
+        """Each settled word in ``lower`` case, with its ``tag``."""
+        prefix = f"{_OWN_WORD} "
+        word = F.substr("cue", F.lit(len(prefix) + 1)).alias("lower")
+        return (
+            self.votes.where(F.col("cue").startswith(prefix))
+            .select(word, F.explode("votes").alias("tag", "vote"))
+            .where(F.col("vote") >= int(_SETTLED_SHARE * _OWN_WEIGHT * _VOTE_UNIT))
+            .drop("vote")
+        )
+
     def _tag_contexts(self, contexts: DataFrame) -> DataFrame:
         # The cue that fits any word has a vote for every tag seen in training.
         catch_all = self.votes.where(F.col("cue") == _ANY_WORD).first()
@@ -157,7 +176,7 @@ def _cues(view: str) -> Column:
     endings = [F.right(word, F.lit(length)) for length in (1, 2, 3)]
     kinds = {
         "form": {
-            "word": (3.0, [word]),
+            _OWN_WORD: (_OWN_WEIGHT, [word]),
             "ending_1": (1.0, [shape, endings[0]]),
             "ending_2": (1.0, [shape, endings[1]]),
             "ending_3": (1.0, [shape, endings[2]]),

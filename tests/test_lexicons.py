@@ -9,6 +9,7 @@ from plaudit.plans import common, lexicons
 from plaudit.plans.common_sql import IS_TRAIN, REVIEWS, WORDS, listed
 from plaudit.sources.tables import read_table
 from plaudit.storage.folders import Folder
+from plaudit.storage.workspace import materialize
 from tests.support import assert_same_rows, by_review, run_sql, stored
 
 TOKENS = f"""
@@ -50,6 +51,24 @@ def test_every_word_gets_a_tag_and_reviews_are_counted_by_them(spark, awkward, t
         assert list(counts[name]) == list(expected.reindex(counts.index, fill_value=0))
 
 
+def test_only_ambiguous_and_rare_words_are_voted_on(spark, monkeypatch):
+    uses = [[("to", "TO"), ("order", "VB")], [("the", "DT"), ("order", "NN")]] * 19
+    rows = [[tokens] for tokens in [*uses, [("the", "DT"), ("soup", "NN")]]]
+    schema = "tokens array<struct<word: string, tag: string>>"
+    tagger = LearnedTagger.fit(small_frame(spark, rows, schema))
+    voted_on, vote = set(), LearnedTagger._tag_contexts
+
+    def note_and_vote(self, contexts):
+        voted_on.update(row.context.lower for row in contexts.collect())
+        return vote(self, contexts)
+
+    monkeypatch.setattr(LearnedTagger, "_tag_contexts", note_and_vote)
+    review = small_frame(spark, [("r", "to order the soup, the order")], "id string, text string")
+    tagged = LearnedTagger(materialize(tagger.votes)).tag(review, "id", words("text"))
+    assert [row.tag for row in sorted(tagged.collect())] == ["TO", "VB", "DT", "NN", "DT", "NN"]
+    assert voted_on == {"order", "soup"}
+
+
 def test_the_tags_are_the_same_when_nothing_may_be_broadcast(spark, site, monkeypatch):
     expected = lexicons.train_pos_tagger(spark, site).collect()
     monkeypatch.setattr(execution, "BROADCAST_ROWS", 0)
