@@ -12,6 +12,7 @@ from plaudit.execution import small_frame
 from plaudit.functions.splits import SEED
 from plaudit.functions.text import raw_tokens, token_count
 from plaudit.models.layout import stable_layout
+from plaudit.models.online_topics import fit_topics, with_mixtures
 from plaudit.models.vocabulary import SCHEMA as VOCABULARY_SCHEMA
 from plaudit.models.vocabulary import VOCAB_SIZE, Vocabulary
 from plaudit.operators.linguistics import FEATURES, RuleTagger, SentimentScorer, measure_texts
@@ -115,7 +116,7 @@ class TopicFeatures:
         vocabulary = (vocabulary or Vocabulary.fit(documents, vocab_size)).head(vocab_size)
         count = documents.count()
         if count == 0:
-            # Spark's LDA takes the size of the vocabulary from the first document.
+            # One empty document leaves the topics as they start.
             schema = "review_id string, terms array<string>"
             documents, count = small_frame(documents.sparkSession, [("", [])], schema), 1
         # Every iteration reads the whole corpus, at any size. Spark still weighs each document
@@ -130,7 +131,7 @@ class TopicFeatures:
         )
         weights = vocabulary.with_weights(documents).select("review_id", "term_weights")
         with stable_layout(weights, count) as corpus:
-            return cls(vocabulary, lda.fit(corpus))
+            return cls(vocabulary, fit_topics(lda, corpus, count, max(len(vocabulary.terms), 1)))
 
     def transform(self, rows: DataFrame) -> DataFrame:
         # Stop words need not be removed here, as the vocabulary has none.
@@ -138,7 +139,7 @@ class TopicFeatures:
 
     def mix(self, documents: DataFrame) -> DataFrame:
         """Replace the ``terms`` of documents that are already split by their ``mixture``."""
-        mixed = self.lda.transform(self.vocabulary.with_weights(documents))
+        mixed = with_mixtures(self.lda, self.vocabulary.with_weights(documents))
         return mixed.drop("terms", "term_counts", "term_weights")
 
     def term_probabilities(self) -> np.ndarray:

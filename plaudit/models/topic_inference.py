@@ -1,79 +1,246 @@
-"""What one task does in a pass of resumable topic training.
+"""What one task does in a pass of topic training, and in giving documents their topic mixtures.
 
 It is the variational E-step of Blei, Ng and Jordan, "Latent Dirichlet Allocation" (2003), for a
-block of documents at a time.
+block of documents at a time. A document is the ``indices`` and ``values`` of its term weights.
 """
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 
 SUMS_SCHEMA = "cell int, value double"
 
-_BLOCK_DOCUMENTS = 512
-_TOLERANCE = 1e-2
+_BLOCK_DOCUMENTS = 256
+# The factors of a block's terms stay in a core's cache while it is iterated on.
+_BLOCK_BYTES = 900_000
+_WIDTH_STEP = 4
+_REGROUP_SHARE = 2 / 3
+_LEAST_LIKELIHOOD = 1e-100
+# Beyond these, single precision would underflow, or round by more than the tolerance.
+_SINGLE_LEAST_PRIOR = 1 / 60
+_SINGLE_RESOLUTION = 1e-5
+_LONGEST_LEAP = 30
+# Plain updates always settle, so a block that is still moving after so many leaps takes no more.
+_MOST_LEAPS = 100
+_DIGAMMA_SERIES = (1 / 12, -1 / 120, 1 / 252, -1 / 240, 1 / 132, -691 / 32760, 1 / 12)
+
+
+class Precision(NamedTuple):
+    """The mean change at which a mixture is settled, and the shift and terms of ``_digamma``.
+
+    ``single`` allows updates in single precision, and ``leaps`` extrapolating them.
+    """
+
+    tolerance: float
+    shift: int
+    terms: int
+    single: bool = False
+    leaps: bool = False
+
+
+_RESUMABLE = Precision(1e-2, 4, 2)
+_EXTRAPOLATED = Precision(1e-3, 4, 2, single=True, leaps=True)
+_FULL = Precision(1e-3, 6, 7)
 
 
 def partial_sums(
     batches: Iterator[pa.RecordBatch], masses: np.ndarray, prior: float
 ) -> Iterator[pa.RecordBatch]:
-    """Reduce documents, given as ``is_train``, ``indices`` and ``values``, to numbered sums.
+    """Reduce documents with ``is_train`` to the numbered sums of resumable training.
 
     The sums are the weight that training documents give to each topic and term, followed by the
     held-out documents' bound on the log-likelihood and by their total weight.
     """
-    term_factors = np.exp(_expected_log(masses))
+    term_factors = np.exp(expected_log(masses, _RESUMABLE))
     assigned = np.zeros_like(masses)
     bound = held_out_weight = 0.0
     for batch in batches:
-        for start in range(0, len(batch), _BLOCK_DOCUMENTS):
-            block = batch.slice(start, _BLOCK_DOCUMENTS)
-            weights = _dense(block, masses.shape[1])
-            train = block["is_train"].to_numpy(zero_copy_only=False)
-
-            mixtures = _infer(weights, term_factors, prior)
-            topic_factors = np.exp(_expected_log(mixtures))
+        inferred = _infer(batch, term_factors, prior, np.ones(len(masses)), _RESUMABLE)
+        for rows, weights in _dense_blocks(batch, masses.shape[1]):
+            train = batch["is_train"][rows].to_numpy(zero_copy_only=False)
+            mixtures = inferred[rows]
+            topic_factors = np.exp(expected_log(mixtures, _RESUMABLE))
             likelihoods = topic_factors @ term_factors
             assigned += topic_factors[train].T @ (weights[train] / likelihoods[train])
             bound += (weights[~train] * np.log(likelihoods[~train])).sum()
             bound -= _divergence(mixtures[~train], prior)
             held_out_weight += weights[~train].sum()
-    sums = np.append(assigned * term_factors, [bound, held_out_weight])
-    yield pa.record_batch({"cell": np.arange(len(sums), dtype=np.int32), "value": sums})
+    yield _numbered(np.append(assigned * term_factors, [bound, held_out_weight]))
+
+
+def online_sums(
+    batches: Iterator[pa.RecordBatch],
+    masses: np.ndarray,
+    prior: np.ndarray,
+    starts: np.ndarray,
+    extrapolate: bool,
+) -> Iterator[pa.RecordBatch]:
+    """Reduce drawn documents to the numbered sums of an online update.
+
+    The sums are the weight given to each topic and term, followed by each topic's expected log
+    share and by the number of draws that have any weight. Draws of the same ``document`` are
+    inferred once. ``starts`` has the first guess of a mixture for each partition.
+    """
+    term_factors = np.exp(expected_log(masses))
+    start = starts[TaskContext.get().partitionId()]
+    precision = _EXTRAPOLATED if extrapolate else _FULL
+    assigned, log_shares, count = np.zeros_like(masses), np.zeros_like(prior), 0
+    for batch in batches:
+        _, firsts, repeats = np.unique(batch["document"], return_index=True, return_counts=True)
+        documents = batch.take(firsts)
+        mixtures = _infer(documents, term_factors, prior, start, precision)
+        for rows, weights in _dense_blocks(documents, masses.shape[1]):
+            draws = repeats[rows] * weights.any(axis=1)
+            logs = expected_log(mixtures[rows])
+            topic_factors = np.exp(logs)
+            weights /= topic_factors @ term_factors + _LEAST_LIKELIHOOD
+            assigned += (topic_factors.T * draws) @ weights
+            log_shares += draws @ logs
+            count += draws.sum()
+    yield _numbered(np.append(assigned * term_factors, [*log_shares, count]))
+
+
+def topic_shares(
+    vectors: pa.StructArray, masses: np.ndarray, prior: np.ndarray, start: np.ndarray
+) -> pa.ListArray:
+    """Each document's share of each topic, or zeros if it has no weight."""
+    documents = pa.RecordBatch.from_struct_array(vectors)
+    term_factors = np.exp(expected_log(masses))
+    owners = documents["values"].value_parent_indices().to_numpy()
+    weighted = np.flatnonzero(np.bincount(owners, documents["values"].flatten().to_numpy()))
+    widths = _widths(documents)[weighted]
+    shares = np.zeros((len(documents), len(masses)))
+    # Padded to its own width only, a document is rounded alike whichever others come with it.
+    for width in np.unique(widths):
+        rows = weighted[widths == width]
+        mixtures = _infer(documents.take(rows), term_factors, prior, start, _FULL)
+        shares[rows] = mixtures / mixtures.sum(axis=1, keepdims=True)
+    return pa.ListArray.from_arrays(np.arange(len(shares) + 1) * len(masses), shares.ravel())
+
+
+def expected_log(dirichlet_rows: np.ndarray, precision: Precision = _FULL) -> np.ndarray:
+    """The mean logarithm of each share, under the Dirichlet distribution of each row."""
+    totals = dirichlet_rows.sum(axis=-1, keepdims=True)
+    return _digamma(dirichlet_rows, precision) - _digamma(totals, precision)
 
 
-def _dense(block: pa.RecordBatch, width: int) -> np.ndarray:
-    weights = np.zeros((len(block), width))
-    rows = np.repeat(np.arange(len(block)), block["indices"].value_lengths())
-    weights[rows, block["indices"].flatten()] = block["values"].flatten()
-    return weights
+def _numbered(sums: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"cell": np.arange(len(sums), dtype=np.int32), "value": sums})
 
 
-def _infer(weights: np.ndarray, term_factors: np.ndarray, prior: float) -> np.ndarray:
-    """Each document's Dirichlet parameters. Documents drop out of the loop as they settle."""
-    mixtures = np.ones((len(weights), len(term_factors)))
-    moving = np.arange(len(weights))
+def _dense_blocks(documents: pa.RecordBatch, width: int) -> Iterator[tuple[slice, np.ndarray]]:
+    for first in range(0, len(documents), _BLOCK_DOCUMENTS):
+        block = documents.slice(first, _BLOCK_DOCUMENTS)
+        weights = np.zeros((len(block), width))
+        rows = np.repeat(np.arange(len(block)), block["indices"].value_lengths())
+        weights[rows, block["indices"].flatten()] = block["values"].flatten()
+        yield slice(first, first + len(block)), weights
+
+
+def _widths(documents: pa.RecordBatch) -> np.ndarray:
+    """Each document's number of terms, rounded up to a whole step."""
+    lengths = np.maximum(documents["indices"].value_lengths().to_numpy(), 1)
+    return -(-lengths // _WIDTH_STEP) * _WIDTH_STEP
+
+
+def _infer(
+    documents: pa.RecordBatch,
+    term_factors: np.ndarray,
+    prior: np.ndarray | float,
+    start: np.ndarray,
+    precision: Precision,
+) -> np.ndarray:
+    """Each document's Dirichlet parameters, from the factors of its own terms alone.
+
+    Documents of like length form a block. Those that are slow to settle are regrouped with the slow
+    ones of other blocks, so that few steps are taken for a nearly empty block.
+    """
+    # Only the proportions among a term's factors matter.
+    double = (term_factors / (term_factors.max(axis=0) + _LEAST_LIKELIHOOD)).T.copy()
+    fits_single = precision.single and np.min(prior) >= _SINGLE_LEAST_PRIOR
+    single = double.astype(np.float32) if fits_single else double
+    heaviest_single = precision.tolerance * len(start) / _SINGLE_RESOLUTION
+
+    lengths, widths = documents["indices"].value_lengths().to_numpy(), _widths(documents)
+    offsets = np.cumsum(lengths) - lengths
+    # The added last entry has no weight, and pads the shorter documents of a block.
+    terms, weights = (np.append(documents[name].flatten(), 0) for name in ("indices", "values"))
+    mixtures = np.tile(start, (len(documents), 1))
+    is_moving = np.ones(len(documents), bool)
+    moving = np.argsort(-lengths, kind="stable")
     while len(moving):
-        before = mixtures[moving]
-        factors = np.exp(_digamma(before))
-        after = prior + factors * ((weights[moving] / (factors @ term_factors)) @ term_factors.T)
-        mixtures[moving] = after
-        moving = moving[np.abs(after - before).mean(axis=1) > _TOLERANCE]
+        first = 0
+        while first < len(moving):
+            slots = np.arange(widths[moving[first]])
+            rows = moving[first : first + max(_BLOCK_BYTES // single[0].nbytes // len(slots), 1)]
+            entries = np.where(slots < lengths[rows, None], offsets[rows, None] + slots, -1)
+            own_weights = weights[entries]
+            by_term = single if own_weights.sum(axis=1).max() <= heaviest_single else double
+            mixtures[rows], is_moving[rows] = _advance(
+                mixtures[rows], by_term.take(terms[entries], axis=0), own_weights, prior, precision
+            )
+            first += len(rows)
+        moving = moving[is_moving[moving]]
     return mixtures
 
 
+def _advance(
+    mixtures: np.ndarray,
+    own_factors: np.ndarray,
+    weights: np.ndarray,
+    prior: np.ndarray | float,
+    precision: Precision,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Update a block until enough of it has settled: the mixtures, and which are still moving."""
+    mixtures, weights = mixtures.astype(own_factors.dtype), weights.astype(own_factors.dtype)
+    priors = np.full_like(mixtures, prior)
+    least_change = precision.tolerance * mixtures.shape[1]
+
+    def update(before: np.ndarray) -> np.ndarray:
+        factors = np.exp(_digamma(before, precision))
+        ratios = weights / ((own_factors @ factors[:, :, None])[:, :, 0] + _LEAST_LIKELIHOOD)
+        factors *= (ratios[:, None] @ own_factors)[:, 0]
+        factors += priors
+        return factors
+
+    settled, is_moving = np.empty_like(mixtures), np.ones(len(mixtures), bool)
+    moving, leaps_left = len(mixtures), _MOST_LEAPS * precision.leaps
+    while moving > _REGROUP_SHARE * len(mixtures):
+        before = update(mixtures) if leaps_left else mixtures
+        after = update(before)
+        step = after - before
+        (done,) = (is_moving & ~(np.einsum("dt->d", np.abs(step)) > least_change)).nonzero()
+        if len(done):
+            settled[done], is_moving[done] = after[done], False
+            moving -= len(done)
+        if leaps_left:
+            leaps_left -= 1
+            # A topic that falls to its prior never comes back, so a leap at most halves a share.
+            floor = np.maximum(after * 0.5, priors)
+            after = np.maximum(mixtures + _leap(before - mixtures, step), floor)
+        mixtures = after
+    return np.where(is_moving[:, None], mixtures, settled), is_moving
+
+
+def _leap(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Where two steps are heading, by the SQUAREM rule of Varadhan and Roland (2008)."""
+    bend = second - first
+    stride, turn = (np.einsum("dt,dt->d", each, each) for each in (first, bend))
+    length = np.sqrt(stride / (turn + 1e-20)).clip(1, _LONGEST_LEAP)[:, None]
+    return length * (first + first + length * bend)
+
+
 def _divergence(mixtures: np.ndarray, prior: float) -> float:
     """The summed Kullback-Leibler divergence of Dirichlet rows from the symmetric prior."""
     documents, topics = mixtures.shape
     normalizers = _log_gamma(mixtures.sum(axis=1)).sum() - _log_gamma(mixtures).sum()
     prior_normalizers = documents * (math.lgamma(topics * prior) - topics * math.lgamma(prior))
-    return normalizers - prior_normalizers + ((mixtures - prior) * _expected_log(mixtures)).sum()
-
-
-def _expected_log(dirichlet_rows: np.ndarray) -> np.ndarray:
-    return _digamma(dirichlet_rows) - _digamma(dirichlet_rows.sum(axis=1, keepdims=True))
+    logs = expected_log(mixtures, _RESUMABLE)
+    return normalizers - prior_normalizers + ((mixtures - prior) * logs).sum()
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -83,9 +250,28 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return series + math.log(2 * math.pi) / 2 - np.log(x * (x + 1) * (x + 2) * (x + 3))
 
 
-def _digamma(x: np.ndarray) -> np.ndarray:
-    """The asymptotic series at x + 4, stepped back down by the recurrence."""
-    shifted = x + 4
-    inverse_square = 1 / (shifted * shifted)
-    series = np.log(shifted) - 0.5 / shifted - inverse_square * (1 / 12 - inverse_square / 120)
-    return series - sum(1 / (x + step) for step in range(4))
+def _digamma(x: np.ndarray, precision: Precision) -> np.ndarray:
+    """The asymptotic series at x plus an even shift, stepped back down by the recurrence."""
+    result = x + precision.shift
+    inverse = 1 / result
+    square = inverse * inverse
+    highest, *lower = reversed(_DIGAMMA_SERIES[: precision.terms])
+    series = square * highest
+    for coefficient in lower:
+        series += coefficient
+        series *= square
+    inverse *= 0.5
+    np.log(result, out=result)
+    result -= inverse
+    result -= series
+
+    # Steps from both ends pair up: 1 / (x + i) + 1 / (x + last - i) has the numerator 2x + last.
+    last = precision.shift - 1
+    numerator = np.add(x, last, out=inverse)
+    product = np.multiply(x, numerator, out=square)
+    numerator += x
+    for step in range(precision.shift // 2):
+        if step:
+            product += last + 1 - 2 * step
+        result -= np.divide(numerator, product, out=series)
+    return result
