@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plaudit.functions.arrays import last_uses
 from plaudit.functions.tagging import DEFAULT_TAG
 from plaudit.operators.skew import SaltedJoin, join_lookup
 from plaudit.storage.folders import Folder
@@ -66,9 +67,15 @@ class LearnedTagger:
             .select("cue", F.transform_values("counts", vote).alias("votes"))
         )
 
-    def tag(self, sentences: DataFrame, key: str, words: Column) -> DataFrame:
-        """The ``key``, ``pos``, ``word`` and ``tag`` of each word. ``key`` has to be unique."""
-        tokens = _tokens(sentences, words, F.col(key)).withColumn("lower", F.lower("word"))
+    def tag(
+        self, sentences: DataFrame, key: str, words: Column, last_only: bool = False
+    ) -> DataFrame:
+        """The ``key``, ``pos``, ``word`` and ``tag`` of each word. ``key`` has to be unique.
+
+        With ``last_only``, the earlier uses of a word in its sentence serve only as context.
+        """
+        tokens = _tokens(sentences, words, F.col(key), last_only)
+        tokens = tokens.withColumn("lower", F.lower("word"))
         looked_up = join_lookup(tokens, self._settled_words(), "lower", spread_by=[key, "pos"])
         settled = looked_up.where(F.col("tag").isNotNull()).select(key, "pos", "word", "tag")
         doubtful = materialize(looked_up.where(F.col("tag").isNull()).drop("lower", "tag"))
@@ -134,7 +141,9 @@ class LearnedTagger:
         )
 
 
-def _tokens(sentences: DataFrame, words: Column, carried: Column) -> DataFrame:
+def _tokens(
+    sentences: DataFrame, words: Column, carried: Column, last_only: bool = False
+) -> DataFrame:
     """One row per ``word``, with its ``pos`` and with the ``context`` that decides its tag."""
 
     def neighbour(step: int) -> Column:
@@ -151,9 +160,13 @@ def _tokens(sentences: DataFrame, words: Column, carried: Column) -> DataFrame:
         neighbour(-1).alias("before"),
         neighbour(1).alias("after"),
     )
+    if last_only:
+        uses = F.inline_outer(last_uses("_words")).alias("word", "pos")
+    else:
+        uses = F.posexplode_outer("_words").alias("pos", "word")
     return (
         sentences.withColumn("_words", words)
-        .select("*", F.posexplode_outer("_words").alias("pos", "word"))
+        .select("*", uses)
         .where(F.col("word").isNotNull())
         .select(carried, "pos", "word", context.alias("context"))
     )

@@ -86,22 +86,17 @@ def learned_pos_counts(
     tagger = LearnedTagger(stored_once(folder, lambda: LearnedTagger.fit(training).votes))
 
     reviews = read_reviews(spark, data_dir, "review_text").distinct()
-    split = reviews.select("review_id", words("review_text").alias("words"))
+    # Words are shuffled with a number in place of the long id. Writing the rows out pins it.
+    number = F.monotonically_increasing_id().alias("review")
+    split = reviews.select(number, "review_id", words("review_text").alias("words"))
     sentences = spread(materialize(split))
-    # A word counts for the class of its last use. Plain maxima aggregate without a sort.
-    last_uses = (
-        F.max(F.when(F.col("tag").startswith(prefix), F.col("pos"))).alias(name)
+    # A word counts for the class of its last use, so counts add up before they are shuffled.
+    classes = (
+        F.count_if(F.col("tag").startswith(prefix)).alias(name)
         for name, prefix in WORD_CLASSES.items()
     )
-    classes = (F.count_if(F.col(name) == F.col("last")).alias(name) for name in WORD_CLASSES)
-    counts = (
-        tagger.tag(sentences, "review_id", F.col("words"))
-        .groupBy("review_id", "word")
-        .agg(F.max("pos").alias("last"), *last_uses)
-        .groupBy("review_id")
-        .agg(*classes)
-    )
-    every_review = sentences.join(counts, "review_id", "left")
+    tagged = tagger.tag(sentences, "review", F.col("words"), last_only=True)
+    every_review = sentences.join(tagged.groupBy("review").agg(*classes), "review", "left")
     return every_review.select(
         "review_id", *(F.zeroifnull(name).cast("int").alias(name) for name in WORD_CLASSES)
     )

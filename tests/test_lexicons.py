@@ -1,3 +1,5 @@
+import re
+
 import pandas as pd
 
 from plaudit import execution
@@ -10,7 +12,7 @@ from plaudit.plans.common_sql import IS_TRAIN, REVIEWS, WORDS, listed
 from plaudit.sources.tables import read_table
 from plaudit.storage.folders import Folder
 from plaudit.storage.workspace import materialize
-from tests.support import assert_same_rows, by_review, run_sql, stored
+from tests.support import assert_same_rows, by_review, physical_plan, run_sql, stored
 
 TOKENS = f"""
 SELECT review_id AS sentence_id, pos, token.word, token.tag, {IS_TRAIN} AS is_train
@@ -69,6 +71,23 @@ def test_only_ambiguous_and_rare_words_are_voted_on(spark, monkeypatch):
     assert voted_on == {"order", "soup"}
 
 
+def test_last_uses_keep_their_places_and_the_tags_of_their_contexts(spark):
+    uses = [[[("to", "TO"), ("order", "VB")]], [[("the", "DT"), ("order", "NN")]]] * 19
+    schema = "tokens array<struct<word: string, tag: string>>"
+    tagger = LearnedTagger(materialize(LearnedTagger.fit(small_frame(spark, uses, schema)).votes))
+    rows = [(1, ["the", "order", None, "the", "Order", "to", "order"]), (2, []), (3, None)]
+    sentences = small_frame(spark, rows, "id int, words array<string>")
+    tagged = tagger.tag(sentences, "id", sentences["words"], last_only=True)
+    expected = [(1, 3, "the", "DT"), (1, 4, "Order", "NN"), (1, 5, "to", "TO")]
+    assert sorted(tagged.collect()) == [*expected, (1, 6, "order", "VB")]
+
+
+def test_word_classes_are_counted_without_a_shuffle_of_all_words(spark, awkward):
+    plan = physical_plan(lexicons.learned_pos_counts(spark, awkward))
+    keys = re.findall(r"Exchange hashpartitioning\((.*)", plan)
+    assert keys and not any(re.search(r"\bword#", each) for each in keys)
+
+
 def test_the_tags_are_the_same_when_nothing_may_be_broadcast(spark, site, monkeypatch):
     expected = lexicons.train_pos_tagger(spark, site).collect()
     monkeypatch.setattr(execution, "BROADCAST_ROWS", 0)
