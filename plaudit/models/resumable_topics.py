@@ -10,23 +10,20 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from plaudit.execution import cached, small_frame
 from plaudit.functions.splits import SEED
 from plaudit.models import topic_inference
 from plaudit.models.features import TOPIC_ITERATIONS, TOPICS
+from plaudit.models.layout import partition_count
+from plaudit.models.online_topics import add_up, sparse_parts
 from plaudit.models.vocabulary import Vocabulary
 from plaudit.storage.folders import Folder
 from plaudit.storage.stored_table import StoredTable
 
 log = logging.getLogger(__name__)
 
-# The task code travels with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(topic_inference)
-
 TOLERANCE = 2e-3
 
 _SAVE_EVERY = 5
@@ -87,8 +84,10 @@ class ResumableTopics:
             is_stopped = max_iterations is not None and done >= max_iterations
             return is_stopped or progress.converged(done, tolerance)
 
-        parts = (F.unwrap_udt("term_weights")[name].alias(name) for name in ("indices", "values"))
-        with cached(vocabulary.with_weights(documents).select("is_train", *parts)) as corpus:
+        parts = sparse_parts("term_weights")
+        weights = vocabulary.with_weights(documents).select("is_train", *parts)
+        # A scan has few splits of unequal size, which would leave cores idle in every iteration.
+        with cached(weights.repartition(partition_count(documents.count()))) as corpus:
             while not finished():
                 progress = _iterate(corpus, progress)
                 if finished() or len(progress.perplexities) % _SAVE_EVERY == 0:
@@ -127,10 +126,7 @@ class ResumableTopics:
 def _iterate(corpus: DataFrame, progress: Progress) -> Progress:
     prior = 1 / len(progress.masses)
     task = partial(topic_inference.partial_sums, masses=progress.masses, prior=prior)
-    totals = corpus.mapInArrow(task, topic_inference.SUMS_SCHEMA).groupBy("cell").sum("value")
-    cells, values = totals.toArrow().columns
-    sums = np.zeros(progress.masses.size + 2)
-    sums[cells.to_numpy()] = values.to_numpy()
+    sums = add_up(corpus, task, progress.masses.size + 2)
 
     bound, weight = sums[-2:]
     perplexity = math.exp(-bound / weight) if weight > 0 else None

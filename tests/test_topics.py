@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from plaudit.execution import small_frame
-from plaudit.models import layout, topic_inference
+from plaudit.models import layout, resumable_topics, topic_inference
 from plaudit.models.features import TopicFeatures
 from plaudit.models.vocabulary import Vocabulary
 from plaudit.plans import topics
@@ -106,6 +106,18 @@ def test_a_pass_gives_each_terms_weight_to_the_topic_that_owns_it():
     assert math.exp(-bound / weight) == pytest.approx(2, rel=0.02)
 
 
+def test_topic_training_iterates_over_partitions_of_like_size(spark, tiny_site, monkeypatch):
+    sizes, iterate = [], resumable_topics._iterate
+
+    def note_and_iterate(corpus, progress):
+        sizes.extend(corpus.selectExpr("spark_partition_id() AS part").toPandas().value_counts())
+        return iterate(corpus, progress)
+
+    monkeypatch.setattr(resumable_topics, "_iterate", note_and_iterate)
+    topics.topics_to_convergence(spark, tiny_site, max_iterations=1)
+    assert len(sizes) == layout.partition_count(sum(sizes)) and max(sizes) < 1.25 * min(sizes)
+
+
 def test_stopped_topic_training_resumes_to_the_same_end(spark, tiny_site, tmp_path):
     whole = topics.topics_to_convergence(spark, tiny_site).toPandas()
     assert len(whole) > 10
