@@ -15,18 +15,27 @@ from pyspark import TaskContext
 SUMS_SCHEMA = "cell int, value double"
 
 _BLOCK_DOCUMENTS = 256
-# The factors of a block's terms stay in a core's cache while it is iterated on.
-_BLOCK_BYTES = 900_000
+# A block's factors and working arrays stay in the processor's cache while it is iterated on.
+_BLOCK_BYTES = 1_500_000
+_WORKING_ARRAYS = 10
 _WIDTH_STEP = 4
-_REGROUP_SHARE = 2 / 3
+_FIRST_UPDATES = 10
+_LEAST_UPDATES = 4
+# A topic that is given less of a document's weight has died out in it.
+_DEAD_WEIGHT = 1e-11
+_SINGLE_DEAD_WEIGHT = 1e-7
+_FEW_TOPICS = 8
 _LEAST_LIKELIHOOD = 1e-100
 # Beyond these, single precision would underflow, or round by more than the tolerance.
 _SINGLE_LEAST_PRIOR = 1 / 60
 _SINGLE_RESOLUTION = 1e-5
 _LONGEST_LEAP = 30
-# Plain updates always settle, so a block that is still moving after so many leaps takes no more.
+# Plain updates always settle, so a mixture that is still moving after so many leaps takes no more.
 _MOST_LEAPS = 100
 _DIGAMMA_SERIES = (1 / 12, -1 / 120, 1 / 252, -1 / 240, 1 / 132, -691 / 32760, 1 / 12)
+# A minimax fit of exp(digamma(x + 1)) - x - 1/2 by powers of 1 / (x + shift), from the first up.
+_EXCESS_SHIFT = 1.175
+_EXCESS_SERIES = (0.041732549, 0.027332065, 0.016041068, -0.007134252)
 
 
 class Precision(NamedTuple):
@@ -110,14 +119,16 @@ def topic_shares(
     """Each document's share of each topic, or zeros if it has no weight."""
     documents = pa.RecordBatch.from_struct_array(vectors)
     term_factors = np.exp(expected_log(masses))
-    owners = documents["values"].value_parent_indices().to_numpy()
-    weighted = np.flatnonzero(np.bincount(owners, documents["values"].flatten().to_numpy()))
+    weighted = np.flatnonzero(_total_weights(documents))
     widths = _widths(documents)[weighted]
+    # Long documents are rare, so their steps are wider: two for each doubling.
+    steps = 2 ** (np.frexp(widths)[1] - 2)
+    widths = -(-widths // steps) * steps
     shares = np.zeros((len(documents), len(masses)))
     # Padded to its own width only, a document is rounded alike whichever others come with it.
     for width in np.unique(widths):
         rows = weighted[widths == width]
-        mixtures = _infer(documents.take(rows), term_factors, prior, start, _FULL)
+        mixtures = _infer(documents.take(rows), term_factors, prior, start, _FULL, width)
         shares[rows] = mixtures / mixtures.sum(axis=1, keepdims=True)
     return pa.ListArray.from_arrays(np.arange(len(shares) + 1) * len(masses), shares.ravel())
 
@@ -141,6 +152,11 @@ def _dense_blocks(documents: pa.RecordBatch, width: int) -> Iterator[tuple[slice
         yield slice(first, first + len(block)), weights
 
 
+def _total_weights(documents: pa.RecordBatch) -> np.ndarray:
+    owners = np.repeat(np.arange(len(documents)), documents["values"].value_lengths())
+    return np.bincount(owners, documents["values"].flatten().to_numpy(), len(documents))
+
+
 def _widths(documents: pa.RecordBatch) -> np.ndarray:
     """Each document's number of terms, rounded up to a whole step."""
     lengths = np.maximum(documents["indices"].value_lengths().to_numpy(), 1)
@@ -153,38 +169,66 @@ def _infer(
     prior: np.ndarray | float,
     start: np.ndarray,
     precision: Precision,
+    least_width: int = 0,
 ) -> np.ndarray:
     """Each document's Dirichlet parameters, from the factors of its own terms alone.
 
-    Documents of like length form a block. Those that are slow to settle are regrouped with the slow
-    ones of other blocks, so that few steps are taken for a nearly empty block.
+    Documents of like length form a block, and after some updates those that still move are
+    regrouped. Most are soon left with a few topics, and from then on only those are updated.
     """
     # Only the proportions among a term's factors matter.
     double = (term_factors / (term_factors.max(axis=0) + _LEAST_LIKELIHOOD)).T.copy()
-    fits_single = precision.single and np.min(prior) >= _SINGLE_LEAST_PRIOR
-    single = double.astype(np.float32) if fits_single else double
-    heaviest_single = precision.tolerance * len(start) / _SINGLE_RESOLUTION
+    single, priors = double.astype(np.float32), np.full(len(start), prior)
 
     lengths, widths = documents["indices"].value_lengths().to_numpy(), _widths(documents)
     offsets = np.cumsum(lengths) - lengths
     # The added last entry has no weight, and pads the shorter documents of a block.
     terms, weights = (np.append(documents[name].flatten(), 0) for name in ("indices", "values"))
+    is_single = _total_weights(documents) <= precision.tolerance * len(start) / _SINGLE_RESOLUTION
+    is_single &= precision.single and priors.min() >= _SINGLE_LEAST_PRIOR
+    dead_weights = np.where(is_single, _SINGLE_DEAD_WEIGHT, _DEAD_WEIGHT)
+
     mixtures = np.tile(start, (len(documents), 1))
-    is_moving = np.ones(len(documents), bool)
-    moving = np.argsort(-lengths, kind="stable")
+    is_moving, is_narrow = np.ones(len(documents), bool), np.zeros(len(documents), bool)
+
+    def is_dead(rows: np.ndarray) -> np.ndarray:
+        return mixtures[rows] - priors < dead_weights[rows, None]
+
+    def advance_block(queue: np.ndarray, updates: range) -> int:
+        by_term = single if is_single[queue[0]] else double
+        topics = _FEW_TOPICS if is_narrow[queue[0]] else len(start)
+        slots = np.arange(max(widths[queue[0]], least_width))
+        row_bytes = (len(slots) + _WORKING_ARRAYS) * topics * by_term.itemsize
+        rows = queue[: max(_BLOCK_BYTES // row_bytes, 1)]
+        entries = np.where(slots < lengths[rows, None], offsets[rows, None] + slots, -1)
+        own_terms = terms.take(entries)
+        if topics < len(start):
+            own = np.argsort(is_dead(rows), axis=1, kind="stable")[:, :topics]
+            cells, own_priors = (rows[:, None], own), priors[own]
+            factors = by_term.take(own[:, :, None] + (own_terms * len(start))[:, None]).mT
+        else:
+            cells, own_priors, factors = rows, priors, by_term.take(own_terms, axis=0)
+        mixtures[cells], is_moving[rows] = _advance(
+            mixtures[cells],
+            factors,
+            weights.take(entries),
+            own_priors,
+            precision._replace(tolerance=precision.tolerance * len(start) / topics),
+            updates,
+        )
+        return len(rows)
+
+    moving, updates = np.argsort(-lengths, kind="stable"), range(_FIRST_UPDATES)
     while len(moving):
-        first = 0
-        while first < len(moving):
-            slots = np.arange(widths[moving[first]])
-            rows = moving[first : first + max(_BLOCK_BYTES // single[0].nbytes // len(slots), 1)]
-            entries = np.where(slots < lengths[rows, None], offsets[rows, None] + slots, -1)
-            own_weights = weights[entries]
-            by_term = single if own_weights.sum(axis=1).max() <= heaviest_single else double
-            mixtures[rows], is_moving[rows] = _advance(
-                mixtures[rows], by_term.take(terms[entries], axis=0), own_weights, prior, precision
-            )
-            first += len(rows)
+        kinds = 2 * is_single[moving] + is_narrow[moving]
+        for kind in np.unique(kinds):
+            queue = moving[kinds == kind]
+            while len(queue):
+                queue = queue[advance_block(queue, updates) :]
         moving = moving[is_moving[moving]]
+        alive = np.count_nonzero(~is_dead(moving), axis=1)
+        is_narrow[moving] = (0 < alive) & (alive <= _FEW_TOPICS) & (_FEW_TOPICS < len(start))
+        updates = range(updates.stop, updates.stop + max(updates.stop // 6 * 2, _LEAST_UPDATES))
     return mixtures
 
 
@@ -192,33 +236,42 @@ def _advance(
     mixtures: np.ndarray,
     own_factors: np.ndarray,
     weights: np.ndarray,
-    prior: np.ndarray | float,
+    prior: np.ndarray,
     precision: Precision,
+    updates: range,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Update a block until enough of it has settled: the mixtures, and which are still moving."""
+    """Give a block the numbered updates: the mixtures, and which of them are still moving."""
     mixtures, weights = mixtures.astype(own_factors.dtype), weights.astype(own_factors.dtype)
     priors = np.full_like(mixtures, prior)
     least_change = precision.tolerance * mixtures.shape[1]
+    least_likelihood = max(_LEAST_LIKELIHOOD, float(np.finfo(mixtures.dtype).tiny))
 
     def update(before: np.ndarray) -> np.ndarray:
-        factors = np.exp(_digamma(before, precision))
-        ratios = weights / ((own_factors @ factors[:, :, None])[:, :, 0] + _LEAST_LIKELIHOOD)
+        factors = _exp_digamma(before, precision)
+        # The same product either way; each form is the faster one for its memory layout.
+        if own_factors.flags.c_contiguous:
+            ratios = np.einsum("dwt,dt->dw", own_factors, factors)
+        else:
+            ratios = (own_factors @ factors[:, :, None])[:, :, 0]
+        ratios += least_likelihood
+        np.divide(weights, ratios, out=ratios)
         factors *= (ratios[:, None] @ own_factors)[:, 0]
         factors += priors
         return factors
 
     settled, is_moving = np.empty_like(mixtures), np.ones(len(mixtures), bool)
-    moving, leaps_left = len(mixtures), _MOST_LEAPS * precision.leaps
-    while moving > _REGROUP_SHARE * len(mixtures):
-        before = update(mixtures) if leaps_left else mixtures
+    moving, number = len(mixtures), updates.start
+    while moving and number < updates.stop:
+        leaps = precision.leaps and number < 2 * _MOST_LEAPS
+        number += 1 + leaps
+        before = update(mixtures) if leaps else mixtures
         after = update(before)
         step = after - before
         (done,) = (is_moving & ~(np.einsum("dt->d", np.abs(step)) > least_change)).nonzero()
         if len(done):
             settled[done], is_moving[done] = after[done], False
             moving -= len(done)
-        if leaps_left:
-            leaps_left -= 1
+        if leaps:
             # A topic that falls to its prior never comes back, so a leap at most halves a share.
             floor = np.maximum(after * 0.5, priors)
             after = np.maximum(mixtures + _leap(before - mixtures, step), floor)
@@ -250,8 +303,31 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return series + math.log(2 * math.pi) / 2 - np.log(x * (x + 1) * (x + 2) * (x + 3))
 
 
+def _exp_digamma(x: np.ndarray, precision: Precision) -> np.ndarray:
+    """It takes no logarithm. In single precision, a fit at x + 1 is stepped down just once."""
+    if x.dtype != np.float32:
+        result = np.exp(_digamma_less_log(x, precision))
+        result *= x + precision.shift
+        return result
+    inverse = x + _EXCESS_SHIFT
+    np.divide(1, inverse, out=inverse)
+    highest, *lower = reversed(_EXCESS_SERIES)
+    result = inverse * highest
+    for coefficient in lower:
+        result += coefficient
+        result *= inverse
+    result += 0.5
+    result += x
+    result *= np.exp(np.divide(-1, x, out=inverse), out=inverse)
+    return result
+
+
 def _digamma(x: np.ndarray, precision: Precision) -> np.ndarray:
     """The asymptotic series at x plus an even shift, stepped back down by the recurrence."""
+    return np.log(x + precision.shift) + _digamma_less_log(x, precision)
+
+
+def _digamma_less_log(x: np.ndarray, precision: Precision) -> np.ndarray:
     result = x + precision.shift
     inverse = 1 / result
     square = inverse * inverse
@@ -260,9 +336,7 @@ def _digamma(x: np.ndarray, precision: Precision) -> np.ndarray:
     for coefficient in lower:
         series += coefficient
         series *= square
-    inverse *= 0.5
-    np.log(result, out=result)
-    result -= inverse
+    np.multiply(inverse, -0.5, out=result)
     result -= series
 
     # Steps from both ends pair up: 1 / (x + i) + 1 / (x + last - i) has the numerator 2x + last.

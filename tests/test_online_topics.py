@@ -93,3 +93,33 @@ def test_extrapolated_mixtures_are_settled_under_plain_updates(topics, scale):
     updated = 1 / topics + factors * ((weights / (factors @ by_term)) @ by_term.T)
     assert found.sum(axis=1) == pytest.approx(1 + weights.sum(axis=1), rel=1e-5)
     assert np.abs(updated - found).mean() < 1e-3
+
+
+def test_topics_that_died_out_are_left_out_without_changing_a_mixture(monkeypatch):
+    documents, chance = sparse(themed_counts(400) * 0.7), np.random.default_rng(4)
+    model = chance.gamma(2, 10, (30, TERMS)), np.full(30, 1 / 30), chance.gamma(100, 0.01, 30)
+    sizes, exp_digamma = [], topic_inference._exp_digamma
+
+    def note_size(x, precision):
+        sizes.append(x.size)
+        return exp_digamma(x, precision)
+
+    def shares_and_work() -> tuple[np.ndarray, int]:
+        sizes.clear()
+        shares = topic_inference.topic_shares(documents.to_struct_array(), *model)
+        return shares.flatten().to_numpy(), sum(sizes)
+
+    monkeypatch.setattr(topic_inference, "_exp_digamma", note_size)
+    found, work = shares_and_work()
+    monkeypatch.setattr(topic_inference, "_FEW_TOPICS", 0)
+    expected, full_work = shares_and_work()
+    np.testing.assert_allclose(found, expected, rtol=1e-8)
+    assert work < 0.7 * full_work
+
+
+def test_the_single_precision_factors_are_accurate_to_their_rounding():
+    x = np.geomspace(1 / 60, 3000, 5000, dtype=np.float32)
+    found = topic_inference._exp_digamma(x, topic_inference._EXTRAPOLATED)
+    expected = topic_inference._digamma(x.astype(float), topic_inference._FULL)
+    assert found.dtype == np.float32
+    np.testing.assert_allclose(np.log(found.astype(float)), expected, rtol=1e-7, atol=1e-6)
