@@ -3,9 +3,9 @@ import pyarrow as pa
 import pytest
 from pyspark.ml.clustering import LDA, LocalLDAModel
 
-from plaudit.execution import small_frame
+from plaudit.execution import settings, small_frame
 from plaudit.functions.splits import SEED
-from plaudit.models import online_topics, topic_inference
+from plaudit.models import layout, online_topics, topic_inference
 from plaudit.models.features import TOPIC_ITERATIONS, TopicFeatures
 from plaudit.models.layout import stable_layout
 from plaudit.models.vocabulary import Vocabulary
@@ -123,3 +123,33 @@ def test_the_single_precision_factors_are_accurate_to_their_rounding():
     expected = topic_inference._digamma(x.astype(float), topic_inference._FULL)
     assert found.dtype == np.float32
     np.testing.assert_allclose(np.log(found.astype(float)), expected, rtol=1e-7, atol=1e-6)
+
+
+def test_partitions_share_a_task_per_core_and_any_batches_give_the_same_topics(
+    spark, documents, monkeypatch
+):
+    tasks, add_up = [], online_topics.add_up
+
+    def note_tasks(drawn, task, size):
+        tasks.append(drawn.rdd.getNumPartitions())
+        return add_up(drawn, task, size)
+
+    monkeypatch.setattr(online_topics, "add_up", note_tasks)
+    monkeypatch.setattr(online_topics, "PLAIN_DOCUMENTS", 0)
+    monkeypatch.setattr(layout, "FIRST_STEP_ROWS", 100)
+    expected = TopicFeatures.fit(documents, topics=THEMES).term_probabilities()
+    assert tasks == [spark.sparkContext.defaultParallelism] * TOPIC_ITERATIONS
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        found = TopicFeatures.fit(documents, topics=THEMES).term_probabilities()
+    np.testing.assert_allclose(found, expected, rtol=1e-12)
+
+
+def test_iterations_that_draw_nothing_are_passed_over_as_in_spark(spark, one_by_one):
+    vocabulary = one_by_one[0].vocabulary
+    rows = [("r0", ["term1", "term2", "term2"])]
+    single = small_frame(spark, rows, "review_id string, terms array<string>")
+    lda = LDA(k=THEMES, maxIter=TOPIC_ITERATIONS, subsamplingRate=1.0, seed=SEED)
+    with stable_layout(vocabulary.with_weights(single), 1) as corpus:
+        expected = TopicFeatures(vocabulary, lda.setFeaturesCol("term_weights").fit(corpus))
+    found = TopicFeatures.fit(single, topics=THEMES, vocabulary=vocabulary)
+    np.testing.assert_allclose(found.term_probabilities(), expected.term_probabilities(), rtol=1e-7)
