@@ -9,7 +9,7 @@ updates, under which a few documents settle on another, equally good mixture.
 
 import math
 import struct
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -78,8 +78,9 @@ def with_mixtures(model: LocalLDAModel, documents: DataFrame) -> DataFrame:
     masses = np.ascontiguousarray(masses)
     (start,) = _starts(documents.sparkSession, [_SCORING_SEED], len(masses))
 
-    def infer(vectors: pa.Array) -> pa.Array:
-        return topic_inference.topic_shares(vectors, masses, prior, start)
+    def infer(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for vectors in topic_inference.gathered(batches):
+            yield topic_inference.topic_shares(vectors, masses, prior, start)
 
     shares = F.arrow_udf(infer, "array<double>")(F.unwrap_udt(model.getFeaturesCol()))
     size = {"ml_attr": {"num_attrs": len(masses)}}

@@ -17,6 +17,8 @@ SUMS_SCHEMA = "cell int, value double"
 # Above these bits, the number that Spark gives a document is that of its partition.
 _PLACE_BITS = 33
 _RUN_BITS = 15
+_GATHERED_DOCUMENTS = 60_000
+_GATHERED_BYTES = 32 << 20
 _BLOCK_DOCUMENTS = 256
 # A block's factors and working arrays stay in the processor's cache while it is iterated on.
 _BLOCK_BYTES = 1_500_000
@@ -136,6 +138,19 @@ def topic_shares(
     return pa.ListArray.from_arrays(np.arange(len(shares) + 1) * len(masses), shares.ravel())
 
 
+def gathered(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Join batches into bounded runs, so that their few slow documents share the last updates."""
+    run, documents, size = [], 0, 0
+    for batch in batches:
+        run.append(batch)
+        documents, size = documents + len(batch), size + batch.nbytes
+        if documents >= _GATHERED_DOCUMENTS or size >= _GATHERED_BYTES:
+            yield pa.concat_arrays(run)
+            run, documents, size = [], 0, 0
+    if run:
+        yield pa.concat_arrays(run)
+
+
 def expected_log(dirichlet_rows: np.ndarray, precision: Precision = _FULL) -> np.ndarray:
     """The mean logarithm of each share, under the Dirichlet distribution of each row."""
     totals = dirichlet_rows.sum(axis=-1, keepdims=True)

@@ -153,3 +153,14 @@ def test_iterations_that_draw_nothing_are_passed_over_as_in_spark(spark, one_by_
         expected = TopicFeatures(vocabulary, lda.setFeaturesCol("term_weights").fit(corpus))
     found = TopicFeatures.fit(single, topics=THEMES, vocabulary=vocabulary)
     np.testing.assert_allclose(found.term_probabilities(), expected.term_probabilities(), rtol=1e-7)
+
+
+def test_small_batches_are_scored_in_bounded_runs_and_keep_their_rows(
+    spark, documents, one_by_one, monkeypatch
+):
+    model, expected = one_by_one
+    monkeypatch.setattr(topic_inference, "_GATHERED_DOCUMENTS", 40)
+    runs = topic_inference.gathered(pa.array(range(7)) for _ in range(13))
+    assert list(map(len, runs)) == [42, 42, 7]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        np.testing.assert_allclose(mixtures_of(model.mix(documents)), expected, rtol=1e-7)
