@@ -92,6 +92,27 @@ def test_terms_are_counted_once_for_all_vocabulary_sizes(spark, tiny_site, monke
     assert small.fit(prepared).model.features[0].vocabulary == expected
 
 
+@pytest.mark.parametrize(("parameter", "values"), [("topics", (3, 5))])
+def test_a_fold_is_weighted_once_for_all_candidates(
+    spark, tiny_site, scratch_dir, monkeypatch, parameter, values
+):
+    trainer = common.topic_trainer(spark, tiny_site, regressor="linear", topics=4)
+    prepared = trainer.prepare(fitting_rows(common.training_input(spark, tiny_site)))
+    weighings, with_weights = [], Vocabulary.with_weights
+
+    def note_and_weigh(vocabulary, documents):
+        weighings.append(vocabulary)
+        return with_weights(vocabulary, documents)
+
+    monkeypatch.setattr(Vocabulary, "with_weights", note_and_weigh)
+    files = set(scratch_dir.rglob("*.parquet"))
+    search = cross_validate(trainer, prepared, parameter, values, folds=4, only_folds=[0])
+    assert len(weighings) == 1 and set(scratch_dir.rglob("*.parquet")) == files
+    rows = prepared.withColumn("is_train", splits.fold("review_id", 4) != 0)
+    alone = run_trial(replace(trainer, **{parameter: values[0]}), rows)
+    assert search.trials[values[0]][0] == pytest.approx(alone, rel=1e-9)
+
+
 @SEARCHES
 def test_the_winner_of_a_search_is_saved_tested_and_recommends(
     spark, site, features, deployment, kind, parameter, grid, folds
