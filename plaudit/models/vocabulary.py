@@ -104,14 +104,17 @@ class Vocabulary:
         )
         return weigher.transform(counter.transform(documents))
 
-    def with_known_terms(self, documents: DataFrame) -> DataFrame:
-        """Add ``known``: each vocabulary term's ``term_index`` and ``term_count``, by index."""
+    def with_known_terms(self, documents: DataFrame, *vectors: str) -> DataFrame:
+        """Add ``known``: each vocabulary term's ``term_index`` and ``term_count``, by index.
+
+        ``vectors`` names columns of ``with_weights`` to add too, from the same count.
+        """
         vector = F.unwrap_udt("term_counts")
         known = F.arrays_zip(
             vector["indices"].alias("term_index"),
             vector["values"].cast("array<int>").alias("term_count"),
-        )
-        return self.with_weights(documents).select(*documents.columns, known.alias("known"))
+        ).alias("known")
+        return self.with_weights(documents).select(*documents.columns, known, *vectors)
 
     def term_uses(self, documents: DataFrame) -> DataFrame:
         """One row per document and known term, with ``term_index`` and ``term_count``."""

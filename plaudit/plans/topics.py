@@ -27,9 +27,10 @@ def topic_features(
     with new_version(output_folder(spark, output_dir) / "topics") as target:
         model.save(target)
     known_terms = F.aggregate("known", F.lit(0), lambda total, use: total + use["term_count"])
-    return model.mix(model.vocabulary.with_known_terms(documents)).select(
-        "review_id", known_terms.alias("known_terms"), vector_to_array("mixture").alias("mixture")
+    weighted = model.vocabulary.with_known_terms(documents, "term_weights").select(
+        "review_id", known_terms.alias("known_terms"), "term_weights"
     )
+    return model.mix(weighted).withColumn("mixture", vector_to_array("mixture"))
 
 
 def topic_terms(

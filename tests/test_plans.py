@@ -5,7 +5,7 @@ import pytest
 from plaudit import execution
 from plaudit.execution import is_small, settings
 from plaudit.operators.key_filter import with_key_in
-from plaudit.plans import language, preparation, recommendation, refresh, terms, training
+from plaudit.plans import language, preparation, recommendation, refresh, terms, topics, training
 from tests.support import assert_matches_sql, physical_plan
 from tests.test_exact_results import STATEMENTS
 
@@ -40,6 +40,10 @@ def test_each_text_is_split_once(spark, tiny_site, job):
     assert physical_plan(job(spark, tiny_site)).count("split(") == 1
 
 
+def test_one_count_of_terms_serves_both_known_terms_and_mixture(spark, awkward):
+    assert physical_plan(topics.topic_features(spark, awkward)).count("UDF(terms#") == 1
+
+
 def test_top_ranks_read_no_text_and_are_trimmed_before_the_shuffle(spark, tiny_site):
     plan = physical_plan(recommendation.top_k_per_group(spark, tiny_site))
     assert "text" not in plan
