@@ -138,9 +138,9 @@ class TopicFeatures:
         # Stop words need not be removed here, as the vocabulary has none.
         return self.mix(rows.withColumn("terms", raw_tokens("review_text")).drop("review_text"))
 
-    def mix(self, documents: DataFrame) -> DataFrame:
+    def mix(self, documents: DataFrame, as_array: bool = False) -> DataFrame:
         """Replace the documents' ``terms``, or else their ``term_weights``, by a ``mixture``."""
-        mixed = with_mixtures(self.lda, _weighted(documents, self.vocabulary))
+        mixed = with_mixtures(self.lda, _weighted(documents, self.vocabulary), as_array)
         return mixed.drop("terms", "term_counts", "term_weights")
 
     def term_probabilities(self) -> np.ndarray:

@@ -73,8 +73,11 @@ def fit_topics(settings: LDA, corpus: DataFrame, count: int, terms: int) -> Loca
     return _as_model(spark, settings, masses, prior)
 
 
-def with_mixtures(model: LocalLDAModel, documents: DataFrame) -> DataFrame:
-    """Add the topic mixture of each sparse vector of weights, as ``model.transform`` would."""
+def with_mixtures(model: LocalLDAModel, documents: DataFrame, as_array: bool = False) -> DataFrame:
+    """Add the topic mixture of each sparse vector of weights, as ``model.transform`` would.
+
+    ``as_array`` leaves it a plain array, which spares making a vector only to take it apart.
+    """
     masses, prior = model.topicsMatrix().toArray().T, model.estimatedDocConcentration().toArray()
     masses = np.ascontiguousarray(masses)
     (start,) = _starts(documents.sparkSession, [_SCORING_SEED], len(masses))
@@ -84,6 +87,8 @@ def with_mixtures(model: LocalLDAModel, documents: DataFrame) -> DataFrame:
             yield topic_inference.topic_shares(vectors, masses, prior, start)
 
     shares = F.arrow_udf(infer, "array<double>")(F.unwrap_udt(model.getFeaturesCol()))
+    if as_array:
+        return documents.withColumn(model.getTopicDistributionCol(), shares)
     size = {"ml_attr": {"num_attrs": len(masses)}}
     mixture = array_to_vector(shares).alias(model.getTopicDistributionCol(), metadata=size)
     return documents.select("*", mixture)

@@ -1,6 +1,5 @@
 """Learning what the reviews talk about."""
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +29,7 @@ def topic_features(
     weighted = model.vocabulary.with_known_terms(documents, "term_weights").select(
         "review_id", known_terms.alias("known_terms"), "term_weights"
     )
-    return model.mix(weighted).withColumn("mixture", vector_to_array("mixture"))
+    return model.mix(weighted, as_array=True)
 
 
 def topic_terms(
@@ -52,9 +51,7 @@ def business_topic_profiles(
     """Summarize each business as the mean mixture of those of its reviews that have one."""
     documents = read_documents(spark, data_dir, "business_id")
     model = TopicFeatures.fit(documents, topics=topics, seed=seed)
-    mixtures = model.mix(documents.where(F.col("business_id").isNotNull())).select(
-        "business_id", vector_to_array("mixture").alias("mixture")
-    )
+    mixtures = model.mix(documents.where(F.col("business_id").isNotNull()), as_array=True)
     topical = F.count_if(F.array_max("mixture") > 0)
     divisor = F.greatest(topical, F.lit(1))
     means = (F.sum(F.col("mixture")[topic]) / divisor for topic in range(topics))

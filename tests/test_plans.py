@@ -44,6 +44,12 @@ def test_one_count_of_terms_serves_both_known_terms_and_mixture(spark, awkward):
     assert physical_plan(topics.topic_features(spark, awkward)).count("UDF(terms#") == 1
 
 
+def test_mixtures_are_summed_per_business_without_being_converted(spark, awkward):
+    plan = physical_plan(topics.business_topic_profiles(spark, awkward))
+    after_inference, _ = plan.split("ArrowEvalPython")
+    assert "UDF(" not in after_inference and "invoke(" not in after_inference
+
+
 def test_top_ranks_read_no_text_and_are_trimmed_before_the_shuffle(spark, tiny_site):
     plan = physical_plan(recommendation.top_k_per_group(spark, tiny_site))
     assert "text" not in plan
