@@ -92,7 +92,7 @@ def test_terms_are_counted_once_for_all_vocabulary_sizes(spark, tiny_site, monke
     assert small.fit(prepared).model.features[0].vocabulary == expected
 
 
-@pytest.mark.parametrize(("parameter", "values"), [("topics", (3, 5))])
+@pytest.mark.parametrize(("parameter", "values"), [("topics", (3, 5)), ("vocab_size", (20, 50))])
 def test_a_fold_is_weighted_once_for_all_candidates(
     spark, tiny_site, scratch_dir, monkeypatch, parameter, values
 ):
