@@ -10,6 +10,8 @@ from plaudit.execution import cached
 PARTITION_STEP = 8
 FIRST_STEP_ROWS = 10_000
 MAX_PARTITION_ROWS = 500_000
+COARSE_STEP = 24
+COARSE_PARTITION_ROWS = 100_000
 
 
 def partition_count(rows: int) -> int:
@@ -21,12 +23,18 @@ def partition_count(rows: int) -> int:
     return max(PARTITION_STEP * steps, math.ceil(rows / MAX_PARTITION_ROWS))
 
 
-def stable_layout(rows: DataFrame, count: int) -> AbstractContextManager[DataFrame]:
+def stable_layout(
+    rows: DataFrame, count: int, coarse: bool = False
+) -> AbstractContextManager[DataFrame]:
     """Cache ``count`` rows in an order that depends on their ``review_id`` alone.
 
     Forests and topic models draw their samples per partition, so a seed repeats a fit only if each
     partition has the same rows in the same order: on another cluster, from other files, and after
-    the loss of an executor.
+    the loss of an executor. ``coarse`` makes fewer partitions of a large table, for a fit of many
+    light passes that would otherwise spend its time starting tasks.
     """
     partitions = partition_count(count)
+    if coarse and partitions > COARSE_STEP:
+        steps = math.ceil(count / (COARSE_STEP * COARSE_PARTITION_ROWS))
+        partitions = min(partitions, COARSE_STEP * steps)
     return cached(rows.repartition(partitions, "review_id").sortWithinPartitions("review_id"))

@@ -87,7 +87,8 @@ class Trainer(ABC):
             return PipelineModel([formula_model("NULL")])
         if not regressor.hasParam("seed"):
             return pipeline.fit(training)
-        with stable_layout(training, count) as ordered:
+        # Boosting runs a job for every level of every tree, where a forest runs one per level.
+        with stable_layout(training, count, coarse=regressor.hasParam("maxIter")) as ordered:
             return pipeline.fit(ordered)
 
 
