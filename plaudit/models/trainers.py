@@ -9,6 +9,7 @@ import logging
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -79,17 +80,24 @@ class Trainer(ABC):
         """Fit the stages that build the feature vector, and the regressor after them."""
         regressor = make_regressor(self.regressor, vector_stages[-1].getOutputCol(), self.seed)
         reads_own_column = regressor.getFeaturesCol() in rows.columns
-        pipeline = Pipeline(stages=[regressor] if reads_own_column else [*vector_stages, regressor])
+        stages = [regressor] if reads_own_column else [*vector_stages, regressor]
         training = fitting_rows(rows)
         count = training.count()
         if count == 0:
             log.warning("No training review has a label, so every prediction will be null")
             return PipelineModel([formula_model("NULL")])
         if not regressor.hasParam("seed"):
-            return pipeline.fit(training)
+            return Pipeline(stages=stages).fit(training)
+        # Vectors are assembled ahead of the cache, or each of the fit's passes would do it again.
+        assembly = list(takewhile(lambda stage: isinstance(stage, VectorAssembler), stages))
+        training = PipelineModel(assembly).transform(training)
+        if assembly and isinstance(self.regressor, str):
+            # Only a caller's regressor may read other columns.
+            training = training.select("review_id", "label", assembly[-1].getOutputCol())
         # Boosting runs a job for every level of every tree, where a forest runs one per level.
         with stable_layout(training, count, coarse=regressor.hasParam("maxIter")) as ordered:
-            return pipeline.fit(ordered)
+            fitted = Pipeline(stages=stages[len(assembly) :]).fit(ordered)
+        return PipelineModel([*assembly, *fitted.stages])
 
 
 @dataclass(frozen=True)

@@ -204,7 +204,9 @@ class RuleTagger:
 
     def look_up(self, places: DataFrame) -> tuple[DataFrame, Column]:
         tagged = self.tag(places, "_last_use", "_before_last_use", "_last_tag")
-        return tagged, F.col("_last_use").isNotNull()
+        # Articles, pronouns and the like are in no word class, so their rows need not be summed.
+        is_counted = F.substring("_last_tag", 1, 2).isin(*tagging.WORD_CLASSES.values())
+        return tagged, F.col("_last_use").isNotNull() & is_counted
 
     def totals(self, copies: Column) -> dict[str, Column]:
         return {

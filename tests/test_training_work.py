@@ -1,9 +1,13 @@
 """How much work a fit hands to Spark. All rows are made up for the tests."""
 
 import pytest
+from pyspark.ml import Pipeline
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
+from plaudit.execution import small_frame
 from plaudit.models import layout
+from plaudit.models.regressors import RANDOM_FOREST, make_regressor
+from plaudit.operators.linguistics import RuleTagger
 from plaudit.plans import common
 
 
@@ -34,3 +38,22 @@ def test_boosting_passes_over_all_rows_in_few_partitions(lengths, monkeypatch):
     fits = note_fits(monkeypatch, GBTRegressor, lambda rows: (rows.count(), partitions(rows)))
     common.length_trainer(GBTRegressor(maxIter=2, maxDepth=1, seed=1)).fit(lengths)
     assert layout.partition_count(400) == 80 and fits == [(400, 24)]
+
+
+def test_a_forest_reads_ready_vectors_and_grows_the_same_trees(lengths, monkeypatch):
+    trainer = common.length_trainer(RANDOM_FOREST)
+    stages = [*trainer._vector_stages(), make_regressor(RANDOM_FOREST, "indexed_features")]
+    with layout.stable_layout(lengths, 400) as ordered:
+        expected = Pipeline(stages=stages).fit(ordered).transform(lengths).collect()
+    fits = note_fits(monkeypatch, RandomForestRegressor, lambda rows: rows.columns)
+    assert trainer.fit(lengths).scored.collect() == expected
+    assert fits == [["review_id", "label", "features", "indexed_features"]]
+
+
+def test_only_words_of_a_counted_class_are_summed(spark):
+    entries = [("the", "DT"), ("we", "PRP"), ("best", "JJS"), ("ate", "VBD")]
+    tagger = RuleTagger(small_frame(spark, entries, "word string, tag string"))
+    uses = [("we", None), ("ate", "we"), ("the", "ate"), ("best", "the"), ("pie", "best")]
+    places = small_frame(spark, uses, "_last_use string, _before_last_use string")
+    tagged, matters = tagger.look_up(places)
+    assert {row["_last_use"] for row in tagged.where(matters).collect()} == {"ate", "best", "pie"}
