@@ -3,7 +3,7 @@
 import math
 from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from plaudit.execution import cached
 
@@ -23,6 +23,12 @@ def partition_count(rows: int) -> int:
     return max(PARTITION_STEP * steps, math.ceil(rows / MAX_PARTITION_ROWS))
 
 
+def task_count(spark: SparkSession, rows: int) -> int:
+    """The fewest tasks of bounded size that give every core the same share of the rows."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(math.ceil(rows / (cores * MAX_PARTITION_ROWS)), 1)
+
+
 def stable_layout(
     rows: DataFrame, count: int, coarse: bool = False
 ) -> AbstractContextManager[DataFrame]:

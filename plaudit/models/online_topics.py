@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plaudit.models import topic_inference
-from plaudit.models.layout import MAX_PARTITION_ROWS
+from plaudit.models.layout import task_count
 
 # The task code travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(topic_inference)
@@ -54,8 +54,7 @@ def fit_topics(settings: LDA, corpus: DataFrame, count: int, terms: int) -> Loca
     partitions = documents.rdd.getNumPartitions()
     # The partitions fix the draws. They share tasks, as starting one in Python takes as long as
     # inferring thousands of documents.
-    cores = spark.sparkContext.defaultParallelism
-    tasks = cores * math.ceil(count / (cores * MAX_PARTITION_ROWS))
+    tasks = task_count(spark, count)
     updates, draw_seed = 0, seeds.nextLong()
     for _ in range(settings.getMaxIter()):
         drawn, seed = documents.sample(True, share, draw_seed), seeds.nextLong()

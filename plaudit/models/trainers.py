@@ -158,7 +158,7 @@ class TopicTrainer(Trainer):
         training = fitting_rows(prepared)
         topics = TopicFeatures.fit(training, self.vocab_size, self.topics, self.seed, self.counted)
         # Inferring mixtures is the costliest step, and both fitting and scoring need them.
-        mixed = materialize(topics.mix(prepared))
+        mixed = materialize(topics.mix_evenly(prepared))
         features = (*self.extra_features, topics)
         columns = [name for stage in features for name in stage.columns]
         assembler = VectorAssembler(inputCols=columns, outputCol="features")

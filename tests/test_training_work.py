@@ -3,11 +3,14 @@
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.sql import functions as F
 
 from plaudit.execution import small_frame
-from plaudit.models import layout
+from plaudit.models import features, layout
 from plaudit.models.regressors import RANDOM_FOREST, make_regressor
+from plaudit.models.trainers import TopicTrainer
 from plaudit.operators.linguistics import RuleTagger
+from plaudit.operators.stop_words import StopWords
 from plaudit.plans import common
 
 
@@ -17,6 +20,17 @@ def lengths(spark):
     return spark.range(400).selectExpr(*columns, "id % 9 + id % 2 * 1d AS label")
 
 
+@pytest.fixture
+def documents(lengths):
+    terms = "transform(sequence(0, num), at -> string(pmod(xxhash64(review_id, at), 12 + num)))"
+    return lengths.withColumn("terms", F.expr(terms))
+
+
+@pytest.fixture
+def topic_trainer(spark):
+    return TopicTrainer(StopWords.english(spark), topics=3, regressor="linear")
+
+
 def partitions(rows) -> int:
     return rows.rdd.getNumPartitions()
 
@@ -57,3 +71,19 @@ def test_only_words_of_a_counted_class_are_summed(spark):
     places = small_frame(spark, uses, "_last_use string, _before_last_use string")
     tagged, matters = tagger.look_up(places)
     assert {row["_last_use"] for row in tagged.where(matters).collect()} == {"ate", "best", "pie"}
+
+
+def test_every_core_infers_a_like_share_of_the_mixtures(
+    spark, documents, topic_trainer, monkeypatch
+):
+    sizes, with_mixtures = [], features.with_mixtures
+
+    def note_and_mix(model, rows, as_array):
+        sizes.extend(row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect())
+        return with_mixtures(model, rows, as_array)
+
+    monkeypatch.setattr(features, "with_mixtures", note_and_mix)
+    model, scored = topic_trainer.fit(documents.coalesce(1))
+    assert len(sizes) == spark.sparkContext.defaultParallelism and max(sizes) < 1.5 * min(sizes)
+    expected = model.features[0].mix(documents)
+    assert sorted(scored.select(expected.columns).collect()) == sorted(expected.collect())
