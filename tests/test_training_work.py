@@ -1,14 +1,18 @@
 """How much work a fit hands to Spark. All rows are made up for the tests."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
 from plaudit.execution import small_frame
-from plaudit.models import features, layout
+from plaudit.functions import splits
+from plaudit.models import features, layout, online_topics
 from plaudit.models.regressors import RANDOM_FOREST, make_regressor
 from plaudit.models.trainers import TopicTrainer
+from plaudit.models.tuning import cross_validate, run_trial
 from plaudit.operators.linguistics import RuleTagger
 from plaudit.operators.stop_words import StopWords
 from plaudit.plans import common
@@ -87,3 +91,24 @@ def test_every_core_infers_a_like_share_of_the_mixtures(
     assert len(sizes) == spark.sparkContext.defaultParallelism and max(sizes) < 1.5 * min(sizes)
     expected = model.features[0].mix(documents)
     assert sorted(scored.select(expected.columns).collect()) == sorted(expected.collect())
+
+
+@pytest.mark.parametrize(
+    ("parameter", "values", "fits"),
+    [("vocab_size", (8, 15), 1), ("topics", (4, 2), 1), ("seed", (1, 2), 2)],
+)
+def test_candidates_of_one_seed_share_their_passes_and_err_as_they_do_alone(
+    documents, topic_trainer, monkeypatch, parameter, values, fits
+):
+    passes, add_up = [], online_topics.add_up
+
+    def note_and_add_up(drawn, task, size):
+        passes.append(size)
+        return add_up(drawn, task, size)
+
+    monkeypatch.setattr(online_topics, "add_up", note_and_add_up)
+    search = cross_validate(topic_trainer, documents, parameter, values, folds=4, only_folds=[0])
+    assert len(passes) == fits * features.TOPIC_ITERATIONS
+    rows = documents.withColumn("is_train", splits.fold("review_id", 4) != 0)
+    alone = run_trial(replace(topic_trainer, **{parameter: values[-1]}), rows)
+    assert search.trials[values[-1]][0] == pytest.approx(alone, rel=1e-9)
