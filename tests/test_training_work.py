@@ -15,7 +15,7 @@ from plaudit.models.trainers import TopicTrainer
 from plaudit.models.tuning import cross_validate, run_trial
 from plaudit.operators.linguistics import RuleTagger
 from plaudit.operators.stop_words import StopWords
-from plaudit.plans import common
+from plaudit.plans import common, loading
 
 
 @pytest.fixture
@@ -112,3 +112,15 @@ def test_candidates_of_one_seed_share_their_passes_and_err_as_they_do_alone(
     rows = documents.withColumn("is_train", splits.fold("review_id", 4) != 0)
     alone = run_trial(replace(topic_trainer, **{parameter: values[-1]}), rows)
     assert search.trials[values[-1]][0] == pytest.approx(alone, rel=1e-9)
+
+
+def test_only_the_review_fields_that_models_take_are_converted(spark, awkward, monkeypatch):
+    kept, cached = set(), loading.cached
+
+    def note_and_cache(parsed):
+        kept.update(parsed.drop("position", "outcome", "raw").columns)
+        return cached(parsed)
+
+    monkeypatch.setattr(loading, "cached", note_and_cache)
+    assert loading.load_reviews_json(spark, awkward).count() > 0
+    assert kept == {"review_id", "business_id", "user_id", "text", "useful"}
